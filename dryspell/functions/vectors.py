@@ -1,0 +1,46 @@
+"""Expressions on vectors, which are arrays of doubles."""
+
+import math
+import operator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dryspell.functions.records import record
+from dryspell.functions.values import is_finite
+
+# Squared distances count as equal if they differ by no more than the noise of adding up doubles.
+RELATIVE_NOISE = 1e-9
+ABSOLUTE_NOISE = 1e-18
+
+
+def is_complete(vector: Column, dimensions: int | Column) -> Column:
+    """True if the vector has exactly that many elements, all of them finite."""
+    return vector.isNotNull() & (F.size(vector) == dimensions) & F.forall(vector, is_finite)
+
+
+def squared_length(vector: Column) -> Column:
+    """The squared Euclidean distance from the origin."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+
+
+def squared_distance(a: Column, b: Column) -> Column:
+    """The squared Euclidean distance between two vectors."""
+    return squared_length(F.zip_with(a, b, operator.sub))
+
+
+def nearest(point: Column, centres: Column) -> Column:
+    """A struct of the nearest centre's index, ``cluster``, and ``sq_distance``.
+
+    Ties go to the lowest index.
+    """
+
+    def candidate(centre: Column, index: Column) -> Column:
+        return record(cluster=index, sq_distance=squared_distance(point, centre))
+
+    def nearer(best: Column, other: Column) -> Column:
+        handicapped = other["sq_distance"] * (1 + RELATIVE_NOISE) + ABSOLUTE_NOISE
+        return F.when(handicapped < best["sq_distance"], other).otherwise(best)
+
+    nothing = record(cluster=-1, sq_distance=math.inf)
+    return F.aggregate(F.transform(centres, candidate), nothing, nearer)

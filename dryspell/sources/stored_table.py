@@ -1,0 +1,10 @@
+"""A Parquet table that later runs add to or rewrite in part."""
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dryspell.functions.values import is_one_of
+from dryspell.operators.combining import small_table
+from dryspell.sources.files import Location
+from dryspell.sources.outputs import OutputFolder
