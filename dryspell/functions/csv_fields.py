@@ -19,23 +19,23 @@ TYPE_PATTERNS = {
 # quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
-_QUOTED_FIELD = rf"(?s)\A{_QUOTED}(.*)"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one line as an array of text, without their enclosing quotes."""
+    """The fields of one line as an array of text, each still in its quotes."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
 
 
-def typed_value(field: Column, data_type: str) -> Column:
-    """The field as a value of the type; null if it is empty or, untrimmed, doesn't fit."""
-    if data_type == "string":
-        return F.when(field != "", field)
-    return F.when(field.rlike(rf"\A{TYPE_PATTERNS[data_type]}\z"), field.try_cast(data_type))
+def unquote(field: Column) -> Column:
+    """The field's text: without enclosing quotes, and with doubled quotes inside them made single."""
+    enclosed, rest = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
+    text = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
-def _unquote(field: Column) -> Column:
-    enclosed, rest = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+def typed_value(text: Column, data_type: str) -> Column:
+    """The text as a value of the type; null if it is empty or, untrimmed, doesn't fit."""
+    if data_type == "string":
+        return F.when(text != "", text)
+    return F.when(text.rlike(rf"\A{TYPE_PATTERNS[data_type]}\z"), text.try_cast(data_type))

@@ -66,11 +66,16 @@ def translate(key: Column, table: Mapping[Any, Any]) -> Column:
     return result
 
 
+def row_hash(names: Collection[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Spark's hashes skip nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(seed), *names, *(F.isnull(name) for name in names))
+
+
 def uniform_hash(names: Collection[str], seed: int) -> Column:
     """A pseudo-random number from 0 up to 1 that depends only on the columns and the seed.
 
     Unlike ``rand`` it gives a row the same number when a task is run again or the rows come in
-    another order. Spark's hashes skip nulls, so the places of the nulls are hashed as well.
+    another order.
     """
-    digest = F.xxhash64(F.lit(seed), *names, *(F.isnull(name) for name in names))
-    return F.shiftrightunsigned(digest, 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
+    top_bits = F.shiftrightunsigned(row_hash(names, seed), 64 - _UNIFORM_BITS)
+    return top_bits / float(1 << _UNIFORM_BITS)

@@ -3,11 +3,17 @@
 The modules follow the course of the work:
 
 1. ``features`` builds one vector per entity and feature set.
-2. ``scaling`` standardizes the vectors into a ``FeatureSpace``.
+2. ``scaling`` measures how to standardize them, which makes a ``FeatureSpace``.
 3. ``starts`` picks first centres and ``kmeans`` fits any number of models at once.
 4. ``groups`` numbers, names and describes the clusters.
-5. ``silhouette`` and ``selection`` score the models and compare them.
+5. ``silhouette``, ``agreement`` and ``selection`` score the models and compare them.
 
-The number of entities has no bound, so they stay in Spark throughout. What is collected has the
-size of the models.
+The number of entities has no bound, so they stay in Spark. Nothing that is collected grows with it.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the few functions that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

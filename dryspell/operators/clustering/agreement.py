@@ -1,54 +1,57 @@
-"""How far two groupings of the same points agree, whatever their clusters' numbers.
+"""How far two groupings of the same vectors agree, whatever their clusters' numbers.
 
-Agreement is defined over pairs of points, but no pair is formed. The numbers of points that two
+Agreement is defined over pairs of vectors, but no pair is formed. The numbers of vectors that two
 models put in each combination of their clusters are enough to count the pairs.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.vectors import nearest
-from dryspell.operators.clustering.model import Model, for_each_model, per_model
+from dryspell.functions.records import nested_constant
+from dryspell.operators.clustering.model import Model, evaluate
 from dryspell.operators.combining import small_table
 
+# The number of vectors in each combination of a cluster of one model and a cluster of another.
 Contingency = Mapping[tuple[int, int], int]
 
 
-def between_seeds(points: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """One row for every two models that differ only in their seed, from one pass over the points."""
-    by_shape = defaultdict(list)
-    for model in sorted(models, key=lambda model: model.fit.seed):
-        by_shape[model.fit.feature_set, model.fit.k].append(model)
-    families = list(by_shape.values())
-    tables = _contingencies(points, families)
+def between_seeds(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """One row for every two models that differ only in their seed, from one pass."""
+    models = sorted(models, key=lambda model: model.fit.seed)
+    matches = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(models), 2)
+        if replace(first.fit, seed=second.fit.seed) == second.fit
+    ]
+    tables = _contingencies(vectors, models, matches)
     rows = (
         {
-            "feature_set": first.fit.feature_set,
-            "k": first.fit.k,
-            "seed_a": first.fit.seed,
-            "seed_b": second.fit.seed,
-            "n_states": first.size,
-            **rand_indices(tables[number, a, b]),
-            "centres_a": first.centres_json(),
-            "centres_b": second.centres_json(),
+            "feature_set": models[a].fit.feature_set,
+            "k": models[a].fit.k,
+            "seed_a": models[a].fit.seed,
+            "seed_b": models[b].fit.seed,
+            "n_states": models[a].scaling.size,
+            **rand_indices(tables[a, b]),
+            "centres_a": models[a].centres_json(),
+            "centres_b": models[b].centres_json(),
         }
-        for number, family in enumerate(families)
-        for (a, first), (b, second) in combinations(enumerate(family), 2)
+        for a, b in matches
     )
     schema = (
         "feature_set string, k int, seed_a int, seed_b int, n_states bigint,"
         " agreement double, adjusted_agreement double, centres_a string, centres_b string"
     )
-    return small_table(points.sparkSession, rows, schema)
+    return small_table(vectors.sparkSession, rows, schema)
 
 
 def rand_indices(table: Contingency) -> dict[str, float | None]:
-    """The plain and the adjusted Rand index of a contingency table; None with under two points.
+    """The plain and the adjusted Rand index of a contingency table; None with under two vectors.
 
     ``agreement`` is the share of pairs that both groupings put together or both put apart.
     ``adjusted_agreement`` is corrected for chance (Hubert and Arabie, 1985), which makes it
@@ -75,24 +78,22 @@ def _pairs(sizes: Iterable[int]) -> int:
 
 
 def _contingencies(
-    points: DataFrame, families: Sequence[Sequence[Model]]
-) -> Mapping[tuple[int, int, int], Contingency]:
-    """By a family's index and the indices of two of its models: the points per pair of clusters."""
-    centres = [[model.centres for model in family] for family in families]
-    matches = [list(combinations(range(len(family)), 2)) for family in families]
-    clusters = F.transform(
-        per_model(centres, "array<array<array<double>>>"),
-        lambda own_centres: nearest(F.col("point"), own_centres)["cluster"],
-    )
-    a, b = F.col("match")[0], F.col("match")[1]
+    vectors: DataFrame, models: Sequence[Model], matches: Sequence[tuple[int, int]]
+) -> Mapping[tuple[int, int], Contingency]:
+    """The contingency table of each match of two models, given by their indices."""
+    by_set = defaultdict(list)
+    for a, b in matches:
+        by_set[models[a].fit.feature_set].append({"a": a, "b": b})
+    all_matches = nested_constant(by_set, "map<string, array<struct<a int, b int>>>")
+    cluster_in = F.col("cluster_by_model")
     cells = (
-        for_each_model(points, [family[0] for family in families])
-        .withColumn("clusters", clusters)
-        .withColumn("match", F.explode(per_model(matches, "array<array<int>>")))
-        .groupBy("model", a, b, F.col("clusters")[a], F.col("clusters")[b])
+        evaluate(vectors, models)
+        .withColumn("cluster_by_model", F.map_from_arrays("outcomes.model", "outcomes.cluster"))
+        .select(cluster_in, F.inline(all_matches[F.col("feature_set")]))
+        .groupBy("a", "b", cluster_in[F.col("a")], cluster_in[F.col("b")])
         .count()
     )
     tables = defaultdict(dict)
-    for *match, first, second, size in cells.collect():
-        tables[tuple(match)][first, second] = size
+    for a, b, first, second, size in cells.collect():
+        tables[a, b][first, second] = size
     return tables

@@ -1,19 +1,20 @@
 """The vectors to be clustered.
 
 All functions that build vectors give the columns ``feature_set``, ``member`` (a value that tells
-the set's rows apart) and ``features``, next to the columns that the rows came with.
+the set's rows apart) and ``features`` (an array of finite doubles), next to the rows' own keys.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.records import as_rows, record
-from dryspell.functions.values import all_filled, is_finite, sum_of, translate
-from dryspell.functions.vectors import is_complete
+from dryspell.functions.values import all_filled, is_finite, row_hash, translate
 from dryspell.schema import (
     DROUGHT_COLUMNS,
     DROUGHT_LEVELS,
@@ -41,6 +42,14 @@ class FeatureSet:
         """The number of clusters of the final model."""
         return len(self.cluster_names)
 
+    def weighted_area(self, profile: Sequence[float] | Column) -> float | Column:
+        """The sum of a profile's areas times their levels' weights, for numbers or an array column."""
+        return sum(profile[place] * LEVEL_WEIGHTS[level] for place, level in enumerate(self.levels))
+
+    def unpacked(self) -> list[Column]:
+        """The elements of ``features`` as columns again."""
+        return [F.get("features", place).alias(name) for place, name in enumerate(self.columns)]
+
 
 WITH_D0 = FeatureSet("with_d0", DROUGHT_LEVELS, ("low", "moderate", "moderate_high", "severe"))
 WITHOUT_D0 = FeatureSet("without_d0", DROUGHT_LEVELS[1:], ("low", "moderate", "severe"))
@@ -54,12 +63,6 @@ def per_feature_set(sets: Sequence[FeatureSet], value: Callable[[FeatureSet], Co
     return translate(F.col("feature_set"), {each.name: value(each) for each in sets})
 
 
-def profile_severity() -> Column:
-    """The severity index of a row's profile, over the levels that its feature set includes."""
-    terms = (F.col(LEVEL_COLUMNS[level]) * LEVEL_WEIGHTS[level] for level in DROUGHT_LEVELS)
-    return sum_of(terms) / 100
-
-
 def flag_complete(matrix: DataFrame, sets: Sequence[FeatureSet] = FEATURE_SETS) -> DataFrame:
     """Add to the matrix of states and levels whether each row has all features of each set."""
     return matrix.withColumns({f"complete_{each.name}": all_filled(each.columns) for each in sets})
@@ -73,10 +76,9 @@ def omitted_states(matrix: DataFrame, sets: Sequence[FeatureSet] = FEATURE_SETS)
         return record(feature_set=each.name, missing_levels=F.concat_ws(",", *absent))
 
     return (
-        matrix.where(F.col("state_abb").isNotNull())
+        matrix.where(F.isnotnull("state_abb"))
         .select("state_abb", as_rows(map(lacking, sets)))
         .where(F.col("missing_levels") != "")
-        .select("feature_set", "state_abb", "missing_levels")
     )
 
 
@@ -85,55 +87,48 @@ def state_vectors(
     sets: Sequence[FeatureSet] = FEATURE_SETS,
     missing: Literal["drop", "zero", "error"] = "drop",
 ) -> DataFrame:
-    """One vector per feature set and named state. Level columns outside the set are null.
+    """One vector per feature set and named state of the matrix of states and levels.
 
     A state that lacks a feature is dropped from the set, gets 0 for it, or fails the job.
     """
-    if missing not in ("drop", "zero", "error"):
-        raise ValueError(f"missing must be 'drop', 'zero' or 'error', not {missing!r}")
-
-    def feature(name: str) -> Column:
-        known = F.when(is_finite(F.col(name)), F.col(name))
-        if missing == "error":
-            return known.otherwise(F.raise_error(F.concat("state_abb", F.lit(f" lacks {name}"))))
-        return known.otherwise(0.0) if missing == "zero" else known
-
-    def vector(each: FeatureSet) -> Column:
-        cells = dict.fromkeys(DROUGHT_COLUMNS, F.lit(None).cast("double"))
-        cells.update((name, feature(name)) for name in each.columns)
-        features = F.array(*(cells[name] for name in each.columns))
-        return record(feature_set=each.name, features=features, **cells)
-
-    return (
-        matrix.where(F.col("state_abb").isNotNull())
-        .select("state_abb", F.col("state_abb").alias("member"), as_rows(map(vector, sets)))
-        .where(F.forall("features", F.isnotnull))
+    per_set = (record(feature_set=each.name, features=F.array(*each.columns)) for each in sets)
+    vectors = matrix.where(F.isnotnull("state_abb")).select(
+        "state_abb", F.col("state_abb").alias("member"), as_rows(per_set)
     )
+    complete = F.forall("features", is_finite)
+    if missing == "drop":
+        return vectors.where(complete)
+    if missing == "zero":
+        filled = F.transform("features", lambda x: F.when(is_finite(x), x).otherwise(0.0))
+        return vectors.withColumn("features", filled)
+    if missing == "error":
+        failure = F.raise_error(F.concat("state_abb", F.lit(" lacks a feature of "), "feature_set"))
+        return vectors.withColumn("features", F.when(complete, F.col("features")).otherwise(failure))
+    raise ValueError(f"missing must be 'drop', 'zero' or 'error', not {missing!r}")
 
 
 def reading_vectors(area_shares: DataFrame) -> DataFrame:
     """One vector per distinct row of the wide area table that has all five drought levels."""
     columns = [*READING_KEY, *DROUGHT_COLUMNS]
-    features = F.array(*DROUGHT_COLUMNS)
+    complete = reduce(operator.and_, (is_finite(F.col(name)) for name in DROUGHT_COLUMNS))
     return (
-        area_shares.select(*columns)
-        .where(is_complete(features, len(DROUGHT_COLUMNS)))
+        area_shares.where(complete)
+        .select(*columns)
         .distinct()
-        .withColumns(
-            {
-                "feature_set": F.lit(WITH_D0.name),
-                "member": F.xxhash64(*columns),
-                "features": features,
-            }
+        .select(
+            *READING_KEY,
+            F.lit(WITH_D0.name).alias("feature_set"),
+            row_hash(columns).alias("member"),
+            F.array(*DROUGHT_COLUMNS).alias("features"),
         )
     )
 
 
-def wide_vectors(table: DataFrame, member: str, vector: str, dimensions: int) -> DataFrame:
-    """The rows whose array column is a complete vector of that size, as feature set ``WIDE``."""
+def wide_vectors(table: DataFrame, key: str, vector: str, dimensions: int) -> DataFrame:
+    """The rows whose array column has that many elements, all finite, as feature set ``WIDE``."""
     features = F.col(vector).cast("array<double>")
     return (
-        table.where(is_complete(F.col(vector), dimensions))
-        .withColumns({"feature_set": F.lit(WIDE), "member": F.col(member), "features": features})
-        .drop(vector)
+        table.where((F.size(vector) == dimensions) & F.forall(vector, is_finite))
+        .withColumns({"feature_set": F.lit(WIDE), "member": F.col(key), vector: features})
+        .withColumnRenamed(vector, "features")
     )

@@ -3,86 +3,83 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import AFTER, BEFORE
 from dryspell.functions.levels import mean_area_per_level
-from dryspell.functions.records import record
+from dryspell.functions.records import nested_constant, record
 from dryspell.functions.values import comparable, translate
-from dryspell.functions.vectors import squared_distance
 from dryspell.operators import periods
 from dryspell.operators.clustering import features, kmeans, silhouette
-from dryspell.operators.clustering.features import FEATURE_SETS, WITH_D0, FeatureSet
-from dryspell.operators.clustering.model import DEFAULT_SEED, Fit, Model, assign, per_model
+from dryspell.operators.clustering.distances import nearest
+from dryspell.operators.clustering.features import FEATURE_SETS, WIDE, WITH_D0, FeatureSet
+from dryspell.operators.clustering.model import DEFAULT_SEED, Cluster, Fit, Model, Outcome, assign
 from dryspell.operators.clustering.scaling import FeatureSpace, standardize
 from dryspell.operators.clustering.starts import evenly_spaced_start
-from dryspell.operators.combining import stack_named
+from dryspell.operators.combining import small_table, stack_named
 from dryspell.schema import DROUGHT_COLUMNS, LEVEL_COLUMNS, READING_KEY, SPLIT_YEAR
 from dryspell.sources.scratch import materialize
 
-_SEVERITY_DECIMALS = 11
+_SEVERITY_DECIMALS = 9
+_AXIS_HEADROOM = 1.1
 
 
-def standardized_features(
-    space: FeatureSpace, sets: Sequence[FeatureSet] = FEATURE_SETS
-) -> DataFrame:
-    """One row per feature set, state and level: the raw value, its scale and its z-score."""
-    levels = features.per_feature_set(sets, lambda each: F.lit(list(each.levels)))
-    place = F.col("place")
-    scale = space.row_scales()[place]
-    return space.points.select("*", F.posexplode("point").alias("place", "z")).select(
-        "feature_set",
-        "state_abb",
-        levels[place].alias("feature"),
-        F.col("features")[place].alias("raw_value"),
-        scale["mean"].alias("feature_mean"),
-        scale["stddev"].alias("feature_stddev"),
-        "z",
-    )
+def fit_profiles(
+    space: FeatureSpace, fits: Sequence[Fit], sets: Sequence[FeatureSet] = FEATURE_SETS
+) -> list[Model]:
+    """Fit models on drought profiles, and number each one's clusters from mild to severe."""
+    by_name = {each.name: each for each in sets}
 
+    def severity(model: Model, cluster: Cluster) -> float:
+        feature_set = by_name[model.fit.feature_set]
+        return round(feature_set.weighted_area(cluster.profile), _SEVERITY_DECIMALS)
 
-def mild_to_severe(space: FeatureSpace, models: Sequence[Model]) -> list[Model]:
-    """Number the clusters of each model by the mean severity of their members' profiles."""
-    severity = F.round(F.avg(features.profile_severity()), _SEVERITY_DECIMALS)
-    return kmeans.renumber(space.points, models, severity)
+    return kmeans.renumber(space.vectors, kmeans.fit_models(space, fits), severity)
 
 
 def final_models(
     space: FeatureSpace, sets: Sequence[FeatureSet] = FEATURE_SETS, seed: int = DEFAULT_SEED
 ) -> list[Model]:
-    """Each feature set's model with its final number of clusters, numbered from mild to severe."""
-    fits = [Fit(each.name, each.k, seed) for each in sets]
-    return mild_to_severe(space, kmeans.fit_models(space, fits))
+    """Each feature set's model with its final number of clusters."""
+    return fit_profiles(space, [Fit(each.name, each.k, seed) for each in sets], sets)
 
 
 def named_states(space: FeatureSpace, model: Model, feature_set: FeatureSet) -> DataFrame:
     """Every state of the set with its features, its cluster and the cluster's name, if it has one."""
     name = translate(F.col("cluster"), dict(enumerate(feature_set.cluster_names)))
-    return assign(space.points, [model]).select(
-        "state_abb", *feature_set.columns, "cluster", name.alias("cluster_name")
+    return assign(space.vectors, [model]).select(
+        "state_abb", *feature_set.unpacked(), "cluster", name.alias("cluster_name")
     )
 
 
 def scored_states(space: FeatureSpace, model: Model) -> DataFrame:
     """Every state's cluster and silhouette, next to the mean silhouette of all states."""
-    (mean,) = silhouette.score_models(space.points, [model])
-    return silhouette.score_points(space.points, [model]).select(
+    (mean,) = silhouette.score_models(space.vectors, [model])
+    return silhouette.score_members(space.vectors, [model]).select(
         "state_abb", "cluster", "silhouette", F.lit(mean).cast("double").alias("mean_silhouette")
     )
 
 
-def profiles(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
-    """Per cluster, given one model per feature set: its size, mean raw features and severity."""
-    return (
-        assign(space.points, models)
-        .groupBy("feature_set", "cluster")
-        .agg(
-            F.count("*").alias("n_states"),
-            *(F.avg(name).alias(f"mean_{name}") for name in DROUGHT_COLUMNS),
-            F.avg(features.profile_severity()).alias("severity"),
-        )
+def profiles(
+    space: FeatureSpace, models: Sequence[Model], sets: Sequence[FeatureSet] = FEATURE_SETS
+) -> DataFrame:
+    """Per cluster, given one model for each set: its size, mean raw features and their severity."""
+    rows = (
+        {
+            "feature_set": each.name,
+            "cluster": number,
+            "n_states": cluster.size,
+            **{f"mean_{name}": mean for name, mean in zip(each.columns, cluster.profile)},
+            "severity": each.weighted_area(cluster.profile) / 100,
+        }
+        for each, model in zip(sets, models, strict=True)
+        for number, cluster in enumerate(model.clusters)
     )
+    means = ", ".join(f"mean_{name} double" for name in DROUGHT_COLUMNS)
+    schema = f"feature_set string, cluster int, n_states bigint, {means}, severity double"
+    return small_table(space.vectors.sparkSession, rows, schema)
 
 
 def radar(cluster_profiles: DataFrame, sets: Sequence[FeatureSet] = FEATURE_SETS) -> DataFrame:
@@ -107,59 +104,48 @@ def radar(cluster_profiles: DataFrame, sets: Sequence[FeatureSet] = FEATURE_SETS
     return (
         cluster_profiles.select("feature_set", "cluster", vertices, "n_states")
         .select("feature_set", "cluster", "vertex", "corner.*", "n_states")
-        .withColumn("axis_max", 1.1 * largest)
+        .withColumn("axis_max", _AXIS_HEADROOM * largest)
     )
 
 
 def compare_feature_sets(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     """Every state's cluster under each set's model, and how many states share that combination."""
-    columns = {f"cluster_{model.fit.feature_set}": number for number, model in enumerate(models)}
-    clusters = (
-        F.max(F.when(F.col("model") == number, F.col("cluster"))).alias(name)
-        for name, number in columns.items()
-    )
-    states = assign(space.points, models).groupBy("state_abb").agg(*clusters)
+    names = [model.fit.feature_set for model in models]
+    states = materialize(_side_by_side(assign(space.vectors, models), "feature_set", names))
     # Within a struct null matches null. The models' sizes bound the number of combinations.
-    states = states.withColumn("combination", F.struct(*columns))
+    states = states.withColumn("combination", F.struct(*states.columns[1:]))
     counts = states.groupBy("combination").agg(F.count("*").alias("n_same_pair"))
     return states.join(F.broadcast(counts), "combination").drop("combination")
 
 
 def from_fixed_start(space: FeatureSpace, feature_set: FeatureSet = WITH_D0) -> DataFrame:
     """Cluster the states from centres spread evenly over their order from mild to severe."""
-    order = [comparable(features.profile_severity() * 100), "state_abb"]
+    order = [comparable(feature_set.weighted_area(F.col("features"))), "state_abb"]
     start = evenly_spaced_start(space, Fit(feature_set.name, feature_set.k), order)
-    model = kmeans.fit_from(space, start)
-    sizes = per_model([[cluster.size for cluster in model.clusters]], "array<bigint>")
-    return assign(space.points, [model]).select(
-        "state_abb", "cluster", sizes[F.col("cluster")].alias("n_members")
+    model = kmeans.fit_from(space.vectors, start)
+    sizes = nested_constant([cluster.size for cluster in model.clusters], "array<bigint>")
+    return assign(space.vectors, [model]).select(
+        "state_abb", "cluster", F.get(sizes, "cluster").alias("n_members")
     )
 
 
 def shift_between_periods(
     readings: DataFrame, feature_set: FeatureSet = WITH_D0, split_year: int = SPLIT_YEAR
 ) -> DataFrame:
-    """Learn scales and clusters on the earlier period, and place each state's later profile in them."""
+    """Learn scaling and clusters on the earlier period, and apply both to the later profiles."""
     matrices = materialize(
         periods.split(readings, split_year)
         .groupBy("state_abb", "period")
         .agg(*mean_area_per_level())
     )
-    before, after = (
-        features.state_vectors(matrices.where(F.col("period") == period), [feature_set])
-        for period in (BEFORE, AFTER)
-    )
-    space = standardize(before)
-    points = stack_named({BEFORE: space.points, AFTER: space.project(after)}, "period")
-    clusters = (
-        F.max(F.when(F.col("period") == period, F.col("cluster"))).alias(f"cluster_{period}")
+    vectors = {
+        period: features.state_vectors(matrices.where(F.col("period") == period), [feature_set])
         for period in (BEFORE, AFTER)
-    )
+    }
+    models = final_models(standardize(vectors[BEFORE]), [feature_set])
     return (
-        assign(points, final_models(space, [feature_set]))
-        .groupBy("state_abb")
-        .agg(*clusters)
-        .where(F.col("cluster_before").isNotNull())
+        _side_by_side(assign(stack_named(vectors, "period"), models), "period", list(vectors))
+        .where(F.isnotnull("cluster_before"))
         .withColumn("shift", F.col("cluster_after") - F.col("cluster_before"))
     )
 
@@ -167,20 +153,31 @@ def shift_between_periods(
 def weekly_conditions(area_shares: DataFrame) -> DataFrame:
     """Sort every single reading of the wide area table into a type of drought condition."""
     space = standardize(features.reading_vectors(area_shares))
-    assigned = assign(space.points, final_models(space, [WITH_D0]))
-    return assigned.select(*READING_KEY, *DROUGHT_COLUMNS, "cluster")
+    assigned = assign(space.vectors, final_models(space, [WITH_D0]))
+    return assigned.select(*READING_KEY, *WITH_D0.unpacked(), "cluster")
 
 
-def cluster_vectors(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Standardize and cluster any vectors, per feature set, numbering clusters by least member.
+def cluster_wide(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Standardize and cluster ``features.wide_vectors``, numbering clusters by least member.
 
     Adds ``cluster`` and ``sq_distance``, the standardized squared distance to the cluster's mean.
     """
+
+    def to_own_mean(points: np.ndarray, model: Model) -> dict[str, np.ndarray]:
+        clusters = nearest(points, model.centres)["cluster"]
+        means = np.array([cluster.mean for cluster in model.clusters])
+        return {"cluster": clusters, "sq_distance": np.square(points - means[clusters]).sum(axis=1)}
+
     space = standardize(vectors)
-    fitted = kmeans.fit_models(space, [Fit(name, k, seed) for name in space.sizes])
-    models = kmeans.renumber(space.points, fitted)
-    means = [[cluster.mean for cluster in model.clusters] for model in models]
-    own_mean = per_model(means, "array<array<double>>")[F.col("cluster")]
-    return assign(space.points, models).select(
-        *vectors.columns, "cluster", squared_distance(F.col("point"), own_mean).alias("sq_distance")
+    models = kmeans.renumber(space.vectors, kmeans.fit_models(space, [Fit(WIDE, k, seed)]))
+    outcome = Outcome("cluster int, sq_distance double", to_own_mean)
+    return assign(space.vectors, models, outcome).drop("model")
+
+
+def _side_by_side(assigned: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """One row per state, with ``cluster_<value>`` for each of the column's given values."""
+    clusters = (
+        F.max(F.when(F.col(column) == value, F.col("cluster"))).alias(f"cluster_{value}")
+        for value in values
     )
+    return assigned.groupBy("state_abb").agg(*clusters)

@@ -1,23 +1,23 @@
 """Euclidean k-means as a repeated ``groupBy``, for many models at a time.
 
 Choosing a model means fitting dozens: every feature set, k and seed. MLlib's ``KMeans`` would read
-the points once per model and iteration; here all models advance in the same pass. MLlib's start
+the vectors once per model and iteration; here all models advance in the same pass. MLlib's start
 also depends on how the rows are partitioned, can't be given, and may yield fewer than k clusters.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.vectors import ABSOLUTE_NOISE
+from dryspell.operators.clustering.distances import ABSOLUTE_NOISE
 from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
 from dryspell.operators.clustering.scaling import FeatureSpace
-from dryspell.operators.clustering.starts import seeded_starts
+from dryspell.operators.clustering.starts import CANDIDATES, seeded_starts
 
 MAX_ITERATIONS = 20
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 def fit_models(
@@ -25,64 +25,75 @@ def fit_models(
     fits: Sequence[Fit],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
+    candidates: int = CANDIDATES,
 ) -> list[Model]:
-    """Fit one model per fit, on all points of its feature set.
+    """Fit one model per fit, on all vectors of its feature set.
 
     A model is done when moving its centres would cut its squared error by no more than the share
-    ``tolerance``. It has k clusters, none of them empty, unless there are fewer distinct points,
+    ``tolerance``. It has k clusters, none of them empty, unless there are fewer distinct vectors,
     and it doesn't depend on the other fits in the call.
     """
 
     def step(model: Model) -> Model | None:
         model = _without_empty(model)
-        return _refilled(space.points, model) or _moved(model, max_iterations, tolerance)
+        return _refilled(space.vectors, model) or _moved(model, max_iterations, tolerance)
 
-    fitted = _iterate(space.points, seeded_starts(space, fits), step)
+    fitted = _iterate(space.vectors, seeded_starts(space, fits, candidates), step)
     return [_without_empty(model) for model in fitted]
 
 
-def fit_from(space: FeatureSpace, start: Model, iterations: int = MAX_ITERATIONS) -> Model:
+def fit_from(vectors: DataFrame, start: Model, iterations: int = MAX_ITERATIONS) -> Model:
     """The outcome of that many iterations from a given start. A centre without members stays."""
-    (model,) = _iterate(space.points, [start], lambda model: _moved(model, iterations, 0.0))
+    (model,) = _iterate(vectors, [start], lambda model: _moved(model, iterations, 0.0))
     return model
 
 
-def renumber(points: DataFrame, models: Sequence[Model], *order: Column) -> list[Model]:
-    """Number each model's clusters from 0 by rising aggregates of their members.
+def renumber(
+    vectors: DataFrame,
+    models: Sequence[Model],
+    key: Callable[[Model, Cluster], float] = lambda model, cluster: 0.0,
+) -> list[Model]:
+    """Number each model's clusters from 0 by rising key, ties by their least ``member``.
 
-    The numbers that a fit gives are arbitrary. Ties go by the least ``member``.
+    The numbers that a fit gives are arbitrary. The vectors are read only if there is a tie.
     """
-    keys = assign(points, models).groupBy("model", "cluster").agg(*order, F.min("member"))
-    in_order = [[] for _ in models]
-    for number, cluster, *_ in sorted(keys.collect(), key=lambda row: row[2:]):
-        in_order[number].append(models[number].clusters[cluster])
-    return [replace(model, clusters=clusters) for model, clusters in zip(models, in_order)]
+    ranks = [[[key(model, cluster)] for cluster in model.clusters] for model in models]
+    if any(own.count(rank) > 1 for own in ranks for rank in own):
+        least = assign(vectors, models).groupBy("model", "cluster").agg(F.min("member"))
+        for number, cluster, member in least.collect():
+            ranks[number][cluster].append(member)
+    return [
+        replace(model, clusters=[cluster for _, cluster in sorted(zip(own, model.clusters))])
+        for model, own in zip(models, ranks)
+    ]
 
 
 def _iterate(
-    points: DataFrame, starts: Sequence[Model], step: Callable[[Model], Model | None]
+    vectors: DataFrame, starts: Sequence[Model], step: Callable[[Model], Model | None]
 ) -> list[Model]:
-    """Measure the models, and do so again with whatever ``step`` makes of them, until it is None."""
+    """Measure the models, then whatever ``step`` makes of them, until that is None for all."""
     models = dict(enumerate(starts))
     running = {number: model for number, model in models.items() if model.clusters}
     while running:
-        models.update(zip(running, _measure(points, list(running.values()))))
+        models.update(zip(running, _measure(vectors, list(running.values()))))
         running = {number: moved for number in running if (moved := step(models[number]))}
     return list(models.values())
 
 
-def _measure(points: DataFrame, models: Sequence[Model]) -> list[Model]:
-    """One pass over the points: the size, mean and squared error of every cluster of every model."""
-    widest = max(len(model.centres[0]) for model in models)
-    mean = F.array(*(F.avg(F.get("point", place)) for place in range(widest)))
+def _measure(vectors: DataFrame, models: Sequence[Model]) -> list[Model]:
+    """One pass over the vectors: the size, squared error and mean of every model's clusters."""
+    widest = max(len(model.scaling.means) for model in models)
+    means = F.array(*(F.avg(F.get("features", place)) for place in range(widest)))
     totals = (
-        assign(points, models)
+        assign(vectors, models)
         .groupBy("model", "cluster")
-        .agg(F.count("*"), F.array_compact(mean), F.sum("sq_distance"))
+        .agg(F.count("*"), F.sum("sq_distance"), F.array_compact(means))
     )
     clusters = [[Cluster(centre) for centre in model.centres] for model in models]
-    for number, cluster, *members in totals.collect():
-        clusters[number][cluster] = Cluster(models[number].centres[cluster], *members)
+    for number, place, size, squared_error, profile in totals.collect():
+        model = models[number]
+        mean = model.scaling.apply(profile).tolist()
+        clusters[number][place] = Cluster(model.centres[place], size, squared_error, mean, profile)
     return [replace(model, clusters=measured) for model, measured in zip(models, clusters)]
 
 
@@ -92,15 +103,18 @@ def _moved(model: Model, max_iterations: int, tolerance: float) -> Model | None:
     if model.iterations >= max_iterations or gain <= tolerance * model.wcss + _noise(model):
         return None
     clusters = [Cluster(cluster.mean or cluster.centre) for cluster in model.clusters]
-    return Model(model.fit, clusters, model.iterations + 1)
+    return replace(model, clusters=clusters, iterations=model.iterations + 1)
 
 
-def _refilled(points: DataFrame, model: Model) -> Model | None:
-    """The model with a new centre at its worst-served point, or None if it needs or has none."""
+def _refilled(vectors: DataFrame, model: Model) -> Model | None:
+    """The model with a new centre at its worst-served vector, or None if it needs or has none."""
     if len(model.clusters) == model.fit.k or model.wcss <= _noise(model):
         return None
-    farthest = assign(points, [model]).orderBy(F.col("sq_distance").cast("float").desc(), "member")
-    return replace(model, clusters=[*model.clusters, Cluster(farthest.first().point)])
+    # In single precision, distances that differ only by noise tie, and the member decides.
+    worst_first = [F.col("sq_distance").cast("float").desc(), "member"]
+    worst = assign(vectors, [model]).orderBy(*worst_first).first()
+    centre = model.scaling.apply(worst.features).tolist()
+    return replace(model, clusters=[*model.clusters, Cluster(centre)])
 
 
 def _without_empty(model: Model) -> Model:
@@ -108,5 +122,5 @@ def _without_empty(model: Model) -> Model:
 
 
 def _noise(model: Model) -> float:
-    """The squared error that the model may show although every point lies on its centre."""
-    return model.size * ABSOLUTE_NOISE
+    """The squared error that the model may show although every vector lies on its centre."""
+    return model.scaling.size * ABSOLUTE_NOISE

@@ -1,23 +1,24 @@
-"""A k-means model, and applying many of them to points at once."""
+"""A k-means model, and applying many of them to vectors at once."""
 
 import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.records import nested_constant
-from dryspell.functions.vectors import nearest
+from dryspell.operators.clustering.distances import Vector, as_matrix, nearest
+from dryspell.operators.clustering.scaling import Scaling
+from dryspell.operators.combining import stack
 
 DEFAULT_SEED = 42
 
 _REPORTED_DECIMALS = 10
 
-Vector = Sequence[float]
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -27,32 +28,37 @@ class Fit:
     k: int
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
+
 
 @dataclass(frozen=True)
 class Cluster:
-    """A centre, with the number, mean and summed squared distance of the points nearest to it."""
+    """A centre and, once measured, the vectors nearest to it.
+
+    ``squared_error`` is their summed squared distance from the centre. ``mean`` is their mean, in
+    standardized units like the centre, and ``profile`` is the same in original units.
+    """
 
     centre: Vector
     size: int = 0
-    mean: Vector | None = None
     squared_error: float = 0.0
+    mean: Vector = ()
+    profile: Vector = ()
 
     @property
     def gain(self) -> float:
         """How much the squared error would fall if the centre moved to the mean."""
         return self.size * math.dist(self.centre, self.mean) ** 2 if self.size else 0.0
 
-    @property
-    def spread(self) -> float:
-        """The members' mean squared distance from their mean."""
-        return max(self.squared_error - self.gain, 0.0) / self.size
-
 
 @dataclass(frozen=True)
 class Model:
-    """The clusters of one fit, in standardized units. A cluster's number is its index."""
+    """The scaling and the clusters of one fit. A cluster's number is its index."""
 
     fit: Fit
+    scaling: Scaling
     clusters: Sequence[Cluster]
     iterations: int = 0
 
@@ -61,14 +67,9 @@ class Model:
         """The centres in the order of their numbers."""
         return [cluster.centre for cluster in self.clusters]
 
-    @property
-    def size(self) -> int:
-        """The number of points."""
-        return sum(cluster.size for cluster in self.clusters)
-
     @property
     def wcss(self) -> float:
-        """The within-cluster sum of squares: each point's squared distance to its centre."""
+        """The within-cluster sum of squares: each vector's squared distance to its centre."""
         return math.fsum(cluster.squared_error for cluster in self.clusters)
 
     def centres_json(self) -> str:
@@ -78,30 +79,52 @@ class Model:
         )
 
 
-def assign(points: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """One row per point and model of its feature set, without a shuffle.
+@dataclass(frozen=True)
+class Outcome:
+    """What a model says of each vector: fields in DDL, and how to get them for standardized rows."""
 
-    Adds ``model`` (the index in ``models``), ``cluster`` (the nearest centre's number, the lowest
-    on a tie) and ``sq_distance`` (the squared distance to that centre).
+    fields: str
+    compute: Callable[[np.ndarray, Model], Mapping[str, np.ndarray]]
+
+
+NEAREST_CENTRE = Outcome(
+    "cluster int, sq_distance double", lambda points, model: nearest(points, model.centres)
+)
+
+
+def assign(
+    vectors: DataFrame, models: Sequence[Model], outcome: Outcome = NEAREST_CENTRE
+) -> DataFrame:
+    """One row per vector and model of its feature set, without a shuffle.
+
+    Adds ``model``, the index in ``models``, and the fields of the outcome.
     """
-    centres = per_model([model.centres for model in models], "array<array<double>>")
-    return (
-        for_each_model(points, models)
-        .withColumn("nearest", nearest(F.col("point"), centres))
-        .select(*points.columns, "model", "nearest.*")
-    )
+    # The plain inline would make the optimizer add a filter that evaluates the models again.
+    return evaluate(vectors, models, outcome).select(*vectors.columns, F.inline_outer("outcomes"))
 
 
-def for_each_model(points: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Repeat every point for each model of its feature set, with the model's index as ``model``."""
-    numbers = defaultdict(list)
+def evaluate(
+    vectors: DataFrame, models: Sequence[Model], outcome: Outcome = NEAREST_CENTRE
+) -> DataFrame:
+    """Add ``outcomes`` to each vector that has models: an array with a struct for each, in order."""
+    by_set = defaultdict(dict)
     for number, model in enumerate(models):
-        if model.clusters:
-            numbers[model.fit.feature_set].append(number)
-    own_numbers = nested_constant(numbers, "map<string, array<int>>")[F.col("feature_set")]
-    return points.withColumn("model", F.explode(own_numbers))
+        by_set[model.fit.feature_set][number] = model
+    return stack(
+        vectors.where(F.col("feature_set") == name).withColumn("outcomes", _outcomes(own, outcome))
+        for name, own in by_set.items()
+    )
+
 
+def _outcomes(models: Mapping[int, Model], outcome: Outcome) -> Column:
+    @F.arrow_udf(f"array<struct<model int, {outcome.fields}>>")
+    def apply_models(vectors: pa.Array) -> pa.Array:
+        features = as_matrix(vectors)
+        results = [outcome.compute(model.scaling.apply(features), model) for model in models.values()]
+        fields = {"model": np.tile(np.int32(list(models)), len(features))}
+        for name in results[0]:
+            fields[name] = np.column_stack([result[name] for result in results]).ravel()
+        structs = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(models), structs)
 
-def per_model(values: list, data_type: str) -> Column:
-    """The one of ``values``, which are given model by model, that goes with the row's ``model``."""
-    return nested_constant(values, f"array<{data_type}>")[F.col("model")]
+    return apply_models("features")

@@ -1,14 +1,15 @@
 """Putting features on a common scale: mean 0 and sample deviation 1, separately per feature set."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.records import nested_constant
+from dryspell.operators.clustering.features import FEATURE_SETS, FeatureSet, per_feature_set
 from dryspell.sources.scratch import materialize
 
 # Means of equal values can differ in their last digits. A feature whose range is no more than
@@ -17,58 +18,71 @@ _CONSTANT_RANGE = 1e-12
 
 
 @dataclass(frozen=True)
-class Scale:
-    """The mean and the sample deviation of one feature. The deviation is 0 if it is constant."""
+class Scaling:
+    """A feature set's number of vectors, and each feature's mean and deviation (0 if constant)."""
 
-    mean: float
-    stddev: float
+    size: int = 0
+    means: Sequence[float] = ()
+    stddevs: Sequence[float] = ()
+
+    @property
+    def total_squares(self) -> float:
+        """The summed squared length of the standardized vectors: their cost as a single cluster."""
+        return float(np.count_nonzero(self.stddevs) * (self.size - 1))
+
+    def apply(self, features: np.ndarray | Sequence[float]) -> np.ndarray:
+        """Standardize one vector, or a matrix with one per row. A constant feature gives 0."""
+        return np.subtract(features, self.means) / [stddev or np.inf for stddev in self.stddevs]
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Checkpointed vectors with, per feature set that has any, their number and their scales."""
+    """Checkpointed vectors, and the scaling of each feature set that has any."""
 
     vectors: DataFrame
-    sizes: Mapping[str, int]
-    scales: Mapping[str, list[Scale]]
-
-    @cached_property
-    def points(self) -> DataFrame:
-        """The vectors with their standardized form, ``point``."""
-        return self.project(self.vectors)
-
-    def total_squares(self, feature_set: str) -> float:
-        """The summed squared length of the set's points: their cost as a single cluster."""
-        varying = sum(scale.stddev > 0 for scale in self.scales.get(feature_set, []))
-        return float(varying * (self.sizes.get(feature_set, 1) - 1))
+    scalings: Mapping[str, Scaling]
 
-    def row_scales(self) -> Column:
-        """The scales of the row's feature set, as an array of structs."""
-        table = {name: [asdict(scale) for scale in scales] for name, scales in self.scales.items()}
-        by_set = nested_constant(table, "map<string, array<struct<mean double, stddev double>>>")
-        return by_set[F.col("feature_set")]
-
-    def project(self, vectors: DataFrame) -> DataFrame:
-        """Add ``point`` to any vectors, using this space's scales. A constant feature gives 0."""
-
-        def standardized(value: Column, scale: Column) -> Column:
-            return F.coalesce(F.try_divide(value - scale["mean"], scale["stddev"]), F.lit(0.0))
-
-        return vectors.withColumn("point", F.zip_with("features", self.row_scales(), standardized))
+    def scaling(self, feature_set: str) -> Scaling:
+        """The set's scaling, an empty one if it has no vectors."""
+        return self.scalings.get(feature_set, Scaling())
 
 
 def standardize(vectors: DataFrame) -> FeatureSpace:
     """Checkpoint the vectors, which a fit reads many times, and measure all sets in one pass."""
     vectors = materialize(vectors)
     varies = F.max("value") - F.min("value") > _CONSTANT_RANGE * F.max(F.abs("value"))
-    features = (
+    moments = (
         vectors.select("feature_set", F.posexplode("features").alias("place", "value"))
         .groupBy("feature_set", "place")
         .agg(F.count("*"), F.avg("value"), F.when(varies, F.stddev_samp("value")).otherwise(0.0))
-        .collect()
     )
-    sizes, scales = {}, defaultdict(list)
-    for name, _, size, mean, stddev in sorted(features):
-        sizes[name] = size
-        scales[name].append(Scale(mean, stddev))
-    return FeatureSpace(vectors, sizes, dict(scales))
+    scalings = {}
+    for name, features in groupby(sorted(moments.collect()), key=lambda row: row.feature_set):
+        _, _, sizes, means, stddevs = zip(*features)
+        scalings[name] = Scaling(sizes[0], means, stddevs)
+    return FeatureSpace(vectors, scalings)
+
+
+def z_scores(space: FeatureSpace, sets: Sequence[FeatureSet] = FEATURE_SETS) -> DataFrame:
+    """One row per feature set, state and level: the raw value, its scale and its z-score."""
+
+    def scales(each: FeatureSet) -> Column:
+        scaling = space.scaling(each.name)
+        return nested_constant(
+            [
+                {"feature": level, "mean": mean, "stddev": stddev}
+                for level, mean, stddev in zip(each.levels, scaling.means, scaling.stddevs)
+            ],
+            "array<struct<feature string, mean double, stddev double>>",
+        )
+
+    scale = F.get(per_feature_set(sets, scales), "place")
+    return space.vectors.select("*", F.posexplode("features").alias("place", "raw_value")).select(
+        "feature_set",
+        "state_abb",
+        scale["feature"].alias("feature"),
+        "raw_value",
+        scale["mean"].alias("feature_mean"),
+        scale["stddev"].alias("feature_stddev"),
+        F.zeroifnull(F.try_divide(F.col("raw_value") - scale["mean"], scale["stddev"])).alias("z"),
+    )

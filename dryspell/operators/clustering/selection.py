@@ -6,10 +6,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dryspell.functions.records import nested_constant
 from dryspell.functions.values import comparable
 from dryspell.operators.clustering import agreement, silhouette
 from dryspell.operators.clustering.features import FEATURE_SETS, FeatureSet
-from dryspell.operators.clustering.model import DEFAULT_SEED, Fit, Model, assign, per_model
+from dryspell.operators.clustering.model import DEFAULT_SEED, Fit, Model, assign
 from dryspell.operators.clustering.scaling import FeatureSpace
 from dryspell.operators.combining import small_table
 
@@ -37,7 +38,7 @@ def costs(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
 
 def scores(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     """Like ``costs``, with each model's ``silhouette``, which takes one more pass for them all."""
-    return _model_table(space, models, silhouette.score_models(space.points, models))
+    return _model_table(space, models, silhouette.score_models(space.vectors, models))
 
 
 def centres_by_seed(
@@ -62,11 +63,13 @@ def centres_by_seed(
 
 def assignments_by_seed(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     """Every state's cluster under each model, with the model's seed and silhouette."""
-    return assign(space.points, models).select(
-        per_model([model.fit.seed for model in models], "int").alias("seed"),
+    seeds = nested_constant([model.fit.seed for model in models], "array<int>")
+    silhouettes = nested_constant(silhouette.score_models(space.vectors, models), "array<double>")
+    return assign(space.vectors, models).select(
+        F.get(seeds, "model").alias("seed"),
         "state_abb",
         "cluster",
-        per_model(silhouette.score_models(space.points, models), "double").alias("silhouette"),
+        F.get(silhouettes, "model").alias("silhouette"),
     )
 
 
@@ -78,11 +81,11 @@ def choose_k(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     - ``silhouette``: the mean over the seeds.
     - ``stability``: the mean chance-corrected agreement between the seeds.
 
-    Each is 1 at best, and ``score`` is their mean. It is null if the points can't fill k clusters.
+    Each is 1 at best, and ``score`` is their mean. It is null if the states can't fill k clusters.
     ``chosen`` marks the highest score of each set, the smallest k on a tie.
     """
     stability = (
-        agreement.between_seeds(space.points, models)
+        agreement.between_seeds(space.vectors, models)
         .groupBy("feature_set", "k")
         .agg(F.avg("adjusted_agreement").alias("stability"))
     )
@@ -120,10 +123,10 @@ def _model_table(
     rows = (
         {
             **asdict(model.fit),
-            "n_states": model.size,
+            "n_states": model.scaling.size,
             "n_clusters": len(model.clusters),
             "wcss": model.wcss,
-            "total_squares": space.total_squares(model.fit.feature_set),
+            "total_squares": model.scaling.total_squares,
             "silhouette": score,
             "centres": model.centres_json(),
         }

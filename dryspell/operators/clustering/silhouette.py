@@ -1,83 +1,95 @@
 """The exact silhouette (Rousseeuw, 1987) under squared Euclidean distance.
 
-A point scores (b - a) / max(a, b), where a is its mean squared distance to the other members of
+A vector scores (b - a) / max(a, b), where a is its mean squared distance to the other members of
 its group and b the least such mean to another group. It scores 0 if it is alone in its group or
 both are 0, and null if there is no other group.
 
-No pair of points is ever formed: the mean squared distance to the members of a group equals the
-squared distance to their mean plus their spread around it.
+Vectors are compared with summaries of the groups, never with each other.
 """
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.vectors import squared_distance
-from dryspell.operators.clustering.model import Model, assign, per_model
-from dryspell.operators.combining import join_lookup
+from dryspell.operators.clustering.distances import as_matrix, nearest, to_groups
+from dryspell.operators.clustering.model import Model, Outcome, assign
 from dryspell.sources.scratch import materialize
 
-GROUPS_PER_BLOCK = 1_000
+GROUPS_PER_TASK = 2_000
+VECTORS_PER_TASK = 50_000
 
-_GROUP_TYPE = "struct<id int, size bigint, mean array<double>, spread double>"
 
-
-def score_points(points: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Assign the points that the models were fitted on, and add each one's ``silhouette``."""
-    groups = [
-        [
-            {"id": number, "size": cluster.size, "mean": cluster.mean, "spread": cluster.spread}
-            for number, cluster in enumerate(model.clusters)
-            if cluster.size
-        ]
-        for model in models
-    ]
-    means = _mean_distances("point", "cluster", per_model(groups, f"array<{_GROUP_TYPE}>"))
-    return assign(points, models).withColumns(means).withColumn("silhouette", _score()).drop(*means)
+def score_members(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Give the vectors that the models were fitted on their ``cluster`` and ``silhouette``."""
+    outcome = Outcome("cluster int, a double, b double", _to_clusters)
+    return assign(vectors, models, outcome).withColumn("silhouette", _score()).drop("a", "b")
 
 
-def score_models(points: DataFrame, models: Sequence[Model]) -> list[float | None]:
-    """Each model's mean silhouette, from one pass over the points that they were fitted on."""
-    means = dict(score_points(points, models).groupBy("model").avg("silhouette").collect())
+def score_models(vectors: DataFrame, models: Sequence[Model]) -> list[float | None]:
+    """Each model's mean silhouette, from one pass over the vectors that they were fitted on."""
+    means = dict(score_members(vectors, models).groupBy("model").avg("silhouette").collect())
     return [means.get(number) for number in range(len(models))]
 
 
 def score_labels(
-    vectors: DataFrame, label: str = "label", groups_per_block: int = GROUPS_PER_BLOCK
+    vectors: DataFrame,
+    groups_per_task: int = GROUPS_PER_TASK,
+    vectors_per_task: int = VECTORS_PER_TASK,
 ) -> DataFrame:
-    """Score a given grouping of unscaled vectors: per label its size, its mean and the overall mean.
+    """Score a given grouping of unscaled vectors by their ``label``; those without are left out.
 
-    Rows without a label are left out. Labels can be many, so their summaries are dealt into blocks
-    of bounded size, and a vector meets them one block at a time.
+    Gives each label's size and mean score, and the mean over all vectors. The summaries of up to
+    ``groups_per_task`` labels are sent to every task. With more labels, both sides are shuffled.
     """
-    vectors = vectors.where(F.col(label).isNotNull()).select("member", label, "features")
-    groups = materialize(_summarize(vectors, label))
-    n_blocks = max(1, math.ceil(groups.count() / groups_per_block))
-    blocks = groups.groupBy(F.pmod(F.hash("id"), n_blocks).alias("block")).agg(
-        F.collect_list(F.struct(*groups.columns)).alias("groups")
-    )
-    visits = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    means = _mean_distances("features", label, F.col("groups"))
+    vectors = vectors.where(F.isnotnull("label")).select("member", "label", "features")
+    groups = materialize(_summarize(vectors))
+    n_groups, n_vectors = groups.agg(F.count("*"), F.sum("size")).first()
+    if n_groups <= groups_per_task:
+        distances = _against_all(vectors, [group.asDict() for group in groups.collect()])
+    else:
+        shape = math.ceil(n_vectors / vectors_per_task), math.ceil(n_groups / groups_per_task)
+        distances = _tile_by_tile(vectors, groups, *shape)
     scores = materialize(
-        join_lookup(visits, blocks, ["block"])
-        .groupBy("member", label)
-        .agg(*(F.min(mean).alias(name) for name, mean in means.items()))
-        .groupBy(label)
-        .agg(F.count("*").alias("n_members"), F.avg(_score()).alias("label_silhouette"))
+        distances.groupBy("label").agg(
+            F.count("*").alias("n_members"), F.avg(_score()).alias("label_silhouette")
+        )
     )
-    weighted = F.sum(F.col("n_members") * F.col("label_silhouette")) / F.sum("n_members")
-    return scores.withColumn("silhouette", F.lit(scores.agg(weighted).first()[0]).cast("double"))
+    overall = F.sum(F.col("n_members") * F.col("label_silhouette")) / F.sum("n_members")
+    return scores.withColumn("silhouette", F.lit(scores.agg(overall).first()[0]).cast("double"))
+
+
+def _score() -> Column:
+    a, b = F.col("a"), F.col("b")
+    with_fellows = F.when(a < math.inf, F.try_divide(b - a, F.greatest(a, b)))
+    return F.when(b < math.inf, F.zeroifnull(with_fellows))
+
+
+def _to_clusters(points: np.ndarray, model: Model) -> dict[str, np.ndarray]:
+    groups = [
+        {
+            "id": number,
+            "size": cluster.size,
+            "mean": cluster.mean,
+            "spread": max(cluster.squared_error - cluster.gain, 0.0) / cluster.size,
+        }
+        for number, cluster in enumerate(model.clusters)
+        if cluster.size
+    ]
+    clusters = nearest(points, model.centres)["cluster"]
+    return {"cluster": clusters, **to_groups(points, clusters, groups)}
 
 
-def _summarize(vectors: DataFrame, label: str) -> DataFrame:
+def _summarize(vectors: DataFrame) -> DataFrame:
     """Per label, as ``id``: the number of vectors, their mean and their spread around it."""
     # Equal values must give exactly their own mean and no variance, for a and b to be exactly 0.
     constant = F.min("value") == F.max("value")
     coordinates = F.sort_array(F.collect_list(F.struct("place", "mean")))
     return (
-        vectors.select(F.col(label).alias("id"), F.posexplode("features").alias("place", "value"))
+        vectors.select(F.col("label").alias("id"), F.posexplode("features").alias("place", "value"))
         .groupBy("id", "place")
         .agg(
             F.count("*").alias("size"),
@@ -93,25 +105,39 @@ def _summarize(vectors: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _mean_distances(vector: str, own_id: str, groups: Column) -> dict[str, Column]:
-    """The vector's ``a`` and ``b`` among the given groups; either is null if it has no such group."""
+def _against_all(vectors: DataFrame, groups: Sequence[dict]) -> DataFrame:
+    @F.arrow_udf("struct<a double, b double>")
+    def distances(features: pa.Array, labels: pa.Array) -> pa.Array:
+        found = to_groups(as_matrix(features), np.asarray(labels), groups)
+        return pa.StructArray.from_arrays(list(found.values()), names=list(found))
 
-    def to_members(group: Column) -> Column:
-        return squared_distance(F.col(vector), group["mean"]) + group["spread"]
+    return vectors.withColumn("found", distances("features", "label")).select("label", "found.*")
 
-    def to_fellows(group: Column) -> Column:
-        without_itself = F.try_divide(to_members(group) * group["size"], group["size"] - 1)
-        return F.when(group["id"] == F.col(own_id), without_itself)
 
-    def to_strangers(group: Column) -> Column:
-        return F.when(group["id"] != F.col(own_id), to_members(group))
+def _tile_by_tile(vectors: DataFrame, groups: DataFrame, n_rows: int, n_columns: int) -> DataFrame:
+    """Deal the vectors into rows and the groups into columns of a grid, and work tile by tile.
 
-    return {
-        "a": F.array_min(F.transform(groups, to_fellows)),
-        "b": F.array_min(F.transform(groups, to_strangers)),
-    }
+    Vectors are dealt by member, so a tile's size is bounded even if one label has most of them.
+    """
 
+    def dealt(key: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(key), count).cast("int")
 
-def _score() -> Column:
-    a, b = F.col("a"), F.col("b")
-    return F.when(b.isNotNull(), F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def in_tile(own_vectors: pa.Table, own_groups: pa.Table) -> pa.Table:
+        points = as_matrix(own_vectors["features"].combine_chunks())
+        found = to_groups(points, np.asarray(own_vectors["label"]), own_groups.to_pylist())
+        return pa.table({"member": own_vectors["member"], "label": own_vectors["label"], **found})
+
+    left = vectors.withColumns({"row": dealt("member", n_rows), "column": every(n_columns)})
+    right = groups.withColumns({"row": every(n_rows), "column": dealt("id", n_columns)})
+    schema = vectors.drop("features").schema.add("a", "double").add("b", "double")
+    return (
+        left.groupBy("row", "column")
+        .cogroup(right.groupBy("row", "column"))
+        .applyInArrow(in_tile, schema)
+        .groupBy("member", "label")
+        .agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    )

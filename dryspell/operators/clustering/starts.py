@@ -1,86 +1,99 @@
 """First centres for k-means. Neither kind depends on the order or the partitioning of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dryspell.functions.values import translate, uniform_hash
-from dryspell.functions.vectors import ABSOLUTE_NOISE, squared_length
-from dryspell.operators.clustering.model import Cluster, Fit, Model
+from dryspell.operators.clustering.distances import ABSOLUTE_NOISE, nearest, squared_distances
+from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
 from dryspell.operators.clustering.scaling import FeatureSpace
 from dryspell.operators.ordering import number_rows
 
-_EXPECTED_CANDIDATES = 1_000
-_CANDIDATE_DECIMALS = 10
+CANDIDATES = 2_000
+
 _CANDIDATE_ITERATIONS = 30
 
 
-def seeded_starts(space: FeatureSpace, fits: Sequence[Fit]) -> list[Model]:
-    """A random start for each fit, from one pass over the points.
+def seeded_starts(
+    space: FeatureSpace, fits: Sequence[Fit], candidates: int = CANDIDATES
+) -> list[Model]:
+    """A random start for each fit, from one pass over the vectors.
 
-    As in scalable k-means++, a small weighted set of candidates stands in for the points, and its
-    own clustering under the fit's seed is the start. All fits of a feature set share the candidates.
+    As in scalable k-means++, a small weighted set of candidates stands in for the vectors, and its
+    own clustering under the fit's seed is the start. The fits of a feature set share the candidates.
     """
-    candidates = _draw_candidates(space) if space.sizes else []
-    models = []
-    for fit in fits:
-        own = [row for row in candidates if row.feature_set == fit.feature_set]
-        centres = _cluster_candidates(own, fit) if own else []
-        models.append(Model(fit, [Cluster(centre) for centre in centres]))
-    return models
+    drawn = _draw_candidates(space, candidates) if space.scalings else {}
+    return [
+        _start(space, fit, _pick_centres(*drawn[fit.feature_set], fit))
+        if fit.feature_set in drawn
+        else _at_mean(space, fit)
+        for fit in fits
+    ]
 
 
 def evenly_spaced_start(space: FeatureSpace, fit: Fit, order: Sequence[Column | str]) -> Model:
-    """A start without chance: cut the ordered points into k equal runs and take each one's middle."""
-    size = space.sizes.get(fit.feature_set, 0)
-    if not size:
-        return Model(fit, [])
-    positions = [(2 * run + 1) * size // (2 * fit.k) + 1 for run in range(fit.k)]
-    ranked = number_rows(space.points.where(F.col("feature_set") == fit.feature_set), order)
-    middles = ranked.where(F.col("position").isin(positions)).select("position", "point")
-    point_at = dict(middles.collect())
-    return Model(fit, [Cluster(point_at[position]) for position in positions])
-
-
-def _draw_candidates(space: FeatureSpace) -> list[Row]:
-    """Draw a lightweight coreset (Bachem, Lucic and Krause, 2018) of each feature set.
-
-    Half of a point's chance is the same for all. The other half grows with its squared distance
-    from the mean, so that small remote groups aren't missed. Standardized points have a mean
-    squared length of at most their dimension, so the chances add up to no more than
-    ``_EXPECTED_CANDIDATES`` per set, whatever the number of points.
+    """A start without chance: cut the ordered vectors into k equal runs and take their middles."""
+    scaling = space.scaling(fit.feature_set)
+    if not scaling.size:
+        return _start(space, fit, [])
+    positions = [(2 * run + 1) * scaling.size // (2 * fit.k) + 1 for run in range(fit.k)]
+    ranked = number_rows(space.vectors.where(F.col("feature_set") == fit.feature_set), order)
+    middles = ranked.where(F.col("position").isin(positions)).select("position", "features")
+    features_at = dict(middles.collect())
+    return _start(space, fit, scaling.apply([features_at[position] for position in positions]))
+
+
+def _start(space: FeatureSpace, fit: Fit, centres: Iterable[np.ndarray]) -> Model:
+    return Model(fit, space.scaling(fit.feature_set), [Cluster(each.tolist()) for each in centres])
+
+
+def _at_mean(space: FeatureSpace, fit: Fit) -> Model:
+    """A single centre at the mean of the feature set, or none if the set is empty."""
+    scaling = space.scaling(fit.feature_set)
+    return _start(space, fit, [np.zeros(len(scaling.means))] if scaling.size else [])
+
+
+def _draw_candidates(space: FeatureSpace, count: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Each feature set's lightweight coreset (Bachem, Lucic and Krause, 2018): points and weights.
+
+    Half of a vector's chance is the same for all. The other half grows with its squared distance
+    from the mean, so that small remote groups aren't missed. After standardizing, that distance
+    averages at most 1 per dimension. The chances therefore add up to no more than ``count`` per
+    set, whatever the number of vectors.
     """
-    remoteness = squared_length(F.col("point")) / F.size("point")
-    size = translate(F.col("feature_set"), space.sizes)
-    chance = F.least(F.lit(1.0), _EXPECTED_CANDIDATES * (1 + remoteness) / 2 / size)
+    size = translate(F.col("feature_set"), {name: s.size for name, s in space.scalings.items()})
+    remoteness = F.col("sq_distance") / F.size("features")
+    chance = F.least(F.lit(1.0), count * (1 + remoteness) / 2 / size)
     draw = uniform_hash(["member"], seed=0)
-    drawn = space.points.where(draw < chance).select(
-        draw.alias("draw"), "feature_set", "point", (1 / chance).alias("weight")
-    )
-    return sorted(drawn.collect())
-
+    around_mean = assign(space.vectors, [_at_mean(space, Fit(name, 1)) for name in space.scalings])
+    rows = around_mean.where(draw < chance).select("feature_set", draw, "features", 1 / chance)
 
-def _cluster_candidates(candidates: Sequence[Row], fit: Fit) -> list[list[float]]:
-    """Weighted k-means++ (Arthur and Vassilvitskii, 2007); fewer centres if candidates run out."""
-    points = np.array([row.point for row in candidates]).round(_CANDIDATE_DECIMALS)
-    weights = np.array([row.weight for row in candidates])
+    candidates = {}
+    for name, own_rows in groupby(sorted(rows.collect()), key=lambda row: row.feature_set):
+        _, _, features, weights = zip(*own_rows)
+        points = np.asfortranarray(space.scaling(name).apply(features))
+        candidates[name] = points, np.array(weights)
+    return candidates
 
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, np.newaxis] - centres).sum(axis=2)
 
+def _pick_centres(points: np.ndarray, weights: np.ndarray, fit: Fit) -> np.ndarray:
+    """Weighted k-means++ (Arthur and Vassilvitskii, 2007); fewer centres if the points run out."""
     random = np.random.default_rng(fit.seed)
     chosen, odds = [], weights
-    while len(chosen) < fit.k and odds.sum() > ABSOLUTE_NOISE:
+    while len(chosen) < fit.k and odds.sum() > weights.sum() * ABSOLUTE_NOISE:
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * distances_to(points[chosen]).min(axis=1)
+        odds = weights * squared_distances(points, points[chosen]).min(axis=0)
 
-    centres, nearest = points[chosen], None
+    centres, clusters = points[chosen], None
     for _ in range(_CANDIDATE_ITERATIONS):
-        previous, nearest = nearest, distances_to(centres).argmin(axis=1)
-        if np.array_equal(previous, nearest):
+        previous, clusters = clusters, nearest(points, centres)["cluster"]
+        if np.array_equal(previous, clusters):
             break
-        for number in np.unique(nearest):
-            centres[number] = np.average(points, axis=0, weights=weights * (nearest == number))
-    return centres.tolist()
+        occupied = np.unique(clusters)
+        shares = weights * (clusters == occupied[:, np.newaxis])
+        centres[occupied] = shares @ points / shares.sum(axis=1, keepdims=True)
+    return centres

@@ -42,6 +42,12 @@ def with_every_key(summary: DataFrame, key: str, values: Sequence[str]) -> DataF
     return stack([summary, blanks]).groupBy(key).agg(*others)
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur among the others. Within a struct, null matches null."""
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(others.select(key), "_key", "left_anti").drop("_key")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

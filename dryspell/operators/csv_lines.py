@@ -8,36 +8,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dryspell.functions.csv_fields import TYPE_PATTERNS, split_fields, typed_value
+from dryspell.functions.csv_fields import TYPE_PATTERNS, split_fields, typed_value, unquote
 from dryspell.functions.records import as_rows, record
+from dryspell.functions.values import translate
 from dryspell.operators.combining import join_lookup
 from dryspell.schema import LINES_SCHEMA, RAW_SCHEMA
 from dryspell.sources.scratch import materialize
 
+_KINDS = (*TYPE_PATTERNS, "string")
+
 
 def check(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Read the lines of a table or stream against the schema, skipping empty lines and headers.
+    """Read the lines against the schema, skipping empty lines and headers.
 
     Adds the schema's columns, ``reason`` and ``bad_column``. The reason is null for a good line,
     ``field_count`` if it has too few or too many fields, and otherwise ``bad_value``, in which
-    case ``bad_column`` names the leftmost field that doesn't fit its type.
+    case ``bad_column`` names the leftmost field that doesn't fit its type. Only bad lines keep
+    their text.
     """
-    texts = {column.name: F.get("fields", place) for place, column in enumerate(schema)}
-    values = {
-        column.name: typed_value(texts[column.name], column.dataType.simpleString())
-        for column in schema
-    }
+    texts = {name: F.col(f"_text_{place}") for place, name in enumerate(schema.names)}
     split = _computed_once(_not_empty(lines), fields=split_fields(F.col("line_text")))
-    typed = _computed_once(split.where(F.get("fields", 0) != schema[0].name), **values)
-
-    complete = F.size("fields") == len(schema)
-    misfits = (F.when((text != "") & F.isnull(name), name) for name, text in texts.items())
-    reason = F.when(~complete, "field_count").when(F.col("bad_column").isNotNull(), "bad_value")
-    return (
-        typed.withColumn("bad_column", F.when(complete, F.coalesce(*misfits)))
-        .withColumn("reason", reason)
-        .drop("fields")
+    unquoted = _computed_once(
+        split,
+        complete=F.size("fields") == len(schema),
+        **{f"_text_{place}": unquote(F.get("fields", place)) for place in range(len(schema))},
+    )
+    typed = _computed_once(
+        unquoted.where(texts[schema[0].name] != schema[0].name),
+        **{each.name: typed_value(texts[each.name], each.dataType.simpleString()) for each in schema},
     )
+    complete = F.col("complete")
+    misfit = F.coalesce(*(F.when((texts[name] != "") & F.isnull(name), name) for name in texts))
+    reason = F.when(~complete, "field_count").when(misfit.isNotNull(), "bad_value")
+    return typed.select(
+        *lines.columns,
+        *schema.names,
+        reason.alias("reason"),
+        F.when(complete, misfit).alias("bad_column"),
+    ).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -71,40 +79,59 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     fields. All of them count, so one stray value is enough to turn a column into text.
     """
     lines = _not_empty(lines)
-    headers = materialize(
-        lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
+    headers = materialize(_headers(lines))
+    others = join_lookup(lines, headers.drop("names"), ["file_name"]).where(
+        F.col("line_text") != F.col("header")
     )
-    header_fields = split_fields(F.col("header"))
-    names = headers.select("file_name", F.posexplode(header_fields).alias("place", "column_name"))
-
-    widths = headers.withColumn("width", F.size(header_fields))
-    others = join_lookup(lines, widths, ["file_name"]).where(F.col("line_text") != F.col("header"))
-    evidence = (
+    cells = (
         _computed_once(others, fields=split_fields(F.col("line_text")))
         .where(F.size("fields") == F.col("width"))
-        .select("file_name", F.posexplode("fields").alias("place", "value"))
+        .select("file_name", F.posexplode("fields").alias("place", "field"))
+    )
+    evidence = (
+        _computed_once(cells, value=unquote(F.col("field")))
         .where(F.col("value") != "")
+        .withColumn("kind", _narrowest_kind(F.col("value")))
         .groupBy("file_name", "place")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.coalesce(*map(_if_all_values_fit, TYPE_PATTERNS)).alias("inferred_type"),
-        )
+        .agg(F.count("*").alias("n_values"), _common_type(F.col("kind")).alias("inferred_type"))
     )
     return (
-        names.join(evidence, ["file_name", "place"], "left")
-        .fillna({"inferred_type": "string", "n_values": 0})
+        headers.select("file_name", F.posexplode("names").alias("place", "name"))
+        .join(evidence, ["file_name", "place"], "left")
         .select(
             "file_name",
             (F.col("place") + 1).alias("position"),
-            "column_name",
-            "inferred_type",
-            "n_values",
+            unquote(F.col("name")).alias("column_name"),
+            F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+            F.zeroifnull("n_values").alias("n_values"),
         )
     )
 
 
-def _if_all_values_fit(data_type: str) -> Column:
-    return F.when(F.bool_and(typed_value(F.col("value"), data_type).isNotNull()), data_type)
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``header``, with its fields as ``names`` and their number."""
+    # Picking a text by another column makes Spark sort its input, so first rule out most lines.
+    first_numbers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    (deepest,) = first_numbers.agg(F.max("line_no")).first()
+    return (
+        lines.where(F.col("line_no") <= F.lit(deepest))
+        .groupBy("file_name")
+        .agg(F.min_by("line_text", "line_no").alias("header"))
+        .withColumn("names", split_fields(F.col("header")))
+        .withColumn("width", F.size("names"))
+    )
+
+
+def _narrowest_kind(text: Column) -> Column:
+    """The index in ``_KINDS`` of the first type that the text fits."""
+    fits = (typed_value(text, data_type).isNotNull() for data_type in _KINDS)
+    return F.coalesce(*(F.when(fit, kind) for kind, fit in enumerate(fits)))
+
+
+def _common_type(kind: Column) -> Column:
+    """Aggregate: the first type that all values fit. Numbers widen, but never into dates."""
+    widest = translate(F.max(kind), dict(enumerate(_KINDS)))
+    return F.when((widest == "date") & (F.min(kind) < F.max(kind)), "string").otherwise(widest)
 
 
 def _not_empty(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What newly delivered rows change in the stored readings and in the stored index.
 
 ``delivered`` holds normalized rows of the feed; it may repeat them. Applying a delivery twice has
-the effect of applying it once.
+the effect of applying it once. Stored rows are shuffled only if the delivery touches their month.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from dryspell.functions.levels import severity_index
 from dryspell.functions.values import all_filled, is_one_of
 from dryspell.operators.cleaning import has_invalid_date
 from dryspell.operators.combining import join_lookup, stack
-from dryspell.schema import CLEAN_COLUMNS, READING_KEY, ROW_KEY
+from dryspell.schema import READING_KEY, ROW_KEY
+from dryspell.sources.scratch import materialize
 
 
 def split_by_key(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,7 +24,7 @@ def split_by_key(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def unseen_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The distinct delivered rows that equal no stored row. Null equals null."""
-    return delivered.subtract(stored.where(_in_months_of(delivered)).select(*delivered.columns))
+    return _merged(stored, delivered).where(~F.col("is_stored")).drop("is_stored")
 
 
 def apply_revisions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -32,33 +33,26 @@ def apply_revisions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     Both tables have ``received_at``, which is null for stored rows that no delivery brought.
     Delivered rows must have a full key. Different rows that tie for the last instant all stay.
     """
-    received = F.col("received_at")
-    revisions = stack([stored.where(received.isNotNull()), delivered])
-    latest = revisions.groupBy(*ROW_KEY).agg(F.max(received).alias("latest"))
-    candidates = stack([stored.where(received.isNull()), revisions.distinct()])
-    return (
-        join_lookup(candidates, latest, ROW_KEY, "left")
-        .where(received.eqNullSafe(F.col("latest")))
-        .select(*stored.columns)
+    touched = F.coalesce(_in_months_of(delivered), F.lit(False))
+    candidates = materialize(stack([stored.where(touched), delivered]).distinct())
+    received, latest = F.col("received_at"), F.col("latest")
+    has_older = (F.min(received) < F.max(received)) | F.bool_or(received.isNull())
+    revised = (
+        candidates.groupBy(*ROW_KEY)
+        .agg(F.when(has_older, F.max(received)).alias("latest"))
+        .where(latest.isNotNull())
+    )
+    current = join_lookup(candidates, revised, ROW_KEY, "left").where(
+        latest.isNull() | (received == latest)
     )
+    return stack([stored.where(~touched), current.drop("latest")])
 
 
 def index_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per state and month that gains rows: how many, and its index without and with them.
-
-    Only the months in the delivery are shuffled. ``stored`` may repeat rows too.
-    """
-    delivered = delivered.where(F.col("map_date").isNotNull())
-    both = stack(
-        [
-            stored.where(_in_months_of(delivered)).withColumn("is_stored", F.lit(True)),
-            delivered.withColumn("is_stored", F.lit(False)),
-        ]
-    )
+    """Per state and month that gains rows: how many, and its index without and with them."""
     is_stored = F.col("is_stored")
     return (
-        both.groupBy(*CLEAN_COLUMNS)
-        .agg(F.bool_or(is_stored).alias("is_stored"))
+        _merged(stored, delivered.where(F.isnotnull("map_date")))
         .groupBy("state_abb", month_of("map_date").alias("month"))
         .agg(
             F.count_if(~is_stored).alias("n_new_rows"),
@@ -94,6 +88,16 @@ def index_per_delivery(rows: DataFrame) -> DataFrame:
     )
 
 
+def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The distinct rows of both in the delivery's months, with the flag ``is_stored``."""
+    stored = stored.where(_in_months_of(delivered)).withColumn("is_stored", F.lit(True))
+    return (
+        stack([stored, delivered.withColumn("is_stored", F.lit(False))])
+        .groupBy(*delivered.columns)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+    )
+
+
 def _in_months_of(delivered: DataFrame) -> Column:
     """True for rows dated in a month that the delivery touches. The calendar bounds their number."""
     month = F.unix_date(month_of("map_date"))

@@ -6,17 +6,20 @@ than joined, so a date and state with any number of rows shrinks before the shuf
 keys on both sides never multiply.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.levels import at_levels
+from dryspell.functions.levels import at_levels, level_weight
 from dryspell.functions.records import as_rows, record
-from dryspell.operators.combining import stack, stack_named
-from dryspell.schema import LEVEL_COLUMNS, LEVELS, READING_KEY, ROW_KEY
+from dryspell.functions.values import row_hash
+from dryspell.operators.combining import join_lookup, stack, stack_named, without_keys
+from dryspell.schema import LEVEL_COLUMNS, LEVEL_WEIGHTS, LEVELS, READING_KEY, ROW_KEY
+from dryspell.sources.scratch import materialize
 
 _LONG = "long"
+_CELL = ("measure", *ROW_KEY)
 
 
 def count_keys(table: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -60,36 +63,20 @@ def compare_keys(raw: DataFrame, companions: Mapping[str, DataFrame]) -> DataFra
 
 
 def compare_values(raw: DataFrame, companions: Mapping[str, DataFrame]) -> DataFrame:
-    """The cells that have values in both the long table and a companion, but none in common."""
-    long_cells = raw.where(at_levels(LEVELS)).select(
-        *ROW_KEY, as_rows(record(measure=name, value=F.col(name)) for name in companions)
-    )
-    wide_cells = stack_named(companions, "measure").select(
-        "measure",
-        *READING_KEY,
-        as_rows(
-            record(drought_lvl=level, value=F.col(column)) for level, column in LEVEL_COLUMNS.items()
-        ),
-    )
-    cell = ("measure", *ROW_KEY)
-    in_long = F.when(F.col("in_long"), F.col("value"))
-    in_wide = F.when(F.col("in_wide"), F.col("value"))
-    return (
-        stack([long_cells.withColumn("long", F.lit(True)), wide_cells.withColumn("long", F.lit(False))])
-        .where(F.col("value").isNotNull())
-        .groupBy(*cell, "value")
-        .agg(F.bool_or("long").alias("in_long"), F.bool_or(~F.col("long")).alias("in_wide"))
-        .groupBy(*cell)
-        .agg(
-            F.min(in_long).alias("long_min"),
-            F.max(in_long).alias("long_max"),
-            F.min(in_wide).alias("wide_min"),
-            F.max(in_wide).alias("wide_max"),
-            F.bool_or(F.col("in_long") & F.col("in_wide")).alias("agrees"),
-        )
-        .where(~F.col("agrees") & F.col("long_min").isNotNull() & F.col("wide_min").isNotNull())
-        .drop("agrees")
-    )
+    """The cells that have values in both the long table and a companion, but none in common.
+
+    Nearly every cell has one value per side, and the extremes of the two sides settle it. Only
+    readings in which the ranges overlap without sharing an end are then compared value by value.
+    """
+    long_rows = raw.where(at_levels(LEVELS)).select(*ROW_KEY, *companions)
+    rows = stack_named({_LONG: long_rows, **companions}, "source")
+    suspects = materialize(_cells_without_common_extreme(_per_measure(rows, companions)))
+
+    overlap = (F.col("long_min") < F.col("wide_max")) & (F.col("wide_min") < F.col("long_max"))
+    reading = F.struct(*READING_KEY).alias("reading")
+    unsettled = suspects.where(overlap).select(reading).distinct()
+    their_rows = join_lookup(rows.select("*", reading), unsettled, ["reading"], "left_semi")
+    return without_keys(suspects, _common_values(_per_measure(their_rows, companions)), _CELL)
 
 
 def to_long(companions: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,16 +96,68 @@ def to_long(companions: Mapping[str, DataFrame]) -> DataFrame:
     return stack_named(companions, "measure").groupBy(*READING_KEY).agg(levels)
 
 
-def estimate_key_counts(tables: Mapping[str, DataFrame], relative_error: float = 0.01) -> DataFrame:
+def estimate_key_counts(tables: Mapping[str, DataFrame], sketch_bits: int = 14) -> DataFrame:
     """Each table's exact size and its estimated numbers of readings, states and dates.
 
-    Only HyperLogLog sketches are shuffled. ``relative_error`` is their standard error; repeating
-    or reordering rows doesn't change them.
+    Only sketches are shuffled, each of the 2 ** ``sketch_bits`` smallest hashes. Smaller counts are
+    exact, and by default larger ones have a standard error of 0.8%. Repeating or reordering rows
+    changes nothing.
     """
-    keys = {name: table.select(*READING_KEY) for name, table in tables.items()}
-    return stack_named(keys, "table_name").groupBy("table_name").agg(
+
+    def estimate(keys: Sequence[str], counted: Column) -> Column:
+        sketch = F.theta_sketch_agg(F.when(counted, row_hash(keys)), sketch_bits)
+        return F.theta_sketch_estimate(sketch)
+
+    counts = [
         F.count("*").alias("n_rows"),
-        F.approx_count_distinct(F.struct(*READING_KEY), relative_error).alias("approx_pairs"),
-        F.approx_count_distinct("state_abb", relative_error).alias("approx_states"),
-        F.approx_count_distinct("map_date", relative_error).alias("approx_dates"),
+        estimate(READING_KEY, F.lit(True)).alias("approx_pairs"),
+        estimate(["state_abb"], F.isnotnull("state_abb")).alias("approx_states"),
+        estimate(["map_date"], F.isnotnull("map_date")).alias("approx_dates"),
+    ]
+    return stack_named({name: table.agg(*counts) for name, table in tables.items()}, "table_name")
+
+
+def _per_measure(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Give every row a ``measure``. A long row becomes one for each, with its ``value``."""
+    is_long = F.col("source") == _LONG
+    values = as_rows(record(measure=name, value=F.col(name)) for name in measures)
+    wide_columns = [*READING_KEY, F.col("source").alias("measure"), *LEVEL_COLUMNS.values()]
+    long_rows = rows.where(is_long).withColumn("weight", level_weight())
+    return stack(
+        [long_rows.select(*ROW_KEY, "weight", values), rows.where(~is_long).select(*wide_columns)]
+    )
+
+
+def _cells_without_common_extreme(rows: DataFrame) -> DataFrame:
+    """All six levels of a reading share one group, so the shuffle has a sixth of the rows."""
+
+    def extremes(level: str, column: str) -> Column:
+        long_value = F.when(F.col("weight") == LEVEL_WEIGHTS[level], F.col("value"))
+        return record(
+            drought_lvl=level,
+            long_min=F.min(long_value),
+            long_max=F.max(long_value),
+            wide_min=F.min(column),
+            wide_max=F.max(column),
+        )
+
+    cells = rows.groupBy("measure", *READING_KEY).agg(
+        as_rows(extremes(level, column) for level, column in LEVEL_COLUMNS.items())
+    )
+    # A side without values has null extremes, which fail this test too.
+    wide = F.col("wide_min"), F.col("wide_max")
+    return cells.where(~F.col("long_min").isin(*wide) & ~F.col("long_max").isin(*wide))
+
+
+def _common_values(rows: DataFrame) -> DataFrame:
+    """Each cell once for every value that both sides have in it."""
+    long_cells = rows.where(F.isnotnull("value")).select(*_CELL, "value")
+    levels = (record(drought_lvl=level, value=F.col(name)) for level, name in LEVEL_COLUMNS.items())
+    wide_cells = rows.where(F.isnull("drought_lvl")).select("measure", *READING_KEY, as_rows(levels))
+    is_long = F.col("side") == _LONG
+    return (
+        stack_named({_LONG: long_cells, "wide": wide_cells}, "side")
+        .groupBy(*_CELL, "value")
+        .agg((F.bool_or(is_long) & F.bool_or(~is_long)).alias("on_both_sides"))
+        .where(F.col("on_both_sides"))
     )

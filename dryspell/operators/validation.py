@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import DAYS_PER_WEEK, parse_int_date, utc_date
-from dryspell.functions.levels import at_levels, level_weight
+from dryspell.functions.levels import level_weight
 from dryspell.functions.records import as_rows, record
 from dryspell.functions.values import all_filled, translate
 from dryspell.operators import cleaning

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dryspell.operators import exploration, validation
 from dryspell.operators.clustering import features, groups, selection, silhouette
 from dryspell.operators.clustering.features import FEATURE_SETS, WITH_D0, WITHOUT_D0, FeatureSet
-from dryspell.operators.clustering.scaling import FeatureSpace, standardize
+from dryspell.operators.clustering.scaling import FeatureSpace, standardize, z_scores
 from dryspell.plans.readings import read_cleaned
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
@@ -40,7 +40,7 @@ def state_feature_matrix(
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the states' profiles on a common scale, with and without the mildest level."""
-    return groups.standardized_features(read_state_space(spark, data_dir))
+    return z_scores(read_state_space(spark, data_dir))
 
 
 def cluster_states(
@@ -61,7 +61,7 @@ def cluster_states(
     results = {
         "assignments": groups.named_states(space, models[0], feature_set),
         "omitted_states": features.omitted_states(matrix, sets),
-        "profiles": groups.profiles(space, models),
+        "profiles": groups.profiles(space, models, sets),
         "score": selection.scores(space, models),
     }
     folder = OutputFolder(spark, output_dir).subfolder(f"clusters_{feature_set.name}")
@@ -121,7 +121,7 @@ def cluster_wide_vectors(
     spark: SparkSession, data_dir: str, k: int = 4, dimensions: int = VECTOR_DIMENSIONS
 ) -> DataFrame:
     """Apply the same scaling and clustering to a feature matrix of one vector per entity."""
-    clustered = groups.cluster_vectors(_read_wide_vectors(spark, data_dir, dimensions), k)
+    clustered = groups.cluster_wide(_read_wide_vectors(spark, data_dir, dimensions), k)
     return clustered.select("vec_id", "cluster", "sq_distance")
 
 

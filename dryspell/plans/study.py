@@ -19,7 +19,6 @@ from dryspell.operators import (
 )
 from dryspell.operators.clustering import features, groups, selection
 from dryspell.operators.clustering.features import WITH_D0, WITHOUT_D0, FeatureSet
-from dryspell.operators.clustering.kmeans import fit_models
 from dryspell.operators.clustering.model import Fit, Model
 from dryspell.operators.clustering.scaling import standardize
 from dryspell.operators.clustering.selection import ELBOW_KS, SEEDS, SILHOUETTE_KS, grid
@@ -104,7 +103,7 @@ def _cluster(
     matrix = materialize(exploration.state_level_matrix(readings))
     space = standardize(features.state_vectors(matrix))
     fits = list(dict.fromkeys(grid(ks=ELBOW_KS) + grid(ks=SILHOUETTE_KS) + grid(seeds=SEEDS)))
-    fitted = dict(zip(fits, groups.mild_to_severe(space, fit_models(space, fits))))
+    fitted = dict(zip(fits, groups.fit_profiles(space, fits)))
 
     def models(wanted: Sequence[Fit]) -> list[Model]:
         return [fitted[fit] for fit in wanted]
@@ -116,7 +115,7 @@ def _cluster(
         return groups.named_states(space, fitted[Fit(each.name, each.k)], each)
 
     def radar(each: FeatureSet) -> DataFrame:
-        return groups.radar(groups.profiles(space, models(grid([each]))))
+        return groups.radar(groups.profiles(space, models(grid([each])), [each]))
 
     reports.write_all(
         {

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dryspell.operators.clustering import agreement, groups, selection
+from dryspell.operators.clustering import agreement, selection
 from dryspell.operators.clustering.features import WITHOUT_D0
-from dryspell.operators.clustering.kmeans import fit_models
+from dryspell.operators.clustering.groups import fit_profiles
 from dryspell.operators.clustering.model import Fit, Model
 from dryspell.operators.clustering.scaling import FeatureSpace
 from dryspell.operators.clustering.selection import ELBOW_KS, SEEDS, SILHOUETTE_KS, grid
@@ -18,7 +18,7 @@ ELBOW_COLUMNS = ("feature_set", "k", "n_states", "wcss", "centres")
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the within-cluster sum of squares for k from 2 to 10, for both feature sets."""
     space = read_state_space(spark, data_dir)
-    return selection.costs(space, fit_models(space, grid(ks=ELBOW_KS))).select(*ELBOW_COLUMNS)
+    return selection.costs(space, fit_profiles(space, grid(ks=ELBOW_KS))).select(*ELBOW_COLUMNS)
 
 
 def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,19 +45,19 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the standardized centres of the three-cluster model under each seed."""
     space, models = _three_clusters_by_seed(spark, data_dir)
-    return selection.centres_by_seed(space, groups.mild_to_severe(space, models), WITHOUT_D0.levels)
+    return selection.centres_by_seed(space, models, WITHOUT_D0.levels)
 
 
 def seed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every state's cluster in the three-cluster model under each seed."""
     space, models = _three_clusters_by_seed(spark, data_dir)
-    return selection.assignments_by_seed(space, groups.mild_to_severe(space, models))
+    return selection.assignments_by_seed(space, models)
 
 
 def seed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the three-cluster groupings under any two seeds agree."""
     space, models = _three_clusters_by_seed(spark, data_dir)
-    return agreement.between_seeds(space.points, models).select(
+    return agreement.between_seeds(space.vectors, models).select(
         "seed_a", "seed_b", "n_states", "agreement", "centres_a", "centres_b"
     )
 
@@ -68,14 +68,14 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the evidence for every k from 2 to 10, with the choice marked as ``chosen``.
     """
     space = read_state_space(spark, data_dir)
-    return selection.choose_k(space, fit_models(space, grid(ks=ELBOW_KS, seeds=SEEDS)))
+    return selection.choose_k(space, fit_profiles(space, grid(ks=ELBOW_KS, seeds=SEEDS)))
 
 
 def _score(spark: SparkSession, data_dir: str, fits: Sequence[Fit]) -> DataFrame:
     space = read_state_space(spark, data_dir)
-    return selection.scores(space, fit_models(space, fits))
+    return selection.scores(space, fit_profiles(space, fits))
 
 
 def _three_clusters_by_seed(spark: SparkSession, data_dir: str) -> tuple[FeatureSpace, list[Model]]:
     space = read_state_space(spark, data_dir, [WITHOUT_D0])
-    return space, fit_models(space, grid([WITHOUT_D0], seeds=SEEDS))
+    return space, fit_profiles(space, grid([WITHOUT_D0], seeds=SEEDS))

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dryspell.sources.csv_files import write_csv
+from dryspell.sources.csv_files import read_csv, write_csv
 from dryspell.sources.files import Location
 from dryspell.sources.scratch import new_scratch_path
 
@@ -57,17 +57,21 @@ class OutputFolder:
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store a table and return it as read back, so that using it costs no second run."""
         path = self.path(name)
-        rows.write.save(path, format=file_format, mode="overwrite")
+        if file_format == "csv":
+            write_csv(rows, path, mode="overwrite")
+            stored = read_csv(self.spark, path, rows.schema, multi_line=True)
+        else:
+            rows.write.save(path, format=file_format, mode="overwrite")
+            stored = self.spark.read.load(path, format=file_format, schema=rows.schema)
         _log.info("wrote %s", path)
-        return self.spark.read.load(path, format=file_format, schema=rows.schema)
+        return stored
 
     def write_numbered_csv(self, name: str, numbered: DataFrame) -> None:
         """Store the result of ``number_rows`` as CSV files that, in name order, follow ``position``."""
         if numbered.rdd.getNumPartitions() > _MOST_FILES_IN_NAME_ORDER:
             by_range = numbered.repartitionByRange(_MOST_FILES_IN_NAME_ORDER, "position")
             numbered = by_range.sortWithinPartitions("position")
-        write_csv(numbered, self.path(name), mode="overwrite")
-        _log.info("wrote %s", self.path(name))
+        self.write(name, numbered, "csv")
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables side by side and return them as read back."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dryspell.functions.values import is_one_of
+from dryspell.operators.combining import without_keys
 from dryspell.sources.files import COMPLETE, Location
 from dryspell.sources.outputs import OutputFolder
 
@@ -64,9 +65,8 @@ class YearlyTable:
         if not self.exists():
             self.write(rows)
             return
-        key = F.struct(*keys).alias("_key")
-        kept = self.read_years_of(rows).select("*", key).join(rows.select(key), "_key", "left_anti")
-        self.rewrite_years(kept.drop("_key").unionByName(rows))
+        kept = without_keys(self.read_years_of(rows), rows, keys)
+        self.rewrite_years(kept.unionByName(rows))
 
     def _settle(self) -> None:
         for staged in self._staging.children():
@@ -86,6 +86,8 @@ class YearlyTable:
 
     @staticmethod
     def _writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        # Rebalancing merges small years into few tasks and splits large ones over many.
-        writer = rows.hint("rebalance", "year").write.partitionBy("year")
+        # Ranges give every task an equal share and few years, and so few files, however uneven
+        # the years are.
+        by_range = rows.repartitionByRange("year", *rows.drop("year").columns)
+        writer = by_range.write.partitionBy("year")
         return writer.options(**_MARK_COMPLETE, partitionOverwriteMode=overwrite_mode)

@@ -1,7 +1,9 @@
 """Building input rows, and comparing results regardless of their order."""
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import math
 import os
 
@@ -60,6 +62,13 @@ def rows_of(rows):
     return _tuples(rows.toArrow()) if hasattr(rows, "toArrow") else [tuple(row) for row in rows]
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def day(number):
     """The date written as yyyyMMdd."""
     return dt.date(number // 10_000, number // 100 % 100, number % 100)
