@@ -61,14 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dryspell", description="Analyse weekly drought readings.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the folder to store tables in")
         if _takes(job, "strict"):
             command.add_argument("--strict", action="store_true", help="fail on an invalid date")
         if _takes(job, "multi_line"):
-            command.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
+            command.add_argument("--multi-line", action="store_true", help="values may span lines")
         if _takes(job, "pace"):
             command.add_argument("--interval", help="keep running at this pace, e.g. '10 minutes'")
             command.add_argument("--max-files", type=int, help="the most input files per batch")

@@ -28,7 +28,7 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The field's text: without enclosing quotes, and with doubled quotes inside them made single."""
+    """The field's text: without enclosing quotes, and with doubled quotes made single."""
     enclosed, rest = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
     text = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)
     return F.when(field.startswith('"'), text).otherwise(field)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 COMPARED_DECIMALS = 6
 
 _UNIFORM_BITS = 53
+_SKETCH_GROUPS = 256
 
 
 def comparable(value: Column | str) -> Column:
@@ -79,3 +80,11 @@ def uniform_hash(names: Collection[str], seed: int) -> Column:
     """
     top_bits = F.shiftrightunsigned(row_hash(names, seed), 64 - _UNIFORM_BITS)
     return top_bits / float(1 << _UNIFORM_BITS)
+
+
+def sketch_group() -> Column:
+    """A grouping key that deals the tasks into a fixed number of groups.
+
+    Merging sketches by this key first spares a single task from merging those of all tasks.
+    """
+    return (F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group")

@@ -39,18 +39,30 @@ def nearest(points: np.ndarray, centres: Sequence[Vector]) -> dict[str, np.ndarr
 def to_groups(
     points: np.ndarray, own_ids: np.ndarray, groups: Sequence[Mapping]
 ) -> dict[str, np.ndarray]:
-    """Each point's mean squared distance to its fellow members, ``a``, and to the nearest other
-    group's members, ``b``. Either is infinite if there are no such members among ``groups``.
+    """Each point's mean squared distance to its fellows, ``a``, and the nearest strangers, ``b``.
 
-    A group has an ``id``, a ``size``, a ``mean`` and a ``spread``, its members' mean squared
-    distance from that mean. The mean squared distance to the members is the squared distance to
-    their mean plus their spread, so no pair of points is ever formed.
+    Either is infinite if there are no such members among ``groups``. A group has an ``id``, a
+    ``size``, a ``mean`` and a ``spread``, its members' mean squared distance from that mean. The
+    mean squared distance to the members is the squared distance to their mean plus their spread,
+    so no pair of points is ever formed.
     """
-    a, b = np.full((2, len(points)), np.inf)
-    for group in groups:
-        (to_members,) = squared_distances(points, [group["mean"]]) + group["spread"]
-        is_own = own_ids == group["id"]
-        if group["size"] > 1:
-            a[is_own] = to_members[is_own] * group["size"] / (group["size"] - 1)
-        np.minimum(b, to_members, out=b, where=~is_own)
-    return {"a": a, "b": b}
+    if not groups:
+        return dict.fromkeys(("a", "b"), np.full(len(points), np.inf))
+    ids, sizes, means, spreads = (
+        np.array([group[field] for group in groups]) for field in ("id", "size", "mean", "spread")
+    )
+    is_own = own_ids[:, np.newaxis] == ids
+
+    # One matrix product ranks all groups. It loses digits, so the two that count are measured anew.
+    origin = means.mean(axis=0)
+    offsets = means - origin
+    ranks = np.square(offsets).sum(axis=1) + spreads - 2 * (points - origin) @ offsets.T
+    own, stranger = is_own.argmax(axis=1), np.where(is_own, np.inf, ranks).argmin(axis=1)
+    to_own, to_stranger = (
+        np.square(points - means[group]).sum(axis=1) + spreads[group] for group in (own, stranger)
+    )
+    fellows = np.where(is_own.any(axis=1), sizes[own] - 1, 0)
+    return {
+        "a": np.where(fellows > 0, to_own * sizes[own] / np.maximum(fellows, 1), np.inf),
+        "b": np.where(is_own.all(axis=1), np.inf, to_stranger),
+    }

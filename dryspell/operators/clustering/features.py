@@ -43,7 +43,7 @@ class FeatureSet:
         return len(self.cluster_names)
 
     def weighted_area(self, profile: Sequence[float] | Column) -> float | Column:
-        """The sum of a profile's areas times their levels' weights, for numbers or an array column."""
+        """The sum of the areas times their levels' weights, for numbers or an array column."""
         return sum(profile[place] * LEVEL_WEIGHTS[level] for place, level in enumerate(self.levels))
 
     def unpacked(self) -> list[Column]:
@@ -103,7 +103,8 @@ def state_vectors(
         return vectors.withColumn("features", filled)
     if missing == "error":
         failure = F.raise_error(F.concat("state_abb", F.lit(" lacks a feature of "), "feature_set"))
-        return vectors.withColumn("features", F.when(complete, F.col("features")).otherwise(failure))
+        checked = F.when(complete, F.col("features")).otherwise(failure)
+        return vectors.withColumn("features", checked)
     raise ValueError(f"missing must be 'drop', 'zero' or 'error', not {missing!r}")
 
 

@@ -47,7 +47,7 @@ def final_models(
 
 
 def named_states(space: FeatureSpace, model: Model, feature_set: FeatureSet) -> DataFrame:
-    """Every state of the set with its features, its cluster and the cluster's name, if it has one."""
+    """Every state of the set with its features, its cluster and the cluster's name, if any."""
     name = translate(F.col("cluster"), dict(enumerate(feature_set.cluster_names)))
     return assign(space.vectors, [model]).select(
         "state_abb", *feature_set.unpacked(), "cluster", name.alias("cluster_name")

@@ -108,7 +108,7 @@ def _moved(model: Model, max_iterations: int, tolerance: float) -> Model | None:
 
 def _refilled(vectors: DataFrame, model: Model) -> Model | None:
     """The model with a new centre at its worst-served vector, or None if it needs or has none."""
-    if len(model.clusters) == model.fit.k or model.wcss <= _noise(model):
+    if not (len(model.clusters) < model.fit.k and model.wcss > _noise(model)):
         return None
     # In single precision, distances that differ only by noise tie, and the member decides.
     worst_first = [F.col("sq_distance").cast("float").desc(), "member"]

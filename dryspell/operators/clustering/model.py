@@ -81,7 +81,7 @@ class Model:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a model says of each vector: fields in DDL, and how to get them for standardized rows."""
+    """What a model says of each vector: fields in DDL, computed from standardized rows."""
 
     fields: str
     compute: Callable[[np.ndarray, Model], Mapping[str, np.ndarray]]
@@ -106,7 +106,7 @@ def assign(
 def evaluate(
     vectors: DataFrame, models: Sequence[Model], outcome: Outcome = NEAREST_CENTRE
 ) -> DataFrame:
-    """Add ``outcomes`` to each vector that has models: an array with a struct for each, in order."""
+    """Add ``outcomes`` to each vector that has models: an array with one struct per model."""
     by_set = defaultdict(dict)
     for number, model in enumerate(models):
         by_set[model.fit.feature_set][number] = model
@@ -120,7 +120,7 @@ def _outcomes(models: Mapping[int, Model], outcome: Outcome) -> Column:
     @F.arrow_udf(f"array<struct<model int, {outcome.fields}>>")
     def apply_models(vectors: pa.Array) -> pa.Array:
         features = as_matrix(vectors)
-        results = [outcome.compute(model.scaling.apply(features), model) for model in models.values()]
+        results = [outcome.compute(each.scaling.apply(features), each) for each in models.values()]
         fields = {"model": np.tile(np.int32(list(models)), len(features))}
         for name in results[0]:
             fields[name] = np.column_stack([result[name] for result in results]).ravel()

@@ -106,7 +106,7 @@ def choose_k(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     mean_evidence = (F.col("elbow") + F.col("silhouette") + F.col("stability")) / 3
     rank = F.row_number().over(curve.orderBy(comparable("score").desc_nulls_last(), k))
     return (
-        evidence.withColumn("gap", F.greatest(line - F.col("wcss"), F.lit(0.0)))
+        evidence.withColumn("gap", F.greatest(comparable(line - F.col("wcss")), F.lit(0.0)))
         .withColumn("elbow", F.zeroifnull(F.try_divide("gap", F.max("gap").over(curve))))
         .withColumn("score", F.when(F.col("n_clusters") == k, mean_evidence))
         .withColumn("chosen", (rank == 1) & F.col("score").isNotNull())

@@ -19,8 +19,8 @@ from dryspell.operators.clustering.distances import as_matrix, nearest, to_group
 from dryspell.operators.clustering.model import Model, Outcome, assign
 from dryspell.sources.scratch import materialize
 
-GROUPS_PER_TASK = 2_000
-VECTORS_PER_TASK = 50_000
+GROUPS_PER_TASK = 1_000
+VECTORS_PER_TASK = 5_000
 
 
 def score_members(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -24,7 +24,7 @@ def seeded_starts(
     """A random start for each fit, from one pass over the vectors.
 
     As in scalable k-means++, a small weighted set of candidates stands in for the vectors, and its
-    own clustering under the fit's seed is the start. The fits of a feature set share the candidates.
+    own clustering under the fit's seed is the start. A feature set's fits share the candidates.
     """
     drawn = _draw_candidates(space, candidates) if space.scalings else {}
     return [
@@ -63,15 +63,19 @@ def _draw_candidates(space: FeatureSpace, count: int) -> dict[str, tuple[np.ndar
     Half of a vector's chance is the same for all. The other half grows with its squared distance
     from the mean, so that small remote groups aren't missed. After standardizing, that distance
     averages at most 1 per dimension. The chances therefore add up to no more than ``count`` per
-    set, whatever the number of vectors.
+    set, whatever the number of vectors. A limit of twice that guards against bad luck.
     """
     size = translate(F.col("feature_set"), {name: s.size for name, s in space.scalings.items()})
     remoteness = F.col("sq_distance") / F.size("features")
     chance = F.least(F.lit(1.0), count * (1 + remoteness) / 2 / size)
     draw = uniform_hash(["member"], seed=0)
     around_mean = assign(space.vectors, [_at_mean(space, Fit(name, 1)) for name in space.scalings])
-    rows = around_mean.where(draw < chance).select("feature_set", draw, "features", 1 / chance)
-
+    rows = (
+        around_mean.where(draw < chance)
+        .select("feature_set", draw.alias("draw"), "features", (1 / chance).alias("weight"))
+        .orderBy("draw")
+        .limit(2 * count * len(space.scalings))
+    )
     candidates = {}
     for name, own_rows in groupby(sorted(rows.collect()), key=lambda row: row.feature_set):
         _, _, features, weights = zip(*own_rows)

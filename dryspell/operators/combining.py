@@ -42,12 +42,6 @@ def with_every_key(summary: DataFrame, key: str, values: Sequence[str]) -> DataF
     return stack([summary, blanks]).groupBy(key).agg(*others)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur among the others. Within a struct, null matches null."""
-    key = F.struct(*keys).alias("_key")
-    return rows.select("*", key).join(others.select(key), "_key", "left_anti").drop("_key")
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -59,7 +53,7 @@ def join_lookup(
 
     ``how`` is inner, left, left_semi or left_anti. The lookup is computed and measured first. If
     it fits the session's ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and ``rows``
-    isn't shuffled at all. Otherwise the join shuffles, with frequent keys spread over several tasks.
+    isn't shuffled at all. Otherwise the join shuffles, with frequent keys spread over many tasks.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(sum_of(map(_bytes_of, lookup.schema)))).first()[0] or 0

@@ -4,7 +4,7 @@
 so every line is judged on its own and a broken one can't affect its neighbours.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,65 +15,78 @@ from dryspell.operators.combining import join_lookup
 from dryspell.schema import LINES_SCHEMA, RAW_SCHEMA
 from dryspell.sources.scratch import materialize
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
 _KINDS = (*TYPE_PATTERNS, "string")
 
 
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """Make ``lines`` of the result of ``read_text_blocks``, without gathering a file in a task."""
+    size = F.col("size")
+    lines_before = F.sum(size).over(Window.partitionBy("file_name").orderBy("block")) - size
+    shifts = (
+        blocks.groupBy("file_name", "block")
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+        .select("file_name", "block", (lines_before + 1 - F.col("first_serial")).alias("shift"))
+    )
+    return join_lookup(blocks, shifts, ["file_name", "block"]).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def check(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Read the lines against the schema, skipping empty lines and headers.
 
-    Adds the schema's columns, ``reason`` and ``bad_column``. The reason is null for a good line,
-    ``field_count`` if it has too few or too many fields, and otherwise ``bad_value``, in which
-    case ``bad_column`` names the leftmost field that doesn't fit its type. Only bad lines keep
-    their text.
+    A good line gets the ``status`` ``ACCEPTED`` and the schema's columns in place of its text.
+    A bad one is ``QUARANTINED`` with its text and a ``reason``: ``field_count`` if it has too few
+    or too many fields, or else ``bad_value``, with the leftmost misfit named in ``bad_column``.
     """
-    texts = {name: F.col(f"_text_{place}") for place, name in enumerate(schema.names)}
+    text_of = {name: f"_text_{place}" for place, name in enumerate(schema.names)}
+    texts = {text: unquote(F.get("fields", place)) for place, text in enumerate(text_of.values())}
+    values = {
+        column.name: typed_value(F.col(text_of[column.name]), column.dataType.simpleString())
+        for column in schema
+    }
+    first = schema[0].name
     split = _computed_once(_not_empty(lines), fields=split_fields(F.col("line_text")))
-    unquoted = _computed_once(
-        split,
-        complete=F.size("fields") == len(schema),
-        **{f"_text_{place}": unquote(F.get("fields", place)) for place in range(len(schema))},
-    )
-    typed = _computed_once(
-        unquoted.where(texts[schema[0].name] != schema[0].name),
-        **{each.name: typed_value(texts[each.name], each.dataType.simpleString()) for each in schema},
+    unquoted = _computed_once(split, complete=F.size("fields") == len(schema), **texts)
+    typed = _computed_once(unquoted.where(F.col(text_of[first]) != first), **values)
+
+    misfits = (F.when((F.col(text) != "") & F.isnull(name), name) for name, text in text_of.items())
+    complete, is_bad = F.col("complete"), F.isnotnull("reason")
+    reason = F.when(~complete, "field_count").when(F.isnotnull("bad_column"), "bad_value")
+    return (
+        typed.withColumn("bad_column", F.when(complete, F.coalesce(*misfits)))
+        .withColumn("reason", reason)
+        .select(*lines.columns, *schema.names, "reason", "bad_column")
+        .withColumn("line_text", F.when(is_bad, F.col("line_text")))
+        .withColumn("status", F.when(is_bad, QUARANTINED).otherwise(ACCEPTED))
     )
-    complete = F.col("complete")
-    misfit = F.coalesce(*(F.when((texts[name] != "") & F.isnull(name), name) for name in texts))
-    reason = F.when(~complete, "field_count").when(misfit.isNotNull(), "bad_value")
-    return typed.select(
-        *lines.columns,
-        *schema.names,
-        reason.alias("reason"),
-        F.when(complete, misfit).alias("bad_column"),
-    ).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The typed rows of the good lines, with their ``file_name``."""
-    good = checked.where(F.col("reason").isNull())
-    return good.drop("line_no", "line_text", "reason", "bad_column")
+    good = checked.where(F.col("status") == ACCEPTED)
+    return good.drop("line_no", "line_text", "reason", "bad_column", "status")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The bad lines as they came, with their place and what is wrong with them."""
-    bad = checked.where(F.col("reason").isNotNull())
+    bad = checked.where(F.col("status") == QUARANTINED)
     return bad.select(*LINES_SCHEMA.names, "reason", "bad_column")
 
 
-def outcomes(checked: DataFrame) -> dict[str, DataFrame]:
-    """The two tables that a load produces, by name."""
-    return {"accepted_rows": accepted(checked), "rejected_lines": rejected(checked)}
-
-
 def count_outcomes(checked: DataFrame, *keys: str) -> DataFrame:
     """The numbers of accepted and rejected lines, overall or per key."""
     return checked.groupBy(*keys).agg(
-        F.count_if(F.isnull("reason")).alias("n_accepted"), F.count("reason").alias("n_rejected")
+        F.count_if(F.col("status") == ACCEPTED).alias("n_accepted"),
+        F.count_if(F.col("status") == QUARANTINED).alias("n_rejected"),
     )
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """For every column of every file: its name, the narrowest type that fits, and its values' number.
+    """For every column of every file: its name, its narrowest type and its number of values.
 
     A file's first line that isn't empty is its header. Data lines differ from it and have as many
     fields. All of them count, so one stray value is enough to turn a column into text.

@@ -99,6 +99,6 @@ def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _in_months_of(delivered: DataFrame) -> Column:
-    """True for rows dated in a month that the delivery touches. The calendar bounds their number."""
+    """True for rows in a month that the delivery touches. The calendar bounds that list."""
     month = F.unix_date(month_of("map_date"))
     return is_one_of(month, [found for (found,) in delivered.select(month).distinct().collect()])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryspell.functions.levels import at_levels
-from dryspell.functions.values import comparable
+from dryspell.functions.values import comparable, sketch_group
 from dryspell.operators.combining import with_every_key
 from dryspell.operators.ordering import SLICE, sorted_slices
 from dryspell.schema import DROUGHT_LEVELS
@@ -34,16 +34,22 @@ def sample_box_stats(sample: DataFrame, measure: str = "area_pct") -> DataFrame:
 
 
 def approx_box_stats(
-    readings: DataFrame, measure: str = "area_pct", accuracy: int = 10_000
+    readings: DataFrame, measure: str = "area_pct", sketch_size: int = 16_384
 ) -> DataFrame:
-    """Statistics over all rows without a sort: each quartile's rank is off by 1/accuracy at most.
+    """Statistics over all rows without a sort, with quartiles from a KLL sketch per level.
 
-    The count, and the whiskers and outliers that go with those quartiles, are exact.
+    By default their ranks are off by less than 0.02% in 99 cases of 100. The count, and the
+    whiskers and outliers that go with those quartiles, are exact.
     """
     values = _values(readings, measure)
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    quartiles = values.groupBy("drought_lvl").agg(
-        *(estimates[place].alias(name) for place, name in enumerate(QUARTILES))
+    sketch = F.kll_merge_agg_double("sketch", sketch_size)
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES.values())))
+    quartiles = (
+        values.groupBy("drought_lvl", sketch_group())
+        .agg(F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+        .where(F.kll_sketch_get_n_double("sketch") > 0)
+        .groupBy("drought_lvl")
+        .agg(*(estimates[place].alias(name) for place, name in enumerate(QUARTILES)))
     )
     return _with_whiskers(values.withColumn("frequency", F.lit(1)), quartiles)
 
@@ -74,7 +80,7 @@ def _exact_quartiles(frequencies: DataFrame) -> DataFrame:
         .withColumn("start", F.sum("size").over(level.orderBy(SLICE)) - F.col("size"))
     )
     places = {name: (F.col("n") - 1) * share for name, share in QUARTILES.items()}
-    neighbours = F.array(*(bound(place) for place in places.values() for bound in (F.floor, F.ceil)))
+    neighbours = F.array(*map(F.floor, places.values()), *map(F.ceil, places.values()))
     needed = slices.where(F.exists(neighbours, lambda rank: _holds("start", "size", rank)))
 
     running = F.sum("frequency").over(Window.partitionBy("drought_lvl", SLICE).orderBy("value"))
@@ -100,7 +106,7 @@ def _holds(first_rank: str, size: str, rank: Column) -> Column:
 
 
 def _with_whiskers(frequencies: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Complete the quartiles, one row per level, with the count, the whiskers and the outliers."""
+    """Broadcast the quartiles, five rows at most, and add the count, whiskers and outliers."""
     reach = FENCE_DISTANCE * (F.col("q3") - F.col("q1"))
     fences = quartiles.withColumns(
         {"low": comparable(F.col("q1") - reach), "high": comparable(F.col("q3") + reach)}

@@ -57,5 +57,6 @@ def top_rows(
     if within:
         position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         return rows.select(position.alias("position"), "*").where(F.col("position") <= count)
-    position = F.row_number().over(Window.orderBy(*order))
+    # The overall top arrives as a single sorted partition, in which Spark's row ids count from 0.
+    position = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from dryspell.functions.levels import at_levels, level_weight
 from dryspell.functions.records import as_rows, record
-from dryspell.functions.values import row_hash
-from dryspell.operators.combining import join_lookup, stack, stack_named, without_keys
+from dryspell.functions.values import row_hash, sketch_group
+from dryspell.operators.combining import join_lookup, stack, stack_named
 from dryspell.schema import LEVEL_COLUMNS, LEVEL_WEIGHTS, LEVELS, READING_KEY, ROW_KEY
 from dryspell.sources.scratch import materialize
 
@@ -73,10 +73,12 @@ def compare_values(raw: DataFrame, companions: Mapping[str, DataFrame]) -> DataF
     suspects = materialize(_cells_without_common_extreme(_per_measure(rows, companions)))
 
     overlap = (F.col("long_min") < F.col("wide_max")) & (F.col("wide_min") < F.col("long_max"))
-    reading = F.struct(*READING_KEY).alias("reading")
+    # Keys are joined as structs, within which null matches null.
+    reading, cell = F.struct(*READING_KEY).alias("reading"), F.struct(*_CELL).alias("cell")
     unsettled = suspects.where(overlap).select(reading).distinct()
     their_rows = join_lookup(rows.select("*", reading), unsettled, ["reading"], "left_semi")
-    return without_keys(suspects, _common_values(_per_measure(their_rows, companions)), _CELL)
+    agreeing = _common_values(_per_measure(their_rows, companions)).select(cell)
+    return suspects.select("*", cell).join(agreeing, "cell", "left_anti").drop("cell")
 
 
 def to_long(companions: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,18 +105,22 @@ def estimate_key_counts(tables: Mapping[str, DataFrame], sketch_bits: int = 14)
     exact, and by default larger ones have a standard error of 0.8%. Repeating or reordering rows
     changes nothing.
     """
-
-    def estimate(keys: Sequence[str], counted: Column) -> Column:
-        sketch = F.theta_sketch_agg(F.when(counted, row_hash(keys)), sketch_bits)
-        return F.theta_sketch_estimate(sketch)
-
-    counts = [
-        F.count("*").alias("n_rows"),
-        estimate(READING_KEY, F.lit(True)).alias("approx_pairs"),
-        estimate(["state_abb"], F.isnotnull("state_abb")).alias("approx_states"),
-        estimate(["map_date"], F.isnotnull("map_date")).alias("approx_dates"),
+    keys = {
+        "approx_pairs": row_hash(READING_KEY),
+        "approx_states": F.when(F.isnotnull("state_abb"), F.xxhash64("state_abb")),
+        "approx_dates": F.col("map_date"),
+    }
+    sketches = [F.theta_sketch_agg(key, sketch_bits).alias(name) for name, key in keys.items()]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name) for name in keys
     ]
-    return stack_named({name: table.agg(*counts) for name, table in tables.items()}, "table_name")
+    counts = {
+        name: table.groupBy(sketch_group())
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *estimates)
+        for name, table in tables.items()
+    }
+    return stack_named(counts, "table_name")
 
 
 def _per_measure(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
@@ -152,8 +158,10 @@ def _cells_without_common_extreme(rows: DataFrame) -> DataFrame:
 def _common_values(rows: DataFrame) -> DataFrame:
     """Each cell once for every value that both sides have in it."""
     long_cells = rows.where(F.isnotnull("value")).select(*_CELL, "value")
-    levels = (record(drought_lvl=level, value=F.col(name)) for level, name in LEVEL_COLUMNS.items())
-    wide_cells = rows.where(F.isnull("drought_lvl")).select("measure", *READING_KEY, as_rows(levels))
+    levels = as_rows(
+        record(drought_lvl=level, value=F.col(column)) for level, column in LEVEL_COLUMNS.items()
+    )
+    wide_cells = rows.where(F.isnull("drought_lvl")).select("measure", *READING_KEY, levels)
     is_long = F.col("side") == _LONG
     return (
         stack_named({_LONG: long_cells, "wide": wide_cells}, "side")

@@ -26,7 +26,7 @@ from dryspell.sources.scratch import materialize
 
 
 def with_weights(readings: DataFrame, weights: Mapping[str, float] = LEVEL_WEIGHTS) -> DataFrame:
-    """Add each row's ``weight`` and its ``contribution`` to the index; null if the level is unknown."""
+    """Add each row's ``weight`` and ``contribution`` to the index; null for an unknown level."""
     return readings.withColumns(
         {"weight": level_weight(weights), "contribution": weighted_area(weights) / 100}
     )

@@ -67,7 +67,7 @@ def removed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def distinct_values(table: DataFrame, columns: Sequence[str] = _CATEGORIES) -> DataFrame:
-    """Every value that occurs in each column, null included, as text and with its number of rows."""
+    """Every value of each column, null included, as text and with its number of rows."""
     grouped_by = [(F.grouping(name) == 0, name) for name in columns]
     return (
         table.groupingSets([[name] for name in columns], *columns)
@@ -192,29 +192,25 @@ def reporting_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
-def faults_per_day(feed: DataFrame) -> DataFrame:
-    """Per UTC day of arrival: how many records came, and how many had each kind of fault.
+def flag_faults(feed: DataFrame) -> DataFrame:
+    """Each delivered record's id and UTC day of arrival, with one flag per kind of fault."""
+    date, day = parse_int_date(F.col("map_date")), utc_date("received_at")
+    return feed.select(
+        "record_id",
+        day.alias("received_day"),
+        date.isNull().alias("bad_dates"),
+        level_weight().isNull().alias("bad_levels"),
+        (~all_filled(MEASURES)).alias("null_measures"),
+        cleaning.over_cap().alias("capped"),
+        (F.datediff(day, date) > DAYS_PER_WEEK).alias("late"),
+    )
 
-    A record counts once, however often it is delivered. The feed may be a table or a stream.
-    """
-    date = parse_int_date(F.col("map_date"))
-    day = utc_date("received_at")
-    faults = {
-        "n_bad_dates": date.isNull(),
-        "n_bad_levels": level_weight().isNull(),
-        "n_null_measures": ~all_filled(MEASURES),
-        "n_capped": cleaning.over_cap(),
-        "n_late": F.datediff(day, date) > DAYS_PER_WEEK,
-    }
-    return (
-        feed.select(
-            "record_id",
-            day.alias("received_day"),
-            *(fault.alias(name) for name, fault in faults.items()),
-        )
-        .dropDuplicates(["record_id"])
-        .groupBy("received_day")
-        .agg(F.count("*").alias("n_records"), *(F.count_if(name).alias(name) for name in faults))
+
+def faults_per_day(flagged: DataFrame) -> DataFrame:
+    """Per day of arrival: how many flagged records came, and how many had each kind of fault."""
+    faults = flagged.drop("record_id", "received_day").columns
+    return flagged.groupBy("received_day").agg(
+        F.count("*").alias("n_records"), *(F.count_if(name).alias(f"n_{name}") for name in faults)
     )
 
 

@@ -1,12 +1,21 @@
-"""Jobs that load CSV exports of the long table from the table of their lines."""
+"""Jobs that load CSV exports of the long table, line by line."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import cleaning, csv_lines, severity
-from dryspell.schema import CLEAN_COLUMNS
-from dryspell.sources import tables
+from dryspell.sources import csv_files, tables
 from dryspell.sources.outputs import OutputFolder
-from dryspell.sources.scratch import cached
+
+
+def import_csv_exports(
+    spark: SparkSession, export_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn a folder of CSV exports into the table of numbered lines that the other jobs read.
+
+    Stores it as ``drought_lines.parquet``, so the output folder can serve as their input.
+    """
+    lines = csv_lines.number_lines(csv_files.read_text_blocks(spark, export_dir))
+    return OutputFolder(spark, output_dir).write(f"{tables.LINES}.parquet", lines)
 
 
 def ingest_csv_readings(
@@ -14,11 +23,10 @@ def ingest_csv_readings(
 ) -> DataFrame:
     """Load the lines that fit the schema into typed columns and quarantine the others.
 
-    Stores ``accepted_rows``, which it returns, and ``rejected_lines``.
+    A single pass stores both under ``loaded_exports``: the typed rows, which are returned, in
+    ``status=accepted``, and the bad lines with their file and text in ``status=quarantined``.
     """
-    with cached(csv_lines.check(tables.read_lines(spark, data_dir))) as checked:
-        stored = OutputFolder(spark, output_dir).write_all(csv_lines.outcomes(checked))
-    return stored["accepted_rows"]
+    return csv_lines.accepted(_load(spark, data_dir, OutputFolder(spark, output_dir)))
 
 
 def csv_rejected_lines(
@@ -26,7 +34,7 @@ def csv_rejected_lines(
 ) -> DataFrame:
     """List the lines that don't fit the schema, and why, so that the sender can correct them.
 
-    Stores the list as ``rejected_lines``.
+    Stores the list as the quarantine table ``rejected_lines``.
     """
     rejected = csv_lines.rejected(csv_lines.check(tables.read_lines(spark, data_dir)))
     return OutputFolder(spark, output_dir).write("rejected_lines", rejected)
@@ -42,16 +50,19 @@ def csv_to_severity_index(
 ) -> DataFrame:
     """Go from unparsed lines to the monthly severity index.
 
-    Stores ``exported_severity_index``, which it returns, and ``line_counts``, the numbers of
-    accepted and rejected lines.
+    Loads the lines as ``ingest_csv_readings`` does. Then stores ``exported_severity``, which it
+    returns, and ``line_counts``, the numbers of accepted and rejected lines.
     """
+    folder = OutputFolder(spark, output_dir)
+    loaded = _load(spark, data_dir, folder)
+    index = severity.monthly_index(cleaning.clean(csv_lines.accepted(loaded)))
+    results = {
+        "exported_severity": index.drop("year", "month"),
+        "line_counts": csv_lines.count_outcomes(loaded),
+    }
+    return folder.write_all(results)["exported_severity"]
+
+
+def _load(spark: SparkSession, data_dir: str, folder: OutputFolder) -> DataFrame:
     checked = csv_lines.check(tables.read_lines(spark, data_dir))
-    with cached(checked.select(*CLEAN_COLUMNS, "reason")) as rows:
-        index = severity.monthly_index(cleaning.clean(csv_lines.accepted(rows)))
-        stored = OutputFolder(spark, output_dir).write_all(
-            {
-                "exported_severity_index": index.drop("year", "month"),
-                "line_counts": csv_lines.count_outcomes(rows),
-            }
-        )
-    return stored["exported_severity_index"]
+    return folder.write("loaded_exports", checked, partition_by=["status"])

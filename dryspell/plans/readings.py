@@ -21,7 +21,7 @@ def clean_readings(
 ) -> DataFrame:
     """Clean the long table and store it.
 
-    Stores ``clean_readings``, which it returns, and ``removed_rows``, the number of repeats dropped.
+    Stores ``clean_readings``, which it returns, and ``removed_rows``, the number of repeats.
     If ``strict``, an invalid date fails the job before anything stored is replaced.
     """
     raw = tables.read_raw(spark, data_dir)

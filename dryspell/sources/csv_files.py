@@ -2,10 +2,12 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dryspell.schema import COMPANION_SCHEMA, RAW_SCHEMA
+from dryspell.sources.scratch import materialize
 from dryspell.sources.tables import COMPANIONS, READINGS
 
 # Files have a header, a quote inside quotes is doubled, and spaces belong to the value.
@@ -21,6 +23,16 @@ _DIALECT = {
 _NEVER_A_VALUE = "\0null\0"
 
 
+def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    """A reader for the dialect. Line breaks inside quotes come at the price of a task per file."""
+    return spark.read.options(**_DIALECT, nullValue=_NEVER_A_VALUE, multiLine=multi_line)
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for the dialect. It numbers its files like the partitions."""
+    return rows.write.options(**_DIALECT)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -28,17 +40,16 @@ def read_csv(
 
     With a ``schema``, columns are found by name, wherever they stand in the file, and a value that
     doesn't fit its type is null. Without one the types are inferred, which costs another pass.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
-    reader = spark.read.options(**_DIALECT, nullValue=_NEVER_A_VALUE, multiLine=multi_line)
+    reader = csv_reader(spark, multi_line)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     header = reader.csv(path).schema
     absent = [name for name in schema.names if name not in header.names]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    in_file_order = [schema[field.name] if field.name in schema.names else field for field in header]
-    return reader.csv(path, StructType(in_file_order), enforceSchema=False).select(*schema.names)
+    typed = [schema[field.name] if field.name in schema.names else field for field in header]
+    return reader.csv(path, StructType(typed), enforceSchema=False).select(*schema.names)
 
 
 def read_csv_sources(
@@ -58,6 +69,16 @@ def csv_path(csv_dir: str, name: str) -> str:
     return posixpath.join(csv_dir, f"{name}.csv")
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one file with a header per partition. Files are numbered like the partitions."""
-    rows.write.options(**_DIALECT).csv(path, mode=mode)
+def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files in a folder, which Spark reads in blocks.
+
+    ``block`` is the offset of the line's block in its file, and ``serial`` rises by 1 from line to
+    line within a block. The result is checkpointed, so those numbers stay put.
+    """
+    lines = spark.read.text(path).select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    return materialize(lines)

@@ -3,7 +3,7 @@
 import logging
 import posixpath
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dryspell.sources.csv_files import read_csv, write_csv
+from dryspell.sources.csv_files import csv_reader, csv_writer
 from dryspell.sources.files import Location
 from dryspell.sources.scratch import new_scratch_path
 
@@ -39,8 +39,8 @@ class OutputFolder:
         self.root = root or new_scratch_path(spark)
 
     def path(self, name: str) -> str:
-        """Where the named table lies. The name must be a plain word, so it can't lead outside."""
-        if not re.fullmatch(r"\w+", name):
+        """Where the named table lies. Only a plain name will do, so that it can't lead outside."""
+        if not re.fullmatch(r"\w+(\.\w+)?", name):
             raise ValueError(f"not a table name: {name!r}")
         return posixpath.join(self.root, name)
 
@@ -54,20 +54,25 @@ class OutputFolder:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Store a table and return it as read back, so that using it costs no second run."""
         path = self.path(name)
-        if file_format == "csv":
-            write_csv(rows, path, mode="overwrite")
-            stored = read_csv(self.spark, path, rows.schema, multi_line=True)
-        else:
-            rows.write.save(path, format=file_format, mode="overwrite")
-            stored = self.spark.read.load(path, format=file_format, schema=rows.schema)
+        is_csv = file_format == "csv"
+        writer = csv_writer(rows) if is_csv else rows.write
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.save(path, file_format, mode="overwrite")
         _log.info("wrote %s", path)
-        return stored
+        reader = csv_reader(self.spark, multi_line=True) if is_csv else self.spark.read
+        return reader.load(path, file_format, rows.schema)
 
     def write_numbered_csv(self, name: str, numbered: DataFrame) -> None:
-        """Store the result of ``number_rows`` as CSV files that, in name order, follow ``position``."""
+        """Store the result of ``number_rows`` as CSV files whose name order is that of the rows."""
         if numbered.rdd.getNumPartitions() > _MOST_FILES_IN_NAME_ORDER:
             by_range = numbered.repartitionByRange(_MOST_FILES_IN_NAME_ORDER, "position")
             numbered = by_range.sortWithinPartitions("position")

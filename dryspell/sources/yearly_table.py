@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dryspell.functions.values import is_one_of
-from dryspell.operators.combining import without_keys
 from dryspell.sources.files import COMPLETE, Location
 from dryspell.sources.outputs import OutputFolder
 
@@ -65,8 +64,9 @@ class YearlyTable:
         if not self.exists():
             self.write(rows)
             return
-        kept = without_keys(self.read_years_of(rows), rows, keys)
-        self.rewrite_years(kept.unionByName(rows))
+        key = F.struct(*keys).alias("_key")
+        kept = self.read_years_of(rows).select("*", key).join(rows.select(key), "_key", "left_anti")
+        self.rewrite_years(kept.drop("_key").unionByName(rows))
 
     def _settle(self) -> None:
         for staged in self._staging.children():
@@ -82,7 +82,8 @@ class YearlyTable:
         self._writer(self._load(staged), "dynamic").parquet(self._location.path, mode="overwrite")
 
     def _load(self, location: Location) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(location.path).select(self._schema.names)
+        rows = self._spark.read.schema(self._schema).parquet(location.path)
+        return rows.select(*self._schema.names)
 
     @staticmethod
     def _writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import csv_lines
-from dryspell.operators.combining import stack
 from dryspell.schema import LINES_SCHEMA
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
-from dryspell.sources.scratch import cached
-from dryspell.streaming.running import CATCH_UP, Pace, read_stream, run_stream
+from dryspell.streaming.running import CATCH_UP, Pace, append_to_table, read_stream
 
 
 def stream_csv_ingest(
@@ -16,19 +14,10 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load arriving CSV lines and keep an account of every file, across restarts.
 
-    Adds to ``accepted_rows`` and ``rejected_lines`` under ``streamed_exports``. Each batch has a
-    folder of its own in both, so a batch that is run again replaces what it wrote before. Returns
-    each file's numbers of rows in the two tables.
+    Appends to ``streamed_exports``: typed rows to ``status=accepted`` and bad lines to
+    ``status=quarantined``, both in one commit. Returns each file's numbers of rows stored in them.
     """
-    folder = OutputFolder(spark, output_dir)
-    loaded = folder.subfolder("streamed_exports")
     checked = csv_lines.check(read_stream(spark, data_dir, tables.LINES, LINES_SCHEMA, pace))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for name, rows in csv_lines.outcomes(batch).items():
-                rows.write.parquet(f"{loaded.path(name)}/batch={batch_id}", mode="overwrite")
-
-    run_stream(checked.writeStream.foreachBatch(store), folder, "streamed_exports", pace)
-    stored = (loaded.read(name, rows.schema) for name, rows in csv_lines.outcomes(checked).items())
-    return csv_lines.count_outcomes(stack(stored), "file_name")
+    folder = OutputFolder(spark, output_dir)
+    stored = append_to_table(checked, folder, "streamed_exports", pace, partition_by=["status"])
+    return csv_lines.count_outcomes(stored, "file_name")

@@ -1,27 +1,31 @@
 """Jobs that follow the feed of weekly deliveries. Each returns the table that it keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dryspell.functions.levels import at_levels
 from dryspell.operators import cleaning, deliveries, exploration, severity, validation
-from dryspell.schema import FEED_SCHEMA, MEASURES
+from dryspell.schema import FEED_SCHEMA
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 from dryspell.sources.scratch import cached
 from dryspell.sources.yearly_table import YearlyTable
-from dryspell.streaming.running import CATCH_UP, Pace, read_stream, run_stream
+from dryspell.streaming.repeats import first_sightings
+from dryspell.streaming.running import (
+    CATCH_UP,
+    Pace,
+    append_to_table,
+    keep_whole_table,
+    read_stream,
+    run_stream,
+)
 
 
 def stream_clean_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Clean deliveries as they arrive and add each distinct row to ``streamed_readings`` once."""
-    name, folder = "streamed_readings", OutputFolder(spark, output_dir)
-    rows = _first_sightings(_read_feed(spark, data_dir, pace))
-    writer = rows.writeStream.format("parquet").option("path", folder.path(name))
-    run_stream(writer, folder, name, pace)
-    return folder.read(name, rows.schema)
+    rows = first_sightings(cleaning.normalize(_read_feed(spark, data_dir, pace)))
+    return append_to_table(rows, OutputFolder(spark, output_dir), "streamed_readings", pace)
 
 
 def stream_severity_monthly(
@@ -33,7 +37,7 @@ def stream_severity_monthly(
     merged into the table. Totals, unlike increments, can safely be merged twice.
     """
     name, folder = "streamed_severity", OutputFolder(spark, output_dir)
-    rows = _first_sightings(_read_feed(spark, data_dir, pace))
+    rows = first_sightings(cleaning.normalize(_read_feed(spark, data_dir, pace)))
     index = severity.monthly_index(rows).drop("month")
     table = YearlyTable(folder, name, index.schema)
 
@@ -49,17 +53,19 @@ def stream_weekly_level_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the weekly shares of area and population per level in ``streamed_means`` current."""
-    rows = _first_sightings(_read_feed(spark, data_dir, pace).where(at_levels()))
+    rows = first_sightings(cleaning.normalize(_read_feed(spark, data_dir, pace)).where(at_levels()))
     means = exploration.weekly_level_means(rows)
-    return _keep_whole(means, OutputFolder(spark, output_dir), "streamed_means", pace)
+    return keep_whole_table(means, OutputFolder(spark, output_dir), "streamed_means", pace)
 
 
 def stream_validation_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the numbers of faulty and late records per day of arrival in ``daily_faults`` current."""
-    faults = validation.faults_per_day(_read_feed(spark, data_dir, pace))
-    return _keep_whole(faults, OutputFolder(spark, output_dir), "daily_faults", pace)
+    """Keep count of the faulty and the late records per day of arrival, in ``daily_faults``."""
+    # Deliveries under one record_id are copies, so distinct rows here are distinct records.
+    records = first_sightings(validation.flag_faults(_read_feed(spark, data_dir, pace)))
+    faults = validation.faults_per_day(records)
+    return keep_whole_table(faults, OutputFolder(spark, output_dir), "daily_faults", pace)
 
 
 def stream_current_severity(
@@ -86,20 +92,3 @@ def stream_current_severity(
 
 def _read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return read_stream(spark, data_dir, tables.FEED, FEED_SCHEMA, pace)
-
-
-def _first_sightings(feed: DataFrame) -> DataFrame:
-    """The cleaned feed: each distinct row, when it first arrives."""
-    # A stream's state compares rows bit by bit. Adding 0 turns -0.0 into the 0.0 that it equals.
-    unsigned_zeros = {measure: F.col(measure) + 0.0 for measure in MEASURES}
-    return cleaning.normalize(feed).withColumns(unsigned_zeros).dropDuplicates()
-
-
-def _keep_whole(summary: DataFrame, folder: OutputFolder, name: str, pace: Pace) -> DataFrame:
-    """Store an aggregate anew after every batch. For results whose size the calendar bounds."""
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        folder.write(name, batch)
-
-    run_stream(summary.writeStream.outputMode("complete").foreachBatch(store), folder, name, pace)
-    return folder.read(name, summary.schema)

@@ -1,6 +1,6 @@
 """Reading a growing table as a stream, and running a stream with its checkpoint."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,7 +39,8 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, pace: Pace
 ) -> DataFrame:
     """The named Parquet table as a stream of the files that it has and will get."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would skip a new file that is dated over a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # A stream's path must be a folder or a pattern. As a pattern it also fits a single file.
@@ -58,6 +59,28 @@ def run_stream(writer: DataStreamWriter, folder: OutputFolder, name: str, pace:
         query.stop()
 
 
+def append_to_table(
+    rows: DataFrame, folder: OutputFolder, name: str, pace: Pace, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each streamed row to the named table exactly once, and return the table."""
+    writer = rows.writeStream.format("parquet").option("path", folder.path(name))
+    run_stream(writer.partitionBy(*partition_by), folder, name, pace)
+    return folder.read(name, rows.schema)
+
+
+def keep_whole_table(summary: DataFrame, folder: OutputFolder, name: str, pace: Pace) -> DataFrame:
+    """Store a streamed aggregate anew after every batch, and return the table.
+
+    Meant for results whose size the calendar bounds.
+    """
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        folder.write(name, batch)
+
+    run_stream(summary.writeStream.outputMode("complete").foreachBatch(store), folder, name, pace)
+    return folder.read(name, summary.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream copies them when it starts."""

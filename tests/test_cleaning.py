@@ -113,7 +113,9 @@ def test_storing_by_year_twice_keeps_exactly_the_cleaned_rows(spark, awkward_dir
 
 @pytest.mark.parametrize("most_files", [3, 100_000])
 @pytest.mark.usefixtures("as_if_large")
-def test_exported_files_hold_the_rows_in_order(spark, awkward_dir, tmp_path, monkeypatch, most_files):
+def test_exported_files_hold_the_rows_in_order(
+    spark, awkward_dir, tmp_path, monkeypatch, most_files
+):
     monkeypatch.setattr(outputs, "_MOST_FILES_IN_NAME_ORDER", most_files)
     result = readings.export_sorted_readings(spark, awkward_dir, str(tmp_path))
     files = sorted((tmp_path / "sorted_readings").glob("*.csv"))

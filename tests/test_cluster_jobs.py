@@ -78,15 +78,17 @@ def test_final_clusters(final_rows, states, features, points, labels, name, clus
 
 
 @pytest.mark.parametrize("name", SETS)
-def test_final_clusters_store_their_reports(spark, data_dir, output_dir, states, points, labels, name):
+def test_final_clusters_store_their_reports(
+    spark, data_dir, output_dir, states, points, labels, name
+):
     def stored(table):
         return spark.read.parquet(f"{output_dir}/clusters_{name}/{table}").collect()
 
     everyone = set(run_sql(STATE_LEVEL_MATRIX, data_dir)["state_abb"].drop_null().to_pylist())
     assert {row.state_abb for row in stored("omitted_states")} == everyone - set(states[name])
     assert {row.cluster: row.n_states for row in stored("profiles")} == Counter(labels[name])
-    (score,) = stored("score")
-    assert score.silhouette == pytest.approx(brute_force.silhouettes(points[name], labels[name]).mean())
+    silhouette = brute_force.silhouettes(points[name], labels[name]).mean()
+    assert [row.silhouette for row in stored("score")] == [pytest.approx(silhouette)]
 
 
 def test_profiles(spark, data_dir, features, labels):
@@ -95,7 +97,7 @@ def test_profiles(spark, data_dir, features, labels):
         for cluster, means in enumerate(brute_force.member_means(features[name], labels[name])):
             severity = float(means @ np.arange(6 - len(means), 6) / 100)
             padded = [None] * (5 - len(means)) + means.tolist()
-            expected.append((name, cluster, int((labels[name] == cluster).sum()), *padded, severity))
+            expected.append((name, cluster, Counter(labels[name])[cluster], *padded, severity))
     assert_same_rows(clusters.cluster_profiles(spark, data_dir), expected)
 
 
@@ -107,8 +109,8 @@ def test_radar(spark, data_dir, features, labels):
         for cluster, values in enumerate(means.tolist()):
             shared = int((labels[name] == cluster).sum()), float(1.1 * means.max())
             for vertex, place in enumerate([*range(len(levels)), 0]):
-                angle = 2 * math.pi * place / len(levels)
-                expected.append((name, cluster, vertex, levels[place], angle, values[place], *shared))
+                corner = levels[place], 2 * math.pi * place / len(levels), values[place]
+                expected.append((name, cluster, vertex, *corner, *shared))
     assert_same_rows(clusters.cluster_radar(spark, data_dir), expected)
 
 
@@ -166,7 +168,8 @@ def test_wide_vectors(spark, data_dir):
     vectors = {
         row["vec_id"]: row["embedding"]
         for row in pq.read_table(tables.table_path(data_dir, tables.VECTORS)).to_pylist()
-        if len(row["embedding"] or []) == 64 and np.isfinite(np.array(row["embedding"], float)).all()
+        if len(row["embedding"] or []) == 64
+        and np.isfinite(np.array(row["embedding"], float)).all()
     }
     rows = sorted(clusters.cluster_wide_vectors(spark, data_dir).collect())
     assert [row.vec_id for row in rows] == sorted(vectors)
@@ -216,7 +219,8 @@ def test_seed_tables_describe_the_same_fits(spark, data_dir, states, features, p
         found = by_seed[seed] = np.array([row.cluster for row in rows])
         brute_force.assert_settled(own, found)
         brute_force.assert_mild_to_severe(features["without_d0"], found)
-        assert np.allclose([row.silhouette for row in rows], brute_force.silhouettes(own, found).mean())
+        silhouette = brute_force.silhouettes(own, found).mean()
+        assert np.allclose([row.silhouette for row in rows], silhouette)
         centres += [
             (seed, cluster, f"D{place + 1}", round(value, 4), int((found == cluster).sum()))
             for cluster, mean in enumerate(brute_force.member_means(own, found).tolist())
@@ -237,17 +241,17 @@ def test_seed_tables_describe_the_same_fits(spark, data_dir, states, features, p
 @pytest.mark.parametrize("planted", [2, 3, 5])
 def test_the_chosen_count_is_the_planted_one(spark, tmp_path, planted):
     draw = random.Random(planted)
-    corners = [[5, 5, 5, 5, 5], [60, 60, 60, 60, 60], [5, 60, 5, 60, 5], [60, 5, 5, 60, 60]]
-    corners.append([60, 5, 60, 5, 5])
+    corners = [[5] * 5, [60] * 5, [5, 60, 5, 60, 5], [60, 5, 5, 60, 60], [60, 5, 60, 5, 5]]
     rows = [
         raw_row(f"S{number}", level=f"D{place}", area=area + draw.uniform(-2, 2))
         for number in range(60)
         for place, area in enumerate(corners[number % planted])
     ]
-    result = tuning.choose_cluster_count(spark, awkward_tables.write(tmp_path, {tables.READINGS: rows}))
-    evidence = result.collect()
+    data_dir = awkward_tables.write(tmp_path, {tables.READINGS: rows})
+    evidence = tuning.choose_cluster_count(spark, data_dir).collect()
     assert len(evidence) == 18
-    assert {row.feature_set: row.k for row in evidence if row.chosen} == dict.fromkeys(SETS, planted)
+    chosen = sorted((row.feature_set, row.k) for row in evidence if row.chosen)
+    assert chosen == [(name, planted) for name in SETS]
 
 
 @pytest.mark.parametrize("job", [tuning.elbow_curve, tuning.seed_assignments])
@@ -256,9 +260,8 @@ def test_row_order_and_partitioning_change_nothing(spark, sample_dir, tmp_path,
     table = pq.read_table(tables.table_path(sample_dir, tables.READINGS))
     shuffled = table.take(np.random.default_rng(1).permutation(len(table)))
     pq.write_table(shuffled, tables.table_path(str(tmp_path), tables.READINGS))
-    settings(
-        {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    settings({"spark.sql.shuffle.partitions": "5"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(job(spark, str(tmp_path)), expected)
 
 

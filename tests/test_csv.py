@@ -31,7 +31,7 @@ def test_every_short_line_splits_as_in_the_standard_library(spark):
 @pytest.mark.parametrize(
     ("data_type", "fitting", "misfits"),
     [
-        ("int", {"+7": 7, "-2147483648": -(2**31), "007": 7}, ["2147483648", "1.0", "1 ", "７", "-"]),
+        ("int", {"+007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "1 ", "７", "-"]),
         ("double", {"1e2": 100, "-.5": -0.5, "3.": 3}, ["NaN", "inf", "1d", "0x1p2", ".", "1\n"]),
         ("date", {"2012-02-29": dt.date(2012, 2, 29)}, ["2011-02-29", "2012-2-9", "0000-01-01"]),
         ("string", {" None": " None"}, [""]),
@@ -72,22 +72,40 @@ def test_inferred_types_widen(spark):
 
 def test_loading_stores_the_quarantine_and_the_counts(spark, awkward_dir, tmp_path):
     accepted = ingest.ingest_csv_readings(spark, awkward_dir, str(tmp_path))
-    rejected = spark.read.parquet(str(tmp_path / "rejected_lines"))
+    quarantine = spark.read.parquet(str(tmp_path / "loaded_exports" / "status=quarantined"))
+    rejected = quarantine.select(*LINES_SCHEMA.names, "reason", "bad_column")
     assert_matches_sql(rejected, ingest_sql.CSV_REJECTED_LINES, awkward_dir)
-    ingest.csv_to_severity_index(spark, awkward_dir, str(tmp_path))
-    counts = spark.read.parquet(str(tmp_path / "line_counts"))
+    ingest.csv_to_severity_index(spark, awkward_dir, str(tmp_path / "index"))
+    counts = spark.read.parquet(str(tmp_path / "index" / "line_counts"))
     assert rows_of(counts) == [(accepted.count(), rejected.count())]
 
 
+@pytest.mark.parametrize("block_bytes", ["200", "128m"])
+def test_imported_lines_are_numbered_across_blocks(spark, tmp_path, settings, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    files = {
+        "long.csv": [HEADER, "", *("é" * (number * 7 % 150) for number in range(40))],
+        **{f"short_{number}.csv": [HEADER, "same", "same"] for number in range(20)},
+    }
+    (tmp_path / "exports").mkdir()
+    for name, texts in files.items():
+        (tmp_path / "exports" / name).write_bytes("\r\n".join(texts).encode())
+    ingest.import_csv_exports(spark, str(tmp_path / "exports"), str(tmp_path))
+    assert_same_rows(
+        tables.read_lines(spark, str(tmp_path)),
+        [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)],
+    )
+
+
 def test_every_value_survives_a_csv_file(spark, awkward_dir, tmp_path):
     raw, path = tables.read_raw(spark, awkward_dir), str(tmp_path / "long.csv")
-    csv_files.write_csv(raw, path)
+    csv_files.csv_writer(raw).csv(path)
     assert_same_rows(csv_files.read_csv(spark, path, RAW_SCHEMA, multi_line=True), raw)
 
 
 def test_columns_are_found_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "wide.csv"
-    path.write_text("d4,d3,d2,d1,d0,remark,no_drought,state_abb,map_date\nNA,4,3,2,1.5,x,0,None,7\n")
+    path.write_text("d4,d3,d2,d1,d0,note,no_drought,state_abb,map_date\nNA,4,3,2,1.5,x,0,None,7\n")
     typed = csv_files.read_csv(spark, str(path), COMPANION_SCHEMA)
     assert rows_of(typed) == [(7, "None", 0, 1.5, 2, 3, 4, None)]
     inferred = dict(csv_files.read_csv(spark, str(path)).dtypes)

@@ -79,16 +79,16 @@ def test_the_weekly_mean_is_a_mean_over_level_rows(panel):
 
 def test_bands_stack_from_mild_to_extreme(panel):
     bands = exploration.stacked_bands(panel).where("map_date = '2011-12-27'").orderBy("drought_lvl")
-    assert [row[-2:] for row in bands.collect()] == [(0, 10), (10, 10), (10, 10), (10, 10), (10, 60)]
+    edges = [(row.band_low, row.band_high) for row in bands.collect()]
+    assert edges == [(0, 10), (10, 10), (10, 10), (10, 10), (10, 60)]
 
 
 def test_ranking_and_extremes(panel):
     assert_same_rows(
         exploration.state_ranking(panel), [(1, "BB", 12.0), (2, "AA", 10.0), (3, "CC", 2.0)]
     )
-    assert_same_rows(
-        exploration.extreme_states(panel, count=1), [("most", 1, "BB", 12.0), ("least", 1, "CC", 2.0)]
-    )
+    extremes = exploration.extreme_states(panel, count=1)
+    assert_same_rows(extremes, [("most", 1, "BB", 12.0), ("least", 1, "CC", 2.0)])
 
 
 def test_the_level_heatmap_is_ordered_by_row_total(panel):

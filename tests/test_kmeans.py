@@ -61,7 +61,8 @@ def test_scaling_cost_and_silhouette_equal_those_of_mllib(spark):
     theirs = KMeans(featuresCol="z", k=4, seed=42).fit(scaled)
     assert model.wcss == pytest.approx(theirs.summary.trainingCost)
     evaluator = ClusteringEvaluator(featuresCol="z", predictionCol="cluster")
-    assert silhouette.score_models(space.vectors, [model]) == [pytest.approx(evaluator.evaluate(scaled))]
+    (score,) = silhouette.score_models(space.vectors, [model])
+    assert score == pytest.approx(evaluator.evaluate(scaled))
 
 
 def test_a_start_from_few_candidates_is_settled_on_all_vectors(spark):
@@ -142,7 +143,7 @@ def test_silhouette_of_many_uneven_labels(spark, groups_per_task):
     labels = np.where(random.random(120) < 0.5, -1, random.integers(30, size=120))
     scores = brute_force.silhouettes(points, labels)
     expected = [
-        (label, int((labels == label).sum()), float(scores[labels == label].mean()), float(scores.mean()))
+        (label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean())
         for label in set(labels.tolist())
     ]
     found = silhouette.score_labels(vectors_of(spark, points, labels), groups_per_task, 25)
@@ -150,16 +151,18 @@ def test_silhouette_of_many_uneven_labels(spark, groups_per_task):
 
 
 def test_rand_indices():
-    assert agreement.rand_indices({(0, 1): 3, (1, 0): 2}) == {"agreement": 1, "adjusted_agreement": 1}
+    renamed = agreement.rand_indices({(0, 1): 3, (1, 0): 2})
+    assert renamed == {"agreement": 1, "adjusted_agreement": 1}
     crossed = agreement.rand_indices({(0, 0): 1, (0, 1): 1, (1, 0): 1, (1, 1): 1})
     assert crossed == pytest.approx({"agreement": 1 / 3, "adjusted_agreement": -0.5})
     assert agreement.rand_indices({(0, 0): 1})["agreement"] is None
-    assert agreement.rand_indices({(0, 0): 10**12, (0, 1): 10**12})["agreement"] == pytest.approx(0.5)
+    halved = agreement.rand_indices({(0, 0): 10**12, (0, 1): 10**12})
+    assert halved["agreement"] == pytest.approx(0.5)
 
 
 def test_a_missing_feature_drops_fills_or_fails(spark):
     matrix = spark.createDataFrame(
-        [("AA", 1.0, 2.0, 3.0, 4.0), ("BB", 1.0, None, float("nan"), 4.0), (None, 1.0, 1.0, 1.0, 1.0)],
+        [("AA", 1.0, 2.0, 3.0, 4.0), ("BB", 1.0, None, np.nan, 4.0), (None, 1.0, 1.0, 1.0, 1.0)],
         "state_abb string, d1 double, d2 double, d3 double, d4 double",
     )
 

@@ -36,7 +36,8 @@ def test_each_table_is_read_once_without_joins_or_python(spark, sample_dir, job,
 
 
 def test_the_level_filter_reaches_the_scan(spark, sample_dir):
-    assert "PushedFilters: [In(drought_lvl" in plan_of(summaries.stacked_level_bands(spark, sample_dir))
+    plan = plan_of(summaries.stacked_level_bands(spark, sample_dir))
+    assert "PushedFilters: [In(drought_lvl" in plan
 
 
 def test_gaps_need_only_two_columns(spark, sample_dir):

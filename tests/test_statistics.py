@@ -79,7 +79,9 @@ def test_quartiles_whose_neighbours_lie_in_different_slices(spark, settings):
     assert_same_rows(distribution.box_stats(with_areas(spark, areas)), expected)
 
 
-def test_approximate_quartiles_are_close_in_rank_and_the_rest_is_exact(spark, sample_dir, drought_rows):
+def test_approximate_quartiles_are_close_in_rank_and_the_rest_is_exact(
+    spark, sample_dir, drought_rows
+):
     areas = areas_by_level(drought_rows)
     found = {row[0]: row[1:] for row in statistics.approx_box_stats(spark, sample_dir).collect()}
     assert found.keys() == areas.keys()
@@ -91,14 +93,27 @@ def test_approximate_quartiles_are_close_in_rank_and_the_rest_is_exact(spark, sa
             assert low <= quartile <= high
 
 
+def test_approximate_quartiles_of_more_values_than_a_sketch_holds(spark):
+    size = 2_000_000
+    shuffled = (F.col("id") * 7_919 % size).cast("double")
+    table = spark.range(size).select(F.lit("D0").alias("drought_lvl"), shuffled.alias("area_pct"))
+    found = distribution.approx_box_stats(table).first()
+    assert found[2:5] == pytest.approx((size / 4, size / 2, size * 3 / 4), abs=size * 0.0005)
+    assert (found.n, *found[5:]) == (size, 0, size - 1, 0)
+
+
 def test_the_sample_is_a_tenth_of_every_level_year_and_state(spark, sample_dir, drought_rows):
     sample = rows_of(readings.sample_drought_rows(spark, sample_dir))
     assert len(set(sample)) == len(sample)
     assert set(sample) <= set(drought_rows)
-    for group_of in (len, lambda row: row[0] and row[0].year, lambda row: row[1], lambda row: row[2]):
-        kept = Counter(map(group_of, sample))
-        for group, size in Counter(map(group_of, drought_rows)).items():
-            assert abs(kept[group] - size / 10) <= 1.5 * math.sqrt(size)
+
+    def sizes(rows):
+        groups = (("all", date and date.year, (state,), level) for date, state, level, *_ in rows)
+        return Counter(group for own in groups for group in own)
+
+    kept = sizes(sample)
+    for group, size in sizes(drought_rows).items():
+        assert abs(kept[group] - size / 10) <= 1.5 * math.sqrt(size)
 
 
 def test_the_sampled_box_plot_is_that_of_the_sample(spark, sample_dir):

@@ -15,7 +15,7 @@ FEATURE_SET_OF = {9: "with_d0", 11: "with_d0", 13: "without_d0", 14: "without_d0
 def as_csv(spark, data_dir, folder):
     for name in (tables.READINGS, *tables.COMPANIONS.values()):
         table = spark.read.parquet(tables.table_path(data_dir, name))
-        csv_files.write_csv(table, csv_files.csv_path(str(folder), name))
+        csv_files.csv_writer(table).csv(csv_files.csv_path(str(folder), name))
     return str(folder)
 
 
@@ -26,7 +26,7 @@ def output_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def listing(spark, empty_dir, awkward_dir, output_dir, tmp_path_factory):
-    """The outcome of a run into a folder that holds an earlier run and the remains of a broken one."""
+    """The outcome of a run into a folder with an earlier run and the remains of a broken one."""
 
     def run(data_dir):
         csv_dir = as_csv(spark, data_dir, tmp_path_factory.mktemp("csv"))
@@ -82,11 +82,17 @@ def test_companions_that_do_not_match_are_only_reported(spark, output_dir):
     [
         (["severity_index_yearly"], "severity_index_yearly", indices_sql.SEVERITY_INDEX_YEARLY),
         (["clean_readings"], "clean_readings", readings_sql.CLEAN_READINGS),
-        (["stream_validation_counts", "--max-files=1"], "daily_faults", feed_sql.STREAM_VALIDATION_COUNTS),
+        (
+            ["stream_validation_counts", "--max-files=1"],
+            "daily_faults",
+            feed_sql.STREAM_VALIDATION_COUNTS,
+        ),
     ],
     ids=["a job that returns", "a job that stores", "a stream"],
 )
-def test_the_command_line_stores_the_result(spark, awkward_dir, tmp_path, arguments, table, statement):
+def test_the_command_line_stores_the_result(
+    spark, awkward_dir, tmp_path, arguments, table, statement
+):
     cli.main([*arguments, "--input", awkward_dir, "--output", str(tmp_path)])
     assert_matches_sql(spark.read.parquet(str(tmp_path / table)), statement, awkward_dir)
 

@@ -41,7 +41,9 @@ def stored(spark, folder):
 
 
 @each_of(APPEND, UPSERT, REFRESH)
-def test_part_of_the_feed_and_then_all_of_it_twice(spark, awkward_dir, tmp_path, job, table, statement):
+def test_part_of_the_feed_and_then_all_of_it_twice(
+    spark, awkward_dir, tmp_path, job, table, statement
+):
     partial = inputs_with_feed(tmp_path / "partial", ROWS[tables.FEED][:150])
     for data_dir in (partial, awkward_dir, awkward_dir):
         job(spark, data_dir, str(tmp_path))
