@@ -41,7 +41,8 @@ def approx_box_stats(
     By default their ranks are off by less than 0.02% in 99 cases of 100. The count, and the
     whiskers and outliers that go with those quartiles, are exact.
     """
-    values = _values(readings, measure)
+    # The join would add this filter to one pass only, and the two could no longer share a shuffle.
+    values = _values(readings, measure).where(F.isnotnull("drought_lvl"))
     sketch = F.kll_merge_agg_double("sketch", sketch_size)
     estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES.values())))
     quartiles = (
