@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from dryspell.functions.dates import AFTER, BEFORE, period_of
 from dryspell.functions.levels import at_levels, in_drought, level_weight, mean_area_per_level
-from dryspell.functions.records import as_rows, record
-from dryspell.functions.values import sum_of
+from dryspell.functions.values import comparable, sum_of
 from dryspell.operators.ordering import highest_state_first, number_rows, top_rows
-from dryspell.schema import DROUGHT_COLUMNS, DROUGHT_LEVELS, PERCENT_MEASURES, SPLIT_YEAR
+from dryspell.schema import DROUGHT_COLUMNS, DROUGHT_LEVELS, LEVELS, PERCENT_MEASURES, SPLIT_YEAR
 from dryspell.sources.scratch import materialize
 
 
@@ -50,6 +49,27 @@ def stacked_bands(readings: DataFrame) -> DataFrame:
     )
 
 
+def weighted_shares(readings: DataFrame) -> DataFrame:
+    """Per date and level, ``None`` included: the area and people of all states, and their shares.
+
+    Unlike in the plain means, a large state counts for more than a small one. A negative total
+    stands for an unknown one and is skipped.
+    """
+    totals = {"area_total": "area_share_pct", "pop_total": "pop_share_pct"}
+    sums = (F.sum(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in totals)
+    all_levels = Window.partitionBy("map_date")
+    shares = {
+        share: 100 * F.try_divide(name, F.sum(name).over(all_levels))
+        for name, share in totals.items()
+    }
+    return (
+        readings.where(at_levels(LEVELS) & F.isnotnull("map_date"))
+        .groupBy("map_date", "drought_lvl")
+        .agg(*sums)
+        .withColumns(shares)
+    )
+
+
 def level_means(readings: DataFrame) -> DataFrame:
     """The mean share of the area next to the mean share of the population, per level."""
     return readings.where(in_drought()).groupBy("drought_lvl").agg(*map(_mean, PERCENT_MEASURES))
@@ -67,10 +87,14 @@ def state_ranking(readings: DataFrame) -> DataFrame:
 
 def extreme_states(readings: DataFrame, count: int = 5) -> DataFrame:
     """The states with the highest means (side ``most``) and the lowest (side ``least``)."""
-    mean = F.col("mean_area_pct")
-    sides = as_rows([record(side="most", score=mean), record(side="least", score=-mean)])
-    candidates = state_means(readings).where(mean.isNotNull()).select("*", sides)
-    extremes = top_rows(candidates, highest_state_first("score"), count, within=["side"])
+    mean = comparable("mean_area_pct")
+    order = [F.when(F.col("side") == "most", mean).desc(), mean, F.asc_nulls_first("state_abb")]
+    candidates = (
+        state_means(readings)
+        .where(F.isnotnull("mean_area_pct"))
+        .withColumn("side", F.explode(F.lit(["most", "least"])))
+    )
+    extremes = top_rows(candidates, order, count, within=["side"])
     return extremes.select("side", "position", "state_abb", "mean_area_pct")
 
 

@@ -6,11 +6,12 @@ rival rows for one date, state and level each count. ``per_reading`` gives the m
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dryspell.functions.dates import AFTER, BEFORE, month_label, month_of, period_of
+from dryspell.functions.dates import AFTER, BEFORE, DAYS_PER_WEEK, month_label, month_of, period_of
 from dryspell.functions.levels import (
+    at_levels,
     in_drought,
     level_of_weight,
     level_weight,
@@ -21,9 +22,11 @@ from dryspell.functions.records import as_rows, record
 from dryspell.functions.values import all_filled, clip, comparable, single_bit
 from dryspell.operators.combining import small_table
 from dryspell.operators.ordering import highest_state_first, number_rows, top_rows
-from dryspell.schema import LEVEL_WEIGHTS, READING_KEY, SPLIT_YEAR, STUDY_YEARS
+from dryspell.schema import LEVEL_WEIGHTS, LEVELS, READING_KEY, SPLIT_YEAR, STUDY_YEARS
 from dryspell.sources.scratch import materialize
 
+_DAYS_PER_DECADE = 3652.425
+
 
 def with_weights(readings: DataFrame, weights: Mapping[str, float] = LEVEL_WEIGHTS) -> DataFrame:
     """Add each row's ``weight`` and ``contribution`` to the index; null for an unknown level."""
@@ -160,13 +163,14 @@ def scorecard(readings: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame:
         )
     )
 
-    def mean_area(where):
+    def mean_area(where: Column) -> Column:
         area_sum, area_count = (F.when(where, F.col(name)) for name in ("area_sum", "area_count"))
         return F.try_divide(F.sum(area_sum), F.sum(area_count))
 
     period = period_of("month", split_year)
-    candidate = F.struct((-comparable("index")).alias("highest_first"), "month", "index")
-    peak = F.min(F.when(all_filled(["month", "index"]), candidate))
+    earliest_last = -F.unix_date("month")
+    candidate = F.struct(comparable("index"), earliest_last, "month", "index")
+    peak = F.max(F.when(all_filled(["month", "index"]), candidate))
     return months.groupBy("state_abb").agg(
         mean_area(F.lit(True)).alias("mean_area_pct"),
         (mean_area(period == AFTER) - mean_area(period == BEFORE)).alias("change"),
@@ -175,5 +179,49 @@ def scorecard(readings: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame:
     )
 
 
+def trend(readings: DataFrame) -> DataFrame:
+    """Per named state: the least-squares slope of its weekly index, in index points per decade.
+
+    Unlike the change between two periods it needs no split year. One reading gives a null slope.
+    """
+    decades = F.unix_date("map_date") / _DAYS_PER_DECADE
+    return (
+        weekly_index(readings)
+        .where(all_filled(["state_abb", "severity_index"]))
+        .groupBy("state_abb")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.min("map_date").alias("first_date"),
+            F.max("map_date").alias("last_date"),
+            F.avg("severity_index").alias("mean_severity"),
+            F.regr_slope("severity_index", decades).alias("change_per_decade"),
+        )
+    )
+
+
+def spells(rows: DataFrame, from_level: str = "D2") -> DataFrame:
+    """The runs of weeks in which a named state has some area at ``from_level`` or worse.
+
+    A week without such area ends a run, and so does a missing week. Repeated rows don't matter.
+    The windows run over a state's distinct dates, which the calendar bounds.
+    """
+    by_date = Window.partitionBy("state_abb").orderBy("map_date")
+    follows_a_break = F.datediff("map_date", F.lag("map_date").over(by_date)) > DAYS_PER_WEEK
+    is_severe = at_levels(LEVELS[LEVELS.index(from_level) :]) & (F.col("area_pct") > 0)
+    return (
+        rows.where(is_severe & all_filled(READING_KEY))
+        .groupBy(*READING_KEY)
+        .agg(F.max(level_weight()).alias("weight"))
+        .withColumn("spell_no", F.count_if(follows_a_break).over(by_date) + 1)
+        .groupBy("state_abb", "spell_no")
+        .agg(
+            F.min("map_date").alias("first_date"),
+            F.max("map_date").alias("last_date"),
+            F.count("*").alias("n_readings"),
+            level_of_weight(F.max("weight")).alias("worst_level"),
+        )
+    )
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("map_date").isNotNull())

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import DAYS_PER_WEEK, parse_int_date, utc_date
-from dryspell.functions.levels import level_weight
+from dryspell.functions.levels import at_levels, level_weight
 from dryspell.functions.records import as_rows, record
-from dryspell.functions.values import all_filled, translate
+from dryspell.functions.values import all_filled, comparable, single_bit
 from dryspell.operators import cleaning
 from dryspell.operators.combining import small_table, stack
-from dryspell.schema import LEVELS, MEASURES, PERCENT_MEASURES, READING_KEY, ROW_KEY
+from dryspell.schema import LEVEL_WEIGHTS, LEVELS, MEASURES, PERCENT_MEASURES, READING_KEY, ROW_KEY
 from dryspell.sources.scratch import materialize
 
 _CATEGORIES = ("drought_lvl", "state_abb")
@@ -137,16 +137,18 @@ def out_of_range(raw: DataFrame) -> DataFrame:
 
 def incomplete_readings(readings: DataFrame) -> DataFrame:
     """The dates and states that don't have exactly one row for each of the six levels."""
-    bits = {level: 1 << place for place, level in enumerate(LEVELS)}
     seen = F.col("levels_seen")
-    missing = (F.when(seen.bitwiseAND(bit) == 0, level) for level, bit in bits.items())
+    missing = (
+        F.when(F.getbit(seen, F.lit(weight)) == 0, level) for level, weight in LEVEL_WEIGHTS.items()
+    )
     return (
         readings.where(all_filled(READING_KEY))
+        .withColumn("weight", level_weight())
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("n_rows"),
-            F.bit_or(translate(F.col("drought_lvl"), bits).otherwise(0)).alias("levels_seen"),
-            F.count_if(level_weight().isNull()).alias("n_unknown"),
+            F.zeroifnull(F.bit_or(single_bit(F.col("weight")))).alias("levels_seen"),
+            F.count_if(F.isnull("weight")).alias("n_unknown"),
         )
         .select(
             *READING_KEY,
@@ -159,6 +161,27 @@ def incomplete_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_readings(readings: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """The readings whose six percentages are further than ``tolerance`` from adding up to 100.
+
+    One row per date, state and measure. Only a measure with exactly one value at each level is
+    judged; ``incomplete_readings`` and the null counts cover the others.
+    """
+
+    def balance(measure: str) -> Column:
+        levels_seen = F.bit_or(F.when(F.isnotnull(measure), single_bit(F.col("weight"))))
+        one_each = (F.count(measure) == len(LEVELS)) & (F.bit_count(levels_seen) == len(LEVELS))
+        return record(measure=measure, total=F.when(one_each, F.sum(measure)))
+
+    return (
+        readings.where(all_filled(READING_KEY) & at_levels(LEVELS))
+        .withColumn("weight", level_weight())
+        .groupBy(*READING_KEY)
+        .agg(as_rows(map(balance, PERCENT_MEASURES)))
+        .where(comparable(F.abs(F.col("total") - 100)) > tolerance)
+    )
+
+
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The full keys that keep several rows after cleaning, and how far their percentages differ."""
     extremes = (

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dryspell.operators import severity
+from dryspell.operators import cleaning, severity
 from dryspell.plans.readings import read_cleaned
+from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 
 
@@ -57,3 +58,13 @@ def worst_states_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state one line: its overall drought, its change and its worst month."""
     return severity.scorecard(read_cleaned(spark, data_dir))
+
+
+def severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a straight line through each state's weekly index, to see where drought is growing."""
+    return severity.trend(read_cleaned(spark, data_dir))
+
+
+def drought_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each state's unbroken runs of weeks with severe drought (D2 or worse)."""
+    return severity.spells(cleaning.parse(tables.read_raw(spark, data_dir)))

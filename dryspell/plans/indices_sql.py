@@ -82,3 +82,26 @@ STATE_SCORECARD = f"""
 )
 SELECT * FROM means LEFT JOIN peaks USING (state_abb)
 """
+
+SEVERITY_TREND = f"""
+SELECT state_abb, count(*) AS n_readings, min(map_date) AS first_date, max(map_date) AS last_date,
+       avg(severity_index) AS mean_severity,
+       if(count(*) > 1, regr_slope(severity_index, map_date - DATE '2010-01-01') * 3652.425, NULL)
+           AS change_per_decade
+FROM ({SEVERITY_INDEX_WEEKLY})
+WHERE state_abb IS NOT NULL AND severity_index IS NOT NULL GROUP BY state_abb
+"""
+
+DROUGHT_SPELLS = f"""
+WITH weeks AS (
+    SELECT *, map_date - lag(map_date) OVER (PARTITION BY state_abb ORDER BY map_date) AS days
+    FROM ({SEVERITY_INDEX_WEEKLY}) WHERE state_abb IS NOT NULL AND worst_level IN ('D2', 'D3', 'D4')
+), numbered AS (
+    SELECT *, count(*) FILTER (days IS NULL OR days > 7)
+              OVER (PARTITION BY state_abb ORDER BY map_date) AS spell_no
+    FROM weeks
+)
+SELECT state_abb, spell_no, min(map_date) AS first_date, max(map_date) AS last_date,
+       count(*) AS n_readings, max(worst_level) AS worst_level
+FROM numbered GROUP BY state_abb, spell_no
+"""

@@ -41,6 +41,11 @@ def incomplete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.incomplete_readings(read_cleaned(spark, data_dir))
 
 
+def unbalanced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the complete readings whose shares don't add up to 100, as the index assumes."""
+    return validation.unbalanced_readings(read_cleaned(spark, data_dir))
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that keep rival rows after cleaning and so count twice in every index."""
     return validation.conflicting_readings(read_cleaned(spark, data_dir))

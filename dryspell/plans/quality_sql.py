@@ -57,6 +57,15 @@ SELECT * EXCLUDE (present), coalesce(list_aggregate(
 FROM readings WHERE n_rows <> 6 OR n_levels <> 6
 """
 
+UNBALANCED_READINGS = f"""
+{WITH_CLEANED}
+SELECT map_date, state_abb, measure, sum(share) AS total
+FROM cleaned UNPIVOT (share FOR measure IN (area_pct, pop_pct))
+WHERE map_date IS NOT NULL AND state_abb IS NOT NULL AND {WEIGHT} IS NOT NULL
+GROUP BY ALL
+HAVING count(*) = 6 AND count(DISTINCT drought_lvl) = 6 AND round(abs(total - 100), 6) > 0.5
+"""
+
 CONFLICTING_READINGS = f"""
 {WITH_CLEANED}
 SELECT map_date, state_abb, drought_lvl, count(*) AS n_versions,

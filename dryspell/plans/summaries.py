@@ -28,6 +28,11 @@ def national_weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.weekly_mean(read_cleaned(spark, data_dir))
 
 
+def national_weighted_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the share of all land and of all people at each level, weighting states by size."""
+    return exploration.weighted_shares(read_cleaned(spark, data_dir))
+
+
 def stacked_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the weekly means of the drought levels from mild to extreme, for an area chart."""
     return exploration.stacked_bands(read_cleaned(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs in ``summaries``."""
 
-from dryspell.plans.readings_sql import DROUGHT_LEVELS, DROUGHT_ROWS_BY_PERIOD, WITH_CLEANED
+from dryspell.plans.readings_sql import DROUGHT_LEVELS, DROUGHT_ROWS_BY_PERIOD, WEIGHT, WITH_CLEANED
 
 _WITH_DROUGHT = f"{WITH_CLEANED}, drought AS (SELECT * FROM cleaned WHERE drought_lvl <> 'None')"
 
@@ -35,6 +35,17 @@ NATIONAL_WEEKLY_MEAN = f"""
 SELECT map_date, avg(area_pct) AS mean_area_pct FROM drought GROUP BY map_date
 """
 
+NATIONAL_WEIGHTED_SHARES = f"""
+{WITH_CLEANED}, totals AS (
+    SELECT map_date, drought_lvl, sum(area_total) FILTER (area_total >= 0) AS area_total,
+           sum(pop_total) FILTER (pop_total >= 0) AS pop_total
+    FROM cleaned WHERE map_date IS NOT NULL AND {WEIGHT} IS NOT NULL GROUP BY map_date, drought_lvl
+)
+SELECT *, 100 * area_total / nullif(sum(area_total) OVER dated, 0) AS area_share_pct,
+       100 * pop_total / nullif(sum(pop_total) OVER dated, 0) AS pop_share_pct
+FROM totals WINDOW dated AS (PARTITION BY map_date)
+"""
+
 STACKED_LEVEL_BANDS = f"""
 {WITH_CLEANED}, means AS (
     SELECT map_date, drought_lvl, avg(area_pct) AS mean_area_pct

@@ -89,6 +89,7 @@ def build(seed=7):
         (20111220, "BLANK", None, None, 1, "D1", None, 1.0, 1.0, 1.0),
         (20120103, "BLANK", None, None, 1, "D1", None, 1.0, 1.0, 1.0),
         *((20120103, "NO_D0", None, None, 1, level, 5.0, 1.0, 1.0, 1.0) for level in LEVELS[2:]),
+        *((20120103, "OVER", None, None, 1, level, 20.0, 1.0, 16.7, 1.0) for level in LEVELS),
     ]
     delivered = [long_row() for _ in range(300)] + draw.choices(readings, k=60)
     files = {

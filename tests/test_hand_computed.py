@@ -112,3 +112,21 @@ def test_the_change_needs_both_periods(panel):
         periods.change(panel), [("AA", 15.0, 0.0, -15.0, False), ("BB", 4.0, 20.0, 16.0, True)]
     )
     assert periods.change(panel, split_year=2012).isEmpty()
+
+
+def test_the_trend_needs_two_readings(panel):
+    slopes = severity.trend(panel).selectExpr("state_abb", "change_per_decade / 3652.425")
+    assert_same_rows(slopes, [("AA", -1.1 / 14), ("BB", 1.8 / 7), ("CC", None)])
+
+
+def test_a_calm_or_missing_week_ends_a_spell(spark):
+    weeks = {20111220: "D2", 20111227: "D4", 20120103: "D1", 20120110: "D2", 20120124: "D3"}
+    rows = [raw_row(date=date, level=level) for date, level in weeks.items()]
+    assert_same_rows(
+        severity.spells(cleaned(spark, [*rows, raw_row(date=20120103, level="D4", area=0.0)])),
+        [
+            ("AA", 1, day(20111220), day(20111227), 2, "D4"),
+            ("AA", 2, day(20120110), day(20120110), 1, "D2"),
+            ("AA", 3, day(20120124), day(20120124), 1, "D3"),
+        ],
+    )
