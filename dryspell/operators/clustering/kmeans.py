@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dryspell.operators.clustering.distances import ABSOLUTE_NOISE
 from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
 from dryspell.operators.clustering.scaling import FeatureSpace
-from dryspell.operators.clustering.starts import CANDIDATES, seeded_starts
+from dryspell.operators.clustering.starts import MOST_CANDIDATES, seeded_starts
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-3
@@ -25,7 +25,7 @@ def fit_models(
     fits: Sequence[Fit],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
-    candidates: int = CANDIDATES,
+    most_candidates: int = MOST_CANDIDATES,
 ) -> list[Model]:
     """Fit one model per fit, on all vectors of its feature set.
 
@@ -38,7 +38,7 @@ def fit_models(
         model = _without_empty(model)
         return _refilled(space.vectors, model) or _moved(model, max_iterations, tolerance)
 
-    fitted = _iterate(space.vectors, seeded_starts(space, fits, candidates), step)
+    fitted = _iterate(space.vectors, seeded_starts(space, fits, most_candidates), step)
     return [_without_empty(model) for model in fitted]
 
 

@@ -13,20 +13,23 @@ from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
 from dryspell.operators.clustering.scaling import FeatureSpace
 from dryspell.operators.ordering import number_rows
 
-CANDIDATES = 2_000
+# A start rests on a tenth of the vectors, within these limits. More candidates save iterations,
+# which matters most for large tables.
+FEWEST_CANDIDATES = 100
+MOST_CANDIDATES = 2_000
 
 _CANDIDATE_ITERATIONS = 30
 
 
 def seeded_starts(
-    space: FeatureSpace, fits: Sequence[Fit], candidates: int = CANDIDATES
+    space: FeatureSpace, fits: Sequence[Fit], most_candidates: int = MOST_CANDIDATES
 ) -> list[Model]:
     """A random start for each fit, from one pass over the vectors.
 
     As in scalable k-means++, a small weighted set of candidates stands in for the vectors, and its
     own clustering under the fit's seed is the start. A feature set's fits share the candidates.
     """
-    drawn = _draw_candidates(space, candidates) if space.scalings else {}
+    drawn = _draw_candidates(space, most_candidates) if space.scalings else {}
     return [
         _start(space, fit, _pick_centres(*drawn[fit.feature_set], fit))
         if fit.feature_set in drawn
@@ -57,24 +60,26 @@ def _at_mean(space: FeatureSpace, fit: Fit) -> Model:
     return _start(space, fit, [np.zeros(len(scaling.means))] if scaling.size else [])
 
 
-def _draw_candidates(space: FeatureSpace, count: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def _draw_candidates(space: FeatureSpace, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Each feature set's lightweight coreset (Bachem, Lucic and Krause, 2018): points and weights.
 
     Half of a vector's chance is the same for all. The other half grows with its squared distance
     from the mean, so that small remote groups aren't missed. After standardizing, that distance
-    averages at most 1 per dimension. The chances therefore add up to no more than ``count`` per
-    set, whatever the number of vectors. A limit of twice that guards against bad luck.
+    averages at most 1 per dimension. The chances therefore add up to no more than the number of
+    candidates wanted. A limit of twice that guards against bad luck.
     """
-    size = translate(F.col("feature_set"), {name: s.size for name, s in space.scalings.items()})
+    sizes = {name: scaling.size for name, scaling in space.scalings.items()}
+    wanted = {name: min(most, max(FEWEST_CANDIDATES, size // 10)) for name, size in sizes.items()}
+    share = translate(F.col("feature_set"), {name: wanted[name] / sizes[name] for name in sizes})
     remoteness = F.col("sq_distance") / F.size("features")
-    chance = F.least(F.lit(1.0), count * (1 + remoteness) / 2 / size)
+    chance = F.least(F.lit(1.0), share * (1 + remoteness) / 2)
     draw = uniform_hash(["member"], seed=0)
-    around_mean = assign(space.vectors, [_at_mean(space, Fit(name, 1)) for name in space.scalings])
+    around_mean = assign(space.vectors, [_at_mean(space, Fit(name, 1)) for name in sizes])
     rows = (
         around_mean.where(draw < chance)
         .select("feature_set", draw.alias("draw"), "features", (1 / chance).alias("weight"))
         .orderBy("draw")
-        .limit(2 * count * len(space.scalings))
+        .limit(2 * sum(wanted.values()))
     )
     candidates = {}
     for name, own_rows in groupby(sorted(rows.collect()), key=lambda row: row.feature_set):

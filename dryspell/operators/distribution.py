@@ -8,6 +8,9 @@ There are only five levels, so anything that gathers a level's values, as the bu
 distributed table of distinct values and their frequencies instead.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,19 +84,17 @@ def _exact_quartiles(frequencies: DataFrame) -> DataFrame:
         .withColumn("start", F.sum("size").over(level.orderBy(SLICE)) - F.col("size"))
     )
     places = {name: (F.col("n") - 1) * share for name, share in QUARTILES.items()}
-    neighbours = F.array(*map(F.floor, places.values()), *map(F.ceil, places.values()))
-    needed = slices.where(F.exists(neighbours, lambda rank: _holds("start", "size", rank)))
+    holds_a_neighbour = (_borders_on(place, "start", "size") for place in places.values())
+    needed = slices.where(reduce(operator.or_, holds_a_neighbour))
 
     running = F.sum("frequency").over(Window.partitionBy("drought_lvl", SLICE).orderBy("value"))
     ranked = frequencies.join(F.broadcast(needed), ["drought_lvl", SLICE]).withColumn(
         "first_rank", F.col("start") + running - F.col("frequency")
     )
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(_holds("first_rank", "frequency", rank), F.col("value")))
-
     def interpolated(place: Column) -> Column:
-        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+        neighbour = F.when(_borders_on(place, "first_rank", "frequency"), F.col("value"))
+        below, above = F.min(neighbour), F.max(neighbour)
         between = below + F.max(place - F.floor(place)) * (above - below)
         return F.when(below == above, below).otherwise(between)
 
@@ -102,8 +103,9 @@ def _exact_quartiles(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def _holds(first_rank: str, size: str, rank: Column) -> Column:
-    return (F.col(first_rank) <= rank) & (rank < F.col(first_rank) + F.col(size))
+def _borders_on(place: Column, first_rank: str, size: str) -> Column:
+    """True if a run of ranks includes the place rounded down or rounded up."""
+    return (F.col(first_rank) - 1 < place) & (place < F.col(first_rank) + F.col(size))
 
 
 def _with_whiskers(frequencies: DataFrame, quartiles: DataFrame) -> DataFrame:

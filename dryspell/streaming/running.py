@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from dryspell.sources.files import Location
 from dryspell.sources.outputs import OutputFolder
 from dryspell.sources.tables import table_path
 
@@ -39,6 +40,8 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, pace: Pace
 ) -> DataFrame:
     """The named Parquet table as a stream of the files that it has and will get."""
+    if not Location(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(table_path(data_dir, name))
     # By default Spark would skip a new file that is dated over a week before the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.max_files:

@@ -67,7 +67,7 @@ def test_scaling_cost_and_silhouette_equal_those_of_mllib(spark):
 
 def test_a_start_from_few_candidates_is_settled_on_all_vectors(spark):
     points = np.random.default_rng(3).exponential(size=(3_000, 3))
-    space, model = fit(spark, points, k=6, candidates=20)
+    space, model = fit(spark, points, k=6, most_candidates=20)
     assert 1 < model.iterations <= kmeans.MAX_ITERATIONS
     assert sum(cluster.size for cluster in model.clusters) == len(points)
     brute_force.assert_settled(brute_force.standardized(points), labels_of(space, model))
@@ -75,14 +75,14 @@ def test_a_start_from_few_candidates_is_settled_on_all_vectors(spark):
 
 def test_iterations_are_limited(spark):
     points = np.random.default_rng(3).exponential(size=(500, 3))
-    _, model = fit(spark, points, k=6, candidates=20, max_iterations=2, tolerance=0)
+    _, model = fit(spark, points, k=6, most_candidates=20, max_iterations=2, tolerance=0)
     assert model.iterations == 2
 
 
 @pytest.mark.parametrize("candidates", [0, 3, 2_000])
 def test_rare_vectors_get_clusters_beside_a_flood_of_copies(spark, candidates):
     points = [[0.1, 0.1]] * 2_000 + [[0.1, 0.1001], [5, 0.1], [0.1, 9]]
-    _, model = fit(spark, points, k=4, candidates=candidates)
+    _, model = fit(spark, points, k=4, most_candidates=candidates)
     assert sorted(cluster.size for cluster in model.clusters) == [1, 1, 1, 2_000]
 
 
@@ -97,8 +97,8 @@ def test_fewer_distinct_vectors_than_k(spark, distinct):
 
 def test_a_model_is_the_same_alone_and_in_a_sweep(spark):
     points = np.random.default_rng(5).normal(size=(1_500, 2))
-    space, alone = fit(spark, points, k=4, candidates=50)
-    sweep = kmeans.fit_models(space, [Fit(SET, 7), Fit(SET, 4), Fit(SET, 4, 1)], candidates=50)
+    space, alone = fit(spark, points, k=4, most_candidates=50)
+    sweep = kmeans.fit_models(space, [Fit(SET, 7), Fit(SET, 4), Fit(SET, 4, 1)], most_candidates=50)
     assert sweep[1].centres_json() == alone.centres_json() != sweep[2].centres_json()
 
 

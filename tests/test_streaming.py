@@ -65,3 +65,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward_dir, monkeypatch
     assert_matches_sql(result, feed_sql.STREAM_CLEAN_READINGS, awkward_dir)
     assert not spark.streams.active
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_missing_input_fails_instead_of_looking_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="drought_feed"):
+        feed.stream_clean_readings(spark, str(tmp_path))
