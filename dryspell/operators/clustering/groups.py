@@ -27,7 +27,10 @@ _AXIS_HEADROOM = 1.1
 
 
 def fit_profiles(
-    space: FeatureSpace, fits: Sequence[Fit], sets: Sequence[FeatureSet] = FEATURE_SETS
+    space: FeatureSpace,
+    fits: Sequence[Fit],
+    sets: Sequence[FeatureSet] = FEATURE_SETS,
+    tolerance: float = kmeans.TOLERANCE,
 ) -> list[Model]:
     """Fit models on drought profiles, and number each one's clusters from mild to severe."""
     by_name = {each.name: each for each in sets}
@@ -36,7 +39,8 @@ def fit_profiles(
         feature_set = by_name[model.fit.feature_set]
         return round(feature_set.weighted_area(cluster.profile), _SEVERITY_DECIMALS)
 
-    return kmeans.renumber(space.vectors, kmeans.fit_models(space, fits), severity)
+    fitted = kmeans.fit_models(space, fits, tolerance=tolerance)
+    return kmeans.renumber(space.vectors, fitted, severity)
 
 
 def final_models(
@@ -142,7 +146,9 @@ def shift_between_periods(
         period: features.state_vectors(matrices.where(F.col("period") == period), [feature_set])
         for period in (BEFORE, AFTER)
     }
-    models = final_models(standardize(vectors[BEFORE]), [feature_set])
+    fit = Fit(feature_set.name, feature_set.k)
+    # Fitted without tolerance, so that no state seems to move because a centre had yet to.
+    models = fit_profiles(standardize(vectors[BEFORE]), [fit], [feature_set], tolerance=0.0)
     return (
         _side_by_side(assign(stack_named(vectors, "period"), models), "period", list(vectors))
         .where(F.isnotnull("cluster_before"))
@@ -153,8 +159,8 @@ def shift_between_periods(
 def weekly_conditions(area_shares: DataFrame) -> DataFrame:
     """Sort every single reading of the wide area table into a type of drought condition."""
     space = standardize(features.reading_vectors(area_shares))
-    assigned = assign(space.vectors, final_models(space, [WITH_D0]))
-    return assigned.select(*READING_KEY, *WITH_D0.unpacked(), "cluster")
+    models = final_models(space, [WITH_D0])
+    return assign(space.vectors, models).select(*READING_KEY, *WITH_D0.unpacked(), "cluster")
 
 
 def cluster_wide(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -19,6 +19,9 @@ from dryspell.operators.clustering.starts import MOST_CANDIDATES, seeded_starts
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-3
 
+# In a set this small, one vector that changes sides can still make a large difference.
+_SMALL_SET = 1_000
+
 
 def fit_models(
     space: FeatureSpace,
@@ -29,14 +32,16 @@ def fit_models(
 ) -> list[Model]:
     """Fit one model per fit, on all vectors of its feature set.
 
-    A model is done when moving its centres would cut its squared error by no more than the share
-    ``tolerance``. It has k clusters, none of them empty, unless there are fewer distinct vectors,
-    and it doesn't depend on the other fits in the call.
+    A model is done when its centres are their members' means or, unless the set is small, so close
+    that moving them would cut its squared error by no more than the share ``tolerance``. It has k
+    clusters, none of them empty, unless there are fewer distinct vectors. It doesn't depend on the
+    other fits in the call.
     """
 
     def step(model: Model) -> Model | None:
         model = _without_empty(model)
-        return _refilled(space.vectors, model) or _moved(model, max_iterations, tolerance)
+        slack = tolerance if model.scaling.size > _SMALL_SET else 0.0
+        return _refilled(space.vectors, model) or _moved(model, max_iterations, slack)
 
     fitted = _iterate(space.vectors, seeded_starts(space, fits, most_candidates), step)
     return [_without_empty(model) for model in fitted]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dryspell.functions.csv_fields import TYPE_PATTERNS, split_fields, typed_value, unquote
+from dryspell.functions.csv_fields import TYPE_PATTERNS, split_fields, typed_value
 from dryspell.functions.records import as_rows, record
 from dryspell.functions.values import translate
 from dryspell.operators.combining import join_lookup
@@ -42,19 +42,16 @@ def check(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
     A bad one is ``QUARANTINED`` with its text and a ``reason``: ``field_count`` if it has too few
     or too many fields, or else ``bad_value``, with the leftmost misfit named in ``bad_column``.
     """
-    text_of = {name: f"_text_{place}" for place, name in enumerate(schema.names)}
-    texts = {text: unquote(F.get("fields", place)) for place, text in enumerate(text_of.values())}
+    texts = {name: F.get("fields", place) for place, name in enumerate(schema.names)}
     values = {
-        column.name: typed_value(F.col(text_of[column.name]), column.dataType.simpleString())
+        column.name: typed_value(texts[column.name], column.dataType.simpleString())
         for column in schema
     }
-    first = schema[0].name
-    split = _computed_once(_not_empty(lines), fields=split_fields(F.col("line_text")))
-    unquoted = _computed_once(split, complete=F.size("fields") == len(schema), **texts)
-    typed = _computed_once(unquoted.where(F.col(text_of[first]) != first), **values)
+    split = _computed_once(_spread(_not_empty(lines)), fields=split_fields(F.col("line_text")))
+    typed = _computed_once(split.where(F.get("fields", 0) != schema[0].name), **values)
 
-    misfits = (F.when((F.col(text) != "") & F.isnull(name), name) for name, text in text_of.items())
-    complete, is_bad = F.col("complete"), F.isnotnull("reason")
+    misfits = (F.when(F.isnull(name) & (text != ""), name) for name, text in texts.items())
+    complete, is_bad = F.size("fields") == len(schema), F.isnotnull("reason")
     reason = F.when(~complete, "field_count").when(F.isnotnull("bad_column"), "bad_value")
     return (
         typed.withColumn("bad_column", F.when(complete, F.coalesce(*misfits)))
@@ -93,28 +90,25 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """
     lines = _not_empty(lines)
     headers = materialize(_headers(lines))
-    others = join_lookup(lines, headers.drop("names"), ["file_name"]).where(
+    others = join_lookup(_spread(lines), headers.drop("names"), ["file_name"]).where(
         F.col("line_text") != F.col("header")
     )
-    cells = (
+    evidence = (
         _computed_once(others, fields=split_fields(F.col("line_text")))
         .where(F.size("fields") == F.col("width"))
-        .select("file_name", F.posexplode("fields").alias("place", "field"))
-    )
-    evidence = (
-        _computed_once(cells, value=unquote(F.col("field")))
+        .select("file_name", F.posexplode("fields").alias("place", "value"))
         .where(F.col("value") != "")
         .withColumn("kind", _narrowest_kind(F.col("value")))
         .groupBy("file_name", "place")
         .agg(F.count("*").alias("n_values"), _common_type(F.col("kind")).alias("inferred_type"))
     )
     return (
-        headers.select("file_name", F.posexplode("names").alias("place", "name"))
+        headers.select("file_name", F.posexplode("names").alias("place", "column_name"))
         .join(evidence, ["file_name", "place"], "left")
         .select(
             "file_name",
             (F.col("place") + 1).alias("position"),
-            unquote(F.col("name")).alias("column_name"),
+            "column_name",
             F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
             F.zeroifnull("n_values").alias("n_values"),
         )
@@ -151,6 +145,17 @@ def _not_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text") != "")
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Give every core a share of a table that has fewer splits than there are cores.
+
+    Spark splits files by their compressed size, and a few megabytes of lines are seconds of work.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", "line_no")
+
+
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for expressions too costly to repeat.
 

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
             # With hundreds of tiny queries, building and compiling plans is most of the time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",

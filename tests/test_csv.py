@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from dryspell.functions.csv_fields import split_fields, typed_value, unquote
+from dryspell.functions.csv_fields import split_fields, typed_value
 from dryspell.operators import csv_lines
 from dryspell.plans import ingest, ingest_sql, quality
 from dryspell.schema import COMPANION_SCHEMA, LINES_SCHEMA, RAW_SCHEMA
@@ -23,7 +23,7 @@ def lines_of(spark, texts):
 
 def test_every_short_line_splits_as_in_the_standard_library(spark):
     texts = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
-    fields = F.transform(split_fields(F.col("line_text")), unquote)
+    fields = split_fields(F.col("line_text"))
     found = dict(rows_of(lines_of(spark, texts).select("line_text", fields)))
     assert found == {text: next(csv.reader([text])) for text in texts}
 
