@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import DAYS_PER_WEEK, parse_int_date
-from dryspell.functions.values import cap, single_bit
+from dryspell.functions.values import cap, is_one_of, single_bit
+from dryspell.operators.ordering import top_rows
 from dryspell.schema import CLEAN_COLUMNS
 
 POPULATION_CAP = 100.0
@@ -78,6 +79,17 @@ def clean(raw: DataFrame) -> DataFrame:
     return drop_repeats(normalize(raw))
 
 
+def preview(raw: DataFrame, count: int = 5) -> DataFrame:
+    """The first cleaned rows by all their columns, nulls last, with their ``position``.
+
+    They can only lie within the first ``count`` distinct dates, so no other rows are shuffled.
+    """
+    rows, day = normalize(raw), F.unix_date("map_date")
+    first_days = rows.select(day.alias("day")).distinct().orderBy(F.asc_nulls_last("day"))
+    earliest = rows.where(is_one_of(day, [row.day for row in first_days.take(count)]))
+    return top_rows(drop_repeats(earliest), list(map(F.asc_nulls_last, CLEAN_COLUMNS)), count)
+
+
 def require_valid_dates(raw: DataFrame) -> None:
     """Raise ``ValueError`` if any ``map_date`` is filled but no date. Only that column is read."""
     invalid = raw.where(has_invalid_date()).agg(F.count("*"), F.min("map_date"))

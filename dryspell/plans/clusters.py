@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dryspell.functions.levels import at_levels
 from dryspell.operators import exploration, validation
 from dryspell.operators.clustering import features, groups, selection, silhouette
 from dryspell.operators.clustering.features import FEATURE_SETS, WITH_D0, WITHOUT_D0, FeatureSet
@@ -20,7 +21,9 @@ def read_state_space(
     spark: SparkSession, data_dir: str, sets: Sequence[FeatureSet] = FEATURE_SETS
 ) -> FeatureSpace:
     """The states' standardized drought profiles, for other jobs to build on."""
-    matrix = exploration.state_level_matrix(read_cleaned(spark, data_dir))
+    levels = sorted({level for each in sets for level in each.levels})
+    readings = read_cleaned(spark, data_dir).where(at_levels(levels))
+    matrix = exploration.state_level_matrix(readings, levels)
     return standardize(features.state_vectors(matrix, sets))
 
 

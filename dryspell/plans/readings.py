@@ -1,7 +1,6 @@
 """Jobs that clean the long table and hand its rows on: stored, exported, labelled or sampled."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dryspell.functions.levels import in_drought
 from dryspell.operators import cleaning, ordering, periods, sampling, severity, validation
@@ -60,8 +59,7 @@ def export_sorted_readings(
 
 def preview_readings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the first cleaned rows in a repeatable order, with nulls last."""
-    order = [F.asc_nulls_last(name) for name in CLEAN_COLUMNS]
-    first = ordering.top_rows(read_cleaned(spark, data_dir), order, count)
+    first = cleaning.preview(tables.read_raw(spark, data_dir), count)
     return first.select("position", *ROW_KEY, "area_pct")
 
 

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +38,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result keeps its partitions and their order, even if executors are lost afterwards.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    # Spark itself reads the setting only when it starts.
+    if posixpath.normpath(urlsplit(folder).path) not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -57,7 +57,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -83,9 +83,13 @@ def _tuples(table):
 
 
 def _sort_key(row):
+    """Doubles come last, and by their leading digits first, so that noise doesn't reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]
-    return exact, inexact
+    coarse, fine = (
+        [f"{value + 0.0:.{digits}e}" if isinstance(value, float) else "" for value in row]
+        for digits in (6, 16)
+    )
+    return exact, coarse, fine
 
 
 def _close(a, b):

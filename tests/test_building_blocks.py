@@ -71,6 +71,13 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     assert OutputFolder(spark).root != OutputFolder(spark).root
 
 
+def test_a_shared_folder_that_is_named_later_is_used(spark, settings, tmp_path):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path)})
+    scratch.materialize(spark.range(1))
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -78,6 +78,12 @@ def test_dropping_repeats_equals_distinct_for_any_dates(spark):
     assert_same_rows(cleaning.clean(raw), cleaning.normalize(raw).distinct())
 
 
+def test_the_preview_sees_past_copies_and_reaches_rows_without_a_date(spark):
+    rows = [raw_row(date=20120103)] * 9 + [raw_row(date=0), raw_row(date=20120110)]
+    first = cleaning.preview(raw_table(spark, rows)).select("position", "map_date")
+    assert rows_of(first) == [(1, day(20120103)), (2, day(20120110)), (3, None)]
+
+
 def test_cleaning_replaces_its_table_and_reports_removed_rows(spark, awkward_dir, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not a table")
