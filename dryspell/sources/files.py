@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def uri(self) -> str:
+        """The full address, with the scheme and the folder that a short path leaves implied."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies there."""
         return self._system.exists(self._handle)
