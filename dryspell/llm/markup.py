@@ -85,16 +85,16 @@ class Block:
 class Page:
     """The ``elements`` of a page, parents first, and its ``blocks`` in reading order.
 
-    Scripts, styles, controls and hidden elements are left out. What the markup itself declares
-    to be a menu, a footer, an advert or the like is marked as furniture.
+    Scripts, styles and controls are left out. What the markup hides, or declares to be a menu, a
+    footer, an advert or the like, is marked as furniture, or left out if it lies within a line.
     """
 
     def __init__(self, source: str) -> None:
         self.elements, self.blocks = [Element("body", "body", 0)], []
         self._open, self._open_tags, self._seen = self.elements[:], Counter(), Counter()
         self._texts, self._linked, self._in_link = [], 0, False
-        self._skipped_tag, self._skipped_depth = "", 0
-        first_text, *parts = _TOKEN.split(source.removeprefix("﻿"))
+        self._skipped_tag, self._skipped_depth, self._skipped_blocks = "", 0, Counter()
+        first_text, *parts = _TOKEN.split(source.removeprefix("\ufeff"))
         self._add_text(first_text)
         for slash, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
             if tag:
@@ -108,7 +108,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         # A longer number is no character, and Python refuses to convert a very long one.
-        text = html.unescape(re.sub(r"&#\d{99,};?", "�", text)) if "&" in text else text
+        text = html.unescape(re.sub(r"&#\d{99,};?", "\ufffd", text)) if "&" in text else text
         self._texts.append(text)
         self._linked += len(text.strip()) * self._in_link
 
@@ -118,9 +118,8 @@ class Page:
         if tag == "br":
             self._texts.append(" ")
             return
-        names, is_hidden, is_furniture = _read(attributes) if attributes else ("", False, False)
-        is_unread = is_hidden or tag in _UNREAD or is_furniture and tag not in _BLOCKS
-        if is_unread and not is_end and tag != "hr":
+        names, is_furniture = _read(attributes) if attributes else ("", False)
+        if not is_end and (tag in _UNREAD or is_furniture and tag not in _BLOCKS):
             self._skipped_tag, self._skipped_depth = tag, int(not attributes.endswith("/"))
             self._skipped_blocks = Counter()
         elif tag == "a":
@@ -192,11 +191,11 @@ class Page:
             element.is_furniture |= element.parent.is_furniture
 
 
-def _read(attributes: str) -> tuple[str, bool, bool]:
-    """An element's class and id, whether it is hidden, and whether they name page furniture."""
+def _read(attributes: str) -> tuple[str, bool]:
+    """An element's class and id, and whether it is hidden or named as page furniture."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if values.keys() == {"href"}:
-        return "", False, False
+        return "", False
     names = re.sub(r"\d+", "", f"{values.get('class', '')} {values.get('id', '')}").split()
     is_hidden = (
         "hidden" in values
@@ -208,4 +207,4 @@ def _read(attributes: str) -> tuple[str, bool, bool]:
         _MODIFIER_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words)
         for words in wordings
     )
-    return " ".join(names), is_hidden, is_furniture
+    return " ".join(names), is_hidden or is_furniture

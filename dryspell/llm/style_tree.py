@@ -25,7 +25,8 @@ from dryspell.sources.scratch import materialize
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 # What a page shows at a node: a block of text with its length, or a layout, which has length 0.
-_SIGHTING = pa.struct(dict.fromkeys(("site", "node", "shown", "length", "page"), pa.int64()))
+_SIGHTING = pa.struct(dict.fromkeys(("node", "shown", "length"), pa.int64()))
+_VISIT = pa.struct({"site": pa.int64(), "page": pa.int64(), "sightings": pa.list_(_SIGHTING)})
 
 # How many times text counts in the search for the body if it lies beside the headline, or in an
 # article element.
@@ -54,7 +55,7 @@ class PruningRule:
 
 
 def extract_main_text(pages: DataFrame, rule: PruningRule = PruningRule()) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the article's ``text``.
+    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the main ``text``.
 
     The site's tree shows where a page's body lies, and which branches in and around it are
     template. Entropy cannot expose what changes with every page, such as rotating adverts or
@@ -96,14 +97,10 @@ def style_trees(pages: DataFrame, rule: PruningRule = PruningRule()) -> DataFram
     averaged by length. Both are 0 if all pages show the same, and 1 if no two do.
     """
 
-    def list_sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, column="html"):
-            sightings = [
-                (site, *sighting)
-                for site, source in zip(piece["site"].to_pylist(), piece["html"].to_pylist())
-                for sighting in _sightings(Page(source))
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(sightings, _SIGHTING))
+            visits = [(row["site"], *_observe(Page(row["html"]))) for row in piece.to_pylist()]
+            yield pa.RecordBatch.from_struct_array(pa.array(visits, _VISIT))
 
     count, is_layout = F.col("count"), F.col("length") == 0
     n_pages = F.sum(F.when(is_layout, count))
@@ -116,9 +113,11 @@ def style_trees(pages: DataFrame, rule: PruningRule = PruningRule()) -> DataFram
         _with_sites(pages)
         .select("site", "html")
         .dropna(subset="site")
-        .mapInArrow(list_sightings, from_arrow_schema(pa.schema(_SIGHTING)))
+        .mapInArrow(visit, from_arrow_schema(pa.schema(_VISIT)))
+        .groupBy("site", "page")
+        .agg(F.inline(F.min("sightings")))
         .groupBy("site", "node", "shown", "length")
-        .agg(F.count_distinct("page").alias("count"))
+        .count()
         .groupBy("site", "node")
         .agg(
             n_pages.alias("n_pages"),
@@ -142,15 +141,17 @@ def _hash(text: str) -> int:
     return xxh64_intdigest(text.encode()) >> 1
 
 
-def _sightings(page: Page) -> set[tuple[int, int, int, int]]:
+def _observe(page: Page) -> tuple[int, list[tuple[int, int, int]]]:
+    """A name for the page, and its distinct sightings."""
     blocks = [block for block in page.blocks if not block.element.is_furniture]
-    # A page is known by its longest block. Otherwise copies would make an article a template.
-    name = _hash(max((block.text for block in blocks), key=len, default=""))
+    # Pages with the same headings and longest block are one page, whatever adverts they show.
+    # Otherwise enough copies would turn an article into a template.
+    headings = (block.text for block in blocks if block.element.tag in HEADINGS)
+    name = _hash("\n".join([*headings, max((block.text for block in blocks), key=len, default="")]))
     layouts = {each.node: each.layout for each in page.elements if not each.is_furniture}
-    return {
-        *((node, _hash(",".join(layout)), 0, name) for node, layout in layouts.items()),
-        *((block.element.node, _hash(block.text), len(block.text), name) for block in blocks),
-    }
+    sightings = {(node, _hash(",".join(layout)), 0) for node, layout in layouts.items()}
+    sightings |= {(block.element.node, _hash(block.text), len(block.text)) for block in blocks}
+    return name, sorted(sightings)
 
 
 def _prune(page: Page, importance: Importance, rule: PruningRule) -> list[Block]:
@@ -194,12 +195,12 @@ def _find_headline(
 ) -> Element | None:
     """The first top heading in an article element, or else the first that isn't the site's name."""
     headings = [block.element for block in blocks if block.element.tag == "h1"]
-    varying = (each for each in headings if importance.get(each.node, _UNKNOWN)[0] >= rule.threshold)
+    varying = (h1 for h1 in headings if importance.get(h1.node, _UNKNOWN)[0] >= rule.threshold)
     return next((each for each in headings if each.article), None) or next(varying, None)
 
 
 def _find_core(weights: Mapping[Block, float], headline: Element | None) -> Block:
-    """The weightiest block of the container with the most important text."""
+    """The weightiest block of the container with the most important text, headline apart."""
     article, beside = headline and headline.article, headline and _container_of(headline)
     containers = {
         block: _container_of(block.element)
@@ -208,8 +209,8 @@ def _find_core(weights: Mapping[Block, float], headline: Element | None) -> Bloc
     }
     totals = Counter()
     for block, container in containers.items():
-        is_favoured = container is beside or container.article
-        totals[container] += weights[block] * (_FAVOUR if is_favoured else 1)
+        favour = _FAVOUR if container is beside or container.article else 1
+        totals[container] += weights[block] * favour * (block.element is not headline)
     body = max(totals, key=totals.get)
     return max((block for block in containers if containers[block] is body), key=weights.get)
 
