@@ -18,13 +18,18 @@ _ID_BYTES = 8
 
 _TILE = pa.struct({"item_word": pa.int64(), "text_word": pa.int64(), "n_words": pa.int64()})
 _LEAK = pa.struct(
-    {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
+    {
+        "doc_id": pa.int64(),
+        "item_id": pa.int64(),
+        "coverage": pa.float64(),
+        "tiles": pa.list_(_TILE),
+    }
 )
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A document leaks an item if tiles of ``min_match`` words or more cover ``min_coverage`` of it.
+    """A text leaks an item if tiles of ``min_match`` words or more cover ``min_coverage`` of it.
 
     The benchmark is indexed and broadcast in blocks of ``block_bytes`` of text, plus the item that
     crosses that line. Each block takes one pass over the documents, which are never shuffled.
@@ -35,8 +40,10 @@ class LeakRule:
     block_bytes: int = 16 << 20
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per document and item that it leaks: ``doc_id``, ``item_id``, ``coverage``, ``tiles``.
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
+    """Per document and item that it leaks: ``doc_id``, ``item_id``, ``coverage`` and ``tiles``.
 
     ``documents`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. Words are
     runs of letters and digits, so case, punctuation and spacing hide nothing. A tile is a run of
@@ -65,7 +72,8 @@ def flag_contamination(
     if several tie; they are null, 0 and 0 for a clean document. Rows with the same id, null
     included, share the leaks of all their texts. See ``find_leaks`` for the other cases.
     """
-    worst = F.struct((-F.col("coverage")).alias("lack"), "item_id", F.size("tiles").alias("n_tiles"))
+    n_tiles = F.size("tiles").alias("n_tiles")
+    worst = F.struct((-F.col("coverage")).alias("lack"), "item_id", n_tiles)
     by_document = (
         find_leaks(documents, benchmark, rule)
         .groupBy(F.col("doc_id").alias("leaking_id"))

@@ -17,7 +17,9 @@ from dryspell.llm.token_shards import checksum_token_shards, write_token_shards
 from dryspell.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def packed_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def packed_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store all texts as bit-packed token ids, and list each one's place and checksum as stored."""
     documents = tables.read_documents(spark, data_dir)
     return checksum_token_shards(write_token_shards(documents, output_dir))

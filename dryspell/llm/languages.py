@@ -157,7 +157,8 @@ def _score_words(vocabulary: _Vocabulary, model: LanguageModel) -> np.ndarray:
     in_play = np.flatnonzero(is_candidate.any(axis=1))
     for features in vocabulary.features():
         for language in in_play:
-            scores[language] += np.add.reduceat(model.weights[language][features], vocabulary.starts)
+            weights = model.weights[language][features]
+            scores[language] += np.add.reduceat(weights, vocabulary.starts)
     best = scores.max(axis=0, where=is_candidate, initial=np.finfo(np.float32).min)
     # The n-grams of a word overlap, and would count its evidence several times over.
     scores = np.maximum((scores - best) / _LONGEST_GRAM, _WORST_WORD)
@@ -169,7 +170,7 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> dict
     vocabulary, owners = _Vocabulary(words), words.owners
     scores = _score_words(vocabulary, model)
     labels = best_paths(
-        np.ascontiguousarray(scores.T), vocabulary.numbers, words.bounds, model.priors, switch_penalty
+        scores.T.copy(), vocabulary.numbers, words.bounds, model.priors, switch_penalty
     )
 
     n_texts, n_languages = len(texts), len(model.languages)

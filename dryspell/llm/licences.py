@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dryspell.llm.arrays import ranges
 from dryspell.llm.licence_templates import TEMPLATES, Template
@@ -80,7 +79,8 @@ def _idf(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
         yield pa.record_batch({"word": np.arange(size + 1), "n": counts})
 
     counts = np.zeros(size + 1)
-    for word, total in texts.mapInArrow(count, "word long, n long").groupBy("word").sum("n").collect():
+    totals = texts.mapInArrow(count, "word long, n long").groupBy("word").sum("n")
+    for word, total in totals.collect():
         counts[word] = total
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
@@ -118,7 +118,7 @@ class _Index:
                 raise ValueError(f"the template {template.name} needs key phrases with words")
             for start, end in spans:
                 rarest = np.argsort(-idf[words[start:end]], kind="stable")[:_ANCHORS_PER_PHRASE]
-                postings += [(words[start + offset], len(self.phrases), offset) for offset in rarest]
+                postings += [(words[start + place], len(self.phrases), place) for place in rarest]
                 self.phrases.append(_Phrase(number, start, end))
                 self.phrases_of[number].append(self.phrases[-1])
         self.anchor_words, self.anchor_phrases, self.anchor_offsets = np.array(postings).T

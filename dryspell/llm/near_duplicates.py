@@ -66,7 +66,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     sketches = materialize(_sketch(texts, similarity))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     # Of the documents with equal sets only the first goes on.
-    by_set = materialize(with_group_totals(linkable, ["digest"], {"component": F.min("id")}, ["id"]))
+    first_copy = {"component": F.min("id")}
+    by_set = materialize(with_group_totals(linkable, ["digest"], first_copy, ["id"]))
     entries = by_set.where(F.col("id") == F.col("component")).select(
         "id", "n_shingles", "component", F.explode("bands").alias("bucket")
     )
@@ -106,7 +107,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    joined = rows.join(components, "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
 
 
 def _open_buckets(entries: DataFrame, **totals: Column) -> DataFrame:

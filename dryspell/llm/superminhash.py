@@ -80,7 +80,8 @@ class ShingleSets:
                 if not len(states):
                     break
                 states = mix(states + GOLDEN)
-                picks = heads + ((states >> _HALF) * np.uint64(slots - rank) >> _HALF).view(np.int64)
+                ahead = (states >> _HALF) * np.uint64(slots - rank) >> _HALF
+                picks = heads + ahead.view(np.int64)
                 chosen, orders[picks] = orders[picks], orders[heads]
                 heads += 1
                 offers = rank + states.astype(np.uint32) * 2.0**-32

@@ -62,7 +62,9 @@ def fit_toxicity(
     a toxic example every text scores near 0, and with only toxic ones near 1.
     """
     texts = texts_of(documents)
-    sample, correction = _draw_sample(texts, labels, learner.seed, examples_per_class, bytes_per_class)
+    sample, correction = _draw_sample(
+        texts, labels, learner.seed, examples_per_class, bytes_per_class
+    )
     classes = sample["label"].unique().to_pylist()
     if len(classes) < 2:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), 10.0 if classes == [1] else -10.0)
@@ -99,7 +101,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns. Nothing is shuffled."""
     return documents.where(_score(documents.sparkSession, model) < threshold)
 
@@ -110,12 +114,15 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         pieces = in_pieces([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(shared.value.score(each["text"]) for each in pieces)]))
+        scores = (shared.value.score(piece["text"]) for piece in pieces)
+        return pa.array(np.concatenate([[], *scores]))
 
     return toxicity(valid_text())
 
 
-def _features(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    texts: pa.Array, is_wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and feature, in rising order."""
     words = Words.folded(texts)
     hashes, owners = words.hashes(), words.owners
@@ -138,7 +145,7 @@ def _features(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.
 def _draw_sample(
     texts: DataFrame, labels: DataFrame, seed: int, most_ids: int, most_bytes: int
 ) -> tuple[pa.Table, float]:
-    """The ``doc_id`` and ``label`` of the examples, and what the sampling takes off the log odds."""
+    """The examples' ``doc_id`` and ``label``, and what the sampling takes off the log odds."""
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
@@ -168,5 +175,6 @@ def _learn(batches: Iterable[pa.RecordBatch], learner: Ftrl) -> pa.RecordBatch:
         examples[place] = numbers[features[is_learnable[features]]]
     weights, intercept = learner.fit(examples, labels, len(learnable))
     used = np.flatnonzero(weights)
-    model = {"features": np.int32(learnable[used]), "weights": weights[used], "intercept": intercept}
+    features = np.int32(learnable[used])
+    model = {"features": features, "weights": weights[used], "intercept": intercept}
     return pa.RecordBatch.from_pylist([model])
