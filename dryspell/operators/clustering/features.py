@@ -6,7 +6,7 @@ the set's rows apart) and ``features`` (an array of finite doubles), next to the
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
@@ -42,6 +42,13 @@ class FeatureSet:
         """The number of clusters of the final model."""
         return len(self.cluster_names)
 
+    def with_k(self, k: int) -> "FeatureSet":
+        """The same levels with k final clusters. Unless that is the usual k, they go by rank."""
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        ranks = tuple(f"severity_{rank}_of_{k}" for rank in range(1, k + 1))
+        return self if k == self.k else replace(self, cluster_names=ranks)
+
     def weighted_area(self, profile: Sequence[float] | Column) -> float | Column:
         """The sum of the areas times their levels' weights, for numbers or an array column."""
         return sum(profile[place] * LEVEL_WEIGHTS[level] for place, level in enumerate(self.levels))

@@ -16,7 +16,7 @@ from dryspell.operators.clustering import features, kmeans, silhouette
 from dryspell.operators.clustering.distances import nearest
 from dryspell.operators.clustering.features import FEATURE_SETS, WIDE, WITH_D0, FeatureSet
 from dryspell.operators.clustering.model import DEFAULT_SEED, Cluster, Fit, Model, Outcome, assign
-from dryspell.operators.clustering.scaling import FeatureSpace, standardize
+from dryspell.operators.clustering.scaling import FeatureSpace, standardize, standardize_stored
 from dryspell.operators.clustering.starts import evenly_spaced_start
 from dryspell.operators.combining import small_table, stack_named
 from dryspell.schema import DROUGHT_COLUMNS, LEVEL_COLUMNS, READING_KEY, SPLIT_YEAR
@@ -27,10 +27,7 @@ _AXIS_HEADROOM = 1.1
 
 
 def fit_profiles(
-    space: FeatureSpace,
-    fits: Sequence[Fit],
-    sets: Sequence[FeatureSet] = FEATURE_SETS,
-    tolerance: float = kmeans.TOLERANCE,
+    space: FeatureSpace, fits: Sequence[Fit], sets: Sequence[FeatureSet] = FEATURE_SETS
 ) -> list[Model]:
     """Fit models on drought profiles, and number each one's clusters from mild to severe."""
     by_name = {each.name: each for each in sets}
@@ -39,8 +36,7 @@ def fit_profiles(
         feature_set = by_name[model.fit.feature_set]
         return round(feature_set.weighted_area(cluster.profile), _SEVERITY_DECIMALS)
 
-    fitted = kmeans.fit_models(space, fits, tolerance=tolerance)
-    return kmeans.renumber(space.vectors, fitted, severity)
+    return kmeans.renumber(space.vectors, kmeans.fit_models(space, fits), severity)
 
 
 def final_models(
@@ -58,6 +54,16 @@ def named_states(space: FeatureSpace, model: Model, feature_set: FeatureSet) ->
     )
 
 
+def memberships(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
+    """Every state under each model of its set: the model's k, its cluster and that one's size."""
+    facts = [{"k": each.fit.k, "sizes": [c.size for c in each.clusters]} for each in models]
+    own = F.get(nested_constant(facts, "array<struct<k int, sizes array<bigint>>>"), "model")
+    n_members = F.get(own["sizes"], "cluster").alias("n_members")
+    return assign(space.vectors, models).select(
+        "feature_set", "state_abb", own["k"].alias("k"), "cluster", n_members
+    )
+
+
 def scored_states(space: FeatureSpace, model: Model) -> DataFrame:
     """Every state's cluster and silhouette, next to the mean silhouette of all states."""
     (mean,) = silhouette.score_models(space.vectors, [model])
@@ -146,9 +152,7 @@ def shift_between_periods(
         period: features.state_vectors(matrices.where(F.col("period") == period), [feature_set])
         for period in (BEFORE, AFTER)
     }
-    fit = Fit(feature_set.name, feature_set.k)
-    # Fitted without tolerance, so that no state seems to move because a centre had yet to.
-    models = fit_profiles(standardize(vectors[BEFORE]), [fit], [feature_set], tolerance=0.0)
+    models = final_models(standardize_stored(vectors[BEFORE]), [feature_set])
     return (
         _side_by_side(assign(stack_named(vectors, "period"), models), "period", list(vectors))
         .where(F.isnotnull("cluster_before"))

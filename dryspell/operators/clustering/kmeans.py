@@ -5,51 +5,44 @@ the vectors once per model and iteration; here all models advance in the same pa
 also depends on how the rows are partitioned, can't be given, and may yield fewer than k clusters.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.operators.clustering.distances import ABSOLUTE_NOISE
-from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
+from dryspell.operators.clustering.distances import ABSOLUTE_NOISE, as_matrix, nearest
+from dryspell.operators.clustering.model import Cluster, Fit, Model, assign, by_feature_set
 from dryspell.operators.clustering.scaling import FeatureSpace
-from dryspell.operators.clustering.starts import MOST_CANDIDATES, seeded_starts
+from dryspell.operators.clustering.starts import seeded_starts
 
 MAX_ITERATIONS = 20
-TOLERANCE = 1e-3
-
-# In a set this small, one vector that changes sides can still make a large difference.
-_SMALL_SET = 1_000
 
 
 def fit_models(
-    space: FeatureSpace,
-    fits: Sequence[Fit],
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
-    most_candidates: int = MOST_CANDIDATES,
+    space: FeatureSpace, fits: Sequence[Fit], max_iterations: int = MAX_ITERATIONS
 ) -> list[Model]:
     """Fit one model per fit, on all vectors of its feature set.
 
-    A model is done when its centres are their members' means or, unless the set is small, so close
-    that moving them would cut its squared error by no more than the share ``tolerance``. It has k
-    clusters, none of them empty, unless there are fewer distinct vectors. It doesn't depend on the
-    other fits in the call.
+    A model is done when its centres are their members' means, or have moved ``max_iterations``
+    times. It has k clusters, none of them empty, unless there are fewer distinct vectors. It
+    doesn't depend on the other fits in the call.
     """
 
     def step(model: Model) -> Model | None:
         model = _without_empty(model)
-        slack = tolerance if model.scaling.size > _SMALL_SET else 0.0
-        return _refilled(space.vectors, model) or _moved(model, max_iterations, slack)
+        return _refilled(space.vectors, model) or _moved(model, max_iterations)
 
-    fitted = _iterate(space.vectors, seeded_starts(space, fits, most_candidates), step)
+    fitted = _iterate(space.vectors, seeded_starts(space, fits), step)
     return [_without_empty(model) for model in fitted]
 
 
 def fit_from(vectors: DataFrame, start: Model, iterations: int = MAX_ITERATIONS) -> Model:
     """The outcome of that many iterations from a given start. A centre without members stays."""
-    (model,) = _iterate(vectors, [start], lambda model: _moved(model, iterations, 0.0))
+    (model,) = _iterate(vectors, [start], lambda model: _moved(model, iterations))
     return model
 
 
@@ -86,26 +79,47 @@ def _iterate(
 
 
 def _measure(vectors: DataFrame, models: Sequence[Model]) -> list[Model]:
-    """One pass over the vectors: the size, squared error and mean of every model's clusters."""
-    widest = max(len(model.scaling.means) for model in models)
-    means = F.array(*(F.avg(F.get("features", place)) for place in range(widest)))
-    totals = (
-        assign(vectors, models)
-        .groupBy("model", "cluster")
-        .agg(F.count("*"), F.sum("sq_distance"), F.array_compact(means))
-    )
-    clusters = [[Cluster(centre) for centre in model.centres] for model in models]
-    for number, place, size, squared_error, profile in totals.collect():
-        model = models[number]
-        mean = model.scaling.apply(profile).tolist()
-        clusters[number][place] = Cluster(model.centres[place], size, squared_error, mean, profile)
-    return [replace(model, clusters=measured) for model, measured in zip(models, clusters)]
-
-
-def _moved(model: Model, max_iterations: int, tolerance: float) -> Model | None:
+    """One pass over the vectors: the size, squared error and mean of every model's clusters.
+
+    Each task adds up its own vectors, so only one table of totals per task is shuffled.
+    """
+    firsts = list(accumulate((len(model.clusters) for model in models), initial=0))
+    shape = firsts[-1], 2 + max(len(model.scaling.means) for model in models)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for rows, own_models in by_feature_set(batches, models):
+            features = as_matrix(rows["features"])
+            for number, model in own_models.items():
+                found = nearest(model.scaling.apply(features), model.centres)
+                own_totals = totals[firsts[number] : firsts[number + 1]]
+                for column, values in zip(own_totals.T, [None, found["sq_distance"], *features.T]):
+                    column += np.bincount(found["cluster"], values, len(column))
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
+
+    needed = vectors.select("feature_set", "features")
+    by_task = needed.mapInArrow(add_up, "cell long, total double")
+    merged = np.zeros(shape)
+    for cell, total in by_task.groupBy("cell").sum("total").collect():
+        merged.flat[cell] = total
+    return [_with_totals(model, merged[first:]) for model, first in zip(models, firsts)]
+
+
+def _with_totals(model: Model, totals: np.ndarray) -> Model:
+    """The model with its clusters measured, given rows of size, squared error and feature sums."""
+    clusters = []
+    for centre, (size, squared_error, *sums) in zip(model.centres, totals.tolist()):
+        profile = [total / size for total in sums[: len(centre)] if size]
+        mean = model.scaling.apply(profile).tolist() if size else []
+        clusters.append(Cluster(centre, int(size), squared_error, mean, profile))
+    return replace(model, clusters=clusters)
+
+
+def _moved(model: Model, max_iterations: int) -> Model | None:
     """The model with each centre at its members' mean, or None if it is done."""
     gain = sum(cluster.gain for cluster in model.clusters)
-    if model.iterations >= max_iterations or gain <= tolerance * model.wcss + _noise(model):
+    if model.iterations >= max_iterations or gain <= _noise(model):
         return None
     clusters = [Cluster(cluster.mean or cluster.centre) for cluster in model.clusters]
     return replace(model, clusters=clusters, iterations=model.iterations + 1)

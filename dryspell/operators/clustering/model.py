@@ -3,11 +3,12 @@
 import json
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,15 +108,31 @@ def evaluate(
     vectors: DataFrame, models: Sequence[Model], outcome: Outcome = NEAREST_CENTRE
 ) -> DataFrame:
     """Add ``outcomes`` to each vector that has models: an array with one struct per model."""
-    by_set = defaultdict(dict)
-    for number, model in enumerate(models):
-        by_set[model.fit.feature_set][number] = model
     return stack(
         vectors.where(F.col("feature_set") == name).withColumn("outcomes", _outcomes(own, outcome))
-        for name, own in by_set.items()
+        for name, own in _numbered_by_set(models).items()
     )
 
 
+def by_feature_set(
+    batches: Iterable[pa.RecordBatch], models: Sequence[Model]
+) -> Iterator[tuple[pa.RecordBatch, dict[int, Model]]]:
+    """Within a task: each batch's vectors of each feature set, with that set's models by index."""
+    by_set = _numbered_by_set(models)
+    for batch in batches:
+        for name, own in by_set.items():
+            rows = batch.filter(pc.equal(batch["feature_set"], name))
+            if len(rows):
+                yield rows, own
+
+
+def _numbered_by_set(models: Sequence[Model]) -> dict[str, dict[int, Model]]:
+    by_set = defaultdict(dict)
+    for number, model in enumerate(models):
+        by_set[model.fit.feature_set][number] = model
+    return by_set
+
+
 def _outcomes(models: Mapping[int, Model], outcome: Outcome) -> Column:
     @F.arrow_udf(f"array<struct<model int, {outcome.fields}>>")
     def apply_models(vectors: pa.Array) -> pa.Array:

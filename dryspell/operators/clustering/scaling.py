@@ -37,7 +37,7 @@ class Scaling:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Checkpointed vectors, and the scaling of each feature set that has any."""
+    """Stored vectors, and the scaling of each feature set that has any."""
 
     vectors: DataFrame
     scalings: Mapping[str, Scaling]
@@ -49,7 +49,11 @@ class FeatureSpace:
 
 def standardize(vectors: DataFrame) -> FeatureSpace:
     """Checkpoint the vectors, which a fit reads many times, and measure all sets in one pass."""
-    vectors = materialize(vectors)
+    return standardize_stored(materialize(vectors))
+
+
+def standardize_stored(vectors: DataFrame) -> FeatureSpace:
+    """Like ``standardize``, for vectors that come straight from a checkpoint or a stored table."""
     varies = F.max("value") - F.min("value") > _CONSTANT_RANGE * F.max(F.abs("value"))
     moments = (
         vectors.select("feature_set", F.posexplode("features").alias("place", "value"))

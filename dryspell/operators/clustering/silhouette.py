@@ -21,6 +21,7 @@ from dryspell.sources.scratch import materialize
 
 GROUPS_PER_TASK = 1_000
 VECTORS_PER_TASK = 5_000
+BROADCAST_BYTES = 64 << 20
 
 
 def score_members(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -39,17 +40,21 @@ def score_labels(
     vectors: DataFrame,
     groups_per_task: int = GROUPS_PER_TASK,
     vectors_per_task: int = VECTORS_PER_TASK,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Score a given grouping of unscaled vectors by their ``label``; those without are left out.
 
-    Gives each label's size and mean score, and the mean over all vectors. The summaries of up to
-    ``groups_per_task`` labels are sent to every task. With more labels, both sides are shuffled.
+    Gives each label's size and mean score, and the mean over all vectors. The labels' summaries
+    are measured first. Up to ``broadcast_bytes`` they are broadcast and no vector is shuffled.
+    Beyond that both sides are. Either way a task compares at most ``vectors_per_task`` vectors
+    with ``groups_per_task`` labels at a time.
     """
     vectors = vectors.where(F.isnotnull("label")).select("member", "label", "features")
     groups = materialize(_summarize(vectors))
-    n_groups, n_vectors = groups.agg(F.count("*"), F.sum("size")).first()
-    if n_groups <= groups_per_task:
-        distances = _against_all(vectors, [group.asDict() for group in groups.collect()])
+    summary_bytes = F.sum(8 * (F.size("mean") + 3) + F.octet_length(F.col("id").cast("string")))
+    n_groups, n_vectors, size = groups.agg(F.count("*"), F.sum("size"), summary_bytes).first()
+    if not n_groups or size <= broadcast_bytes:
+        distances = _against_all(vectors, groups, vectors_per_task, groups_per_task)
     else:
         shape = math.ceil(n_vectors / vectors_per_task), math.ceil(n_groups / groups_per_task)
         distances = _tile_by_tile(vectors, groups, *shape)
@@ -105,11 +110,19 @@ def _summarize(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _against_all(vectors: DataFrame, groups: Sequence[dict]) -> DataFrame:
+def _against_all(vectors: DataFrame, groups: DataFrame, height: int, width: int) -> DataFrame:
+    """Broadcast the groups, and compare ``height`` vectors with ``width`` of them at a time."""
+    shared = vectors.sparkSession.sparkContext.broadcast(groups.toArrow().combine_chunks())
+
     @F.arrow_udf("struct<a double, b double>")
     def distances(features: pa.Array, labels: pa.Array) -> pa.Array:
-        found = to_groups(as_matrix(features), np.asarray(labels), groups)
-        return pa.StructArray.from_arrays(list(found.values()), names=list(found))
+        points, ids = as_matrix(features), np.asarray(labels)
+        least = {name: np.full(len(ids), np.inf) for name in ("a", "b")}
+        for part in map(pa.RecordBatch.to_pylist, shared.value.to_batches(width)):
+            for some in (slice(first, first + height) for first in range(0, len(ids), height)):
+                for name, found in to_groups(points[some], ids[some], part).items():
+                    least[name][some] = np.minimum(least[name][some], found)
+        return pa.StructArray.from_arrays(list(least.values()), names=list(least))
 
     return vectors.withColumn("found", distances("features", "label")).select("label", "found.*")
 

@@ -1,41 +1,37 @@
 """First centres for k-means. Neither kind depends on the order or the partitioning of the rows."""
 
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.values import translate, uniform_hash
-from dryspell.operators.clustering.distances import ABSOLUTE_NOISE, nearest, squared_distances
-from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
+from dryspell.functions.values import uniform_hash
+from dryspell.operators.clustering.distances import ABSOLUTE_NOISE, as_matrix, nearest
+from dryspell.operators.clustering.model import Cluster, Fit, Model, by_feature_set
 from dryspell.operators.clustering.scaling import FeatureSpace
 from dryspell.operators.ordering import number_rows
 
-# A start rests on a tenth of the vectors, within these limits. More candidates save iterations,
-# which matters most for large tables.
-FEWEST_CANDIDATES = 100
-MOST_CANDIDATES = 2_000
 
-_CANDIDATE_ITERATIONS = 30
+def seeded_starts(space: FeatureSpace, fits: Sequence[Fit]) -> list[Model]:
+    """A start for each fit by k-means++ (Arthur and Vassilvitskii, 2007) over all vectors.
 
-
-def seeded_starts(
-    space: FeatureSpace, fits: Sequence[Fit], most_candidates: int = MOST_CANDIDATES
-) -> list[Model]:
-    """A random start for each fit, from one pass over the vectors.
-
-    As in scalable k-means++, a small weighted set of candidates stands in for the vectors, and its
-    own clustering under the fit's seed is the start. A feature set's fits share the candidates.
+    Each centre is a vector, picked with a chance in proportion to its squared distance from the
+    nearest centre so far. There are fewer than k if the distinct vectors run out. One pass makes
+    the next pick for all fits, and fits that differ only in k share their first centres.
     """
-    drawn = _draw_candidates(space, most_candidates) if space.scalings else {}
-    return [
-        _start(space, fit, _pick_centres(*drawn[fit.feature_set], fit))
-        if fit.feature_set in drawn
-        else _at_mean(space, fit)
-        for fit in fits
-    ]
+    longest = {(fit.feature_set, fit.seed): fit for fit in sorted(fits, key=lambda fit: fit.k)}
+    starts = {key: _start(space, fit, []) for key, fit in longest.items()}
+    growing = [key for key, start in starts.items() if start.scaling.size]
+    while growing:
+        picks = _pick_next(space.vectors, [starts[key] for key in growing])
+        picked = {growing[number]: centre for number, centre in sorted(picks.items())}
+        for key, centre in picked.items():
+            starts[key] = replace(starts[key], clusters=[*starts[key].clusters, Cluster(centre)])
+        growing = [key for key in picked if len(starts[key].clusters) < longest[key].k]
+    return [_start(space, fit, starts[fit.feature_set, fit.seed].centres[: fit.k]) for fit in fits]
 
 
 def evenly_spaced_start(space: FeatureSpace, fit: Fit, order: Sequence[Column | str]) -> Model:
@@ -50,59 +46,39 @@ def evenly_spaced_start(space: FeatureSpace, fit: Fit, order: Sequence[Column |
     return _start(space, fit, scaling.apply([features_at[position] for position in positions]))
 
 
-def _start(space: FeatureSpace, fit: Fit, centres: Iterable[np.ndarray]) -> Model:
-    return Model(fit, space.scaling(fit.feature_set), [Cluster(each.tolist()) for each in centres])
-
-
-def _at_mean(space: FeatureSpace, fit: Fit) -> Model:
-    """A single centre at the mean of the feature set, or none if the set is empty."""
-    scaling = space.scaling(fit.feature_set)
-    return _start(space, fit, [np.zeros(len(scaling.means))] if scaling.size else [])
+def _start(space: FeatureSpace, fit: Fit, centres: Sequence | np.ndarray) -> Model:
+    clusters = [Cluster(centre) for centre in np.asarray(centres).tolist()]
+    return Model(fit, space.scaling(fit.feature_set), clusters)
 
 
-def _draw_candidates(space: FeatureSpace, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Each feature set's lightweight coreset (Bachem, Lucic and Krause, 2018): points and weights.
+def _pick_next(vectors: DataFrame, starts: Sequence[Model]) -> dict[int, list[float]]:
+    """One more centre for each of some equally long starts, by index, unless none is left.
 
-    Half of a vector's chance is the same for all. The other half grows with its squared distance
-    from the mean, so that small remote groups aren't missed. After standardizing, that distance
-    averages at most 1 per dimension. The chances therefore add up to no more than the number of
-    candidates wanted. A limit of twice that guards against bad luck.
+    The vectors race. Each one's time is an exponential draw, from a hash of its member, the seed
+    and the number of the pick, divided by its squared distance. Only the winner leaves Spark.
     """
-    sizes = {name: scaling.size for name, scaling in space.scalings.items()}
-    wanted = {name: min(most, max(FEWEST_CANDIDATES, size // 10)) for name, size in sizes.items()}
-    share = translate(F.col("feature_set"), {name: wanted[name] / sizes[name] for name in sizes})
-    remoteness = F.col("sq_distance") / F.size("features")
-    chance = F.least(F.lit(1.0), share * (1 + remoteness) / 2)
-    draw = uniform_hash(["member"], seed=0)
-    around_mean = assign(space.vectors, [_at_mean(space, Fit(name, 1)) for name in sizes])
-    rows = (
-        around_mean.where(draw < chance)
-        .select("feature_set", draw.alias("draw"), "features", (1 / chance).alias("weight"))
-        .orderBy("draw")
-        .limit(2 * sum(wanted.values()))
+    seeds = sorted({start.fit.seed for start in starts})
+
+    def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own_starts in by_feature_set(batches, starts):
+            features, draws = as_matrix(rows["features"]), as_matrix(rows["draws"])
+            for number, start in own_starts.items():
+                points, odds = start.scaling.apply(features), np.ones(len(rows))
+                if start.clusters:
+                    odds = nearest(points, start.centres)["sq_distance"]
+                runners = np.flatnonzero(odds > ABSOLUTE_NOISE)
+                times = -np.log1p(-draws[runners, seeds.index(start.fit.seed)]) / odds[runners]
+                if len(runners):
+                    centre = points[runners[times.argmin()]].tolist()
+                    winner = {"time": times.min(), "centre": centre}
+                    yield pa.RecordBatch.from_pylist([{"number": number, **winner}])
+
+    draws = F.array(*(uniform_hash(["member", "pick"], seed) for seed in seeds))
+    winners = (
+        vectors.withColumn("pick", F.lit(len(starts[0].clusters)))
+        .select("feature_set", "features", draws.alias("draws"))
+        .mapInArrow(race, "number long, time double, centre array<double>")
+        .groupBy("number")
+        .agg(F.min(F.struct("time", "centre"))["centre"])
     )
-    candidates = {}
-    for name, own_rows in groupby(sorted(rows.collect()), key=lambda row: row.feature_set):
-        _, _, features, weights = zip(*own_rows)
-        points = np.asfortranarray(space.scaling(name).apply(features))
-        candidates[name] = points, np.array(weights)
-    return candidates
-
-
-def _pick_centres(points: np.ndarray, weights: np.ndarray, fit: Fit) -> np.ndarray:
-    """Weighted k-means++ (Arthur and Vassilvitskii, 2007); fewer centres if the points run out."""
-    random = np.random.default_rng(fit.seed)
-    chosen, odds = [], weights
-    while len(chosen) < fit.k and odds.sum() > weights.sum() * ABSOLUTE_NOISE:
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * squared_distances(points, points[chosen]).min(axis=0)
-
-    centres, clusters = points[chosen], None
-    for _ in range(_CANDIDATE_ITERATIONS):
-        previous, clusters = clusters, nearest(points, centres)["cluster"]
-        if np.array_equal(previous, clusters):
-            break
-        occupied = np.unique(clusters)
-        shares = weights * (clusters == occupied[:, np.newaxis])
-        centres[occupied] = shares @ points / shares.sum(axis=1, keepdims=True)
-    return centres
+    return dict(winners.collect())

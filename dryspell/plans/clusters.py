@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.functions.levels import at_levels
 from dryspell.operators import exploration, validation
-from dryspell.operators.clustering import features, groups, selection, silhouette
+from dryspell.operators.clustering import features, groups, neighbours, selection, silhouette
 from dryspell.operators.clustering.features import FEATURE_SETS, WITH_D0, WITHOUT_D0, FeatureSet
-from dryspell.operators.clustering.scaling import FeatureSpace, standardize, z_scores
+from dryspell.operators.clustering.scaling import (
+    FeatureSpace,
+    standardize,
+    standardize_stored,
+    z_scores,
+)
 from dryspell.plans.readings import read_cleaned
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
@@ -59,7 +64,7 @@ def cluster_states(
     """
     sets = [feature_set]
     matrix = materialize(exploration.state_level_matrix(read_cleaned(spark, data_dir)))
-    space = standardize(features.state_vectors(matrix, sets))
+    space = standardize_stored(features.state_vectors(matrix, sets))
     models = groups.final_models(space, sets)
     results = {
         "assignments": groups.named_states(space, models[0], feature_set),
@@ -105,6 +110,11 @@ def state_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.scored_states(space, model)
 
 
+def similar_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for every state the five whose drought profile is most like its own."""
+    return neighbours.nearest_states(read_state_space(spark, data_dir, [WITH_D0]), WITH_D0.name)
+
+
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the states from a fixed start, so that the groups depend on no seed."""
     return groups.from_fixed_start(read_state_space(spark, data_dir, [WITH_D0]))

@@ -25,6 +25,18 @@ SELECT *, if(feature_stddev > 1e-12, (raw_value - feature_mean) / feature_stddev
 FROM scaled
 """
 
+SIMILAR_STATES = f"""
+WITH points AS (FROM ({STANDARDIZED_FEATURES}) WHERE feature_set = 'with_d0'), pairs AS (
+    SELECT own.state_abb, other.state_abb AS neighbour,
+           sqrt(sum((own.z - other.z) ** 2)) AS distance
+    FROM points own JOIN points other USING (feature)
+    WHERE own.state_abb <> other.state_abb GROUP BY ALL
+)
+SELECT state_abb, (row_number() OVER closest)::INT AS position, neighbour, distance
+FROM pairs WINDOW closest AS (PARTITION BY state_abb ORDER BY round(distance, 6), neighbour)
+QUALIFY position <= 5
+"""
+
 
 def _iteration(number: int) -> str:
     """Assign the states to the centres so numbered, and make the next centres of their means."""

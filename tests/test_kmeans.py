@@ -1,5 +1,7 @@
 """Scaling, fitting and scoring on vectors that the tests lay out."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,9 +10,10 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 
-from dryspell.operators.clustering import agreement, features, kmeans, silhouette
+from dryspell.operators.clustering import agreement, features, kmeans, neighbours, silhouette
 from dryspell.operators.clustering.model import Cluster, Fit, Model, assign
 from dryspell.operators.clustering.scaling import standardize
+from dryspell.operators.clustering.starts import seeded_starts
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -65,24 +68,45 @@ def test_scaling_cost_and_silhouette_equal_those_of_mllib(spark):
     assert score == pytest.approx(evaluator.evaluate(scaled))
 
 
-def test_a_start_from_few_candidates_is_settled_on_all_vectors(spark):
-    points = np.random.default_rng(3).exponential(size=(3_000, 3))
-    space, model = fit(spark, points, k=6, most_candidates=20)
-    assert 1 < model.iterations <= kmeans.MAX_ITERATIONS
-    assert sum(cluster.size for cluster in model.clusters) == len(points)
-    brute_force.assert_settled(brute_force.standardized(points), labels_of(space, model))
+@pytest.mark.parametrize("size", [300, 3_000])
+def test_centres_are_their_members_means_at_every_size_unless_the_iterations_ran_out(spark, size):
+    points = blobs(size)[0] / 8 + np.random.default_rng(3).normal(size=(size, 4))
+    space, scaled = standardize(vectors_of(spark, points)), brute_force.standardized(points)
+    models = kmeans.fit_models(space, [Fit(SET, k) for k in (2, 4, 6)])
+    assert any(model.iterations < kmeans.MAX_ITERATIONS for model in models)
+    for model in models:
+        labels = labels_of(space, model)
+        assert 1 < model.iterations <= kmeans.MAX_ITERATIONS
+        assert sum(cluster.size for cluster in model.clusters) == size
+        brute_force.assert_settled(scaled, labels)
+        if model.iterations < kmeans.MAX_ITERATIONS:
+            assert np.allclose(model.centres, brute_force.member_means(scaled, labels), 0, 1e-9)
+
+
+def test_starts_are_vectors_picked_in_proportion_to_their_squared_distance(spark):
+    space = standardize(vectors_of(spark, [[-1], [0], [1]]))
+    starts = seeded_starts(space, [Fit(SET, 2, seed) for seed in range(300)])
+    assert all(start.iterations == 0 for start in starts)
+    picks = Counter(tuple(x for (x,) in start.centres) for start in starts)
+    chances = {(-1, 1): 0.8, (-1, 0): 0.2, (0, -1): 0.5, (0, 1): 0.5, (1, 0): 0.2, (1, -1): 0.8}
+    assert picks == pytest.approx({pair: 100 * chance for pair, chance in chances.items()}, abs=20)
 
 
 def test_iterations_are_limited(spark):
     points = np.random.default_rng(3).exponential(size=(500, 3))
-    _, model = fit(spark, points, k=6, most_candidates=20, max_iterations=2, tolerance=0)
+    _, model = fit(spark, points, k=6, max_iterations=2)
     assert model.iterations == 2
 
 
-@pytest.mark.parametrize("candidates", [0, 3, 2_000])
-def test_rare_vectors_get_clusters_beside_a_flood_of_copies(spark, candidates):
+@pytest.mark.parametrize("is_bad_start", [False, True])
+def test_rare_vectors_get_clusters_beside_a_flood_of_copies(spark, monkeypatch, is_bad_start):
+    def all_at_the_mean(space, fits):
+        return [Model(fits[0], space.scaling(SET), [Cluster([0.0, 0.0])] * 4)]
+
+    if is_bad_start:
+        monkeypatch.setattr(kmeans, "seeded_starts", all_at_the_mean)
     points = [[0.1, 0.1]] * 2_000 + [[0.1, 0.1001], [5, 0.1], [0.1, 9]]
-    _, model = fit(spark, points, k=4, most_candidates=candidates)
+    _, model = fit(spark, points, k=4)
     assert sorted(cluster.size for cluster in model.clusters) == [1, 1, 1, 2_000]
 
 
@@ -97,8 +121,8 @@ def test_fewer_distinct_vectors_than_k(spark, distinct):
 
 def test_a_model_is_the_same_alone_and_in_a_sweep(spark):
     points = np.random.default_rng(5).normal(size=(1_500, 2))
-    space, alone = fit(spark, points, k=4, most_candidates=50)
-    sweep = kmeans.fit_models(space, [Fit(SET, 7), Fit(SET, 4), Fit(SET, 4, 1)], most_candidates=50)
+    space, alone = fit(spark, points, k=4)
+    sweep = kmeans.fit_models(space, [Fit(SET, 7), Fit(SET, 4), Fit(SET, 4, 1)])
     assert sweep[1].centres_json() == alone.centres_json() != sweep[2].centres_json()
 
 
@@ -137,7 +161,8 @@ def test_silhouette_by_hand(spark, points, labels, expected):
 
 
 @pytest.mark.parametrize("groups_per_task", [1, 4, 100])
-def test_silhouette_of_many_uneven_labels(spark, groups_per_task):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_silhouette_of_many_uneven_labels(spark, groups_per_task, broadcast_bytes):
     random = np.random.default_rng(9)
     points = random.normal(size=(120, 3))
     labels = np.where(random.random(120) < 0.5, -1, random.integers(30, size=120))
@@ -146,10 +171,39 @@ def test_silhouette_of_many_uneven_labels(spark, groups_per_task):
         (label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean())
         for label in set(labels.tolist())
     ]
-    found = silhouette.score_labels(vectors_of(spark, points, labels), groups_per_task, 25)
+    vectors = vectors_of(spark, points, labels)
+    found = silhouette.score_labels(vectors, groups_per_task, 25, broadcast_bytes)
     assert_same_rows(found, expected)
 
 
+def test_five_thousand_labels_are_scored_without_shuffling_vectors(spark, monkeypatch):
+    monkeypatch.delattr(silhouette, "_tile_by_tile")
+    random = np.random.default_rng(1)
+    pairs = random.normal(size=(5_000, 1, 2)) + random.normal(size=(5_000, 2, 2)) / 100
+    expected = []
+    for label, pair in enumerate(pairs):
+        to_labels = brute_force.distances(pair, pairs.reshape(-1, 2)).reshape(2, -1, 2).mean(axis=2)
+        a, b = 2 * to_labels[:, label], np.delete(to_labels, label, axis=1).min(axis=1)
+        expected.append((label, ((b - a) / np.maximum(a, b)).mean()))
+    found = silhouette.score_labels(vectors_of(spark, pairs.reshape(-1, 2), np.arange(10_000) // 2))
+    assert_same_rows(found.select("label", "label_silhouette"), expected)
+
+
+@pytest.mark.parametrize("size", [1, 3, 400])
+def test_nearest_states_are_found_across_blocks_and_among_ties(spark, size):
+    random = np.random.default_rng(2)
+    kinds = random.exponential(size=(size, 3)), random.integers(3, size=(size, 3)), np.zeros(3)
+    points = np.choose(random.integers(3, size=(size, 1)), kinds)
+    vectors = vectors_of(spark, points)
+    space = standardize(vectors.withColumn("state_abb", vectors.member.cast("string")))
+    scaled = space.scaling(SET).apply(points)
+    expected = []
+    for own, distances in enumerate(np.sqrt(brute_force.distances(scaled, scaled))):
+        others = sorted((round(x, 6), str(n), x) for n, x in enumerate(distances) if n != own)
+        expected += [(str(own), place, *other[1:]) for place, other in enumerate(others[:5], 1)]
+    assert_same_rows(neighbours.nearest_states(space, SET, block_states=10), expected)
+
+
 def test_rand_indices():
     renamed = agreement.rand_indices({(0, 1): 3, (1, 0): 2})
     assert renamed == {"agreement": 1, "adjusted_agreement": 1}
