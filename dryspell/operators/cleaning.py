@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import DAYS_PER_WEEK, parse_int_date
-from dryspell.functions.values import cap, is_one_of, single_bit
+from dryspell.functions.values import cap, single_bit
 from dryspell.operators.ordering import top_rows
 from dryspell.schema import CLEAN_COLUMNS
 
@@ -82,12 +82,13 @@ def clean(raw: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, count: int = 5) -> DataFrame:
     """The first cleaned rows by all their columns, nulls last, with their ``position``.
 
-    They can only lie within the first ``count`` distinct dates, so no other rows are shuffled.
+    They can only lie within the first ``count`` valid dates. These are found from that column
+    alone and handed to the scan as integers. With fewer valid dates all rows may be needed.
     """
-    rows, day = normalize(raw), F.unix_date("map_date")
-    first_days = rows.select(day.alias("day")).distinct().orderBy(F.asc_nulls_last("day"))
-    earliest = rows.where(is_one_of(day, [row.day for row in first_days.take(count)]))
-    return top_rows(drop_repeats(earliest), list(map(F.asc_nulls_last, CLEAN_COLUMNS)), count)
+    numbers = raw.select("map_date").distinct().where(parse_int_date(F.col("map_date")).isNotNull())
+    first_dates = [number for (number,) in numbers.orderBy("map_date").take(count)]
+    earliest = raw.where(F.col("map_date").isin(first_dates)) if len(first_dates) == count else raw
+    return top_rows(clean(earliest), list(map(F.asc_nulls_last, CLEAN_COLUMNS)), count)
 
 
 def require_valid_dates(raw: DataFrame) -> None:

@@ -4,6 +4,8 @@
 the effect of applying it once. Stored rows are shuffled only if the delivery touches their month.
 """
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,21 @@ def apply_revisions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return stack([stored.where(~touched), current.drop("latest")])
 
 
+def raw_rows_in_months_of(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The unparsed rows of the months that the delivery touches. The calendar bounds their list.
+
+    Each run of months becomes a range of integer dates, which the scan can use to skip data.
+    """
+    month = F.year("map_date") * 100 + F.month("map_date")
+    months = sorted(found for (found,) in delivered.select(month).distinct().collect() if found)
+    runs = (
+        [month for _, month in run]
+        for _, run in groupby(enumerate(months), lambda each: _months_since_0(each[1]) - each[0])
+    )
+    ranges = (f"map_date >= {run[0]}01 AND map_date <= {run[-1]}31" for run in runs)
+    return raw.where(" OR ".join(ranges) or "false")
+
+
 def index_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per state and month that gains rows: how many, and its index without and with them."""
     is_stored = F.col("is_stored")
@@ -98,6 +115,10 @@ def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def _months_since_0(year_and_month: int) -> int:
+    return year_and_month // 100 * 12 + year_and_month % 100
+
+
 def _in_months_of(delivered: DataFrame) -> Column:
     """True for rows in a month that the delivery touches. The calendar bounds that list."""
     month = F.unix_date(month_of("map_date"))

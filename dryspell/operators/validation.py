@@ -35,27 +35,12 @@ def column_types(raw: DataFrame) -> DataFrame:
 
 def null_counts(table: DataFrame) -> DataFrame:
     """Each column's type and number of nulls, from one scan."""
-    counts = (
-        record(column_name=name, data_type=data_type, n_null=F.count_if(F.isnull(name)))
-        for name, data_type in table.dtypes
-    )
-    return table.agg(as_rows(counts))
+    return table.agg(F.inline(_null_counts(table)))
 
 
 def describe(table: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, sample deviation and range of each column's non-null values, from one scan."""
-    summaries = (
-        record(
-            column_name=name,
-            n=F.count(name),
-            mean=F.avg(name),
-            stddev=F.stddev_samp(name),
-            min_value=F.min(name),
-            max_value=F.max(name),
-        )
-        for name in columns
-    )
-    return table.agg(as_rows(summaries))
+    return table.agg(F.inline(_descriptions(columns)))
 
 
 def removed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -87,14 +72,25 @@ def findings(raw: DataFrame, readings: DataFrame) -> dict[str, DataFrame]:
     """All the checks that surround cleaning, as tables by name.
 
     ``summary`` is a single row with the effects of cleaning, the numbers of levels and states (in
-    which null counts as a value) and the time covered. The cleaned rows are read only once.
+    which null counts as a value) and the time covered. Each of the two tables is read once.
     """
     values = materialize(distinct_values(readings, [*_CATEGORIES, "map_date"]))
+    parsed = cleaning.parse(raw)
+    flagged = raw.withColumn("has_invalid_date", cleaning.has_invalid_date())
+    totals = materialize(
+        cleaning.parse(flagged, keep=["has_invalid_date"]).agg(
+            F.count("*").alias("n_before"),
+            F.count_if("has_invalid_date").alias("n_invalid_dates"),
+            F.count_if(cleaning.over_cap()).alias("n_capped"),
+            _null_counts(parsed).alias("nulls"),
+            _descriptions(MEASURES).alias("ranges"),
+        )
+    )
     return {
-        "summary": _summary(raw, values),
+        "summary": _summary(totals.drop("nulls", "ranges"), values),
         "column_types": column_types(raw),
-        "null_counts": null_counts(cleaning.parse(raw)),
-        "measure_ranges": describe(raw),
+        "null_counts": totals.select(F.inline("nulls")),
+        "measure_ranges": totals.select(F.inline("ranges")),
         "distinct_values": values.where(F.col("column_name").isin(*_CATEGORIES)),
     }
 
@@ -237,12 +233,30 @@ def faults_per_day(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _summary(raw: DataFrame, values: DataFrame) -> DataFrame:
-    delivered = raw.agg(
-        F.count("*").alias("n_before"),
-        F.count_if(cleaning.has_invalid_date()).alias("n_invalid_dates"),
-        F.count_if(cleaning.over_cap()).alias("n_capped"),
+def _null_counts(table: DataFrame) -> Column:
+    counts = (
+        record(column_name=name, data_type=data_type, n_null=F.count_if(F.isnull(name)))
+        for name, data_type in table.dtypes
     )
+    return F.array(*counts)
+
+
+def _descriptions(columns: Sequence[str]) -> Column:
+    summaries = (
+        record(
+            column_name=name,
+            n=F.count(name),
+            mean=F.avg(name),
+            stddev=F.stddev_samp(name),
+            min_value=F.min(name),
+            max_value=F.max(name),
+        )
+        for name in columns
+    )
+    return F.array(*summaries)
+
+
+def _summary(delivered: DataFrame, values: DataFrame) -> DataFrame:
     column = F.col("column_name")
     date = F.when(column == "map_date", F.col("value")).cast("date")
     rows_of_level = F.when(column == "drought_lvl", F.col("n_rows"))

@@ -60,7 +60,8 @@ def refresh_severity_index(
     index = severity.monthly_index(cleaning.clean(raw)).where(F.isnotnull("year")).drop("month")
     table = _open(OutputFolder(spark, output_dir), "monthly_severity", index)
     delivered = cleaning.normalize(tables.read_feed(spark, data_dir))
-    changes = materialize(deliveries.index_changes(cleaning.normalize(raw), delivered))
+    touched = cleaning.normalize(deliveries.raw_rows_in_months_of(raw, delivered))
+    changes = materialize(deliveries.index_changes(touched, delivered))
     updated = changes.withColumnRenamed("new_index", "severity_index").select(*index.columns)
     table.upsert(updated, ["state_abb", "year_month"])
     return changes.drop("year")

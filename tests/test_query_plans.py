@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dryspell.plans import clusters, indices, quality, readings, statistics, summaries
+from dryspell.plans import clusters, indices, quality, readings, statistics, summaries, updates
 from tests.support import plan_of
 
 
@@ -40,6 +40,22 @@ def test_the_level_filter_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [In(drought_lvl" in plan
 
 
+def test_the_dates_of_the_preview_reach_the_scan(spark, sample_dir):
+    assert "PushedFilters: [In(map_date" in plan_of(readings.preview_readings(spark, sample_dir))
+
+
+def test_a_refresh_scans_only_the_months_that_were_delivered(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(updates, "materialize", note_plan)
+    updates.refresh_severity_index(spark, awkward_dir)
+    assert re.search(r"PushedFilters: \[[\w(]*GreaterThanOrEqual\(map_date,19691201", plans[0])
+
+
 def test_gaps_need_only_two_columns(spark, sample_dir):
     plan = plan_of(quality.reporting_gaps(spark, sample_dir))
     assert "ReadSchema: struct<map_date:int,state_abb:string>" in plan
