@@ -27,6 +27,9 @@ from dryspell.sources.scratch import materialize
 
 _DAYS_PER_DECADE = 3652.425
 
+# A smaller deviation is the noise of adding up doubles.
+_LEAST_DEVIATION = 1e-6
+
 
 def with_weights(readings: DataFrame, weights: Mapping[str, float] = LEVEL_WEIGHTS) -> DataFrame:
     """Add each row's ``weight`` and ``contribution`` to the index; null for an unknown level."""
@@ -71,17 +74,8 @@ def yearly_index(readings: DataFrame) -> DataFrame:
 
 
 def per_reading(readings: DataFrame) -> DataFrame:
-    """The monthly and the yearly index, divided by the state's number of dates in the period.
-
-    The days seen in a month are gathered as bits of one integer. That counts distinct dates
-    without a shuffle by date.
-    """
-    day_bit = single_bit(F.dayofmonth("map_date"))
-    months = (
-        _dated(readings)
-        .groupBy("state_abb", month_of("map_date").alias("month"))
-        .agg(F.bit_count(F.bit_or(day_bit)).alias("n_dates"), severity_index().alias("index"))
-    )
+    """The monthly and the yearly index, divided by the state's number of dates in the period."""
+    months = _months_with_dates(readings)
     periods = as_rows(
         [
             record(grain="month", period=month_label("month")),
@@ -98,6 +92,35 @@ def per_reading(readings: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_anomalies(readings: DataFrame) -> DataFrame:
+    """Each named state's monthly index per reading, against its normal for that calendar month.
+
+    ``normal`` and ``deviation`` are the mean and the sample deviation over all ``n_years`` in which
+    the state has that month. ``z`` is the distance from the normal in deviations, and null if the
+    month doesn't vary. The windows hold one row per year.
+    """
+    scored = readings.where(F.isnotnull("state_abb") & weighted_area().isNotNull())
+    value, season = F.col("mean_severity"), Window.partitionBy("state_abb", "month")
+    deviation = F.stddev_samp(value).over(season)
+    return (
+        _months_with_dates(scored)
+        .select(
+            "state_abb",
+            F.year("month").alias("year"),
+            F.month("month").alias("month"),
+            (F.col("index") / F.col("n_dates")).alias("mean_severity"),
+        )
+        .withColumns(
+            {
+                "n_years": F.count("*").over(season),
+                "normal": F.avg(value).over(season),
+                "deviation": F.when(deviation < _LEAST_DEVIATION, 0.0).otherwise(deviation),
+            }
+        )
+        .withColumn("z", F.try_divide(value - F.col("normal"), "deviation"))
+    )
+
+
 def map_frames(readings: DataFrame) -> DataFrame:
     """The monthly index as frames of an animated map, in chronological order.
 
@@ -124,20 +147,32 @@ def map_frames(readings: DataFrame) -> DataFrame:
     )
 
 
-def year_heatmap(readings: DataFrame, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
-    """The yearly index with one column per year, ranked by the mean over the years present."""
+def year_heatmap(readings: DataFrame, years: Sequence[int] | None = STUDY_YEARS) -> DataFrame:
+    """The yearly index with one column per year, ranked by the mean over the years present.
+
+    With None for ``years``, every year of the readings gets a column. The calendar bounds them.
+    """
+    if years is None:
+        index = materialize(yearly_index(_dated(readings)))
+        years = sorted(year for (year,) in index.select("year").distinct().collect())
+    else:
+        index = yearly_index(readings.where(F.year("map_date").isin(*years)))
     cells = (
         F.max(F.when(F.col("year") == year, F.col("severity_index"))).alias(f"y{year}")
         for year in years
     )
-    matrix = (
-        yearly_index(readings.where(F.year("map_date").isin(*years)))
-        .groupBy("state_abb")
-        .agg(*cells, F.avg("severity_index").alias("row_mean"))
-    )
+    matrix = index.groupBy("state_abb").agg(*cells, F.avg("severity_index").alias("row_mean"))
     return number_rows(matrix, highest_state_first("row_mean"))
 
 
+def heatmap_cells(matrix: DataFrame) -> DataFrame:
+    """A ``year_heatmap`` with one row per state and ``year``, empty cells included."""
+    names = matrix.drop("position", "state_abb", "row_mean").columns
+    cells = F.array(*(record(year=int(name[1:]), severity_index=F.col(name)) for name in names))
+    typed = cells.cast("array<struct<year int, severity_index double>>")
+    return matrix.select("position", "state_abb", F.inline(typed), "row_mean")
+
+
 def worst_states_by_year(readings: DataFrame, count: int = 5) -> DataFrame:
     """For each year, the named states with the highest index."""
     scored = yearly_index(readings.where(all_filled(READING_KEY))).where(
@@ -223,5 +258,18 @@ def spells(rows: DataFrame, from_level: str = "D2") -> DataFrame:
     )
 
 
+def _months_with_dates(readings: DataFrame) -> DataFrame:
+    """Per state and ``month``: its ``index`` and its number of distinct dates, ``n_dates``.
+
+    The days seen are gathered as bits of one integer, which spares a shuffle by date.
+    """
+    day_bit = single_bit(F.dayofmonth("map_date"))
+    return (
+        _dated(readings)
+        .groupBy("state_abb", month_of("map_date").alias("month"))
+        .agg(F.bit_count(F.bit_or(day_bit)).alias("n_dates"), severity_index().alias("index"))
+    )
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("map_date").isNotNull())

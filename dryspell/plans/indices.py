@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import cleaning, severity
+from dryspell.operators.combining import stack
 from dryspell.plans.readings import read_cleaned
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
@@ -50,6 +51,24 @@ def severity_year_heatmap(
     return OutputFolder(spark, output_dir).write("severity_year_heatmap", matrix)
 
 
+def extend_year_heatmap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Lay out the index by state for every year that the readings or later deliveries hold.
+
+    Stores the matrix as ``extended_year_heatmap`` and returns its cells, one per row.
+    """
+    raw = stack([tables.read_raw(spark, data_dir), tables.read_feed(spark, data_dir)])
+    matrix = severity.year_heatmap(cleaning.clean(raw), years=None)
+    stored = OutputFolder(spark, output_dir).write("extended_year_heatmap", matrix)
+    return severity.heatmap_cells(stored)
+
+
+def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell unusual drought from the usual dry season, by each state's normal for the month."""
+    return severity.seasonal_anomalies(read_cleaned(spark, data_dir))
+
+
 def worst_states_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five states with the highest index in each year."""
     return severity.worst_states_by_year(read_cleaned(spark, data_dir))

@@ -1,6 +1,12 @@
 """DuckDB SQL for the jobs in ``indices``."""
 
-from dryspell.plans.readings_sql import LEVEL_LIST, SEVERITY, WEIGHT, WITH_CLEANED
+from dryspell.plans.readings_sql import (
+    LEVEL_LIST,
+    NORMALIZED_COLUMNS,
+    SEVERITY,
+    WEIGHT,
+    WITH_CLEANED,
+)
 
 SEVERITY_INDEX_MONTHLY = f"""
 {WITH_CLEANED}
@@ -58,6 +64,41 @@ SELECT row_number() OVER (
 FROM matrix
 """
 
+EXTEND_YEAR_HEATMAP = f"""
+WITH cleaned AS (
+    SELECT DISTINCT {NORMALIZED_COLUMNS}
+    FROM (FROM drought_readings UNION ALL BY NAME FROM drought_feed)
+), yearly AS (
+    SELECT state_abb, year(map_date)::INT AS year, {SEVERITY} AS severity_index
+    FROM cleaned WHERE map_date IS NOT NULL GROUP BY ALL
+), states AS (
+    SELECT state_abb, avg(severity_index) AS row_mean,
+           map(list(year), list(severity_index)) AS cells,
+           row_number() OVER (
+               ORDER BY round(row_mean, 6) DESC NULLS LAST, state_abb NULLS FIRST) AS position
+    FROM yearly GROUP BY state_abb
+)
+SELECT position, state_abb, year, cells[year] AS severity_index, row_mean
+FROM states, (SELECT DISTINCT year FROM yearly)
+"""
+
+SEASONAL_ANOMALIES = f"""
+{WITH_CLEANED}, months AS (
+    SELECT state_abb, year(map_date)::INT AS year, month(map_date)::INT AS month,
+           {SEVERITY} / count(DISTINCT map_date) AS mean_severity
+    FROM cleaned
+    WHERE map_date IS NOT NULL AND state_abb IS NOT NULL AND area_pct * {WEIGHT} IS NOT NULL
+    GROUP BY ALL
+), normals AS (
+    SELECT *, count(*) OVER season AS n_years, avg(mean_severity) OVER season AS normal,
+           stddev_samp(mean_severity) OVER season AS spread
+    FROM months WINDOW season AS (PARTITION BY state_abb, month)
+)
+SELECT * EXCLUDE spread, if(spread < 1e-6, 0, spread) AS deviation,
+       (mean_severity - normal) / nullif(deviation, 0) AS z
+FROM normals
+"""
+
 WORST_STATES_BY_YEAR = f"""
 SELECT year,
        (row_number() OVER (
