@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from dryspell.operators.clustering.model import DEFAULT_SEED
 from dryspell.plans import (
     clusters,
     indices,
@@ -19,6 +20,7 @@ from dryspell.plans import (
     tuning,
     updates,
 )
+from dryspell.schema import SPLIT_YEAR
 from dryspell.session import create_session
 from dryspell.sources.outputs import OutputFolder
 from dryspell.streaming import exports, feed
@@ -67,13 +69,36 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder to store tables in")
         if _takes(job, "strict"):
             command.add_argument("--strict", action="store_true", help="fail on an invalid date")
-        if _takes(job, "multi_line"):
-            command.add_argument("--multi-line", action="store_true", help="values may span lines")
+        if _takes(job, "files"):
+            _add_pairs(command, "--file", "files", "TABLE=PATH", str, "another path for a source")
+        if _takes(job, "ks"):
+            _add_pairs(command, "--k", "ks", "SET=K", int, "a feature set's number of clusters")
+        if _takes(job, "seed"):
+            command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for k-means")
+        if _takes(job, "split_year"):
+            about = "the last year of the earlier period"
+            command.add_argument("--split-year", type=int, default=SPLIT_YEAR, help=about)
         if _takes(job, "pace"):
             command.add_argument("--interval", help="keep running at this pace, e.g. '10 minutes'")
             command.add_argument("--max-files", type=int, help="the most input files per batch")
     return parser
 
 
+def _add_pairs(
+    command: argparse.ArgumentParser, flag: str, parameter: str, form: str, kind: type, about: str
+) -> None:
+    """Add an option that may be given several times, each with a name and a value."""
+
+    class Pairs(argparse.Action):
+        def __call__(self, parser, options, pair, flag=None) -> None:
+            setattr(options, parameter, {**(getattr(options, parameter) or {}), **pair})
+
+    def pair(text: str) -> dict:
+        name, value = text.split("=", 1)
+        return {name: kind(value)}
+
+    command.add_argument(flag, dest=parameter, metavar=form, type=pair, action=Pairs, help=about)
+
+
 def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters

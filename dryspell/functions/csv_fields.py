@@ -19,12 +19,26 @@ TYPE_PATTERNS = {
 # quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
+_FLAWLESS_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+
+# How Spark writes the doubles that have no digits.
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of one line as an array of text, without their enclosing quotes."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    unquoted = F.transform(_as_written(line), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """True for a line that opens a quote without closing it, or the reverse."""
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def is_well_formed(record: Column) -> Column:
+    """True if quotes enclose only whole fields, and line breaks stand only within them."""
+    return record.rlike(rf"\A{_FLAWLESS_FIELD}(?:,{_FLAWLESS_FIELD})*+\z")
 
 
 def typed_value(text: Column, data_type: str) -> Column:
@@ -34,6 +48,20 @@ def typed_value(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A{TYPE_PATTERNS[data_type]}\z"), text.try_cast(data_type))
 
 
+def verbatim_value(text: Column, data_type: str, line: Column, place: Column) -> Column:
+    """Like ``typed_value``, but NaN, the infinities and a quoted empty text are values too."""
+    value = typed_value(text, data_type)
+    if data_type == "double":
+        return F.coalesce(value, F.when(text.isin(*_NON_FINITE), text.try_cast(data_type)))
+    if data_type == "string":
+        return F.coalesce(value, F.when(F.get(_as_written(line), place) == '""', ""))
+    return value
+
+
+def _as_written(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
 def _unquote(field: Column) -> Column:
     enclosed, rest = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
     text = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)

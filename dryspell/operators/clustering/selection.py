@@ -33,12 +33,12 @@ def grid(
 
 def costs(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     """One row per model: its fit, its sizes, its ``wcss`` and its ``centres`` as JSON."""
-    return _model_table(space, models, [None] * len(models)).drop("silhouette")
+    return model_table(space, models, [None] * len(models)).drop("silhouette")
 
 
 def scores(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     """Like ``costs``, with each model's ``silhouette``, which takes one more pass for them all."""
-    return _model_table(space, models, silhouette.score_models(space.vectors, models))
+    return model_table(space, models, silhouette.score_models(space.vectors, models))
 
 
 def centres_by_seed(
@@ -61,15 +61,16 @@ def centres_by_seed(
     return small_table(space.vectors.sparkSession, rows, schema)
 
 
-def assignments_by_seed(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
+def assignments_by_seed(
+    space: FeatureSpace, models: Sequence[Model], silhouettes: Sequence[float | None]
+) -> DataFrame:
     """Every state's cluster under each model, with the model's seed and silhouette."""
     seeds = nested_constant([model.fit.seed for model in models], "array<int>")
-    silhouettes = nested_constant(silhouette.score_models(space.vectors, models), "array<double>")
     return assign(space.vectors, models).select(
         F.get(seeds, "model").alias("seed"),
         "state_abb",
         "cluster",
-        F.get(silhouettes, "model").alias("silhouette"),
+        F.get(nested_constant(list(silhouettes), "array<double>"), "model").alias("silhouette"),
     )
 
 
@@ -117,9 +118,10 @@ def choose_k(space: FeatureSpace, models: Sequence[Model]) -> DataFrame:
     )
 
 
-def _model_table(
+def model_table(
     space: FeatureSpace, models: Sequence[Model], silhouettes: Sequence[float | None]
 ) -> DataFrame:
+    """Like ``scores``, for silhouettes that are already known."""
     rows = (
         {
             **asdict(model.fit),

@@ -4,34 +4,41 @@
 so every line is judged on its own and a broken one can't affect its neighbours.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dryspell.functions.csv_fields import TYPE_PATTERNS, split_fields, typed_value
+from dryspell.functions.csv_fields import TYPE_PATTERNS, split_fields, typed_value, verbatim_value
 from dryspell.functions.records import as_rows, record
 from dryspell.functions.values import translate
 from dryspell.operators.combining import join_lookup
 from dryspell.schema import LINES_SCHEMA, RAW_SCHEMA
+from dryspell.sources.csv_files import file_name
 from dryspell.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 _KINDS = (*TYPE_PATTERNS, "string")
+_VERDICT = ("reason", "bad_column", "status")
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Make ``lines`` of the result of ``read_text_blocks``, without gathering a file in a task."""
-    size = F.col("size")
-    lines_before = F.sum(size).over(Window.partitionBy("file_name").orderBy("block")) - size
+    """Give the result of ``read_text_lines`` a ``line_no``, without gathering a file in a task."""
+    # The checkpoint keeps the serial numbers the same for both uses.
+    blocks, size = materialize(blocks), F.col("size")
+    lines_before = F.sum(size).over(Window.partitionBy("file").orderBy("block")) - size
     shifts = (
-        blocks.groupBy("file_name", "block")
+        blocks.groupBy("file", "block")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-        .select("file_name", "block", (lines_before + 1 - F.col("first_serial")).alias("shift"))
+        .select("file", "block", (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
-    return join_lookup(blocks, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        join_lookup(blocks, shifts, ["file", "block"])
+        .withColumn("line_no", F.col("serial") + F.col("shift"))
+        .drop("block", "serial", "shift")
     )
 
 
@@ -48,18 +55,29 @@ def check(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
         for column in schema
     }
     split = _computed_once(_spread(_not_empty(lines)), fields=split_fields(F.col("line_text")))
-    typed = _computed_once(split.where(F.get("fields", 0) != schema[0].name), **values)
+    records = split.where(F.get("fields", 0) != schema[0].name)
+    judged = _judge(records, texts, values, F.lit(len(schema)))
+    return judged.select(*lines.columns, *schema.names, *_VERDICT)
 
-    misfits = (F.when(F.isnull(name) & (text != ""), name) for name, text in texts.items())
-    complete, is_bad = F.size("fields") == len(schema), F.isnotnull("reason")
-    reason = F.when(~complete, "field_count").when(F.isnotnull("bad_column"), "bad_value")
-    return (
-        typed.withColumn("bad_column", F.when(complete, F.coalesce(*misfits)))
-        .withColumn("reason", reason)
-        .select(*lines.columns, *schema.names, "reason", "bad_column")
-        .withColumn("line_text", F.when(is_bad, F.col("line_text")))
-        .withColumn("status", F.when(is_bad, QUARANTINED).otherwise(ACCEPTED))
-    )
+
+def check_records(records: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Like ``check``, for the result of ``below_headers``: each file has its own column order.
+
+    With ``verbatim``, NaN, the infinities and a quoted empty text are values, so that any table
+    comes back from CSV as it was.
+    """
+    texts, values = {}, {}
+    for number, column in enumerate(RAW_SCHEMA):
+        name, data_type = column.name, column.dataType.simpleString()
+        place = F.get("places", number)
+        texts[name] = text = F.get("fields", place)
+        if verbatim:
+            values[name] = verbatim_value(text, data_type, F.col("line_text"), place)
+        else:
+            values[name] = typed_value(text, data_type)
+    split = _computed_once(records, fields=split_fields(F.col("line_text")))
+    judged = _judge(split, texts, values, F.col("width"))
+    return judged.select("file", file_name(), "line_text", *RAW_SCHEMA.names, *_VERDICT)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -115,6 +133,22 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _judge(
+    split: DataFrame, texts: Mapping[str, Column], values: Mapping[str, Column], width: Column
+) -> DataFrame:
+    """Add the ``values`` and the verdict on them. Only a bad line keeps its text."""
+    misfits = (F.when(F.isnull(name) & (text != ""), name) for name, text in texts.items())
+    complete, is_bad = F.size("fields") == width, F.isnotnull("reason")
+    reason = F.when(~complete, "field_count").when(F.isnotnull("bad_column"), "bad_value")
+    return (
+        _computed_once(split, **values)
+        .withColumn("bad_column", F.when(complete, F.coalesce(*misfits)))
+        .withColumn("reason", reason)
+        .withColumn("line_text", F.when(is_bad, F.col("line_text")))
+        .withColumn("status", F.when(is_bad, QUARANTINED).otherwise(ACCEPTED))
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header``, with its fields as ``names`` and their number."""
     # Picking a text by another column makes Spark sort its input, so first rule out most lines.

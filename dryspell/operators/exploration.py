@@ -105,9 +105,13 @@ def state_level_matrix(readings: DataFrame, levels: Sequence[str] = DROUGHT_LEVE
 
 def state_level_heatmap(readings: DataFrame) -> DataFrame:
     """The matrix of states and levels, numbered by falling row total."""
+    return rank_by_row_total(state_level_matrix(readings))
+
+
+def rank_by_row_total(matrix: DataFrame) -> DataFrame:
+    """Make the heatmap of a ``state_level_matrix`` that is already at hand."""
     total = sum_of(map(F.col, DROUGHT_COLUMNS))
-    matrix = state_level_matrix(readings).withColumn("row_total", total)
-    return number_rows(matrix, highest_state_first("row_total"))
+    return number_rows(matrix.withColumn("row_total", total), highest_state_first("row_total"))
 
 
 def report_sections(readings: DataFrame, split_year: int = SPLIT_YEAR) -> dict[str, DataFrame]:

@@ -1,10 +1,15 @@
 """Jobs that load CSV exports of the long table, line by line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dryspell.operators import cleaning, csv_lines, severity
+from dryspell.operators import cleaning, csv_lines, csv_records, severity
+from dryspell.operators.combining import stack
 from dryspell.sources import csv_files, tables
 from dryspell.sources.outputs import OutputFolder
+from dryspell.sources.scratch import materialize
 
 
 def import_csv_exports(
@@ -14,10 +19,42 @@ def import_csv_exports(
 
     Stores it as ``drought_lines.parquet``, so the output folder can serve as their input.
     """
-    lines = csv_lines.number_lines(csv_files.read_text_blocks(spark, export_dir))
+    numbered = csv_lines.number_lines(csv_files.read_text_lines(spark, export_dir))
+    lines = numbered.select(csv_files.file_name(), "line_no", "line_text")
     return OutputFolder(spark, output_dir).write(f"{tables.LINES}.parquet", lines)
 
 
+def load_own_files(
+    spark: SparkSession, paths: str | Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Load deliveries of CSV files, whatever their names, and account for every record.
+
+    ``paths`` are files or folders. The files of a delivery share their name up to the first
+    underscore. A file with the long table's ten columns, in any order, is loaded line by line into
+    ``loaded_records``, under ``status=accepted`` or ``status=quarantined``. Any other file is a
+    companion, whose lines are only counted. Stores and returns ``file_report``: each file's
+    numbers of records and rejects, and whether a companion has one record per date and state.
+    """
+    folder, lines = OutputFolder(spark, output_dir), csv_files.read_text_lines(spark, paths)
+    headers, is_long = materialize(csv_records.find_headers(lines)), csv_records.is_long_file()
+    checked = csv_lines.check_records(csv_records.below_headers(lines, headers.where(is_long)))
+    stored = folder.write("loaded_records", checked, partition_by=["status"])
+    companions = csv_records.below_headers(lines, headers.where(~is_long))
+    tallies = (
+        stack([stored.select("file", "status"), companions.select("file")])
+        .groupBy("file")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(F.col("status") == csv_lines.QUARANTINED).alias("n_rejected"),
+        )
+    )
+    files = csv_files.list_files(spark, paths).select("file", csv_files.file_name())
+    report = csv_records.account_for_files(
+        files.join(headers, "file", "left"), tallies, csv_lines.accepted(stored)
+    )
+    return folder.write("file_report", report)
+
+
 def ingest_csv_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs that check the long table, on its own and against its companions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import cleaning, reconciliation, validation
+from dryspell.plans.loading import load_sources
 from dryspell.plans.readings import read_cleaned
-from dryspell.sources import csv_files, tables
+from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 
 
@@ -70,9 +73,19 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_csv_sources(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
-    """Load the five CSV files and check each companion's row count. A mismatch is no failure."""
-    return reconciliation.compare_counts(*csv_files.read_csv_sources(spark, csv_dir, multi_line))
+def reconcile_csv_sources(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    files: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load the five CSV files and check each companion's row count. A mismatch is no failure.
+
+    ``files`` gives other paths by table name. Stores the long file's records as ``raw_readings``,
+    where bad ones are quarantined, their ``record_counts``, and the returned ``companion_counts``.
+    """
+    folder = OutputFolder(spark, output_dir)
+    return folder.write_all(load_sources(folder, csv_dir, files).reports())["companion_counts"]
 
 
 def reconcile_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole study in one run: from five CSV files to fifteen result tables and their reports."""
+"""The whole study in one run: from the source tables to stored results and their reports."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -12,19 +12,20 @@ from dryspell.operators import (
     distribution,
     exploration,
     periods,
-    reconciliation,
     sampling,
     severity,
     validation,
 )
-from dryspell.operators.clustering import features, groups, selection
-from dryspell.operators.clustering.features import WITH_D0, WITHOUT_D0, FeatureSet
-from dryspell.operators.clustering.model import Fit, Model
-from dryspell.operators.clustering.scaling import standardize
+from dryspell.operators.clustering import features, groups, selection, silhouette
+from dryspell.operators.clustering.features import FEATURE_SETS, WITHOUT_D0, FeatureSet
+from dryspell.operators.clustering.model import DEFAULT_SEED, Fit, Model
+from dryspell.operators.clustering.scaling import standardize_stored
 from dryspell.operators.clustering.selection import ELBOW_KS, SEEDS, SILHOUETTE_KS, grid
 from dryspell.operators.combining import stack
+from dryspell.plans.loading import load_sources
+from dryspell.plans.readings import read_cleaned
 from dryspell.plans.tuning import ELBOW_COLUMNS
-from dryspell.sources import csv_files
+from dryspell.schema import SPLIT_YEAR
 from dryspell.sources.outputs import OutputFolder, run_together
 from dryspell.sources.scratch import materialize
 
@@ -33,30 +34,47 @@ Output = tuple[int, str]
 
 
 def run_study(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = False
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    files: Mapping[str, str] | None = None,
+    ks: Mapping[str, int] | None = None,
+    seed: int = DEFAULT_SEED,
+    split_year: int = SPLIT_YEAR,
 ) -> DataFrame:
     """Take the five CSV files through validation, cleaning, exploration and clustering.
 
-    The output folder gets three parts, all replaced by a new run:
+    ``files`` gives other paths by table name, and ``ks`` other numbers of final clusters by feature
+    set. The output folder gets three parts, all replaced by a new run:
 
-    - ``data``: the long table, typed and cleaned, so that it is parsed and cleaned only once.
+    - ``data``: the long table, typed and cleaned only once, and its quarantined records.
     - ``reports``: the findings of the checks, which never stop the run, and the side results.
     - ``results``: the fifteen numbered tables, each ready for one chart.
 
     Returns the number of rows read back from each of the fifteen.
     """
-    folder = OutputFolder(spark, output_dir)
+    folder, sets = OutputFolder(spark, output_dir), _with_ks(ks or {})
     data, reports, results = map(folder.subfolder, ("data", "reports", "results"))
+    sources = load_sources(data, csv_dir, files)
+    readings = data.write("clean_readings", cleaning.clean(sources.raw))
+
+    def check() -> None:
+        reports.write_all(
+            {
+                **sources.reports(),
+                **validation.findings(sources.raw, readings),
+                **_trend_reports(readings, split_year),
+                "correlation_by_level": correlation.by_level(readings),
+                "most_and_least_affected_states": exploration.extreme_states(readings),
+            }
+        )
 
-    long_file, companions = csv_files.read_csv_sources(spark, csv_dir, multi_line)
-    raw = data.write("raw_readings", long_file)
-    readings = data.write("clean_readings", cleaning.clean(raw))
     side_by_side = run_together(
         spark,
         {
-            "checks": lambda: reports.write_all(_data_reports(raw, companions, readings)),
-            "explored": lambda: _store(results, _exploration_results(readings)),
-            "clustered": lambda: _cluster(readings, reports, results),
+            "checks": check,
+            "explored": lambda: _store(results, _exploration_results(readings, split_year)),
+            "clustered": lambda: _cluster(_Models(readings), sets, seed, reports, results),
         },
     )
     stored = side_by_side["explored"] | side_by_side["clustered"]
@@ -70,25 +88,99 @@ def run_study(
     )
 
 
-def _data_reports(
-    raw: DataFrame, companions: Mapping[str, DataFrame], readings: DataFrame
-) -> dict[str, DataFrame]:
+def study_with_chosen_k(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ks: Mapping[str, int] | None = None,
+    seed: int = DEFAULT_SEED,
+    split_year: int = SPLIT_YEAR,
+) -> DataFrame:
+    """Choose each feature set's number of clusters, and carry it through to the final groups.
+
+    A set that ``ks`` doesn't name gets the k that ``choose_cluster_count`` recommends, or its usual
+    k if there are too few states to choose. Stores under ``chosen_k`` the ``assignments``, which it
+    returns, with ``cluster_profiles``, ``omitted_states``, ``seed_centres``, ``seed_assignments``,
+    ``national_weekly_mean`` and the ``largest_increases`` after ``split_year``.
+    """
+    given = dict(ks or {})
+    undecided = [each for each in _with_ks(given) if each.name not in given]
+    readings = materialize(read_cleaned(spark, data_dir))
+    models = _Models(readings)
+    if undecided:
+        evidence = selection.choose_k(models.space, models.fit(grid(undecided, ELBOW_KS, SEEDS)))
+        given |= dict(evidence.where("chosen").select("feature_set", "k").collect())
+    sets = _with_ks(given)
+    tables = {
+        **models.final_reports(sets, seed),
+        **_trend_reports(readings, split_year),
+        "assignments": groups.memberships(models.space, models.fit(grid(sets, seeds=[seed]))),
+    }
+    return OutputFolder(spark, output_dir).subfolder("chosen_k").write_all(tables)["assignments"]
+
+
+class _Models:
+    """The states' profiles and their clusterings, each fitted and scored no more than once."""
+
+    def __init__(self, readings: DataFrame) -> None:
+        self.matrix = materialize(exploration.state_level_matrix(readings))
+        self.space = standardize_stored(features.state_vectors(self.matrix))
+        self._fitted: dict[Fit, Model] = {}
+        self._scores: dict[Fit, float | None] = {}
+
+    def fit(self, fits: Sequence[Fit]) -> list[Model]:
+        """The models. All that are new share their passes."""
+        new = [fit for fit in dict.fromkeys(fits) if fit not in self._fitted]
+        self._fitted.update(zip(new, groups.fit_profiles(self.space, new)))
+        return [self._fitted[fit] for fit in fits]
+
+    def silhouettes(self, fits: Sequence[Fit]) -> list[float | None]:
+        """The models' silhouettes. All that are new share one pass."""
+        if new := [fit for fit in dict.fromkeys(fits) if fit not in self._scores]:
+            scores = silhouette.score_models(self.space.vectors, self.fit(new))
+            self._scores.update(zip(new, scores))
+        return [self._scores[fit] for fit in fits]
+
+    def scores(self, fits: Sequence[Fit]) -> DataFrame:
+        """One row per model, with its cost and silhouette."""
+        return selection.model_table(self.space, self.fit(fits), self.silhouettes(fits))
+
+    def final_reports(self, sets: Sequence[FeatureSet], seed: int) -> dict[str, DataFrame]:
+        """The final clusters, and how those without the mildest level vary with the seed."""
+        finals = grid(sets, seeds=[seed])
+        by_seed = grid([each for each in sets if each.name == WITHOUT_D0.name], seeds=SEEDS)
+        self.fit(finals + by_seed)
+        seeded, silhouettes = self.fit(by_seed), self.silhouettes(by_seed)
+        return {
+            "omitted_states": features.omitted_states(self.matrix),
+            "cluster_profiles": groups.profiles(self.space, self.fit(finals), sets),
+            "seed_centres": selection.centres_by_seed(self.space, seeded, WITHOUT_D0.levels),
+            "seed_assignments": selection.assignments_by_seed(self.space, seeded, silhouettes),
+        }
+
+
+def _with_ks(ks: Mapping[str, int]) -> list[FeatureSet]:
+    if unknown := ks.keys() - {each.name for each in FEATURE_SETS}:
+        raise ValueError(f"not among the feature sets: {', '.join(sorted(unknown))}")
+    return [each.with_k(ks.get(each.name, each.k)) for each in FEATURE_SETS]
+
+
+def _trend_reports(readings: DataFrame, split_year: int) -> dict[str, DataFrame]:
     return {
-        "companion_counts": reconciliation.compare_counts(raw, companions),
-        **validation.findings(raw, readings),
-        "correlation_by_level": correlation.by_level(readings),
-        "most_and_least_affected_states": exploration.extreme_states(readings),
+        "national_weekly_mean": exploration.weekly_mean(readings),
+        "largest_increases": periods.largest_increases(readings, split_year=split_year),
     }
 
 
-def _exploration_results(readings: DataFrame) -> dict[Output, Callable[[], DataFrame]]:
+def _exploration_results(
+    readings: DataFrame, split_year: int
+) -> dict[Output, Callable[[], DataFrame]]:
     sample = sampling.sample_rows(readings)
     return {
         (1, "stacked_level_bands"): partial(exploration.stacked_bands, readings),
         (2, "state_ranking"): partial(exploration.state_ranking, readings),
         (3, "area_vs_population_by_level"): partial(exploration.level_means, readings),
-        (4, "state_level_heatmap"): partial(exploration.state_level_heatmap, readings),
-        (5, "period_change"): partial(periods.change, readings),
+        (5, "period_change"): partial(periods.change, readings, split_year),
         (6, "correlation_matrix"): partial(correlation.matrix, readings),
         (7, "sampled_box_stats"): partial(distribution.sample_box_stats, sample),
         (8, "severity_map_frames"): partial(severity.map_frames, readings),
@@ -97,43 +189,45 @@ def _exploration_results(readings: DataFrame) -> dict[Output, Callable[[], DataF
 
 
 def _cluster(
-    readings: DataFrame, reports: OutputFolder, results: OutputFolder
+    models: _Models,
+    sets: Sequence[FeatureSet],
+    seed: int,
+    reports: OutputFolder,
+    results: OutputFolder,
 ) -> dict[Output, DataFrame]:
-    """Fit every model that the study needs, each once, and store all that comes of them."""
-    matrix = materialize(exploration.state_level_matrix(readings))
-    space = standardize(features.state_vectors(matrix))
-    fits = list(dict.fromkeys(grid(ks=ELBOW_KS) + grid(ks=SILHOUETTE_KS) + grid(seeds=SEEDS)))
-    fitted = dict(zip(fits, groups.fit_profiles(space, fits)))
-
-    def models(wanted: Sequence[Fit]) -> list[Model]:
-        return [fitted[fit] for fit in wanted]
+    """Fit and score every model that the study needs at once, and store all that comes of them."""
+    space, (with_d0, without_d0) = models.space, sets
+    by_k, by_seed = grid(sets, SILHOUETTE_KS, [seed]), grid(sets, seeds=SEEDS)
+    models.fit(grid(sets, ELBOW_KS, [seed]) + grid(sets, seeds=[seed]) + by_k + by_seed)
+    models.silhouettes(by_k + by_seed)
 
     def elbow(each: FeatureSet) -> DataFrame:
-        return selection.costs(space, models(grid([each], ELBOW_KS))).select(*ELBOW_COLUMNS)
+        costs = selection.costs(space, models.fit(grid([each], ELBOW_KS, [seed])))
+        return costs.select(*ELBOW_COLUMNS)
 
     def states(each: FeatureSet) -> DataFrame:
-        return groups.named_states(space, fitted[Fit(each.name, each.k)], each)
+        return groups.named_states(space, *models.fit(grid([each], seeds=[seed])), each)
 
     def radar(each: FeatureSet) -> DataFrame:
-        return groups.radar(groups.profiles(space, models(grid([each])), [each]))
+        return groups.radar(groups.profiles(space, models.fit(grid([each], seeds=[seed])), [each]))
 
     reports.write_all(
         {
-            "omitted_states": features.omitted_states(matrix),
-            "cluster_profiles": groups.profiles(space, models(grid())),
-            "silhouette_by_k": selection.scores(space, models(grid(ks=SILHOUETTE_KS))),
-            "silhouette_by_seed": selection.scores(space, models(grid(seeds=SEEDS))),
+            **models.final_reports(sets, seed),
+            "silhouette_by_k": models.scores(by_k),
+            "silhouette_by_seed": models.scores(by_seed),
         }
     )
     return _store(
         results,
         {
-            (9, "elbow_curve"): partial(elbow, WITH_D0),
-            (10, "cluster_states"): partial(states, WITH_D0),
-            (11, "cluster_radar"): partial(radar, WITH_D0),
-            (13, "elbow_curve"): partial(elbow, WITHOUT_D0),
-            (14, "cluster_radar"): partial(radar, WITHOUT_D0),
-            (15, "cluster_states_without_d0"): partial(states, WITHOUT_D0),
+            (4, "state_level_heatmap"): partial(exploration.rank_by_row_total, models.matrix),
+            (9, "elbow_curve"): partial(elbow, with_d0),
+            (10, "cluster_states"): partial(states, with_d0),
+            (11, "cluster_radar"): partial(radar, with_d0),
+            (13, "elbow_curve"): partial(elbow, without_d0),
+            (14, "cluster_radar"): partial(radar, without_d0),
+            (15, "cluster_states_without_d0"): partial(states, without_d0),
         },
     )
 

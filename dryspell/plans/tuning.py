@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dryspell.operators.clustering import agreement, selection
+from dryspell.operators.clustering import agreement, selection, silhouette
 from dryspell.operators.clustering.features import WITHOUT_D0
 from dryspell.operators.clustering.groups import fit_profiles
 from dryspell.operators.clustering.model import Fit, Model
@@ -51,7 +51,8 @@ def seed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every state's cluster in the three-cluster model under each seed."""
     space, models = _three_clusters_by_seed(spark, data_dir)
-    return selection.assignments_by_seed(space, models)
+    silhouettes = silhouette.score_models(space.vectors, models)
+    return selection.assignments_by_seed(space, models, silhouettes)
 
 
 def seed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Reading and writing CSV files so that every value survives the trip."""
 
 import posixpath
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from dryspell.schema import COMPANION_SCHEMA, RAW_SCHEMA
-from dryspell.sources.scratch import materialize
-from dryspell.sources.tables import COMPANIONS, READINGS
 
 # Files have a header, a quote inside quotes is doubled, and spaces belong to the value.
 _DIALECT = {
@@ -22,6 +19,8 @@ _DIALECT = {
 # a text that no file holds keeps a quoted empty text apart from a missing value.
 _NEVER_A_VALUE = "\0null\0"
 
+_ENDED_LINE = r"([^\r\n]*+)(\r\n|\r|\n)"
+
 
 def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
     """A reader for the dialect. Line breaks inside quotes come at the price of a task per file."""
@@ -33,52 +32,61 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
-) -> DataFrame:
-    """Read a CSV file, or a folder of them, with the columns named by the header.
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV of unknown layout, with types inferred in a first pass. A broken record fails."""
+    return csv_reader(spark).csv(path, inferSchema=True, mode="FAILFAST")
 
-    With a ``schema``, columns are found by name, wherever they stand in the file, and a value that
-    doesn't fit its type is null. Without one the types are inferred, which costs another pass.
-    """
-    reader = csv_reader(spark, multi_line)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    header = reader.csv(path).schema
-    absent = [name for name in schema.names if name not in header.names]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    typed = [schema[field.name] if field.name in schema.names else field for field in header]
-    return reader.csv(path, StructType(typed), enforceSchema=False).select(*schema.names)
 
+def csv_path(csv_dir: str, name: str) -> str:
+    """Where the named table lies as CSV."""
+    return posixpath.join(csv_dir, f"{name}.csv")
 
-def read_csv_sources(
-    spark: SparkSession, csv_dir: str, multi_line: bool = False
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The long table, and its companions by measure, from ``<csv_dir>/<table name>.csv``."""
-
-    def read(name: str, schema: StructType) -> DataFrame:
-        return read_csv(spark, csv_path(csv_dir, name), schema, multi_line)
 
-    companions = {measure: read(name, COMPANION_SCHEMA) for measure, name in COMPANIONS.items()}
-    return read(READINGS, RAW_SCHEMA), companions
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The address of each ``file`` at or under the paths, empty ones included."""
+    files = spark.read.text(_literally(paths)).inputFiles()
+    # A scan spells an address without a host with one slash, and this listing with three.
+    rows = [(file.replace(":///", ":/", 1),) for file in files]
+    return spark.createDataFrame(rows, "file string")
 
 
-def csv_path(csv_dir: str, name: str) -> str:
-    """Where the named table lies as CSV."""
-    return posixpath.join(csv_dir, f"{name}.csv")
+def file_name() -> Column:
+    """The name in the address ``file``, without its percent escapes."""
+    escaped = F.substring_index("file", "/", -1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files in a folder, which Spark reads in blocks.
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each ``line_text`` of the files at or under the paths, which Spark reads in blocks.
 
-    ``block`` is the offset of the line's block in its file, and ``serial`` rises by 1 from line to
-    line within a block. The result is checkpointed, so those numbers stay put.
+    A line ends at LF, CRLF or CR, and a byte order mark at a file's start is dropped. ``block`` is
+    the offset of the line's block in its ``file``, and ``serial`` rises by 1 from line to line
+    within a block.
     """
-    lines = spark.read.text(path).select(
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    return spark.read.text(_literally(paths)).select(*_places(), F.col("value").alias("line_text"))
+
+
+def read_ended_lines(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
+    """Like ``read_text_lines``, for only some of the files, and with each line's ``line_end``."""
+    text = spark.read.text(_literally(path), lineSep="\n").where(_address().isin(*files))
+    ended = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(_ENDED_LINE), 0)
+    return text.select("_metadata", F.explode(ended).alias("line")).select(
+        *_places(),
+        F.regexp_extract("line", _ENDED_LINE, 1).alias("line_text"),
+        F.regexp_extract("line", _ENDED_LINE, 2).alias("line_end"),
     )
-    return materialize(lines)
+
+
+def _places() -> list[Column]:
+    block = F.col("_metadata.file_block_start").alias("block")
+    return [_address().alias("file"), block, F.monotonically_increasing_id().alias("serial")]
+
+
+def _address() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _literally(paths: str | Sequence[str]) -> list[str]:
+    """The paths such that Spark takes none of their characters for a wildcard."""
+    paths = [paths] if isinstance(paths, str) else paths
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]

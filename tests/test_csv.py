@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dryspell.functions.csv_fields import split_fields, typed_value
 from dryspell.operators import csv_lines
-from dryspell.plans import ingest, ingest_sql, quality
+from dryspell.plans import ingest, ingest_sql, loading, quality
 from dryspell.schema import COMPANION_SCHEMA, LINES_SCHEMA, RAW_SCHEMA
 from dryspell.sources import csv_files, tables
+from dryspell.sources.outputs import OutputFolder
 from tests.awkward_tables import HEADER
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, raw_row, raw_table, rows_of
 
 
 def lines_of(spark, texts):
@@ -97,21 +98,107 @@ def test_imported_lines_are_numbered_across_blocks(spark, tmp_path, settings, bl
     )
 
 
-def test_every_value_survives_a_csv_file(spark, awkward_dir, tmp_path):
-    raw, path = tables.read_raw(spark, awkward_dir), str(tmp_path / "long.csv")
-    csv_files.csv_writer(raw).csv(path)
-    assert_same_rows(csv_files.read_csv(spark, path, RAW_SCHEMA, multi_line=True), raw)
+def write_files(folder, texts):
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def load(spark, folder, long_file):
+    """Load the given long file next to companions that are empty, unless they exist."""
+    for name in tables.COMPANIONS.values():
+        (folder / f"{name}.csv").touch()
+    return loading.load_sources(OutputFolder(spark), str(folder), {tables.READINGS: str(long_file)})
+
+
+@pytest.mark.parametrize("block_bytes", ["4", "128m"])
+def test_imports_know_all_line_ends_and_keep_file_names(spark, tmp_path, settings, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    name = "A b+c%20é.csv"
+    texts = {name: "\ufeffa\r\n\rb\n\ufeffc\f\u2028\r", "empty.csv": "", "mark.csv": "\ufeff"}
+    lines = ingest.import_csv_exports(spark, write_files(tmp_path, texts))
+    expected = ["a", "", "b", "\ufeffc\f\u2028"]
+    assert_same_rows(lines, [(name, *line) for line in enumerate(expected, 1)])
+
+
+def test_own_files_are_loaded_by_their_headers_and_counted_by_delivery(spark, tmp_path):
+    backwards = ",".join(reversed(RAW_SCHEMA.names))
+    texts = {
+        "x_long 1+[a].csv": f'\n{HEADER}\n1,AA,,,1,D0,5,1,1,1\n{HEADER}\n1,"BB,,,1,D0,1,1,1,1\n \n',
+        "x_other.csv": f"{backwards}\r1,1,1,7,D1,1,,,AA,1\r1,1,1,8,D1,1,,,,2\r1,1,1,NA,D1,1,,,CC,1",
+        "x_area.csv": "a;b\n1;2\n\n1;2\na;b\n",
+        "x_people.csv": "a\n1",
+        "empty.csv": "",
+    }
+    write_files(tmp_path / "in", texts)
+    paths = [str(tmp_path / "in" / name) for name in texts]
+    report = ingest.load_own_files(spark, paths, str(tmp_path))
+    assert_same_rows(
+        report,
+        [
+            ("x_long 1+[a].csv", "x", "long", 3, 2, 2, None),
+            ("x_other.csv", "x", "long", 3, 1, 2, None),
+            ("x_area.csv", "x", "companion", 2, 0, 2, True),
+            ("x_people.csv", "x", "companion", 1, 0, 2, False),
+            ("empty.csv", "empty.csv", "companion", 0, 0, 0, True),
+        ],
+    )
+    stored = spark.read.parquet(str(tmp_path / "loaded_records"))
+    assert_same_rows(csv_lines.accepted(stored).select("area_pct"), [(5.0,), (7.0,), (8.0,)])
+    kept_texts = rows_of(stored.select("file_name", "line_text"))
+    assert ("x_other.csv", "1,1,1,NA,D1,1,,,CC,1") in kept_texts
+
+
+def test_every_value_survives_a_csv_file(spark, awkward_dir, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    texts = ["\n", "a\r\n\r\nb", 'a\r"b",\n', "\n,,,1,D0,1,1,1,1\n"]
+    extremes = [raw_row(area=float(text)) for text in ("nan", "inf", "-inf", "1e-300")]
+    breaks = [raw_row(state, level=level) for state in texts for level in ("D0", *texts)]
+    raw = tables.read_raw(spark, awkward_dir).union(raw_table(spark, extremes + breaks))
+    csv_files.csv_writer(raw).csv(str(tmp_path / "long.csv"))
+    assert_same_rows(load(spark, tmp_path, tmp_path / "long.csv").raw, raw)
+
+
+@pytest.mark.parametrize("block_bytes", ["100", "128m"])
+def test_every_record_is_loaded_or_quarantined_and_counted(spark, tmp_path, settings, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    good, broken = "1,AA,,,1,D0,1,1,1,1", '1,"two\nlines",,,1,D0,1,1,1,1'
+    bad = {
+        '1,"AA,,,1,D0,1,1,1,1': "field_count",
+        'AA",,,1,D0,1,1,1,1': "field_count",
+        "1,AA,,,1,D0,1,12,480.5,1,1": "field_count",
+        "1,AA,,,1,D0,12.5%,1,1,1": "bad_value",
+        "export failed": "field_count",
+    }
+    lines = [HEADER, broken, *(line for fault in bad for line in (fault, good, good)), broken]
+    companion = 'a,b\n1,"x\ny"\n2,z'
+    write_files(tmp_path, {"own.csv": "\n".join(lines), "drought_pop_pct.csv": companion})
+    sources = load(spark, tmp_path, tmp_path / "own.csv")
+    assert_same_rows(sources.raw.select("state_abb"), [("AA",)] * 10 + [("two\nlines",)] * 2)
+    quarantine = sources.checked.where("status = 'quarantined'")
+    assert dict(rows_of(quarantine.select("line_text", "reason"))) == bad
+    assert rows_of(sources.reports()["record_counts"]) == [(12, 5)]
+    assert sources.companions["pop_pct"].count() == 2
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    write_files(tmp_path, {"own.csv": HEADER + "\n1,AA,,,1,D0,1,1,1,1" * 1_000})
+    sources = load(spark, tmp_path, tmp_path / "own.csv")
+    assert sources.raw.count() == 1_000 and len(sources.checked.inputFiles()) == 5
 
 
 def test_columns_are_found_by_name_or_inferred(spark, tmp_path):
-    path = tmp_path / "wide.csv"
-    path.write_text("d4,d3,d2,d1,d0,note,no_drought,state_abb,map_date\nNA,4,3,2,1.5,x,0,None,7\n")
-    typed = csv_files.read_csv(spark, str(path), COMPANION_SCHEMA)
-    assert rows_of(typed) == [(7, "None", 0, 1.5, 2, 3, 4, None)]
-    inferred = dict(csv_files.read_csv(spark, str(path)).dtypes)
-    assert [inferred[name] for name in ("map_date", "d0", "d4")] == ["int", "double", "string"]
-    with pytest.raises(ValueError, match="lacks the columns valid_start"):
-        csv_files.read_csv(spark, str(path), RAW_SCHEMA)
+    header = ",".join(["note", *reversed(RAW_SCHEMA.names)])
+    text = f"{header}\nNA,4,3,2,1.5,None,1,,,AA,7"
+    write_files(tmp_path, {"own.csv": text, "few.csv": "map_date\n1,2"})
+    typed = load(spark, tmp_path, tmp_path / "own.csv").raw
+    assert rows_of(typed) == [(7, "AA", None, None, 1, "None", 1.5, 2, 3, 4)]
+    inferred = dict(csv_files.read_inferred(spark, str(tmp_path / "own.csv")).dtypes)
+    assert inferred.items() >= {"map_date": "int", "area_pct": "double", "note": "string"}.items()
+    with pytest.raises(ValueError, match="lacks the columns state_abb, valid_start"):
+        load(spark, tmp_path, tmp_path / "few.csv")
 
 
 def test_a_wrong_row_count_is_reported_without_failing(spark, tmp_path):

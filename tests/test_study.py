@@ -1,11 +1,17 @@
 """The whole study from CSV files, and the command line."""
 
+import numpy as np
 import pytest
 
 from dryspell import cli
-from dryspell.plans import indices_sql, readings_sql, study
+from dryspell.operators import periods
+from dryspell.operators.clustering import groups
+from dryspell.operators.clustering.model import Fit
+from dryspell.plans import clusters, indices_sql, readings_sql, study, tuning
+from dryspell.plans.readings import read_cleaned
 from dryspell.sources import csv_files, tables
 from dryspell.streaming import feed_sql
+from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows
 
 # The results that hold one feature set's share of their job's rows.
@@ -30,7 +36,7 @@ def listing(spark, empty_dir, awkward_dir, output_dir, tmp_path_factory):
 
     def run(data_dir):
         csv_dir = as_csv(spark, data_dir, tmp_path_factory.mktemp("csv"))
-        return study.run_study(spark, csv_dir, str(output_dir), multi_line=True).collect()
+        return study.run_study(spark, csv_dir, str(output_dir)).collect()
 
     assert len(run(empty_dir)) == 15
     # Made up for the test: a file that a stopped run left half-written.
@@ -62,6 +68,10 @@ def test_each_result_equals_that_of_its_own_job(spark, awkward_dir, output_dir,
         ("cluster_profiles", "cluster_profiles"),
         ("silhouette_by_k", "silhouette_by_k"),
         ("silhouette_by_seed", "seed_stability"),
+        ("seed_centres", "seed_centres"),
+        ("seed_assignments", "seed_assignments"),
+        ("national_weekly_mean", "national_weekly_mean"),
+        ("largest_increases", "largest_increases"),
     ],
 )
 @pytest.mark.usefixtures("listing")
@@ -77,6 +87,41 @@ def test_companions_that_do_not_match_are_only_reported(spark, output_dir):
     assert [row.ok for row in verdicts] == [False] * 4
 
 
+def test_the_recommended_k_is_used_unless_one_is_given(spark, awkward_dir, tmp_path):
+    evidence = tuning.choose_cluster_count(spark, awkward_dir)
+    ks = dict(evidence.where("chosen").select("feature_set", "k").collect()) | {"without_d0": 5}
+    given = {"without_d0": 5}
+    members = study.study_with_chosen_k(spark, awkward_dir, str(tmp_path), given).collect()
+    for name, k in ks.items():
+        states, features = brute_force.state_features(awkward_dir, name)
+        own = sorted(row[1:] for row in members if row.feature_set == name)
+        labels = np.array([cluster for _, _, cluster, _ in own])
+        assert own == [(state, k, x, (labels == x).sum()) for state, x in zip(states, labels)]
+        assert labels.max() == k - 1
+        brute_force.assert_settled(brute_force.standardized(features), labels)
+        brute_force.assert_mild_to_severe(features, labels)
+    centres = spark.read.parquet(str(tmp_path / "chosen_k" / "seed_centres"))
+    assert centres.select("seed", "cluster").distinct().count() == 5 * 5
+
+
+def test_the_study_takes_its_options_from_the_command_line(spark, awkward_dir, tmp_path):
+    csv_dir, moved = as_csv(spark, awkward_dir, tmp_path / "csv"), tmp_path / "my readings"
+    (tmp_path / "csv" / "drought_readings.csv").rename(moved)
+    options = ["--k=with_d0=2", "--seed=7", "--split-year=2012", f"--file=drought_readings={moved}"]
+    cli.main(["run_study", "--input", csv_dir, "--output", str(tmp_path), *options])
+
+    def result(name):
+        return spark.read.parquet(str(tmp_path / "results" / name))
+
+    names = result("10_cluster_states").select("cluster_name").distinct()
+    assert_same_rows(names, [("severity_1_of_2",), ("severity_2_of_2",)])
+    space = clusters.read_state_space(spark, awkward_dir)
+    (model,) = groups.fit_profiles(space, [Fit("with_d0", 5, seed=7)])
+    assert result("09_elbow_curve").where("k = 5").first().centres == model.centres_json()
+    changes = periods.change(read_cleaned(spark, awkward_dir), 2012)
+    assert_same_rows(result("05_period_change"), changes)
+
+
 @pytest.mark.parametrize(
     ("arguments", "table", "statement"),
     [
