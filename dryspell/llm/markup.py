@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from xxhash import xxh64_intdigest
 
@@ -18,7 +19,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML's elements by the part that they play in a page.
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-CONTAINERS = frozenset("article div main section td".split())
+_SECTIONS = frozenset("article main section".split())
+CONTAINERS = _SECTIONS | {"div", "td"}
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = (
     frozenset("address blockquote caption center dd details dl dt fieldset figcaption".split())
@@ -45,14 +47,17 @@ _CLOSES = {
 _FURNITURE_WORDS = frozenset(
     """
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget
+    consent contentinfo cookie cookies copyright dialog footer gdpr login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply search
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
 # A name with one of these words tells a state or a topic, as in has-sidebar or tag-cookies.
 _MODIFIER_WORDS = frozenset("category has no tag with without".split())
 
+# Headings that open the readers' comments.
+_COMMENTS = re.compile(r"(?i)(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a reply")
+
 
 @dataclass(eq=False)
 class Element:
@@ -92,7 +97,7 @@ class Page:
     def __init__(self, source: str) -> None:
         self.elements, self.blocks = [Element("body", "body", 0)], []
         self._open, self._open_tags, self._seen = self.elements[:], Counter(), Counter()
-        self._texts, self._linked, self._in_link = [], 0, False
+        self._texts, self._linked, self._in_link, self._after_break = [], 0, False, False
         self._skipped_tag, self._skipped_depth, self._skipped_blocks = "", 0, Counter()
         first_text, *parts = _TOKEN.split(source.removeprefix("\ufeff"))
         self._add_text(first_text)
@@ -110,13 +115,15 @@ class Page:
         # A longer number is no character, and Python refuses to convert a very long one.
         text = html.unescape(re.sub(r"&#\d{99,};?", "\ufffd", text)) if "&" in text else text
         self._texts.append(text)
-        self._linked += len(text.strip()) * self._in_link
+        if visible := len(text.strip()):
+            self._linked += visible * self._in_link
+            self._after_break = False
 
     def _add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if self._skipped_depth and self._skip(tag, is_end) or tag in _IGNORED:
             return
         if tag == "br":
-            self._texts.append(" ")
+            self._break_line()
             return
         names, is_furniture = _read(attributes) if attributes else ("", False)
         if not is_end and (tag in _UNREAD or is_furniture and tag not in _BLOCKS):
@@ -133,6 +140,13 @@ class Page:
             elif tag != "hr":
                 self._start(tag, names, is_furniture)
 
+    def _break_line(self) -> None:
+        """One line break is white space. Two in a row end the block."""
+        if self._after_break:
+            self._end_block()
+        self._texts.append(" ")
+        self._after_break = True
+
     def _skip(self, tag: str, is_end: bool) -> bool:
         """Pass over a tag inside an unread element, unless it closes an element around that one."""
         step = -1 if is_end else 1
@@ -153,11 +167,12 @@ class Page:
         # Nameless containers differ only by their place. Paragraphs and list items all merge.
         self._seen[parent, style] += style in CONTAINERS
         node = xxh64_intdigest(f"{style} {self._seen[parent, style]}".encode(), parent.node) >> 1
-        # An article's own header holds its title, and an article within an article is a comment.
-        if parent.article:
-            is_furniture |= tag == "article" or tag in _FURNITURE and tag != "header"
+        if tag == "header":
+            # Only the page's header is furniture. That of an article holds its title.
+            is_furniture |= not any(self._open_tags[name] for name in _SECTIONS)
         else:
-            is_furniture |= tag in _FURNITURE
+            # An article within an article is a comment on it.
+            is_furniture |= tag in _FURNITURE or tag == "article" and bool(parent.article)
         element = Element(tag, style, node, parent, parent.article, is_furniture, len(self.blocks))
         if tag == "article" and not parent.article:
             element.article = element
@@ -177,10 +192,11 @@ class Page:
         self._texts, self._linked = [], 0
 
     def _settle_furniture(self) -> None:
-        """Acquit wrappers of the whole content, such as a page-wide form, and mark descendants."""
-        prose = [0]
-        for block in self.blocks:
-            prose.append(prose[-1] + block.unlinked)
+        """Mark comments by their heading, acquit wrappers of the whole content, and pass it on."""
+        for number, block in enumerate(self.blocks):
+            if block.element.tag in HEADINGS and 0 < number == block.element.parent.first:
+                block.element.parent.is_furniture |= bool(_COMMENTS.fullmatch(block.text))
+        prose = list(accumulate((block.unlinked for block in self.blocks), initial=0))
         wrappers = set()
         for element in reversed(self.elements[1:]):
             if element.tag in ("h1", "main") or element in wrappers:

@@ -29,8 +29,8 @@ _SIGHTING = pa.struct(dict.fromkeys(("node", "shown", "length"), pa.int64()))
 _VISIT = pa.struct({"site": pa.int64(), "page": pa.int64(), "sightings": pa.list_(_SIGHTING)})
 
 # How many times text counts in the search for the body if it lies beside the headline, or in an
-# article element.
-_FAVOUR = 3
+# article element. The headline itself decides only on a page with nothing else.
+_FAVOUR, _HEADLINE_FAVOUR = 3, 0.01
 _LEAST_UNLINKED_SHARE = 0.3
 
 # The importance of a node's content and of its presentation, each from 0 to 1, by node.
@@ -63,9 +63,10 @@ def extract_main_text(pages: DataFrame, rule: PruningRule = PruningRule()) -> Da
     neither have lists of links. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by an empty line.
 
-    Whole pages are read, however long, deep or broken. Null or empty html gives an empty text. A
-    page whose url is null or has no host, or whose site has few pages, is judged by its markup
-    alone. Copies of an article count once in the tree, and each row gives one row.
+    Whole pages are read, however long, deep or broken. Null or empty html, or a page that is all
+    template, gives an empty text. A page whose url is null or has no host, or whose site has few
+    pages, is judged by its markup alone. Of equally important bodies the first is taken. Copies of
+    an article count once in the tree, and each row gives one row.
     """
     sited = _with_sites(pages)
     trees = (
@@ -166,6 +167,8 @@ def _prune(page: Page, importance: Importance, rule: PruningRule) -> list[Block]
     headline = _find_headline(weights, importance, rule)
     core = _find_core(weights, headline)
     body = _container_of(core.element)
+    if not (weights[core] or body.article):
+        return []
 
     spine = set()
     for element in (core.element, headline):
@@ -193,14 +196,15 @@ def _prune(page: Page, importance: Importance, rule: PruningRule) -> list[Block]
 def _find_headline(
     blocks: Iterable[Block], importance: Importance, rule: PruningRule
 ) -> Element | None:
-    """The first top heading in an article element, or else the first that isn't the site's name."""
-    headings = [block.element for block in blocks if block.element.tag == "h1"]
+    """The longest top heading in an article element, or else of those that aren't template."""
+    titles = sorted((x for x in blocks if x.element.tag == "h1"), key=lambda x: -len(x.text))
+    headings = [block.element for block in titles]
     varying = (h1 for h1 in headings if importance.get(h1.node, _UNKNOWN)[0] >= rule.threshold)
     return next((each for each in headings if each.article), None) or next(varying, None)
 
 
 def _find_core(weights: Mapping[Block, float], headline: Element | None) -> Block:
-    """The weightiest block of the container with the most important text, headline apart."""
+    """The weightiest block of the container with the most important text."""
     article, beside = headline and headline.article, headline and _container_of(headline)
     containers = {
         block: _container_of(block.element)
@@ -210,7 +214,9 @@ def _find_core(weights: Mapping[Block, float], headline: Element | None) -> Bloc
     totals = Counter()
     for block, container in containers.items():
         favour = _FAVOUR if container is beside or container.article else 1
-        totals[container] += weights[block] * favour * (block.element is not headline)
+        if block.element is headline:
+            favour = _HEADLINE_FAVOUR
+        totals[container] += weights[block] * favour
     body = max(totals, key=totals.get)
     return max((block for block in containers if containers[block] is body), key=weights.get)
 

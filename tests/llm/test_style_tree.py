@@ -54,6 +54,8 @@ def page(template, host, number, article=None):
         ("<p>a &amp;lt; b&#x21;&nbsp;\n c<br>d<b>e</b>f", ["a &lt; b! c def"]),
         ("<P title='>'>a<p>b<ul><li>c<li>d</ul>e</div></p>f<hr>g", [*"abcdefg"]),
         ("a<!-- <p>x --> <style>p{}</STYLE>b <script>'<p>x'", ["a b"]),
+        ("a<br> <br/>b<br>c", ["a", "b c"]),
+        ("<header>x</header><main><header>a</header><div><h3>2 Comments</h3>x</div>", ["a"]),
         ("1 < 2 <3 <a href=", ["1 < 2 <3"]),
         ("<p>a<span class=ad><span>x</span>x</span>b<button>x</p><p>c<svg/>d", ["ab", "cd"]),
         ('<div hidden><div>x</div>x</div><div style="display: none">x</div>a', ["a"]),
@@ -83,9 +85,10 @@ def test_odd_rows_and_trees_too_large_to_broadcast(spark):
     urls = (None, "no url", "//x.example", "//x.example")
     rows = [(None, url, html) for html in texts for url in urls]
     sited, expected = zip(*(page(NAMELESS, "b.example", number) for number in range(5)))
+    only_template = (9, "//b.example", sited[0][2].rpartition("<div><h1>")[0])
     assert_same_rows(
-        extract_main_text(table(spark, [*rows, *sited], PAGES)),
-        [*((None, url, texts[html]) for _, url, html in rows), *expected],
+        extract_main_text(table(spark, [*rows, *sited, only_template], PAGES)),
+        [*((None, url, texts[html]) for _, url, html in rows), *expected, (9, "//b.example", "")],
     )
 
 
