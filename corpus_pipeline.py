@@ -5,8 +5,12 @@ and works on all that the stage before it kept. All but the last return the colu
 were given. A null or empty text passes the three filters, unless the model finds the empty text
 toxic, and leaves at the mix, having no words. Without documents every stage returns no rows.
 The operators' docstrings state the other odd cases.
+
+From a shell: ``python corpus_pipeline.py --input <folder> --output <folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.llm import tables
@@ -15,6 +19,7 @@ from dryspell.llm.mixing import apply_mix
 from dryspell.llm.near_duplicates import drop_near_duplicates
 from dryspell.llm.token_shards import checksum_token_shards, write_token_shards
 from dryspell.llm.toxicity import drop_toxic, fit_toxicity
+from dryspell.session import create_session
 from dryspell.sources.outputs import OutputFolder
 
 
@@ -66,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in selections:
         docs = outputs.write(name, stage(spark, docs, sf_dir))
     return outputs.write(last_name, write_out(spark, docs, sf_dir, outputs.path("tokens")))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, mix and tokenize a text corpus.")
+    parser.add_argument("--input", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="the folder to store the stages in")
+    options = parser.parse_args()
+    run(create_session(), options.input, options.output).show()

@@ -113,7 +113,7 @@ def _set_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     Sources reach their limits in the order of limit over weight. Supposing that all before some
     source are at their limits gives a rate for the others. No such rate is too high, and the
-    highest is the right one. Only totals reach the driver, however many sources there are.
+    highest is the right one. Only totals are collected, however many sources there are.
     """
     weight, limit = F.col("weight"), F.col("source_size") * recipe.max_epochs
     weighed = materialize(_weigh(sources, recipe.weights))

@@ -4,8 +4,11 @@ import html
 import re
 import zlib
 
+import pytest
+
 import corpus_pipeline
 from dryspell.llm import jobs, jobs_sql
+from dryspell.llm.__main__ import main
 from tests.llm.corpora import edited, prose, table, text_of
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -62,6 +65,23 @@ def test_pages_give_the_text_of_their_article_element(spark, sample_dir):
     assert_same_rows(jobs.page_texts(spark, sample_dir).drop("url"), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "packed_token_ids",
+        "near_duplicate_groups",
+        "texts_without_boilerplate",
+        "source_mix",
+        "benchmark_contamination",
+    ],
+)
+def test_the_command_line_stores_a_row_for_every_document(spark, sample_dir, tmp_path, job):
+    main([job, "--input", sample_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / job)).select("doc_id")
+    assert_matches_sql(stored, "SELECT doc_id FROM documents", sample_dir)
+    assert (tmp_path / "manifest").exists() == (job == "packed_token_ids")
+
+
 def store_corpus(spark, folder, documents, labels, items):
     tables = {
         "documents": table(spark, documents, "doc_id long, text string, source string"),
