@@ -64,7 +64,7 @@ def _read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     absent = F.array_join(F.array_except(F.lit(RAW_SCHEMA.names), "names"), ", ")
     lacking = F.when(F.col("table_name") == READINGS, F.nullif(absent, F.lit("")))
-    # Spark itself lists all files on the driver, so there is room for these.
+    # This list is never longer than the one of all files that Spark makes for the scan.
     unusual = headers.where(F.col("leaves_quote_open") | lacking.isNotNull())
     faults = dict(unusual.select("file", lacking).collect())
     for file, columns in faults.items():
