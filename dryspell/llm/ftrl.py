@@ -1,4 +1,4 @@
-"""Sparse logistic regression on binary features by FTRL-proximal (McMahan et al., 2013)."""
+"""Sparse logistic regression by FTRL-proximal (McMahan et al., 2013)."""
 
 import math
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ class Ftrl:
     gradients add up to more than ``l1``. The examples are shuffled by ``seed`` for every epoch.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.3
     beta: float = 1.0
     l1: float = 8.0
     l2: float = 0.0
@@ -27,22 +27,27 @@ class Ftrl:
     seed: int = 42
 
     def fit(
-        self, examples: Sequence[np.ndarray], labels: Sequence[int], n_features: int
+        self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray
     ) -> tuple[np.ndarray, float]:
-        """The weights and the intercept. An example lists the distinct features that it has."""
-        pulls, roots = np.zeros(n_features, np.float32), np.zeros(n_features, np.float32)
+        """The weights and the intercept.
+
+        An example lists the distinct features that it has. A feature has the same one of the
+        ``values`` in every such example, and is 0 in the others.
+        """
+        pulls, roots = np.zeros_like(values), np.zeros_like(values)
         intercept = intercept_root = 0.0
         random = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)).tolist():
                 features = examples[number].astype(np.intp)
-                pull, root = pulls[features], roots[features]
+                pull, root, value = pulls[features], roots[features], values[features]
                 weights = self._weights(pull, root)
-                error = float(logistic(intercept + float(weights.sum()))) - labels[number]
+                error = float(logistic(intercept + float(weights @ value))) - labels[number]
                 if abs(error) < _NEGLIGIBLE_ERROR:
                     continue
-                roots[features] = grown = np.sqrt(root * root + error * error)
-                pulls[features] = pull + error - (grown - root) * weights / self.alpha
+                gradient = error * value
+                roots[features] = grown = np.sqrt(root * root + gradient * gradient)
+                pulls[features] = pull + gradient - (grown - root) * weights / self.alpha
                 # Without penalties the same rule is a plain gradient step.
                 intercept_root = math.hypot(intercept_root, error)
                 intercept -= self.alpha * error / (self.beta + intercept_root)

@@ -1,7 +1,7 @@
 """Scoring toxicity with a sparse linear model over hashed words, word pairs and skip-grams."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,11 @@ _PAIR_DISTANCES = (1, 2)
 
 # A feature of a single example can only learn that example by heart.
 _LEAST_EXAMPLES = 2
+
+# Every feature is taken to occur in this many further examples of average toxicity.
+_SMOOTHING = 2
+
+# What an example takes in memory besides its text.
 _ROW_BYTES = 128
 
 
@@ -162,19 +167,34 @@ def _draw_sample(
 
 def _learn(batches: Iterable[pa.RecordBatch], learner: Ftrl) -> pa.RecordBatch:
     examples, labels = [], []
-    uses = np.zeros(1 << FEATURE_BITS, np.int32)
     for batch in batches:
         features, bounds = from_lists(batch["features"])
         examples += np.split(features, bounds[1:-1])
         labels += batch["label"].to_pylist()
-        np.add.at(uses, features, np.int32(1))
-    # Numbering the learnable features densely keeps the learner's state small.
-    is_learnable = uses >= _LEAST_EXAMPLES
-    numbers, learnable = is_learnable.cumsum(dtype=np.int32) - 1, np.flatnonzero(is_learnable)
+    suspects, values = _suspect_features(examples, labels)
+    # Numbering these features densely keeps the learner's state small.
+    numbers = np.full(1 << FEATURE_BITS, -1, np.int32)
+    numbers[suspects] = np.arange(len(suspects))
     for place, features in enumerate(examples):
-        examples[place] = numbers[features[is_learnable[features]]]
-    weights, intercept = learner.fit(examples, labels, len(learnable))
+        renumbered = numbers[features]
+        examples[place] = renumbered[renumbered >= 0]
+    weights, intercept = learner.fit(examples, labels, values)
     used = np.flatnonzero(weights)
-    features = np.int32(learnable[used])
-    model = {"features": features, "weights": weights[used], "intercept": intercept}
-    return pa.RecordBatch.from_pylist([model])
+    model = {"features": suspects[used], "weights": weights[used] * values[used]}
+    return pa.RecordBatch.from_pylist([{**model, "intercept": intercept}])
+
+
+def _suspect_features(
+    examples: Sequence[np.ndarray], labels: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are commoner in toxic texts, valued by the log of how much commoner.
+
+    Such values (Wang and Manning, 2012) let a rare insult overcome the L1 penalty sooner than the
+    many harmless words around it, which matters most when there are few labels.
+    """
+    uses = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for features, label in zip(examples, labels):
+        uses[label, features] += 1
+    seen, share = np.flatnonzero(uses[0] + uses[1] >= _LEAST_EXAMPLES), np.mean(labels)
+    clean, toxic = uses[:, seen] / [[1 - share], [share]] + _SMOOTHING
+    return np.int32(seen[toxic > clean]), np.float32(np.log(toxic / clean)[toxic > clean])

@@ -41,7 +41,7 @@ def test_weights_follow_the_per_coordinate_rule():
     draw = np.random.default_rng(1)
     examples = [np.flatnonzero(draw.random(30) < 0.1) for _ in range(60)]
     labels = [int(any(features < 3)) for features in examples]
-    z, n = [0.0] * 31, [0.0] * 31
+    x, z, n = [*draw.uniform(0.5, 2, 30), 1.0], [0.0] * 31, [0.0] * 31
 
     def weight(i):
         l1, l2 = (learner.l1, learner.l2) if i < 30 else (0, 0)
@@ -50,12 +50,13 @@ def test_weights_follow_the_per_coordinate_rule():
 
     for number in np.random.default_rng(learner.seed).permutation(60):
         weights = {i: weight(i) for i in [*examples[number], 30]}
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - labels[number]
+        error = 1 / (1 + math.exp(-sum(x[i] * weights[i] for i in weights))) - labels[number]
         for i, value in weights.items():
+            gradient = error * x[i]
             sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha
             z[i] += gradient - sigma * value
             n[i] += gradient**2
-    found, intercept = learner.fit(examples, labels, 30)
+    found, intercept = learner.fit(examples, labels, np.array(x[:30]))
     assert [*found, intercept] == pytest.approx([*map(weight, range(31))], abs=1e-5)
     assert 0 < np.count_nonzero(found) < 30
 
