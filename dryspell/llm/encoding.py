@@ -1,15 +1,18 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import json
-from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dryspell.llm.arrays import as_lists, offsets_of
+from dryspell.llm.arrays import offsets_of
 
-_MOST_REMEMBERED = 500_000
+_IDS = pa.list_(pa.uint32())
+
+# A remembered piece takes some 40 bytes with its ids.
+_MOST_REMEMBERED = 2_000_000
 _LONGEST_REMEMBERED = 32
 _ENCODED_AT_ONCE = 4096
 
@@ -30,7 +33,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _stops_at_word_ends(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,24 +46,31 @@ class Encoder:
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices)
+        ids = self._look_up(pieces.dictionary).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
 
-    def _look_up(self, pieces: np.ndarray) -> pa.ListArray:
-        if len(self._known) > _MOST_REMEMBERED:
-            self._known.clear()
-        found = [*map(self._known.get, pieces)]
-        missing = [place for place, ids in enumerate(found) if ids is None]
+    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct pieces."""
+        matches = pc.index_in(self._known, pieces)
+        places = [matches.drop_null().to_numpy()]
+        found = [self._known_ids.filter(matches.is_valid())]
+        missing = np.delete(np.arange(len(pieces)), places[0])
         for first in range(0, len(missing), _ENCODED_AT_ONCE):
-            places = missing[first : first + _ENCODED_AT_ONCE]
-            unknown = pieces[places].tolist()
+            places.append(missing[first : first + _ENCODED_AT_ONCE])
+            unknown = pieces.take(places[-1]).to_numpy(zero_copy_only=False).tolist()
             results = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            for place, piece, result in zip(places, unknown, results):
-                found[place] = array("I", result.ids).tobytes()
-                if len(piece) <= _LONGEST_REMEMBERED:
-                    self._known[piece] = found[place]
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        return as_lists(ids, offsets_of([*map(len, found)]) // ids.itemsize)
+            found.append(pa.array([result.ids for result in results], _IDS))
+        ids = pa.concat_arrays(found).take(np.concatenate(places).argsort())
+        new = missing[pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_REMEMBERED]
+        self._remember(pieces.take(new), ids.take(new))
+        return ids
+
+    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        """When memory is full its later half goes, since frequent pieces turn up early."""
+        is_full = len(self._known) + len(pieces) > _MOST_REMEMBERED
+        kept = slice(_MOST_REMEMBERED // 2 if is_full else None)
+        self._known = pa.concat_arrays([self._known[kept], pieces])
+        self._known_ids = pa.concat_arrays([self._known_ids[kept], ids])
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
