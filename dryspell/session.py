@@ -9,6 +9,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark remove a checkpoint once no DataFrame uses it, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs build many similar plans. These keep their compiled code from pass to pass,
+    # and spare each column expression a report of its call site to the JVM.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
