@@ -56,8 +56,8 @@ def fit_languages(examples: DataFrame, per_language: int = 5000, seed: int = 42)
     """Learn from the rows of ``text`` and ``lang``; those without a language are passed over.
 
     A language with more than ``per_language`` rows is learnt from about that many, drawn by a hash
-    of the text. Spark counts their features. Without any rows the model knows only ``und``. More
-    than ``MOST_LANGUAGES`` languages are refused.
+    of the text. Spark counts their features, and those of a repeated text only once. Without any
+    rows the model knows only ``und``. More than ``MOST_LANGUAGES`` languages are refused.
     """
     rows = examples.select(F.col("lang").cast("string"), valid_text()).dropna(subset="lang")
     sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
@@ -78,7 +78,7 @@ def fit_languages(examples: DataFrame, per_language: int = 5000, seed: int = 42)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
     size = nested_constant(sizes, "map<string, bigint>")[F.col("lang")]
-    sample = rows.where(uniform_hash(["text"], seed) * size < per_language)
+    sample = rows.where(uniform_hash(["text"], seed) * size < per_language).distinct()
     totals = sample.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
     counts = np.zeros(shape, np.float32)
     counts.ravel()[totals[0].to_numpy()] = totals[1].to_numpy()
