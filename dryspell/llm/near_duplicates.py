@@ -2,12 +2,13 @@
 
 Documents that agree in a band of their signatures share a *bucket*. The buckets with the same
 smallest member make one *cell*, so that a text travels once per cell rather than once per band.
-A cell is verified in *tiles* of bounded size, and a tile reports one link per member at most.
+Some members of a cell, its *probes*, are compared with all others. That is done in *tiles* of
+bounded size, and a tile reports one link per member at most.
 
-A cell that fits one tile is settled at once. A larger one is first compared with its most central
+A cell that fits one tile is settled at once. A larger one is first probed with its most central
 member only, which joins a large family of near copies in linear time. What then still lies apart
-passes an exact filter on its rarest shingles, and the remainder is compared tile by tile. No
-bucket is capped, and no candidate is dropped unless it is proven too different.
+passes an exact filter on its rarest shingles and its size (Xiao et al., 2008), and is probed in
+full. No bucket is capped, and no candidate is dropped unless it is proven too different.
 """
 
 import math
@@ -25,6 +26,9 @@ from dryspell.llm.tasks import describe_texts, texts_of
 from dryspell.llm.union_find import connected_components, local_roots
 from dryspell.sources.scratch import materialize
 
+# The sizes of sets are classed in steps of this ratio.
+_CLASS_RATIO = 1.04
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,7 +76,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         "id", "n_shingles", "component", F.explode("bands").alias("bucket")
     )
 
-    members = _plan_tiles(_gather_cells(entries), F.col("component") == F.col("centre"), similarity)
+    members = _count_blocks(_probe_centres(_gather_cells(entries, F.min("id"))), similarity)
     wanted = members.groupBy("id").agg((F.max("other_blocks") > 1).alias("is_crowded"))
     candidates = materialize(texts.join(wanted, "id"))
     links = _verify(members, candidates, similarity)
@@ -118,32 +122,49 @@ def _open_buckets(entries: DataFrame, **totals: Column) -> DataFrame:
     return with_totals.where(F.col("lowest") < F.col("highest")).drop("lowest", "highest")
 
 
-def _gather_cells(entries: DataFrame) -> DataFrame:
-    """One row per cell and member. The fuller its buckets are, the more central is a document."""
+def _gather_cells(entries: DataFrame, cell: Column) -> DataFrame:
+    """One row per member and cell, which is the given aggregate of a bucket."""
     by_document = (
-        _open_buckets(entries, cell=F.min("id"), n_entries=F.count("*"))
+        _open_buckets(entries, cell=cell, n_entries=F.count("*"))
         .groupBy("id", "n_shingles", "component")
         .agg(F.collect_set("cell").alias("cell"), F.sum("n_entries").alias("centrality"))
     )
     return materialize(by_document).withColumn("cell", F.explode("cell"))
 
 
-def _plan_tiles(members: DataFrame, is_probe: Column, similarity: Similarity) -> DataFrame:
-    """Count the blocks that each cell needs for its probes and for its other members.
+def _probe_centres(members: DataFrame) -> DataFrame:
+    """Make each cell's most central member its probe: the one whose buckets are fullest."""
+    centre = F.max_by("id", F.struct("centrality", "id"))
+    centred = with_group_totals(members, ["cell"], {"centre": centre}, ["id"])
+    return centred.select(*members.columns, (F.col("id") == F.col("centre")).alias("is_probe"))
+
+
+def _probe_open_pairs(members: DataFrame) -> DataFrame:
+    """Choose probes such that every pair that may still add a link has one.
 
-    ``is_probe`` may refer to ``centre``, the component of the cell's most central member.
+    Such a pair has a host, and it has a member outside the cell's largest component. Whichever
+    kind is rarer in the cell becomes its probes.
     """
-    centre = F.max_by("component", F.struct("centrality", "id"))
-    centred = materialize(with_group_totals(members, ["cell"], {"centre": centre}, ["id"]))
-    full = similarity.block_shingles
+    joined = with_group_totals(members, ["cell", "component"], {"n_joined": F.count("*")}, ["id"])
+    is_host = _size_class(F.col("n_shingles")) == F.col("cell.size_class")
+    totals = {"largest": F.max(F.struct("n_joined", "component")), "n_guests": F.count_if(~is_host)}
+    has_fewer_hosts = F.col("n_guests") > F.col("largest.n_joined")
+    is_outside = F.col("component") != F.col("largest.component")
+    return with_group_totals(materialize(joined), ["cell"], totals, ["id"]).select(
+        *members.columns, F.when(has_fewer_hosts, is_host).otherwise(is_outside).alias("is_probe")
+    )
+
+
+def _count_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the numbers of blocks that each cell needs for its probes and for its other members."""
+    full, is_probe = similarity.block_shingles, F.col("is_probe")
     load = F.least(F.greatest("n_shingles", F.lit(full // similarity.block_documents)), F.lit(full))
     loads = {
         "probe_blocks": F.sum(F.when(is_probe, load)),
         "other_blocks": F.sum(F.when(~is_probe, load)),
     }
-    blocks = {name: F.ceil(F.col(name) / full) for name in loads}
-    loaded = with_group_totals(centred, ["cell"], loads, ["id"])
-    return materialize(loaded.withColumns({**blocks, "is_probe": is_probe}))
+    loaded = with_group_totals(materialize(members), ["cell"], loads, ["id"])
+    return materialize(loaded.withColumns({name: F.ceil(F.col(name) / full) for name in loads}))
 
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,10 +191,11 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _settle_crowds(texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """Complete the components with all links among the members of cells of several tiles."""
-    cells = _gather_cells(_rare_shingles(_with_components(texts, components), similarity))
+    entries = _rare_shingles(_with_components(texts, components), similarity)
+    cells = _gather_cells(entries, F.min(F.struct("id", "size_class")))
     if not cells.count():
         return components
-    members = _plan_tiles(cells, F.col("component") != F.col("centre"), similarity)
+    members = _count_blocks(_probe_open_pairs(cells), similarity)
     return connected_components(_verify(members, texts, similarity).union(components))
 
 
@@ -181,9 +203,10 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Bucket each document by the shingles that could be the rarest one it shares with a partner.
 
     If a shingle is the rarest that two documents share, they share at most ``reach`` shingles:
-    it and the commoner ones. Where that is too few for a link, even with the smallest document
-    of the bucket, the entry is left out. So a passage that countless documents share brings
-    together only those that hold little else.
+    it and the commoner ones. That bounds the size of a partner. A bucket stands for a shingle and
+    the size class of a pair's smaller document, its *host*, and a document enters only those with
+    a host that is small enough. So a passage that countless documents share brings together only
+    those that hold little else.
     """
 
     def shingle(piece: pa.Array) -> dict:
@@ -201,5 +224,16 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(100 * reach >= percent * size)
     )
-    entries = _open_buckets(rare, smallest=F.min("n_shingles"))
-    return materialize(entries.where(100 * reach >= percent * (size + F.col("smallest") - reach)))
+    largest_host = F.least(size, F.floor(reach * (100 + percent) / percent) - size)
+    classes = F.sequence(_size_class(F.ceil(size * percent / 100)), _size_class(largest_host))
+    by_class = rare.withColumn("size_class", F.explode(classes))
+    can_host = (largest_host == size) & (F.col("size_class") == _size_class(size))
+    entries = _open_buckets(
+        by_class.withColumn("bucket", F.xxhash64("bucket", "size_class")),
+        smallest_host=F.min(F.when(can_host, size)),
+    )
+    return materialize(entries.where(F.col("smallest_host") <= largest_host))
+
+
+def _size_class(n_shingles: Column) -> Column:
+    return F.floor(F.log(_CLASS_RATIO, n_shingles))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dryspell.llm import superminhash
+from dryspell.llm import near_duplicates, superminhash
 from dryspell.llm.arrays import GOLDEN, mix, offsets_of
 from dryspell.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from dryspell.llm.superminhash import ShingleSets
@@ -97,6 +97,24 @@ def test_crowded_cells_lose_no_link(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_large_loose_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    family, verify, probe_blocks = prose(8, 150), near_duplicates._verify, []
+
+    def variant(seed):
+        changes = dict(zip(range(10 + seed % 40, 130, 40), prose(seed, 3, letters="0123456789")))
+        return " ".join(changes.get(place, word) for place, word in enumerate(family))
+
+    def note_probes(members, *others):
+        probe_blocks.append(members.groupBy().max("probe_blocks").first()[0])
+        return verify(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", note_probes)
+    rows = list(enumerate([*map(variant, range(400)), " ".join(family[:130])]))
+    found = find_near_duplicates(table(spark, rows), Similarity(85))
+    assert_same_rows(found, brute_force(rows, 85))
+    assert probe_blocks == [1, 1]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(7, 200)
     rows = [*[(2, " ".join(words))] * 2, (3, edited(words, 0, 3)), (4, None), (None, "")]
