@@ -4,8 +4,6 @@
 the effect of applying it once. Stored rows are shuffled only if the delivery touches their month.
 """
 
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +54,10 @@ def raw_rows_in_months_of(raw: DataFrame, delivered: DataFrame) -> DataFrame:
     Each run of months becomes a range of integer dates, which the scan can use to skip data.
     """
     month = F.year("map_date") * 100 + F.month("map_date")
-    months = sorted(found for (found,) in delivered.select(month).distinct().collect() if found)
-    runs = (
-        [month for _, month in run]
-        for _, run in groupby(enumerate(months), lambda each: _months_since_0(each[1]) - each[0])
-    )
-    ranges = (f"map_date >= {run[0]}01 AND map_date <= {run[-1]}31" for run in runs)
+    months = {found for (found,) in delivered.select(month).distinct().collect() if found}
+    firsts = sorted(months - set(map(_following_month, months)))
+    lasts = sorted(each for each in months if _following_month(each) not in months)
+    ranges = (f"map_date >= {a}01 AND map_date <= {b}31" for a, b in zip(firsts, lasts))
     return raw.where(" OR ".join(ranges) or "false")
 
 
@@ -115,8 +111,10 @@ def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _months_since_0(year_and_month: int) -> int:
-    return year_and_month // 100 * 12 + year_and_month % 100
+def _following_month(month: int) -> int:
+    """The month after one written as yyyyMM."""
+    year, number = divmod(month, 100)
+    return month + 1 if number < 12 else (year + 1) * 100 + 1
 
 
 def _in_months_of(delivered: DataFrame) -> Column:
