@@ -125,8 +125,10 @@ class Page:
         if tag == "br":
             self._break_line()
             return
-        names, is_furniture = _read(attributes) if attributes else ("", False)
-        if not is_end and (tag in _UNREAD or is_furniture and tag not in _BLOCKS):
+        names, is_furniture = _read(tag, attributes) if attributes else ("", False)
+        # In preformatted text, a class such as comment only colours a piece of code.
+        is_inset = is_furniture and tag not in _BLOCKS and not self._open_tags["pre"]
+        if not is_end and (tag in _UNREAD or is_inset):
             self._skipped_tag, self._skipped_depth = tag, int(not attributes.endswith("/"))
             self._skipped_blocks = Counter()
         elif tag == "a":
@@ -207,11 +209,14 @@ class Page:
             element.is_furniture |= element.parent.is_furniture
 
 
-def _read(attributes: str) -> tuple[str, bool]:
+def _read(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's class and id, and whether it is hidden or named as page furniture."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if values.keys() == {"href"}:
         return "", False
+    if tag in HEADINGS:
+        # A heading's id is usually made from its words.
+        values.pop("id", None)
     names = re.sub(r"\d+", "", f"{values.get('class', '')} {values.get('id', '')}").split()
     is_hidden = (
         "hidden" in values

@@ -56,6 +56,7 @@ def page(template, host, number, article=None):
         ("a<!-- <p>x --> <style>p{}</STYLE>b <script>'<p>x'", ["a b"]),
         ("a<br> <br/>b<br>c", ["a", "b c"]),
         ("<header>x</header><main><header>a</header><div><h3>2 Comments</h3>x</div>", ["a"]),
+        ("<h2 id=social-life>a</h2><pre>b <span class=comment># c</span>", ["a", "b # c"]),
         ("1 < 2 <3 <a href=", ["1 < 2 <3"]),
         ("<p>a<span class=ad><span>x</span>x</span>b<button>x</p><p>c<svg/>d", ["ab", "cd"]),
         ('<div hidden><div>x</div>x</div><div style="display: none">x</div>a', ["a"]),
