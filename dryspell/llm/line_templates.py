@@ -8,6 +8,7 @@ are used.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,10 +88,8 @@ def _parse(texts: DataFrame, depth: int) -> DataFrame:
     n_tokens = F.size("tokens")
     per_field = _tokens_per_field(n_tokens)
     firsts = [F.ceil(per_field * field).cast("int") for field in range(_MOST_FIELDS + 1)]
-    fields = (
-        F.xxhash64(F.slice("tokens", first + 1, end - first))
-        for first, end in zip(firsts, firsts[1:])
-    )
+    # A value is only ever compared with those of its own leaf and field, so 32 bits will do.
+    fields = (F.hash(F.slice("tokens", first + 1, end - first)) for first, end in pairwise(firsts))
     return lines.select(
         "document",
         "line_no",
