@@ -12,8 +12,9 @@ from dryspell.llm.arrays import offsets_of
 _IDS = pa.list_(pa.uint32())
 
 # A remembered piece takes some 40 bytes with its ids.
-_MOST_REMEMBERED = 2_000_000
+_MOST_REMEMBERED = 1_500_000
 _LONGEST_REMEMBERED = 32
+_MOST_CHUNKS = 100
 _ENCODED_AT_ONCE = 4096
 
 # In UTF-8, white space beyond ASCII starts with C2 (two bytes), or with E1 to E3 (three bytes).
@@ -33,7 +34,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _stops_at_word_ends(json.loads(definition))
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._known = pa.schema({"piece": pa.large_string(), "ids": _IDS}).empty_table()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +52,9 @@ class Encoder:
 
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct pieces."""
-        matches = pc.index_in(self._known, pieces)
+        matches = pc.index_in(self._known["piece"], pieces)
         places = [matches.drop_null().to_numpy()]
-        found = [self._known_ids.filter(matches.is_valid())]
+        found = [self._known["ids"].filter(matches.is_valid()).combine_chunks()]
         missing = np.delete(np.arange(len(pieces)), places[0])
         for first in range(0, len(missing), _ENCODED_AT_ONCE):
             places.append(missing[first : first + _ENCODED_AT_ONCE])
@@ -62,15 +63,17 @@ class Encoder:
             found.append(pa.array([result.ids for result in results], _IDS))
         ids = pa.concat_arrays(found).take(np.concatenate(places).argsort())
         new = missing[pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_REMEMBERED]
-        self._remember(pieces.take(new), ids.take(new))
+        self._remember(pa.table({"piece": pieces, "ids": ids}).take(new))
         return ids
 
-    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+    def _remember(self, new: pa.Table) -> None:
         """When memory is full its later half goes, since frequent pieces turn up early."""
-        is_full = len(self._known) + len(pieces) > _MOST_REMEMBERED
-        kept = slice(_MOST_REMEMBERED // 2 if is_full else None)
-        self._known = pa.concat_arrays([self._known[kept], pieces])
-        self._known_ids = pa.concat_arrays([self._known_ids[kept], ids])
+        if len(self._known) + len(new) > _MOST_REMEMBERED:
+            self._known = self._known[: _MOST_REMEMBERED // 2]
+        self._known = pa.concat_tables([self._known, new])
+        if self._known["piece"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        pa.default_memory_pool().release_unused()
 
 
 def _stops_at_word_ends(definition: dict) -> bool:

@@ -61,6 +61,8 @@ def write_token_shards(
     folder = Location(spark, outputs.path(f"shards_{uuid.uuid4().hex}")).uri()
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         task, pieces = TaskContext.get(), in_pieces(batches, _PIECE_BYTES)
         system, path = FileSystem.from_uri(folder)
         for number, first_piece in enumerate(pieces):
