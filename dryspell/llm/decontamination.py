@@ -15,6 +15,7 @@ from dryspell.operators.combining import stack
 from dryspell.sources.scratch import materialize
 
 _ID_BYTES = 8
+_MOST_BROADCAST_IDS = 1_000_000
 
 _TILE = pa.struct({"item_word": pa.int64(), "text_word": pa.int64(), "n_words": pa.int64()})
 _LEAK = pa.struct(
@@ -94,8 +95,12 @@ def flag_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """The documents that ``flag_contamination`` finds clean, with all their columns."""
-    leaking = find_leaks(documents, benchmark, rule).select("doc_id").distinct()
+    """The documents that ``flag_contamination`` finds clean, with all their columns.
+
+    Leaks are rare. They are counted, and the texts are shuffled only if there are over a million.
+    """
+    leaking = find_leaks(documents, benchmark, rule).select("doc_id")
+    leaking = F.broadcast(leaking) if leaking.count() <= _MOST_BROADCAST_IDS else leaking.distinct()
     return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 

@@ -73,7 +73,9 @@ def test_reordered_and_restyled_items_are_caught_and_clean_texts_are_not(spark,
     )
 
 
-def test_leaks_name_their_tiles_and_their_documents_go(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 1])
+def test_leaks_name_their_tiles_and_their_documents_go(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr("dryspell.llm.decontamination._MOST_BROADCAST_IDS", most_broadcast)
     documents = table(spark, [(1, "x f g h i j y a b c d e"), (2, "a b c d x f g h i")])
     benchmark = table(spark, [(None, "a b c d e f g h i j")], ITEMS)
     (leak,) = find_leaks(documents, benchmark).collect()
