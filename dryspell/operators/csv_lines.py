@@ -15,7 +15,6 @@ from dryspell.functions.records import as_rows, record
 from dryspell.functions.values import translate
 from dryspell.operators.combining import join_lookup
 from dryspell.schema import LINES_SCHEMA, RAW_SCHEMA
-from dryspell.sources.csv_files import file_name
 from dryspell.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -77,7 +76,7 @@ def check_records(records: DataFrame, verbatim: bool = False) -> DataFrame:
             values[name] = typed_value(text, data_type)
     split = _computed_once(records, fields=split_fields(F.col("line_text")))
     judged = _judge(split, texts, values, F.col("width"))
-    return judged.select("file", file_name(), "line_text", *RAW_SCHEMA.names, *_VERDICT)
+    return judged.select("file", "file_name", "line_text", *RAW_SCHEMA.names, *_VERDICT)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

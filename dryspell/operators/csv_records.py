@@ -12,6 +12,7 @@ from dryspell.functions.csv_fields import has_odd_quotes, is_well_formed, split_
 from dryspell.operators import csv_lines
 from dryspell.operators.combining import join_lookup
 from dryspell.schema import RAW_SCHEMA, READING_KEY
+from dryspell.sources.csv_files import file_name
 from dryspell.sources.scratch import materialize
 
 # A quote that stays open for longer is taken to be a stray one.
@@ -21,12 +22,14 @@ MOST_LINES_PER_RECORD = 1_000
 def find_headers(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per ``file``: its ``header``, the ``names`` in it, and if a line ``leaves_quote_open``."""
     text = F.col("line_text")
+    # With a set among the aggregates Spark hashes the lines by file, where it would else sort them.
+    any_odd = F.array_max(F.collect_set(has_odd_quotes(text)))
     return (
         lines.where(text != "")
         .groupBy("file", *keep)
         .agg(
             F.min_by(text, F.struct("block", "serial")).alias("header"),
-            F.bool_or(has_odd_quotes(text)).alias("leaves_quote_open"),
+            any_odd.alias("leaves_quote_open"),
         )
         .withColumn("names", split_fields(F.col("header")))
     )
@@ -36,11 +39,11 @@ def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that are neither empty nor their file's header, with that header's layout.
 
     That is its ``width`` and the ``places``, from 0, of the long table's columns, -1 if absent.
+    The ``file_name`` comes along, so that it is decoded once per file.
     """
     places = (F.array_position("names", name).cast("int") - 1 for name in RAW_SCHEMA.names)
-    layouts = headers.select(
-        "file", "header", F.size("names").alias("width"), F.array(*places).alias("places")
-    )
+    width = F.size("names").alias("width")
+    layouts = headers.select("file", file_name(), "header", width, F.array(*places).alias("places"))
     with_layouts = join_lookup(lines, layouts, ["file"])
     return with_layouts.where(~F.col("line_text").isin(F.lit(""), F.col("header"))).drop("header")
 
