@@ -48,18 +48,20 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join distinct ``rows``, of which any share may have one key, to one ``lookup`` row per key.
 
     ``how`` is inner, left, left_semi or left_anti. The lookup is computed and measured first. If
     it fits the session's ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and ``rows``
-    isn't shuffled at all. Otherwise the join shuffles, with frequent keys spread over many tasks.
+    isn't shuffled at all. Otherwise the join shuffles, with frequent keys spread over many tasks
+    by a hash of the columns ``spread_by``, or of all.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(sum_of(map(_bytes_of, lookup.schema)))).first()[0] or 0
     if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how, rows_per_task)
+    return _salted_join(rows, lookup, list(on), how, rows_per_task, spread_by or rows.columns)
 
 
 def _bytes_of(field: StructField) -> Column:
@@ -80,7 +82,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, rows_per_task: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str,
+    rows_per_task: int,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """Deal the rows of each frequent key into piles, and give every pile a copy of its lookup row.
 
@@ -97,7 +104,7 @@ def _salted_join(
         .limit(_MOST_HOT_KEYS)
     )
     piles = F.coalesce("_piles", F.lit(1))
-    row_hash = F.xxhash64(*rows.columns)
+    row_hash = F.xxhash64(*spread_by)
     # A row with a null key matches nothing, so it may go to any task.
     pile = F.when(all_filled(on), F.pmod(row_hash, piles)).otherwise(row_hash)
     dealt = rows.join(F.broadcast(hot_keys), on, "left").withColumn("_pile", pile)

@@ -63,6 +63,13 @@ def test_frequent_and_null_keys_are_spread_over_the_tasks(skewed, lookup):
     assert max(size for _, size in per_task.collect()) < 8_000 / 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_column_that_cannot_be_hashed_may_be_left_out_of_the_spread(skewed, lookup):
+    tagged = skewed.withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    joined = combining.join_lookup(tagged, lookup, ["key"], spread_by=skewed.columns)
+    assert_same_rows(joined.drop("tags"), skewed.join(lookup, "key"))
+
+
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     scratch.materialize(spark.range(1))
