@@ -13,6 +13,7 @@ from dryspell.operators.combining import join_lookup
 from dryspell.sources.scratch import materialize
 
 _LEAST_QUALITY = 1e-6
+_WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Recipe:
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def prose_quality(text: Column) -> Column:
@@ -62,50 +63,69 @@ def plan_mix(
     rows each count; their keys tie, so they are taken one after the other.
     """
     size = word_count(F.col("text")) if size is None else size
-    quality = prose_quality(F.col("text")) if quality is None else quality
-    draw = -F.log1p(-uniform_hash(["doc_id"], recipe.seed))
-    source = F.col("source").cast("string")
-    sized = materialize(
-        documents.select(
-            "doc_id",
-            record(is_null=source.isNull(), name=source).alias("source"),
-            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            (draw / F.greatest(quality, F.lit(_LEAST_QUALITY))).alias("key"),
-        )
-    )
-    sources = _set_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
-    queued = with_sums_before(
-        sized, ["key", "doc_id", "size"], {"ahead": F.col("size")}, within=["source"]
-    )
-
-    epochs = F.floor(F.try_divide("target", "source_size"))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    is_drawn = F.col("ahead") + F.col("size") / 2 < remainder
-    copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("long")).otherwise(0)
-    return join_lookup(queued, sources, ["source"]).select(
+    copies = F.col("epochs") + F.col("is_drawn").cast("long")
+    return _draw(documents, recipe, size, quality).select(
         "doc_id",
         F.col("source.name").alias("source"),
         "size",
         "source_size",
         "target",
-        copies.alias("copies"),
+        F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"),
     )
 
 
 def apply_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The documents with all their columns, each as often as ``plan_mix`` takes it.
 
-    Rows that share an id and a source cannot be told apart, and each is taken as often as they
-    are on average, rounded.
+    The plan comes down to a row per source: its complete epochs and the last key drawn. Every
+    document is held against that row where it lies, so the texts aren't joined with the plan.
+
+    Rows that tie in source, id and key cannot be told apart. Where the plan's draw ends among them,
+    all are drawn if it takes half of them or more, and otherwise none.
     """
-    key = record(doc_id=documents["doc_id"], source=documents["source"].cast("string"))
-    counts = (
-        plan_mix(documents, recipe)
-        .groupBy(F.struct("doc_id", "source").alias("key"))
-        .agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+    place = F.struct("key", "doc_id")
+    cut_offs = (
+        _draw(documents, recipe, word_count(F.col("text")))
+        .where(F.col("size") > 0)
+        .groupBy("source", "epochs", "key", "doc_id")
+        .agg((2 * F.count_if("is_drawn") >= F.count("*")).alias("is_drawn"))
+        .groupBy("source", "epochs")
+        .agg(F.max(F.when(F.col("is_drawn"), place)).alias("last_drawn"))
+    )
+    with_words = documents.where(F.col("text").rlike(_WORD))
+    rows = with_words.select(*_ticket(recipe), F.struct("*").alias("row"))
+    copies = F.col("epochs") + F.when(place <= F.col("last_drawn"), 1).otherwise(0)
+    judged = join_lookup(rows, cut_offs, ["source"], spread_by=["key"])
+    return judged.select(F.inline(F.array_repeat("row", copies.cast("int"))))
+
+
+def _ticket(recipe: Recipe, quality: Column | None = None) -> list[Column]:
+    """What places a document in its source's queue: ``doc_id``, ``source`` and ``key``."""
+    quality = prose_quality(F.col("text")) if quality is None else quality
+    draw = -F.log1p(-uniform_hash(["doc_id"], recipe.seed))
+    source = F.col("source").cast("string")
+    return [
+        F.col("doc_id"),
+        record(is_null=source.isNull(), name=source).alias("source"),
+        (draw / F.greatest(quality, F.lit(_LEAST_QUALITY))).alias("key"),
+    ]
+
+
+def _draw(
+    documents: DataFrame, recipe: Recipe, size: Column, quality: Column | None = None
+) -> DataFrame:
+    """Each row's ticket and size, its source's target and ``epochs``, and if it ``is_drawn``."""
+    size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
+    sized = materialize(documents.select(*_ticket(recipe, quality), size))
+    sources = _set_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
+    queued = with_sums_before(
+        sized, ["key", "doc_id", "size"], {"ahead": F.col("size")}, within=["source"]
+    )
+    epochs = F.floor(F.try_divide("target", "source_size"))
+    remainder = F.col("target") - epochs * F.col("source_size")
+    return join_lookup(queued, sources, ["source"]).withColumns(
+        {"epochs": epochs, "is_drawn": F.col("ahead") + F.col("size") / 2 < remainder}
     )
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).join(counts, "key")
-    return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _set_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

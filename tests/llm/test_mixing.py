@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dryspell.llm.mixing import Recipe, apply_mix, plan_mix
 from tests.llm.corpora import table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -68,5 +68,21 @@ def test_the_mix_repeats_and_drops_whole_rows(spark):
     assert_same_rows(mixed.select("doc_id", "text", "source"), rows[:1] * 2 + rows[2:] * 3)
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [("10MB", False), ("-1", True)])
+def test_the_mix_follows_the_plan_and_leaves_texts_in_place(spark, settings, limit, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    draw, sources = random.Random(1), ["a", "b", "b", "b", "c", None]
+    rows = [(n, "w " * draw.randrange(9) + "X" * (n % 3), draw.choice(sources)) for n in range(300)]
+    rows += [(doc_id, "X" + " w" * n, "b") for doc_id in (None, -1) for n in range(20)]
+    documents = table(spark, rows, SCHEMA).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    mixed = apply_mix(documents)
+    assert mixed.dtypes == documents.dtypes
+    assert ("Exchange hashpartitioning" in plan_of(mixed)) == shuffles
+    assert_same_rows(
+        [(row.doc_id, row.source, len(row.text.split())) for row in mixed.collect()],
+        [row[:3] for row in plan_mix(documents).collect() for _ in range(row.copies)],
+    )
+
+
 def test_no_documents(spark):
     assert rows_of(plan_mix(table(spark, [], SCHEMA))) == []
