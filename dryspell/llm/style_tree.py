@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from dryspell.llm.groups import with_group_totals
 from dryspell.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
 from dryspell.llm.tasks import in_pieces, valid_text
-from dryspell.operators.combining import join_lookup
+from dryspell.operators.combining import join_lookup, stack
 from dryspell.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -28,6 +27,10 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SIGHTING = pa.struct(dict.fromkeys(("node", "shown", "length"), pa.int64()))
 _VISIT = pa.struct({"site": pa.int64(), "page": pa.int64(), "sightings": pa.list_(_SIGHTING)})
 
+# A tree of up to this many nodes is handed to its pages whole. Of a larger one each page gets the
+# nodes that it holds, which gives the same text but takes one more reading of the page.
+_SMALL_TREE = 500
+
 # How many times text counts in the search for the body if it lies beside the headline, or in an
 # article element. The headline itself decides only on a page with nothing else.
 _FAVOUR, _HEADLINE_FAVOUR = 3, 0.01
@@ -42,14 +45,12 @@ _UNKNOWN = 1.0, 1.0
 class PruningRule:
     """Which nodes make up a site's tree, and which branches go.
 
-    A node is judged if it occurs on ``min_pages`` pages and on ``min_share`` of its site's pages.
-    The latter bounds a tree at ``1 / min_share`` times the size of the site's average page. Rarer
+    A node is judged if it occurs on ``min_pages`` pages, however many more its site has. Rarer
     nodes are no template and count as fully important. The importance of a branch is that of its
     text, mixed with that of its layout by ``layout_weight``. Below ``threshold`` it goes.
     """
 
     min_pages: int = 3
-    min_share: float = 0.01
     layout_weight: float = 0.1
     threshold: float = 0.4
 
@@ -68,25 +69,20 @@ def extract_main_text(pages: DataFrame, rule: PruningRule = PruningRule()) -> Da
     pages, is judged by its markup alone. Of equally important bodies the first is taken. Copies of
     an article count once in the tree, and each row gives one row.
     """
-    sited = _with_sites(pages)
-    trees = (
-        style_trees(pages, rule)
-        .groupBy("site")
-        .agg(F.collect_list(F.struct("node", "content", "presentation")).alias("tree"))
-    )
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, column="html"):
             known, texts = {}, []
-            for site, source, tree in zip(piece["site"].to_pylist(), piece["html"], piece["tree"]):
-                if site not in known:
+            keys = zip(piece["site"].to_pylist(), piece["part"].to_pylist())
+            for key, source, tree in zip(keys, piece["html"], piece["tree"]):
+                if key not in known:
                     nodes = map(dict.values, tree.as_py() or ())
-                    known[site] = {node: tuple(importance) for node, *importance in nodes}
-                blocks = _prune(Page(source.as_py()), known[site], rule)
+                    known[key] = {node: tuple(importance) for node, *importance in nodes}
+                blocks = _prune(Page(source.as_py()), known[key], rule)
                 texts.append("\n\n".join(block.text for block in blocks))
             yield piece.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    with_trees = join_lookup(sited, trees, ["site"], "left")
+    with_trees = _with_trees(_with_sites(pages), style_trees(pages, rule))
     return with_trees.mapInArrow(extract, "page_id long, url string, text string")
 
 
@@ -110,7 +106,7 @@ def style_trees(pages: DataFrame, rule: PruningRule = PruningRule()) -> DataFram
         sameness = F.try_divide(F.sum(weight * F.log(count)), F.sum(weight) * F.log(n_pages))
         return F.round(1 - F.coalesce(sameness, F.lit(0.0)), 6)
 
-    nodes = materialize(
+    return materialize(
         _with_sites(pages)
         .select("site", "html")
         .dropna(subset="site")
@@ -127,8 +123,44 @@ def style_trees(pages: DataFrame, rule: PruningRule = PruningRule()) -> DataFram
         )
         .where(F.col("n_pages") >= rule.min_pages)
     )
-    sized = with_group_totals(nodes, ["site"], {"site_pages": F.max("n_pages")}, ["node"])
-    return sized.where(F.col("n_pages") >= rule.min_share * F.col("site_pages")).drop("site_pages")
+
+
+def _with_trees(sited: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each page a ``tree`` that has all its judged nodes, known by ``site`` and ``part``."""
+    large = nodes.groupBy("site").count().where(F.col("count") > _SMALL_TREE)
+    is_large, whole = F.col("count").isNotNull(), F.lit(0).cast("long")
+    # Pages whose hashes collide get each other's nodes too, which changes nothing for either.
+    keyed = join_lookup(sited, large, ["site"], "left").withColumn(
+        "part", F.when(is_large, F.xxhash64("html")).otherwise(whole)
+    )
+    parts = [join_lookup(nodes, large, ["site"], "left_anti").withColumn("part", whole)]
+    if not large.isEmpty():
+        parts.append(join_lookup(_own_nodes(keyed.where(is_large)), nodes, ["site", "node"]))
+    trees = (
+        stack(parts)
+        .groupBy("site", "part")
+        .agg(F.collect_list(F.struct("node", "content", "presentation")).alias("tree"))
+    )
+    return join_lookup(keyed.drop("count"), trees, ["site", "part"], "left")
+
+
+def _own_nodes(pages: DataFrame) -> DataFrame:
+    """One row per ``site``, ``part`` and ``node`` that its pages hold outside their furniture."""
+
+    def list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches, column="html"):
+            nodes = [
+                list({each.node for each in Page(source).elements if not each.is_furniture})
+                for source in piece["html"].to_pylist()
+            ]
+            yield piece.select(["site", "part"]).append_column("nodes", pa.array(nodes))
+
+    return materialize(
+        pages.select("site", "part", "html")
+        .mapInArrow(list_nodes, "site long, part long, nodes array<long>")
+        .select("site", "part", F.explode("nodes").alias("node"))
+        .distinct()
+    )
 
 
 def _with_sites(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from dryspell.llm.markup import Page
-from dryspell.llm.style_tree import extract_main_text, style_trees
+from dryspell.llm.style_tree import _with_sites, _with_trees, extract_main_text, style_trees
 from tests.llm.corpora import table, text_of
 from tests.support import assert_same_rows, rows_of
 
@@ -93,6 +93,31 @@ def test_odd_rows_and_trees_too_large_to_broadcast(spark):
     )
 
 
+def rare_section(host, n_pages):
+    """Like ``page``, for articles that all end in one disclaimer which no markup gives away."""
+    template = "<div class=qz><article><h1>{title}</h1>{body}<div class=legal>{slogan}</div>"
+    return [page(template, host, -number) for number in range(1, n_pages + 1)]
+
+
+def test_a_rare_layout_is_judged_inside_a_large_host(spark):
+    cases = [page(NAMELESS, "a.example", number) for number in range(600)]
+    rows, expected = zip(*cases, *rare_section("a.example", 3), *rare_section("b.example", 3))
+    assert_same_rows(extract_main_text(table(spark, rows, PAGES)), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_of_a_large_tree_carry_only_their_own_nodes(spark):
+    sections = [f"<div class=q{text_of(number, 1)}>{OBSCURE}" for number in range(120)]
+    cases = [page(sections[number // 3], "a.example", number) for number in range(360)]
+    cases += rare_section("a.example", 3) * 2 + rare_section("b.example", 3)
+    rows, expected = zip(*cases, page(SEMANTIC, "", 0))
+    pages = table(spark, rows, PAGES)
+    assert_same_rows(extract_main_text(pages), expected)
+    nodes = style_trees(pages)
+    carried = _with_trees(_with_sites(pages), nodes).selectExpr("max(size(tree))").first()[0]
+    assert nodes.count() > 1_000 and carried < 20
+
+
 def test_importance_is_entropy(spark):
     html = "<h1>same</h1><h2>{half}</h2><p>an article, number {number}</p>{extra}"
     rows = [
