@@ -8,20 +8,15 @@ are used.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.values import single_bit
 from dryspell.llm.groups import with_group_totals
 from dryspell.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
-# A line has one field per token. A longer line shares its tokens out evenly over this many.
-_MOST_FIELDS = 16
-
 # A token with a digit, an at sign or a slash is a number, a date, an address or a path.
 _VARIABLE_SIGN = r"[0-9@/]"
 _VARIABLE_TOKEN = r"(?<!\S)[^\s0-9@/]*+[0-9@/]\S*"
@@ -31,6 +26,8 @@ _VARIABLE_TOKEN = r"(?<!\S)[^\s0-9@/]*+[0-9@/]\S*"
 class TemplateRule:
     """What makes a template, and when it recurs.
 
+    A line has one field per token, however long it is.
+
     A leaf holds the lines with the same token count and the same first ``depth`` tokens. There, a
     field's *support* is the number of lines with the same value in it. A line has a template if
     ``fixed_percent`` of its fields reach a support of ``min_documents``. Its fixed fields are
@@ -62,7 +59,7 @@ def drop_template_lines(documents: DataFrame, rule: TemplateRule = TemplateRule(
     uses = materialize(
         _generalise(materialize(in_leaves.where(F.col("n_lines") >= enough)), rule)
         .groupBy("template", "document")
-        .agg(F.collect_list(F.struct("line_no", "n_tokens", "fixed")).alias("lines"))
+        .agg(F.collect_list(F.struct("line_no", "n_tokens", "variable")).alias("lines"))
     )
     recurring = (
         with_group_totals(uses, ["template"], {"n_documents": F.count("*")}, ["document"])
@@ -86,31 +83,29 @@ def _parse(texts: DataFrame, depth: int) -> DataFrame:
         .select("document", "line_no", _tokens(F.col("line")).alias("tokens"))
     )
     n_tokens = F.size("tokens")
-    per_field = _tokens_per_field(n_tokens)
-    firsts = [F.ceil(per_field * field).cast("int") for field in range(_MOST_FIELDS + 1)]
     # A value is only ever compared with those of its own leaf and field, so 32 bits will do.
-    fields = (F.hash(F.slice("tokens", first + 1, end - first)) for first, end in pairwise(firsts))
+    fields = F.transform("tokens", lambda token: F.hash(token))
     return lines.select(
         "document",
         "line_no",
         n_tokens.alias("n_tokens"),
         F.xxhash64(n_tokens, F.slice("tokens", 1, depth)).alias("leaf"),
-        F.slice(F.array(*fields), 1, n_tokens).alias("fields"),
+        fields.alias("fields"),
     )
 
 
-def _tokens_per_field(n_tokens: Column) -> Column:
-    return F.greatest(n_tokens / _MOST_FIELDS, F.lit(1.0))
+def _other_fields(fields: Column, n_tokens: Column) -> Column:
+    return F.array_except(F.sequence(F.lit(0), n_tokens - 1), fields)
 
 
 def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The lines that have a template, with its hash and a bit for each of its ``fixed`` fields."""
+    """The lines that have a template, with its hash and the numbers of its ``variable`` fields."""
     line = ["document", "line_no", "n_tokens"]
     values = lines.select(*line, "leaf", F.posexplode("fields").alias("field", "value")).select(
         *line, "field", F.xxhash64("leaf", "field", "value").alias("value")
     )
     ranked = F.sort_array(F.collect_set(F.struct("support", "field", "value")), asc=False)
-    n_fields = F.least("n_tokens", F.lit(_MOST_FIELDS))
+    n_fields = F.col("n_tokens").cast("long")
     weakest = F.try_element_at("ranked", F.ceil(n_fields * rule.fixed_percent / 100).cast("int"))
     supported = (
         with_group_totals(values, ["value"], {"support": F.count("*")}, ["document"])
@@ -120,22 +115,25 @@ def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
         .where(weakest.isNotNull())
     )
     kept = F.filter("ranked", lambda field: 2 * field["support"] >= weakest["support"])
-    zero = F.lit(0).cast("long")
-    fixed = F.aggregate(kept, zero, lambda bits, field: bits + single_bit(field["field"]))
+    variable = _other_fields(kept["field"], F.col("n_tokens"))
     template = F.xxhash64(F.sort_array(kept["value"]))
-    return supported.select(*line, fixed.alias("fixed"), template.alias("template"))
+    return supported.select(*line, variable.alias("variable"), template.alias("template"))
 
 
 def _rewrite(texts: DataFrame) -> DataFrame:
     """Take the ``found`` lines out of each text, and spell out their templates."""
     lines = F.col("lines")
 
-    def describe(line: Column) -> Column:
-        def token_or_wildcard(token: Column, place: Column) -> Column:
-            field = F.floor(place / _tokens_per_field(line["n_tokens"])).cast("int")
-            return F.when(F.getbit(line["fixed"], field) == 1, token).otherwise(WILDCARD)
+    def masked(fields: Column, mask: str | None) -> Column:
+        value = F.lit(mask).cast("string").alias("mask")
+        return F.transform(fields, lambda field: F.struct(field.alias("field"), value))
 
-        template = F.transform(_tokens(lines[line["line_no"]]), token_or_wildcard)
+    def describe(line: Column) -> Column:
+        fixed = _other_fields(line["variable"], line["n_tokens"])
+        # Sorting spares each token a search through the variable fields of a long line.
+        masks = F.sort_array(F.concat(masked(fixed, None), masked(line["variable"], WILDCARD)))
+        tokens = _tokens(lines[line["line_no"]])
+        template = F.zip_with(masks["mask"], tokens, lambda mask, token: F.coalesce(mask, token))
         return F.struct(
             line["line_no"].alias("line_no"), F.array_join(template, " ").alias("template")
         )

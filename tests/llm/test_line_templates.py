@@ -15,10 +15,8 @@ def brute_force(rows, rule):
     for doc_id, text in rows:
         for line_no, line in enumerate(text.split("\n")):
             tokens = tuple("<*>" if re.search("[0-9@/]", each) else each for each in line.split())
-            size, count = len(tokens), min(len(tokens), 16)
-            cuts = [math.ceil(field * size / max(count, 1)) for field in range(count + 1)]
-            leaf = size, tokens[: rule.depth]
-            lines[doc_id, line_no] = [(leaf, a, tokens[a:b]) for a, b in zip(cuts, cuts[1:])]
+            leaf = len(tokens), tokens[: rule.depth]
+            lines[doc_id, line_no] = [(leaf, *field) for field in enumerate(tokens)]
     support = Counter(field for fields in lines.values() for field in fields)
     users = defaultdict(set)
     for place, fields in lines.items():
@@ -65,6 +63,32 @@ def test_random_lines_match_the_rule(spark):
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
+def test_long_lines_are_judged_token_by_token(spark):
+    def notice(size, places, name):
+        return " ".join(name if n in places else word for n, word in enumerate(prose(size, size)))
+
+    recurring = {
+        64: range(5, 64, 12),
+        200: range(5, 200, 40),
+        100: range(5, 95, 3),
+        5_000: range(5, 5_000, 7),
+    }
+    names = [f"name{letter}" for letter in "abcde"]
+    # 70 of 100 fixed tokens are just enough, and 70 of 101 are not.
+    kept = [notice(101, range(5, 98, 3), name) for name in names]
+    rows = [
+        (n, "\n".join([*(notice(*shape, name) for shape in recurring.items()), kept[n]]))
+        for n, name in enumerate(names)
+    ]
+    dropped = [
+        {"line_no": line_no, "template": notice(*shape, "<*>")}
+        for line_no, shape in enumerate(recurring.items())
+    ]
+    assert brute_force(rows, TemplateRule()) == list(enumerate(kept))
+    expected = [(n, text, 5, dropped) for n, text in enumerate(kept)]
+    assert_same_rows(drop_template_lines(table(spark, rows)), expected)
+
+
 def test_odd_rows(spark):
     long, refrain = text_of(0, 30_000), "\n".join(["only here"] * 5_000)
     unchanged = [(1, None), (2, ""), (3, " \n\n"), (4, refrain), *[(5, "one document")] * 6]
