@@ -49,7 +49,9 @@ def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def join_broken_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Make one line of each record that has line breaks inside quotes. ``lines`` has ``line_end``.
+    """Make one line of each record that has line breaks inside quotes.
+
+    ``lines`` is the result of ``read_ended_lines``.
 
     Such a record runs from one line with an odd number of quotes to the next. The lines are joined
     only if they then form a flawless record of the header's width, and none between them is a
@@ -71,27 +73,34 @@ def join_broken_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         return is_well_formed(candidate) & (F.size(split_fields(candidate)) == F.col("width"))
 
     each_line = F.explode(F.sequence(first, last))
-    piece = F.when(F.col("line_no") < last, F.concat(text, "line_end")).otherwise(text)
+    start = F.when(F.col("line_no") > first, F.col("line_start"))
+    piece = F.concat_ws("", start, text, F.when(F.col("line_no") < last, F.col("line_end")))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", piece.alias("piece"))))["piece"]
     # A line may seem both to end a record and to begin one. The earlier record then has it.
     chain_start = F.when(~F.lag(last).over(in_order).eqNullSafe(first), F.col("rank"))
-    mended = (
+    records = materialize(
         spans.withColumn("line_no", each_line)
         .join(numbered, ["file", "line_no"])
         .groupBy("file", "first", "last", "width")
         .agg(F.array_join(pieces, "").alias("joined"), F.bool_or(is_record(text)).alias("swallows"))
         .where(is_record(F.col("joined")) & ~F.col("swallows"))
+        .select("file", "first", "last", "joined")
+    )
+    taken = (
+        records.select("file", "first", "last")
         .withColumn("rank", F.row_number().over(in_order))
         .withColumn("chain_start", chain_start)
         .withColumn("chain_start", F.max("chain_start").over(in_order))
         .where((F.col("rank") - F.col("chain_start")) % 2 == 0)
-        .select("file", each_line.alias("line_no"), "first", "joined")
+        .select("file", each_line.alias("line_no"), "first")
     )
+    texts = records.select("file", first.alias("line_no"), "joined")
     return (
-        numbered.join(mended, ["file", "line_no"], "left")
+        numbered.join(taken, ["file", "line_no"], "left")
         .where(first.isNull() | (F.col("line_no") == first))
-        .withColumn("line_text", F.coalesce("joined", text))
-        .drop("line_end", "first", "joined")
+        .join(texts, ["file", "line_no"], "left")
+        .withColumn("line_text", F.when(first.isNull(), text).otherwise(F.col("joined")))
+        .drop("line_start", "line_end", "first", "joined")
     )
 
 

@@ -2,7 +2,10 @@
 
 import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import closing
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ _NEVER_A_VALUE = "\0null\0"
 
 _ENDED_LINE = r"([^\r\n]*+)(\r\n|\r|\n)"
 
+_PROBE_BYTES = 1 << 16
+
 
 def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
     """A reader for the dialect. Line breaks inside quotes come at the price of a task per file."""
@@ -67,11 +72,41 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def read_ended_lines(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
-    """Like ``read_text_lines``, for only some of the files, and with each line's ``line_end``."""
-    text = spark.read.text(_literally(path), lineSep="\n").where(_address().isin(*files))
-    ended = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(_ENDED_LINE), 0)
-    return text.select("_metadata", F.explode(ended).alias("line")).select(
+    """Like ``read_text_lines``, for only some of the files, and with each line's ``line_end``.
+
+    Each file is split at its own usual line end. Where that parts a CRLF, the LF is the next
+    line's ``line_start``, which is otherwise empty.
+    """
+    by_separator = defaultdict(list)
+    for file in files:
+        by_separator[_usual_line_end(spark, file)].append(file)
+    parts = (_read_split_at(spark, path, *group) for group in by_separator.items())
+    return reduce(lambda top, bottom: top.union(bottom), parts)
+
+
+def _usual_line_end(spark: SparkSession, file: str) -> str:
+    """CR if the file's first lines have more of them than of LF. Either yields all its lines."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState()
+    path, conf = hadoop.fs.Path(spark._jvm.java.net.URI(file)), settings.newHadoopConf()
+    codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stored = path.getFileSystem(conf).open(path)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        while chunk := stream.readNBytes(_PROBE_BYTES):
+            if b"\r" in chunk or b"\n" in chunk:
+                # A CR at the very end may be half of a CRLF.
+                return "\r" if chunk[:-1].count(b"\r") > chunk.count(b"\n") else "\n"
+    return "\n"
+
+
+def _read_split_at(spark: SparkSession, path: str, end: str, files: Sequence[str]) -> DataFrame:
+    text = spark.read.text(_literally(path), lineSep=end).where(_address().isin(*files))
+    parted = F.col("value").startswith("\n")
+    rest = F.substr("value", parted.cast("int") + 1)
+    ended = F.regexp_extract_all(F.concat(rest, F.lit(end)), F.lit(_ENDED_LINE), 0)
+    lines = text.select("_metadata", parted.alias("parted"), F.posexplode(ended).alias("n", "line"))
+    return lines.select(
         *_places(),
+        F.when(F.col("parted") & (F.col("n") == 0), "\n").otherwise("").alias("line_start"),
         F.regexp_extract("line", _ENDED_LINE, 1).alias("line_text"),
         F.regexp_extract("line", _ENDED_LINE, 2).alias("line_end"),
     )

@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import gzip
 from itertools import product
 
 import pytest
@@ -189,6 +190,19 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, settings):
     assert sources.raw.count() == 1_000 and len(sources.checked.inputFiles()) == 5
 
 
+def test_a_file_of_lone_carriage_returns_is_mended_in_blocks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    states = ["a\rb", "a\r\n\r\nb", "a\n\rb", *["AA"] * 300] * 3
+    text = HEADER + "\r\n" + "\r".join(f'1,"{state}",,,1,D0,1,1,1,1' for state in states)
+    folder = write_files(tmp_path / "long", {"a b+%20.csv": text})
+    (file,) = csv_files.list_files(spark, folder).first()
+    assert csv_files.read_ended_lines(spark, folder, [file]).select("block").distinct().count() == 5
+    packed = gzip.compress(f'{HEADER}\n1,"c\nd",,,1,D0,1,1,1,1'.encode())
+    (tmp_path / "long" / "other.csv.gz").write_bytes(packed)
+    loaded = load(spark, tmp_path, folder).raw.select("state_abb")
+    assert_same_rows(loaded, [(state,) for state in [*states, "c\nd"]])
+
+
 def test_columns_are_found_by_name_or_inferred(spark, tmp_path):
     header = ",".join(["note", *reversed(RAW_SCHEMA.names)])
     text = f"{header}\nNA,4,3,2,1.5,None,1,,,AA,7"
