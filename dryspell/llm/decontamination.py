@@ -32,6 +32,8 @@ _LEAK = pa.struct(
 class LeakRule:
     """A text leaks an item if tiles of ``min_match`` words or more cover ``min_coverage`` of it.
 
+    A single tile of ``long_tile`` words or more is a leak too, however long the item is.
+
     The benchmark is indexed and broadcast in blocks of ``block_bytes`` of text, plus the item that
     crosses that line. Each block takes one pass over the documents, which are never shuffled.
     """
@@ -39,6 +41,7 @@ class LeakRule:
     min_match: int = 5
     min_coverage: float = 0.5
     block_bytes: int = 16 << 20
+    long_tile: int = 13
 
 
 def find_leaks(
@@ -113,9 +116,10 @@ def _search(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
         index, item_ids = shared.value
         for piece in in_pieces(batches):
             doc_ids = piece["doc_id"].to_pylist()
+            found = index.cover(piece["text"], rule.min_coverage, rule.long_tile)
             leaks = [
                 (doc_ids[text], item_ids[item], coverage, tiles)
-                for text, item, coverage, tiles in index.cover(piece["text"], rule.min_coverage)
+                for text, item, coverage, tiles in found
             ]
             if leaks:
                 yield pa.RecordBatch.from_struct_array(pa.array(leaks, _LEAK))

@@ -87,7 +87,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half of a benchmark item or more, and of which."""
+    """Whether each document holds half of a benchmark item or 13 words in a row, and of which."""
     documents = tables.read_documents(spark, data_dir)
     return flag_contamination(documents, tables.read_benchmark(spark, data_dir))
 

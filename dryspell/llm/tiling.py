@@ -34,9 +34,12 @@ class SeedIndex:
         self.sieve[top_bits(seeds, self.sieve_bits)] = True
 
     def cover(
-        self, texts: pa.Array, min_coverage: float
+        self, texts: pa.Array, min_coverage: float, long_tile: float = np.inf
     ) -> Iterator[tuple[int, int, float, list[Tile]]]:
-        """Text number, item number, coverage and tiles wherever ``min_coverage`` is reached."""
+        """Text number, item number, coverage and tiles of each pair that shares enough.
+
+        That is ``min_coverage`` of the item, or one tile of ``long_tile`` words.
+        """
         words = Words.folded(texts)
         tokens, owners = words.hashes(), words.owners
         seeds = window_hashes(tokens, self.shortest)
@@ -47,22 +50,23 @@ class SeedIndex:
             text = int(owners[hits[first]])
             by_seed = hits[first:end][seeds[hits[first:end]].argsort()]
             shared = seeds[by_seed]
-            for item in self._within_reach(shared[run_starts(shared)], min_coverage):
+            for item in self._within_reach(shared[run_starts(shared)], min_coverage, long_tile):
                 pattern = self.tokens[self.bounds[item] : self.bounds[item + 1]]
                 wanted = np.unique(window_hashes(pattern, self.shortest))
                 starts = by_seed[ranges(*_equal_runs(shared, wanted))] - words.bounds[text]
                 tiles = self._tile(pattern, tokens[words.bounds[text] :], starts)
                 coverage = sum(length for _, _, length in tiles) / len(pattern)
-                if coverage >= min_coverage:
+                if coverage >= min_coverage or any(length >= long_tile for _, _, length in tiles):
                     yield text, int(item), coverage, tiles
 
-    def _within_reach(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
+    def _within_reach(self, seeds: np.ndarray, min_coverage: float, long_tile: float) -> np.ndarray:
         """The items of which the seeds span enough. Tiles cannot cover more than that."""
         places = np.sort(self.places[ranges(*_equal_runs(self.seeds, seeds))])
         spans = np.minimum(np.diff(places, append=len(self.tokens)), self.shortest)
         items, firsts = np.unique(self.bounds.searchsorted(places, "right") - 1, return_index=True)
         lengths = self.bounds[items + 1] - self.bounds[items]
-        return items[np.add.reduceat(spans, firsts) / lengths >= min_coverage]
+        spanned = np.add.reduceat(spans, firsts)
+        return items[(spanned / lengths >= min_coverage) | (spanned >= long_tile)]
 
     def _tile(self, pattern: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> list[Tile]:
         """Tile only the stretches of a text that lie under seeds, with one marked word between."""

@@ -68,11 +68,28 @@ def test_reordered_and_restyled_items_are_caught_and_clean_texts_are_not(spark,
             (1, True, 1, 2, 1.0, 1),
             (2, True, 2, 1, 1.0, 1),
             *((doc_id, True, 1, 2, 0.5, 1) for doc_id in (3, None)),
-            *((doc_id, False, 0, None, 0.0, 0) for doc_id in range(4, 9)),
+            (4, True, 1, 2, 19 / 40, 1),
+            *((doc_id, False, 0, None, 0.0, 0) for doc_id in range(5, 9)),
         ],
     )
 
 
+def test_one_long_quotation_is_a_leak_whatever_share_it_covers(spark):
+    item, filler = prose(1, 59), prose(2, 7)
+    quotes = [item[10:39], item[-13:], item[:12], item[:12] * 3, item[:12] + filler + item[12:24]]
+    documents = table(spark, enumerate(" ".join(filler + quote + filler) for quote in quotes))
+    benchmark = table(spark, [(1, " ".join(item))], ITEMS)
+    assert_same_rows(
+        flag_contamination(documents, benchmark),
+        [
+            (0, True, 1, 1, 29 / 59, 1),
+            (1, True, 1, 1, 13 / 59, 1),
+            *((doc_id, False, 0, None, 0.0, 0) for doc_id in (2, 3, 4)),
+        ],
+    )
+    assert_same_rows(drop_contaminated(documents, benchmark).select("doc_id"), [(2,), (3,), (4,)])
+
+
 @pytest.mark.parametrize("most_broadcast", [0, 1])
 def test_leaks_name_their_tiles_and_their_documents_go(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr("dryspell.llm.decontamination._MOST_BROADCAST_IDS", most_broadcast)
