@@ -1,7 +1,8 @@
-"""Putting tables together: stacking them, and joining them when keys may be badly skewed."""
+"""Putting rows together: stacking tables, and joining or grouping by keys that may be skewed."""
 
+import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from dryspell.functions.records import nested_constant
-from dryspell.functions.values import all_filled, sum_of
+from dryspell.functions.values import all_filled, is_one_of, sum_of
 from dryspell.sources.scratch import materialize
 
 ROWS_PER_TASK = 1_000_000
@@ -42,6 +43,36 @@ def with_every_key(summary: DataFrame, key: str, values: Sequence[str]) -> DataF
     return stack([summary, blanks]).groupBy(key).agg(*others)
 
 
+def aggregate_in_shares(
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame], rows_per_share: int
+) -> DataFrame:
+    """The result of ``aggregate(rows)``, from more tasks rather than larger ones as the rows grow.
+
+    Every grouping in ``aggregate`` must include ``key``. Spark sizes tasks by compressed bytes, so
+    with nearly as many groups as rows a task's hash tables are many times what it reads. Here the
+    rows are counted first, and dealt by key into shares of about ``rows_per_share``, which are
+    aggregated without a further shuffle. A table within one share needs no dealing.
+
+    Keys that outgrow a share are aggregated apart and undealt. Their rows thus still merge before
+    each shuffle and spread by the whole grouping, and never gather in one task.
+    """
+    size = F.col("count")
+    oversized = F.collect_list(F.when(size > rows_per_share, F.struct(size, key)))
+    largest = F.slice(F.sort_array(oversized, asc=False), 1, _MOST_HOT_KEYS)
+    n_rows, hot_keys = rows.groupBy(key).count().agg(F.zeroifnull(F.sum(size)), largest).first()
+    if n_rows <= rows_per_share:
+        return aggregate(rows)
+
+    n_dealt = n_rows - sum(count for count, _ in hot_keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shares = max(cores, math.ceil(n_dealt / rows_per_share))
+    if not hot_keys:
+        return aggregate(rows.repartition(shares, key))
+    is_hot = is_one_of(F.col(key), [value for _, value in hot_keys])
+    others = rows.where(~is_hot.eqNullSafe(True)).repartition(shares, key)
+    return stack([aggregate(others), aggregate(rows.where(is_hot))])
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

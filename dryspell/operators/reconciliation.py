@@ -6,21 +6,24 @@ than joined, so a date and state with any number of rows shrinks before the shuf
 keys on both sides never multiply.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.levels import at_levels, level_weight
 from dryspell.functions.records import as_rows, record
-from dryspell.functions.values import row_hash, sketch_group
-from dryspell.operators.combining import join_lookup, stack, stack_named
+from dryspell.functions.values import row_hash, sketch_group, translate
+from dryspell.operators.combining import aggregate_in_shares, join_lookup, stack, stack_named
 from dryspell.schema import LEVEL_COLUMNS, LEVEL_WEIGHTS, LEVELS, READING_KEY, ROW_KEY
 from dryspell.sources.scratch import materialize
 
 _LONG = "long"
 _CELL = ("measure", *ROW_KEY)
 
+# Ten rows usually make four groups of 24 extremes each, so these fill a hash table of some 60 MB.
+_ROWS_PER_SHARE = 500_000
+
 
 def count_keys(table: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """One row with ``n_keys``, the exact number of distinct keys. Null counts as a value."""
@@ -68,9 +71,13 @@ def compare_values(raw: DataFrame, companions: Mapping[str, DataFrame]) -> DataF
     Nearly every cell has one value per side, and the extremes of the two sides settle it. Only
     readings in which the ranges overlap without sharing an end are then compared value by value.
     """
+
+    def find_suspects(share: DataFrame) -> DataFrame:
+        return _cells_without_common_extreme(_per_measure(share, companions))
+
     long_rows = raw.where(at_levels(LEVELS)).select(*ROW_KEY, *companions)
     rows = stack_named({_LONG: long_rows, **companions}, "source")
-    suspects = materialize(_cells_without_common_extreme(_per_measure(rows, companions)))
+    suspects = materialize(aggregate_in_shares(rows, "state_abb", find_suspects, _ROWS_PER_SHARE))
 
     overlap = (F.col("long_min") < F.col("wide_max")) & (F.col("wide_min") < F.col("long_max"))
     # Keys are joined as structs, within which null matches null.
@@ -123,14 +130,17 @@ def estimate_key_counts(tables: Mapping[str, DataFrame], sketch_bits: int = 14)
     return stack_named(counts, "table_name")
 
 
-def _per_measure(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Give every row a ``measure``. A long row becomes one for each, with its ``value``."""
-    is_long = F.col("source") == _LONG
-    values = as_rows(record(measure=name, value=F.col(name)) for name in measures)
-    wide_columns = [*READING_KEY, F.col("source").alias("measure"), *LEVEL_COLUMNS.values()]
-    long_rows = rows.where(is_long).withColumn("weight", level_weight())
-    return stack(
-        [long_rows.select(*ROW_KEY, "weight", values), rows.where(~is_long).select(*wide_columns)]
+def _per_measure(rows: DataFrame, measures: Collection[str]) -> DataFrame:
+    """Give every row a ``measure``. A long row becomes one for each, with its ``value``.
+
+    Long and wide rows stay in one table throughout, which keeps its partitioning.
+    """
+    own = F.when(F.col("source") == _LONG, F.lit(list(measures))).otherwise(F.array("source"))
+    value = translate(F.col("measure"), {name: F.col(name) for name in measures})
+    return (
+        rows.withColumn("weight", level_weight())
+        .withColumn("measure", F.explode(own))
+        .select("source", *_CELL, "weight", value.alias("value"), *LEVEL_COLUMNS.values())
     )
 
 
@@ -157,11 +167,12 @@ def _cells_without_common_extreme(rows: DataFrame) -> DataFrame:
 
 def _common_values(rows: DataFrame) -> DataFrame:
     """Each cell once for every value that both sides have in it."""
-    long_cells = rows.where(F.isnotnull("value")).select(*_CELL, "value")
+    from_long = F.col("source") == _LONG
+    long_cells = rows.where(from_long & F.isnotnull("value")).select(*_CELL, "value")
     levels = as_rows(
         record(drought_lvl=level, value=F.col(column)) for level, column in LEVEL_COLUMNS.items()
     )
-    wide_cells = rows.where(F.isnull("drought_lvl")).select("measure", *READING_KEY, levels)
+    wide_cells = rows.where(~from_long).select("measure", *READING_KEY, levels)
     is_long = F.col("side") == _LONG
     return (
         stack_named({_LONG: long_cells, "wide": wide_cells}, "side")

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from dryspell.operators import cleaning
 from dryspell.schema import RAW_SCHEMA
@@ -69,6 +70,11 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def task_sizes(result):
+    """The number of rows from each task that gave any."""
+    return [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def day(number):
     """The date written as yyyyMMdd."""
     return dt.date(number // 10_000, number // 100 % 100, number % 100)
