@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import cleaning, severity
 from dryspell.operators.combining import stack
-from dryspell.plans.readings import read_cleaned
+from dryspell.plans.readings import read_aggregated, read_cleaned
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 
@@ -21,7 +21,7 @@ def severity_index_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_index_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every single reading, and name the worst level that it reaches."""
-    return severity.weekly_index(read_cleaned(spark, data_dir))
+    return read_aggregated(spark, data_dir, severity.weekly_index)
 
 
 def severity_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line through each state's weekly index, to see where drought is growing."""
-    return severity.trend(read_cleaned(spark, data_dir))
+    return read_aggregated(spark, data_dir, severity.trend)
 
 
 def drought_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import cleaning, reconciliation, validation
 from dryspell.plans.loading import load_sources
-from dryspell.plans.readings import read_cleaned
+from dryspell.plans.readings import read_aggregated, read_cleaned
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 
@@ -41,12 +41,12 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that break the rule of one row for each of the six levels."""
-    return validation.incomplete_readings(read_cleaned(spark, data_dir))
+    return read_aggregated(spark, data_dir, validation.incomplete_readings)
 
 
 def unbalanced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the complete readings whose shares don't add up to 100, as the index assumes."""
-    return validation.unbalanced_readings(read_cleaned(spark, data_dir))
+    return read_aggregated(spark, data_dir, validation.unbalanced_readings)
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,40 @@
 """Jobs that clean the long table and hand its rows on: stored, exported, labelled or sampled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.functions.levels import in_drought
 from dryspell.operators import cleaning, ordering, periods, sampling, severity, validation
+from dryspell.operators.combining import aggregate_in_shares
 from dryspell.schema import CLEAN_COLUMNS, ROW_KEY
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 from dryspell.sources.yearly_table import YearlyTable
 
+# Cleaning and grouping keep four hash tables in a task, each with up to one entry for every row.
+_ROWS_PER_SHARE = 300_000
+
 
 def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned long table, as a plan for other jobs to build on."""
     return cleaning.clean(tables.read_raw(spark, data_dir))
 
 
+def read_aggregated(
+    spark: SparkSession, data_dir: str, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The cleaned long table after ``aggregate``, which must group by state; computed in shares.
+
+    This is for jobs with a group per reading. Cleaning the whole table first would scatter each
+    reading's rows, and every task would then hold a group for nearly each row that it has.
+    """
+    raw = tables.read_raw(spark, data_dir)
+    return aggregate_in_shares(
+        raw, "state_abb", lambda share: aggregate(cleaning.clean(share)), _ROWS_PER_SHARE
+    )
+
+
 def clean_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
