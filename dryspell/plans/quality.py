@@ -51,7 +51,7 @@ def unbalanced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that keep rival rows after cleaning and so count twice in every index."""
-    return validation.conflicting_readings(read_cleaned(spark, data_dir))
+    return read_aggregated(spark, data_dir, validation.conflicting_readings)
 
 
 def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:

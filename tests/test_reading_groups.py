@@ -20,6 +20,7 @@ def small_shares(monkeypatch):
     ("job", "levels"),
     [
         (quality.unbalanced_readings, LEVELS),
+        (quality.conflicting_readings, ["D0"] * 6),
         (quality.incomplete_readings, ["D0"] * 6),
         (indices.severity_index_weekly, LEVELS),
         (indices.severity_trend, LEVELS),
@@ -39,6 +40,7 @@ def test_no_task_holds_more_readings_in_a_larger_table(spark, tmp_path, job, lev
     ("job", "twin"),
     [
         (quality.unbalanced_readings, quality_sql),
+        (quality.conflicting_readings, quality_sql),
         (quality.incomplete_readings, quality_sql),
         (indices.severity_index_weekly, indices_sql),
         (indices.severity_trend, indices_sql),
