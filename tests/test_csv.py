@@ -3,13 +3,14 @@
 import csv
 import datetime as dt
 import gzip
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from dryspell.functions.csv_fields import split_fields, typed_value
-from dryspell.operators import csv_lines
+from dryspell.operators import csv_lines, csv_records
 from dryspell.plans import ingest, ingest_sql, loading, quality
 from dryspell.schema import COMPANION_SCHEMA, LINES_SCHEMA, RAW_SCHEMA
 from dryspell.sources import csv_files, tables
@@ -190,6 +191,19 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, settings):
     assert sources.raw.count() == 1_000 and len(sources.checked.inputFiles()) == 5
 
 
+@pytest.mark.parametrize("verbatim", [False, True])
+def test_records_are_checked_by_methods_short_enough_to_be_compiled(
+    spark, tmp_path, settings, capsys, verbatim
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    folder = write_files(tmp_path, {"own.csv": HEADER + "\n1,AA,,,1,D0,1,1,1,1"})
+    lines = csv_files.read_text_lines(spark, folder)
+    records = csv_records.below_headers(lines, csv_records.find_headers(lines))
+    csv_lines.check_records(records, verbatim).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_a_file_of_lone_carriage_returns_is_mended_in_blocks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "4k"})
     states = ["a\rb", "a\r\n\r\nb", "a\n\rb", *["AA"] * 300] * 3
