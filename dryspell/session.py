@@ -14,8 +14,8 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM only interprets a method of more bytes than this, as the one that checks a CSV record
-    # would be. Spark then compiles that stage operator by operator instead.
+    # The JVM only interprets a method of more bytes than this. Spark then compiles such a stage
+    # operator by operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
