@@ -10,7 +10,7 @@ from dryspell.operators import csv_lines, csv_records, reconciliation
 from dryspell.operators.combining import stack, stack_named
 from dryspell.schema import RAW_SCHEMA
 from dryspell.sources import csv_files
-from dryspell.sources.outputs import OutputFolder
+from dryspell.sources.outputs import OutputFolder, unsorted_writes
 from dryspell.sources.scratch import materialize
 from dryspell.sources.tables import COMPANIONS, READINGS
 
@@ -50,10 +50,9 @@ def load_sources(
     records = _read_records(folder.spark, {**paths, **(files or {})})
     by_table = {name: records.where(F.col("table_name") == name) for name in paths}
     checked = csv_lines.check_records(by_table[READINGS], verbatim=True)
-    return Sources(
-        folder.write("raw_readings", checked, partition_by=["status"]),
-        {measure: by_table[name] for measure, name in COMPANIONS.items()},
-    )
+    with unsorted_writes(folder.spark, len(csv_lines.STATUSES)):
+        stored = folder.write("raw_readings", checked, partition_by=["status"])
+    return Sources(stored, {measure: by_table[name] for measure, name in COMPANIONS.items()})
 
 
 def _read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -3,8 +3,9 @@
 import logging
 import posixpath
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -20,6 +21,8 @@ _log = logging.getLogger(__name__)
 
 _CONCURRENT_ACTIONS = 8
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Spark pads the number in a file's name to five digits, so a sixth would sort out of turn.
 _MOST_FILES_IN_NAME_ORDER = 100_000
 
@@ -84,6 +87,22 @@ class OutputFolder:
         return run_together(self.spark, writes)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, subfolders: int) -> Iterator[None]:
+    """Within the block, a task keeps a file open in each of up to so many of a table's subfolders.
+
+    Spark otherwise holds all of a task's rows, to sort them by subfolder. An open Parquet file
+    holds one compressed row group at most. A task that meets more subfolders sorts what remains.
+    """
+    earlier = spark.conf.get(_OPEN_FILES_SETTING)
+    # Spark turns to sorting as soon as the limit is reached, not when it is passed.
+    spark.conf.set(_OPEN_FILES_SETTING, subfolders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, earlier)
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

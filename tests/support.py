@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import glob
 import io
+import json
 import math
 import os
 
@@ -70,6 +71,31 @@ def plan_of(result):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def executed_plans(spark, folder):
+    """A list that gets, when the block ends, the steps of each physical plan that ran in it.
+
+    Writes and checkpoints can't be explained, so the plans come from an event log in the folder.
+    """
+    context, jvm, plans = spark.sparkContext._jsc.sc(), spark._jvm, []
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield plans
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    final = {event["executionId"]: event for event in events if "sparkPlanInfo" in event}
+    plans += (_steps(event["sparkPlanInfo"]) for event in final.values())
+
+
 def task_sizes(result):
     """The number of rows from each task that gave any."""
     return [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
@@ -80,6 +106,10 @@ def day(number):
     return dt.date(number // 10_000, number // 100 % 100, number % 100)
 
 
+def _steps(node):
+    return "\n".join([node["simpleString"], *map(_steps, node["children"])])
+
+
 def _columns(table):
     return [(field.name, str(field.type)) for field in table.schema]
 

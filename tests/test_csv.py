@@ -16,7 +16,14 @@ from dryspell.schema import COMPANION_SCHEMA, LINES_SCHEMA, RAW_SCHEMA
 from dryspell.sources import csv_files, tables
 from dryspell.sources.outputs import OutputFolder
 from tests.awkward_tables import HEADER
-from tests.support import assert_matches_sql, assert_same_rows, raw_row, raw_table, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    raw_row,
+    raw_table,
+    rows_of,
+)
 
 
 def lines_of(spark, texts):
@@ -191,6 +198,20 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, settings):
     assert sources.raw.count() == 1_000 and len(sources.checked.inputFiles()) == 5
 
 
+def test_records_of_both_statuses_are_stored_without_a_sort(spark, tmp_path):
+    records = ["1,AA,,,1,D0,1,1,1,1", "export failed", "", ",,,,,,,,,"] * 100
+    write_files(tmp_path, {"own.csv": "\n".join([HEADER, *records])})
+    with executed_plans(spark, tmp_path) as plans:
+        sources = load(spark, tmp_path, tmp_path / "own.csv")
+    assert_same_rows(sources.raw.select("state_abb"), [("AA",), (None,)] * 100)
+    assert rows_of(sources.reports()["record_counts"]) == [(200, 100)]
+    subfolders = sorted(file.split("/")[-2] for file in sources.checked.inputFiles())
+    assert subfolders == ["status=accepted", "status=quarantined"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    (storing,) = (plan for plan in plans if "WriteFiles" in plan)
+    assert "Sort [status" not in storing
+
+
 @pytest.mark.parametrize("verbatim", [False, True])
 def test_records_are_checked_by_methods_short_enough_to_be_compiled(
     spark, tmp_path, settings, capsys, verbatim
