export_sorted_readings: drop repeats in the shuffle that sorts

Symptom: Exporting 0.05 GB of readings wrote 169 MB of shuffle data and read 248 MB.
Evidence: The table was shuffled to drop repeats (78 MB) and again to sort (91 MB), and the first shuffle was read twice, once only to pick the sort's ranges.
Fix: Cleaning can now return its rows in order, dropping equal neighbours after one range shuffle. The number of ranges follows the row count, and hot keys are still merged first and divided among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 712 s, shuffle 1.80 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 3473 -> 3183 s, shuffle 10.85 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 5.87 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 759 -> 611 s, shuffle 1.76 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 403 -> 84 MB.

@@ -7,13 +7,14 @@ other measures all stay, and text is never trimmed or folded.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import DAYS_PER_WEEK, parse_int_date
 from dryspell.functions.values import cap, single_bit
-from dryspell.operators.ordering import top_rows
-from dryspell.schema import CLEAN_COLUMNS
+from dryspell.operators.combining import stack
+from dryspell.operators.ordering import number_rows, plan_ranges, top_rows
+from dryspell.schema import CLEAN_COLUMNS, MEASURES, ROW_KEY
 
 POPULATION_CAP = 100.0
 
@@ -44,7 +45,7 @@ def normalize(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse(raw, keep).withColumn("pop_pct", cap(F.col("pop_pct"), POPULATION_CAP))
 
 
-def drop_repeats(rows: DataFrame) -> DataFrame:
+def drop_repeats(rows: DataFrame, in_order: bool = False) -> DataFrame:
     """Keep equal rows once. The result is that of ``distinct``, from a much smaller shuffle.
 
     Most rows say what they said the week before, usually that a level covers nothing. So rows that
@@ -53,7 +54,12 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
 
     The shuffle key includes the measures, and copies merge before the shuffle, so neither a
     dominant state nor a flood of copies overloads a task.
+
+    With ``in_order`` the result is sorted across its partitions by date, state, level and the other
+    columns, nulls first. That takes one shuffle, where sorting afterwards would take a second.
     """
+    if in_order:
+        return _drop_repeats_in_order(rows)
     weeks_since_epoch = F.floor(F.unix_date("map_date") / DAYS_PER_WEEK)
     week_in_block = F.zeroifnull(F.pmod(weeks_since_epoch, _WEEKS_PER_BLOCK)).cast("int")
     days_into_block = F.col("_week") * DAYS_PER_WEEK
@@ -74,9 +80,9 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The cleaned table: ``normalize``, then ``drop_repeats``."""
-    return drop_repeats(normalize(raw))
+def clean(raw: DataFrame, in_order: bool = False) -> DataFrame:
+    """The cleaned table: ``normalize``, then ``drop_repeats``, which sorts it if ``in_order``."""
+    return drop_repeats(normalize(raw), in_order)
 
 
 def preview(raw: DataFrame, count: int = 5) -> DataFrame:
@@ -102,3 +108,32 @@ def require_valid_dates(raw: DataFrame) -> None:
 def with_year(readings: DataFrame) -> DataFrame:
     """Add ``year``, by which stored tables are divided."""
     return readings.withColumn("year", F.year("map_date"))
+
+
+def _drop_repeats_in_order(rows: DataFrame) -> DataFrame:
+    """Sort by ranges of date, state and level, and keep the first of each run of equal rows.
+
+    The rows of a hot key would all meet in one task. They therefore lose their repeats beforehand,
+    and get a ``position`` at which the ranges can divide them.
+    """
+    others = [name for name in rows.columns if name not in ROW_KEY]
+    # Adding zero turns -0.0 into 0.0, as grouping does, so it doesn't matter which copy is kept.
+    rows = rows.withColumns({name: F.col(name) + 0.0 for name in MEASURES})
+
+    # Keys are joined as structs, within which null matches null.
+    key = F.struct(*ROW_KEY)
+    n_ranges, hot_keys = plan_ranges(rows.select(key.alias("_key")))
+    usual = rows.join(F.broadcast(hot_keys), key == F.col("_key"), "left_anti")
+    hot = rows.join(F.broadcast(hot_keys), key == F.col("_key"), "left_semi")
+    hot = number_rows(drop_repeats(hot), [*ROW_KEY, *others])
+
+    place = [*ROW_KEY, "position"]
+    same_place = Window.partitionBy(*place).orderBy(*others)
+    return (
+        stack([usual, hot])
+        .repartitionByRange(n_ranges, *place)
+        .withColumn("_is_first", F.row_number().over(same_place) == F.rank().over(same_place))
+        .where(F.col("_is_first"))
+        .sortWithinPartitions(*place, *others)
+        .select(*rows.columns)
+    )

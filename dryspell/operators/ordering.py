@@ -1,5 +1,6 @@
 """Positions and top lists that never gather a table in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,20 +14,42 @@ from dryspell.sources.scratch import materialize
 SLICE = "_slice"
 _SERIAL = "_serial"
 
+# A task sorts this many rows of the long table in some 60 MB.
+_ROWS_PER_RANGE = 400_000
+_SAMPLED_ROWS_PER_RANGE = 100
+_MOST_HOT_KEYS = 10_000
+
 
 def highest_state_first(value: Column | str) -> list[Column]:
     """The order of every ranking of states: by falling value, null last, ties by state code."""
     return [comparable(value).desc_nulls_last(), F.col("state_abb").asc_nulls_first()]
 
 
+def plan_ranges(keys: DataFrame) -> tuple[int, DataFrame]:
+    """How many ranges a sort of these keys needs, and the hot keys that fill over a tenth of one.
+
+    Both are estimated from a sample, so they may decide the balance of tasks but never a result.
+    The list of hot keys is bounded, and so can be broadcast.
+    """
+    fraction, sampled = min(1.0, _SAMPLED_ROWS_PER_RANGE / _ROWS_PER_RANGE), F.col("count")
+    full_range = fraction * _ROWS_PER_RANGE
+    sizes = materialize(keys.sample(fraction, seed=0).groupBy(*keys.columns).count())
+    (total,) = sizes.agg(F.zeroifnull(F.sum(sampled))).first()
+    n_ranges = max(keys.sparkSession.sparkContext.defaultParallelism, math.ceil(total / full_range))
+    hot_keys = sizes.where(sampled > full_range / 10).orderBy(sampled.desc(), *keys.columns)
+    return n_ranges, hot_keys.limit(_MOST_HOT_KEYS).select(*keys.columns)
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort across the cluster and add ``SLICE``, the number of the row's stretch of that order.
 
     Spark picks the bounds of the slices by sampling, anew for every action. The result is
-    therefore checkpointed, so that all its readers see the same slices.
+    therefore checkpointed, so that all its readers see the same slices. An empty ``order`` is for
+    rows that are already sorted across their partitions, and spares them another shuffle.
     """
     places = {SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(places))
+    in_order = rows.orderBy(*order) if order else rows
+    return materialize(in_order.withColumns(places))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -34,7 +57,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     A window over the whole table would run in one task. Here each slice counts its own rows,
     and only the sizes of the slices are collected to learn where each begins. The partitions of
-    the result, and the rows in them, stand in order of position.
+    the result, and the rows in them, stand in order of position. With an empty ``order``, rows
+    that are already sorted are numbered as they stand.
     """
     slices = sorted_slices(rows, order)
     found = slices.groupBy(SLICE).agg(F.count("*"), F.min(_SERIAL)).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dryspell.functions.levels import in_drought
 from dryspell.operators import cleaning, ordering, periods, sampling, severity, validation
 from dryspell.operators.combining import aggregate_in_shares
-from dryspell.schema import CLEAN_COLUMNS, ROW_KEY
+from dryspell.schema import ROW_KEY
 from dryspell.sources import tables
 from dryspell.sources.outputs import OutputFolder
 from dryspell.sources.yearly_table import YearlyTable
@@ -16,9 +16,9 @@ from dryspell.sources.yearly_table import YearlyTable
 _ROWS_PER_SHARE = 300_000
 
 
-def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned long table, as a plan for other jobs to build on."""
-    return cleaning.clean(tables.read_raw(spark, data_dir))
+def read_cleaned(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    """The cleaned long table, as a plan for other jobs to build on; sorted if ``in_order``."""
+    return cleaning.clean(tables.read_raw(spark, data_dir), in_order)
 
 
 def read_aggregated(
@@ -72,7 +72,7 @@ def export_sorted_readings(
 
     The files of ``sorted_readings``, taken in name order, hold the rows in order of ``position``.
     """
-    numbered = ordering.number_rows(read_cleaned(spark, data_dir), CLEAN_COLUMNS)
+    numbered = ordering.number_rows(read_cleaned(spark, data_dir, in_order=True), order=())
     OutputFolder(spark, output_dir).write_numbered_csv("sorted_readings", numbered)
     return numbered
 

@@ -107,6 +107,9 @@ def day(number):
 
 
 def _steps(node):
+    """Below an empty relation Spark lists the steps that it skipped. They are left out."""
+    if node["nodeName"] == "EmptyRelation":
+        return node["nodeName"]
     return "\n".join([node["simpleString"], *map(_steps, node["children"])])
 
 

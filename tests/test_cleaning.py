@@ -4,13 +4,15 @@ import csv
 import datetime as dt
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from dryspell.functions.dates import parse_int_date, utc_date
-from dryspell.operators import cleaning
+from dryspell.operators import cleaning, ordering
 from dryspell.plans import quality, readings, readings_sql
+from dryspell.schema import CLEAN_COLUMNS
 from dryspell.sources import outputs, tables
 from tests import awkward_tables
 from tests.support import (
@@ -18,9 +20,11 @@ from tests.support import (
     assert_same_rows,
     cleaned,
     day,
+    executed_plans,
     raw_row,
     raw_table,
     rows_of,
+    task_sizes,
 )
 
 
@@ -78,6 +82,34 @@ def test_dropping_repeats_equals_distinct_for_any_dates(spark):
     assert_same_rows(cleaning.clean(raw), cleaning.normalize(raw).distinct())
 
 
+@pytest.mark.parametrize(("rows_per_range", "most_hot_keys"), [(400_000, 99), (100, 99), (100, 9)])
+def test_cleaning_in_order_equals_cleaning_and_then_sorting(
+    spark, monkeypatch, rows_per_range, most_hot_keys
+):
+    monkeypatch.setattr(ordering, "_ROWS_PER_RANGE", rows_per_range)
+    monkeypatch.setattr(ordering, "_MOST_HOT_KEYS", most_hot_keys)
+    dates, states = [None, 20110229, 10000101, 20120103], [None, "", "a", "Ａ", "😀"]
+    areas = [None, -0.0, 0.0, -1.0, math.inf, math.nan]
+    rows = [
+        raw_row(*values, pop_total=people)
+        for *values, people in product(states, dates, [None, "D0"], areas, [None, -0.0])
+    ]
+    raw = raw_table(spark, random.Random(4).sample(rows * 2, 2 * len(rows)))
+    found = ordering.number_rows(cleaning.clean(raw, in_order=True), order=())
+    expected = ordering.number_rows(cleaning.clean(raw), CLEAN_COLUMNS)
+    assert list(map(repr, rows_of(found))) == list(map(repr, rows_of(expected)))
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 4_000])
+@pytest.mark.parametrize("hot_key", [("AA", 20120103, "D0"), (None, None, None)])
+def test_no_task_sorts_more_in_larger_tables_or_for_a_hot_key(spark, monkeypatch, n_rows, hot_key):
+    monkeypatch.setattr(ordering, "_ROWS_PER_RANGE", 100)
+    rivals = [raw_row(*hot_key, pop_total=float(number)) for number in range(n_rows // 2)]
+    raw = raw_table(spark, rivals + [raw_row(f"S{number}") for number in range(n_rows // 2)])
+    sizes = task_sizes(cleaning.clean(raw, in_order=True))
+    assert sum(sizes) == n_rows and max(sizes) < 200
+
+
 def test_the_preview_sees_past_copies_and_reaches_rows_without_a_date(spark):
     rows = [raw_row(date=20120103)] * 9 + [raw_row(date=0), raw_row(date=20120110)]
     first = cleaning.preview(raw_table(spark, rows)).select("position", "map_date")
@@ -123,6 +155,8 @@ def test_exported_files_hold_the_rows_in_order(
     spark, awkward_dir, tmp_path, monkeypatch, most_files
 ):
     monkeypatch.setattr(outputs, "_MOST_FILES_IN_NAME_ORDER", most_files)
+    # This makes more than three ranges, so that the lower limit comes into play.
+    monkeypatch.setattr(ordering, "_ROWS_PER_RANGE", 50)
     result = readings.export_sorted_readings(spark, awkward_dir, str(tmp_path))
     files = sorted((tmp_path / "sorted_readings").glob("*.csv"))
     assert 1 < len(files) <= most_files
@@ -136,6 +170,14 @@ def test_exported_files_hold_the_rows_in_order(
     assert exported == [["" if value is None else str(value) for value in row] for row in expected]
 
 
+def test_the_export_shuffles_and_sorts_the_readings_once(spark, awkward_dir, tmp_path):
+    with executed_plans(spark, tmp_path) as plans:
+        readings.export_sorted_readings(spark, awkward_dir)
+    steps = [step for plan in plans for step in plan.splitlines()]
+    assert sum(step.startswith("Exchange") and "map_date" in step for step in steps) == 1
+    assert sum(step.startswith("Sort") and "map_date" in step for step in steps) == 1
+
+
 def test_validation_stores_every_check(spark, awkward_dir, tmp_path):
     def stored(name):
         return spark.read.parquet(str(tmp_path / "validation" / name))
