append_new_readings: build the stored table with one shuffle

Symptom: A first load of 0.06 GB wrote 223 MB of shuffle data and read 301 MB.
Evidence: Building the stored table shuffled all readings to drop repeats (78 MB, read twice) and again to gather them by year (95 MB).
Fix: The readings are cleaned in date order and written straight to their years' folders. Later loads still leave the long table unread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 635 -> 621 s, shuffle 2.39 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2668 -> 2586 s, shuffle 13.90 -> 8.35 GB, spill 1.21 -> 1.29 GB, read 3.85 -> 7.02 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 556 -> 559 s, shuffle 2.33 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.25 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -4,6 +4,9 @@ Each builds its table from the long table on the first run and only updates it a
 can be repeated, also after a stop midway, with the same outcome.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,9 @@ def append_new_readings(
 
     A revision is added beside the row that it revises. Returns the rows added by this run.
     """
-    table = _open(OutputFolder(spark, output_dir), "all_readings", _readings(spark, data_dir))
+    folder = OutputFolder(spark, output_dir)
+    by_date = partial(_readings, spark, data_dir, in_order=True)
+    table = _open(folder, "all_readings", _readings(spark, data_dir), by_date)
     delivered = cleaning.with_year(cleaning.normalize(tables.read_feed(spark, data_dir)))
     # Checkpointed, because after the append these rows would no longer count as unseen.
     added = materialize(deliveries.unseen_rows(table.read_years_of(delivered), delivered))
@@ -67,12 +72,22 @@ def refresh_severity_index(
     return changes.drop("year")
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_year(read_cleaned(spark, data_dir))
+def _readings(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return cleaning.with_year(read_cleaned(spark, data_dir, in_order))
 
 
-def _open(folder: OutputFolder, name: str, first_rows: DataFrame) -> YearlyTable:
+def _open(
+    folder: OutputFolder,
+    name: str,
+    first_rows: DataFrame,
+    by_date: Callable[[], DataFrame] | None = None,
+) -> YearlyTable:
+    """The stored table, which starts out as ``first_rows``.
+
+    ``by_date`` gives those same rows sorted by date, which spares the write a shuffle. Planning
+    that sort reads the long table, so it is called only if the table has yet to be written.
+    """
     table = YearlyTable(folder, name, first_rows.schema)
     if not table.exists():
-        table.write(first_rows)
+        table.write(by_date() if by_date else first_rows, in_order=by_date is not None)
     return table

@@ -1,6 +1,7 @@
 """A Parquet table, divided by year, that later runs add to or rewrite in part."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql.types import StructType
 
 from dryspell.functions.values import is_one_of
 from dryspell.sources.files import COMPLETE, Location
-from dryspell.sources.outputs import OutputFolder
+from dryspell.sources.outputs import OutputFolder, unsorted_writes
 
 _PUBLISHED = "_PUBLISHED"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
+# A range of sorted rows spans more years than this only if they hold few rows.
+_MOST_OPEN_YEARS = 16
+
 
 class YearlyTable:
     """A table in an output folder with one subfolder per value of its ``year`` column.
@@ -41,9 +45,10 @@ class YearlyTable:
         years = [year for (year,) in rows.select("year").distinct().collect()]
         return self.read().where(is_one_of(F.col("year"), years))
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(rows, "static").parquet(self._location.path, mode="overwrite")
+    def write(self, rows: DataFrame, in_order: bool = False) -> None:
+        """Replace the whole table. Rows that come ``in_order`` of year need no shuffle or sort."""
+        with unsorted_writes(self._spark, _MOST_OPEN_YEARS) if in_order else nullcontext():
+            self._writer(rows, "static", in_order).parquet(self._location.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
@@ -86,9 +91,9 @@ class YearlyTable:
         return rows.select(*self._schema.names)
 
     @staticmethod
-    def _writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _writer(rows: DataFrame, overwrite_mode: str, in_order: bool = False) -> DataFrameWriter:
         # Ranges give every task an equal share and few years, and so few files, however uneven
         # the years are.
-        by_range = rows.repartitionByRange("year", *rows.drop("year").columns)
+        by_range = rows if in_order else rows.repartitionByRange("year", *rows.drop("year").columns)
         writer = by_range.write.partitionBy("year")
         return writer.options(**_MARK_COMPLETE, partitionOverwriteMode=overwrite_mode)

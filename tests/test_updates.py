@@ -9,7 +9,7 @@ from dryspell.plans import indices_sql, readings_sql, updates, updates_sql
 from dryspell.sources import tables
 from dryspell.sources.yearly_table import YearlyTable
 from tests import awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plans, raw_row
 
 ROWS = awkward_tables.build()
 
@@ -56,6 +56,32 @@ def test_a_repeated_load_adds_nothing(spark, awkward_dir, tmp_path):
     assert updates.append_new_readings(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
+def test_the_first_load_shuffles_and_sorts_the_long_table_once(spark, awkward_dir, tmp_path):
+    with executed_plans(spark, tmp_path) as plans:
+        updates.append_new_readings(spark, awkward_dir)
+    storing = next(plan for plan in plans if "WriteFiles" in plan)
+    steps = [step.split()[0] for step in storing.splitlines()]
+    assert steps.count("Exchange") == steps.count("Sort") == 1
+
+
+def test_later_loads_leave_the_long_table_unread(spark, awkward_dir, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    updates.append_new_readings(spark, awkward_dir, str(tmp_path))
+    with executed_plans(spark, tmp_path) as plans:
+        updates.append_new_readings(spark, awkward_dir, str(tmp_path))
+    assert tables.FEED in "".join(plans) and tables.READINGS not in "".join(plans)
+
+
+def test_the_first_load_stores_any_years_in_few_files(spark, tmp_path):
+    dates = [None, 20110229, *(year * 10_000 + 1231 for year in range(1950, 2030))]
+    rows = [raw_row(state, date) for state in ("AA", "", None) for date in dates] * 2
+    data_dir = awkward_tables.write(tmp_path, {tables.READINGS: rows})
+    assert updates.append_new_readings(spark, data_dir, str(tmp_path / "out")).isEmpty()
+    table = stored(spark, tmp_path / "out" / "all_readings")
+    assert_matches_sql(table, readings_sql.CLEAN_READINGS, data_dir)
+    assert len(table.inputFiles()) < len(dates) + spark.sparkContext.defaultParallelism
+
+
 @each_of(APPEND, UPSERT)
 def test_pieces_of_the_feed_in_any_order(spark, awkward_dir, tmp_path, job, table, statement):
     feed = random.Random(3).sample(ROWS[tables.FEED], len(ROWS[tables.FEED]))
